@@ -1,0 +1,27 @@
+"""Making one table available to several queries, in the cache or under a name."""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+@contextmanager
+def cached(rows: DataFrame, distribute_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Cache a table for the actions inside the block; afterwards it is still usable, but uncached.
+
+    ``distribute_by`` first brings rows with equal keys together, splitting oversized groups.
+    """
+    table = rows.hint("rebalance", *distribute_by) if distribute_by else rows
+    table.cache()
+    try:
+        yield table
+    finally:
+        table.unpersist()
+
+
+def run_sql(spark: SparkSession, text: str, **views: DataFrame) -> DataFrame:
+    """Answer a SQL query after making each keyword's table a view of that name in the session."""
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    return spark.sql(text)
