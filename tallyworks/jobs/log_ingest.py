@@ -59,10 +59,9 @@ def _stored_lines(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _check_stored_once(lines: DataFrame, stored: DataFrame) -> None:
-    ledger = lines.select("line_id", F.lit(-1).alias("surplus")).union(stored.select("line_id", F.lit(1)))
-    unbalanced = ledger.groupBy("line_id").agg(F.sum("surplus").alias("surplus")).where("surplus != 0").count()
-    if unbalanced:
-        raise IncompleteLoadError(f"{unbalanced} lines are missing or stored more than once")
+    copies = lines.select("line_id").join(stored.groupBy("line_id").count(), "line_id", "left")
+    if faulty := copies.where(~F.col("count").eqNullSafe(1)).count():
+        raise IncompleteLoadError(f"{faulty} lines are missing or stored more than once")
 
 
 def log_ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

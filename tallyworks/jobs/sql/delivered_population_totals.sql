@@ -1,8 +1,12 @@
--- The four counts of the delivered register per district and neighbourhood, at any size of whole number.
-SELECT trim(texts[2], ' ') AS desc_distrito, trim(texts[4], ' ') AS desc_barrio,
-       sum(try_cast(numbers[6] AS BIGINT))::BIGINT AS total_espanoleshombres,
-       sum(try_cast(numbers[7] AS BIGINT))::BIGINT AS total_espanolesmujeres,
-       sum(try_cast(numbers[8] AS BIGINT))::BIGINT AS total_extranjeroshombres,
-       sum(try_cast(numbers[9] AS BIGINT))::BIGINT AS total_extranjerosmujeres
-FROM {{delivered_fields}}
+-- The four counts of the delivered register per area, with every field trimmed before it is read.
+SELECT fields[2] AS desc_distrito, fields[4] AS desc_barrio,
+       sum(counts[1])::BIGINT AS total_espanoleshombres,
+       sum(counts[2])::BIGINT AS total_espanolesmujeres,
+       sum(counts[3])::BIGINT AS total_extranjeroshombres,
+       sum(counts[4])::BIGINT AS total_extranjerosmujeres
+FROM (
+    SELECT [trim(field, ' ') FOR field IN texts] AS fields,
+           [try_cast(regexp_extract(field, '^ *([+-]?\d+) *$', 1) AS BIGINT) FOR field IN texts[6:9]] AS counts
+    FROM {{delivered_fields}}
+)
 GROUP BY ALL

@@ -9,28 +9,26 @@ from tallyworks.functions.clock import slot_of
 from tallyworks.operators.grouping import sums
 
 
-def consecutive_pairs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column) -> DataFrame:
-    """Each row paired with the one before it: the keys, and ``previous`` and ``current`` structs.
+def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column) -> DataFrame:
+    """Append ``previous`` and ``next``: the ``order`` columns of a key's neighbouring rows, as structs.
 
-    The structs hold the ``order`` columns, in which the rows of one key must differ. ``block`` cuts
-    that order into stretches, such as minutes, that are paired in parallel. Only the first and last
-    row of each block then meet in one task, to make the pairs that cross from block to block.
+    The rows of one key must differ in those columns. ``block`` cuts their order into stretches, such
+    as minutes, that are handled in parallel. Only the first and last row of each block then meet in
+    one task, to find their neighbours in other blocks.
     """
     in_block = Window.partitionBy(*keys, block).orderBy(*order)
-    current = F.struct(*order)
-    paired = rows.select(
-        *keys,
-        F.lag(current).over(in_block).alias("previous"),
-        current.alias("current"),
-        F.lead(F.lit(False), default=True).over(in_block).alias("closes_block"),
-    ).withColumn("opens_block", F.col("previous").isNull())
+    across_blocks = Window.partitionBy(*keys).orderBy(*order)
+    before, after = F.lag(F.struct(*order)), F.lead(F.struct(*order))
 
-    crossing = (
-        paired.where(F.col("opens_block") | F.col("closes_block"))
-        .withColumn("previous", F.lag("current").over(Window.partitionBy(*keys).orderBy("current")))
-        .where(F.col("opens_block") & F.col("previous").isNotNull())
+    linked = rows.withColumns({"previous": before.over(in_block), "next": after.over(in_block)})
+    at_edge = F.col("previous").isNull() | F.col("next").isNull()
+    edges = linked.where(at_edge).withColumns(
+        {
+            "previous": F.coalesce("previous", before.over(across_blocks)),
+            "next": F.coalesce("next", after.over(across_blocks)),
+        }
     )
-    return paired.where(~F.col("opens_block")).unionByName(crossing).select(*keys, "previous", "current")
+    return linked.where(~at_edge).unionByName(edges)
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], max_gap: int, measures: Sequence[str]) -> DataFrame:

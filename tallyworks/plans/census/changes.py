@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.plans.census.register import load_census, load_delivery
-from tallyworks.plans.census.terms import AGE, AREA, CELL, COUNTS, DISTRICT, headcount, people
+from tallyworks.plans.census.terms import AGE, AREA, CELL, COUNTS, DISTRICT, SECTION, headcount, people
 
 OLDEST_PROJECTED_AGE = 100
 PARENT_AGES = range(15, 50)
@@ -39,6 +39,30 @@ def yearly_growth(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def reassigned_sections(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per pair of areas: the sections that passed from one to the other, and their people now.
+
+    This explains growth that is only a renaming or a moved border. In each year a section belongs to
+    the area named on most of its rows, so that a few mistyped names do not count as a move.
+    """
+    named = (
+        _both_years(before, after)
+        .groupBy(SECTION, "is_after", *AREA)
+        .agg(F.count("*").alias("rows"), F.sum(people()).alias("people"))
+    )
+    area, most_rows_first = F.struct(*AREA), F.struct(-F.col("rows"), *AREA)
+    sections = named.groupBy(SECTION).agg(
+        F.min_by(area, F.when(~F.col("is_after"), most_rows_first)).alias("old"),
+        F.min_by(area, F.when(F.col("is_after"), most_rows_first)).alias("new"),
+        F.sum(F.when(F.col("is_after"), F.col("people"))).alias("people"),
+    )
+    return (
+        sections.where(F.col("old") != F.col("new"))
+        .groupBy(*(F.col(year)[name].alias(f"{year}_{name}") for year in ("old", "new") for name in AREA))
+        .agg(F.count("*").alias("sections"), F.sum("people").alias("people"))
+    )
+
+
 def population_projection(before: DataFrame, after: DataFrame, years: int = 20) -> DataFrame:
     """Each district's people by age, 0 to 100, in each of the coming ``years``.
 
@@ -114,6 +138,11 @@ def census_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_growth(load_census(spark, data_dir), load_delivery(spark, data_dir))
 
 
+def census_reassigned_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbourhoods that were renamed, or that handed sections to another, since last year."""
+    return reassigned_sections(load_census(spark, data_dir), load_delivery(spark, data_dir))
+
+
 def census_population_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's population by age over the next twenty years."""
     return population_projection(load_census(spark, data_dir), load_delivery(spark, data_dir))

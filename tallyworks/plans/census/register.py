@@ -21,9 +21,9 @@ def parse_register_lines(lines: DataFrame) -> DataFrame:
     return delimited.apply_types(fields, delimited.declared_types(CENSUS.schema))
 
 
-def read_register(spark: SparkSession, path: str) -> DataFrame:
+def read_register(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """The rows of the delivered files at ``path`` in the census schema, with names as delivered."""
-    return parse_register_lines(read_lines(spark, path)).select(*COLUMNS)
+    return parse_register_lines(read_lines(spark, path, encoding)).select(*COLUMNS)
 
 
 def restore_delivery(spark: SparkSession, data_dir: str) -> str:

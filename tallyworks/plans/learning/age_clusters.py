@@ -1,6 +1,6 @@
 """Kinds of census section, by the age structure of their residents."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,30 +36,34 @@ def age_profiles(census: DataFrame) -> DataFrame:
 def section_age_clusters(census: DataFrame, k: int = 5) -> DataFrame:
     """Each inhabited section's ``cluster``, from 0, and its ``distance`` to that cluster's mean profile."""
     profiles = materialize(age_profiles(census), "age-profiles")
-    variance = sum(F.var_pop(F.col("profile")[decade]) for decade in DECADES)
-    total_cost = profiles.agg(variance * F.count("*")).first()[0]
-    if total_cost:
-        points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        clustered = _best_model(points, k, ACCEPTABLE_UNEXPLAINED * total_cost).transform(points)
-    else:
-        clustered = profiles.withColumn("cluster", F.lit(0))
-
+    clustered = _with_clusters(profiles, k)
     mean_profile = F.array(*(F.avg(F.col("profile")[decade]) for decade in DECADES))
-    k_means = clustered.groupBy("cluster").agg(mean_profile.alias("mean"))
+    means = clustered.groupBy("cluster").agg(mean_profile.alias("mean"))
     distance = F.sqrt(sum((F.col("profile")[decade] - F.col("mean")[decade]) ** 2 for decade in DECADES))
-    return clustered.join(F.broadcast(k_means), "cluster").select(
+    # There are at most k means.
+    return clustered.join(F.broadcast(means), "cluster").select(
         SECTION, "people", "cluster", distance.alias("distance")
     )
 
 
-def _best_model(points: DataFrame, k: int, acceptable_cost: float) -> KMeansModel:
-    k_means = KMeans(predictionCol="cluster", k=k, maxIter=100, tol=1e-5)
+def _with_clusters(profiles: DataFrame, k: int) -> DataFrame:
+    variance = sum(F.var_pop(F.col("profile")[decade]) for decade in DECADES)
+    kinds, total_cost = profiles.agg(F.count_distinct("profile"), variance * F.count("*")).first()
+    if kinds < 2:
+        return profiles.withColumn("cluster", F.lit(0))
+
+    # MLlib fails if it finds fewer starting centres than asked for. It is therefore given each profile
+    # once, with a weight, and enough steps to find them all.
+    features = array_to_vector(F.col("profile"))
+    points = profiles.groupBy("profile").count().withColumn("features", features)
+    k_means = KMeans(k=min(k, kinds), weightCol="count", predictionCol="cluster", initSteps=k, maxIter=100)
     models = []
     for seed in range(ATTEMPTS):
         models.append(k_means.setSeed(seed).fit(points))
-        if models[-1].summary.trainingCost <= acceptable_cost:
+        if models[-1].summary.trainingCost <= ACCEPTABLE_UNEXPLAINED * total_cost:
             break
-    return min(models, key=lambda model: model.summary.trainingCost)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(profiles.withColumn("features", features))
 
 
 def learn_section_age_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.clock import day_of
 from tallyworks.operators.reuse import cached
 from tallyworks.plans.weblog.parsing import accepted_requests
-from tallyworks.plans.weblog.terms import is_not_found, is_page, request_path
+from tallyworks.plans.weblog.terms import file_extension, is_not_found, is_page
 from tallyworks.sources.tables import ACCESS_LOG, HOST_LABELS
 from tallyworks.sources.workspace import materialize
 
@@ -62,7 +62,7 @@ def _signs() -> dict[str, Column]:
     """Kinds of request that crawlers and people make in different proportions."""
     return {
         "page": is_page(),
-        "embedded": F.lower(F.substring_index(request_path(), ".", -1)).isin(*EMBEDDED_TYPES),
+        "embedded": file_extension().isin(*EMBEDDED_TYPES),
         "robots_txt": F.col("resource") == "/robots.txt",
         "with_query": F.col("resource").contains("?"),
         "head": F.col("method") == "HEAD",

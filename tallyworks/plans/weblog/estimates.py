@@ -55,7 +55,8 @@ def heavy_resources(requests: DataFrame, min_share: float = 0.005) -> DataFrame:
             F.count("*").alias("requests"),
         )
     )
-    merged = sketches.agg(
+    # Combining no sketches is an error. With a constant key, a task that has none gives no row.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_RESOURCES})").alias("sketch"),
         F.sum("requests").alias("total_requests"),
     )

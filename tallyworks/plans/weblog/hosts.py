@@ -1,9 +1,9 @@
 """Who uses the site. A single proxy may stand for a large part of all requests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.clock import MINUTE, day_of, from_seconds, to_seconds
+from tallyworks.functions.clock import MINUTE, day_of, day_text, from_seconds, to_seconds
 from tallyworks.operators.sequences import trailing_counts
 from tallyworks.operators.totals import with_group_totals
 from tallyworks.plans.weblog.parsing import accepted_requests, parse_strict, timed_requests
@@ -58,6 +58,22 @@ def host_peak_rates(requests: DataFrame, period: int = MINUTE) -> DataFrame:
     )
 
 
+def host_retention(requests: DataFrame) -> DataFrame:
+    """For the hosts first seen in each week: how many were active some weeks later, and their fraction.
+
+    A week is named by its Monday. Weeks in which none of them came have no row.
+    """
+    day = day_of("timestamp")
+    active = requests.select("host", F.date_sub(day, F.weekday(day)).alias("week")).distinct()
+    weeks_later = (F.datediff("week", "first_week") / 7).cast("int")
+    return (
+        active.withColumn("first_week", F.min("week").over(Window.partitionBy("host")))
+        .groupBy(day_text("first_week").alias("first_week"), weeks_later.alias("weeks_later"))
+        .agg(F.count("*").alias("hosts"))
+        .withColumn("retention", F.col("hosts") / F.max("hosts").over(Window.partitionBy("first_week")))
+    )
+
+
 def log_host_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each client host uses the site."""
     return host_profiles(accepted_requests(ACCESS_LOG.load(spark, data_dir)))
@@ -71,3 +87,8 @@ def log_requests_with_host_totals(spark: SparkSession, data_dir: str) -> DataFra
 def log_host_peak_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's busiest sixty seconds, to find clients that flood the server."""
     return host_peak_rates(timed_requests(ACCESS_LOG.load(spark, data_dir)))
+
+
+def log_host_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new hosts come back in the weeks after."""
+    return host_retention(timed_requests(ACCESS_LOG.load(spark, data_dir)))

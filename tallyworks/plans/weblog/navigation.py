@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.clock import MINUTE, slot_of, to_seconds
 from tallyworks.operators.graphs import hop_distances, page_rank
-from tallyworks.operators.sequences import consecutive_pairs
+from tallyworks.operators.sequences import with_neighbours
 from tallyworks.operators.totals import with_group_totals
 from tallyworks.plans.weblog.parsing import timed_requests
 from tallyworks.plans.weblog.terms import VISIT_TIMEOUT, is_page_view, request_path
@@ -14,26 +14,53 @@ from tallyworks.sources.tables import ACCESS_LOG
 HOME_PAGE = "/"
 
 
-def page_moves(requests: DataFrame, timeout: int = VISIT_TIMEOUT) -> DataFrame:
-    """How often a host's view of ``from_page`` was followed, within ``timeout``, by one of ``to_page``.
+def page_views(requests: DataFrame) -> DataFrame:
+    """Each ``host``'s views of a ``page`` at a ``second``, with its ``previous`` and ``next`` view.
 
-    Views in the same second are ordered by page. Repeated views of a page within a second make no
-    move, so they are dropped before the shuffle.
+    Views in the same second are ordered by page. Views of the same page in the same second count
+    as one, which lets copies collapse before the shuffle.
     """
     views = (
         requests.where(is_page_view())
         .select("host", to_seconds("timestamp").alias("second"), request_path().alias("page"))
         .distinct()
     )
-    steps = consecutive_pairs(views, ["host"], ["second", "page"], block=slot_of(F.col("second"), MINUTE))
-    pause = F.col("current.second") - F.col("previous.second")
+    return with_neighbours(views, ["host"], ["second", "page"], block=slot_of(F.col("second"), MINUTE))
+
+
+def page_moves(requests: DataFrame, timeout: int = VISIT_TIMEOUT) -> DataFrame:
+    """How often a host's view of ``from_page`` was followed, within ``timeout``, by one of ``to_page``."""
+    pause = F.col("second") - F.col("previous.second")
     return (
-        steps.where((pause <= timeout) & (F.col("previous.page") != F.col("current.page")))
-        .groupBy(F.col("previous.page").alias("from_page"), F.col("current.page").alias("to_page"))
+        page_views(requests)
+        .where((pause <= timeout) & (F.col("previous.page") != F.col("page")))
+        .groupBy(F.col("previous.page").alias("from_page"), F.col("page").alias("to_page"))
         .agg(F.count("*").alias("moves"))
     )
 
 
+def entry_and_exit_pages(requests: DataFrame, timeout: int = VISIT_TIMEOUT) -> DataFrame:
+    """Per page: its views, the visits that began or ended on it, and the bounces that did both.
+
+    A visit here is a host's run of page views at most ``timeout`` apart. ``bounce_rate`` is a
+    fraction of the page's entries, and ``exit_rate`` of its views.
+    """
+    enters = F.col("previous").isNull() | (F.col("second") - F.col("previous.second") > timeout)
+    leaves = F.col("next").isNull() | (F.col("next.second") - F.col("second") > timeout)
+    return (
+        page_views(requests)
+        .groupBy("page")
+        .agg(
+            F.count("*").alias("views"),
+            F.count_if(enters).alias("entries"),
+            F.count_if(leaves).alias("exits"),
+            F.count_if(enters & leaves).alias("bounces"),
+        )
+        .withColumn("bounce_rate", F.try_divide("bounces", "entries"))
+        .withColumn("exit_rate", F.col("exits") / F.col("views"))
+    )
+
+
 def page_transitions(moves: DataFrame) -> DataFrame:
     """Append to :func:`page_moves` each row's ``share`` of all moves from its page."""
     with_totals = with_group_totals(moves, ["from_page"], {"departures": F.sum("moves")})
@@ -59,6 +86,11 @@ def log_page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_transitions(_archived_moves(spark, data_dir))
 
 
+def log_entry_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages on which visitors arrive and from which they leave."""
+    return entry_and_exit_pages(timed_requests(ACCESS_LOG.load(spark, data_dir)))
+
+
 def log_page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely a visitor who follows the observed moves is to be on each page."""
     return page_scores(_archived_moves(spark, data_dir))

@@ -28,16 +28,13 @@ REJECTED_TEXT = {"host": "", "method": "Unknown", "resource": "", "protocol": "U
 # Misspelt protocols and their proper names.
 PROTOCOL_SPELLINGS = {"HTTP/V1.0": "HTTP/1.0"}
 
-# What the lenient parser looks for, field by field. The protocol search starts only where a token
-# does, which keeps it linear on very long resources.
+# What the lenient parser looks for; the first match wins.
 FIELD_SEARCHES = {
     "host": r"\A(\S+) ",
     "timestamp": r"\[([\w:/]+)\s-\d{4}\]",
     "method": r'"(\S+) ',
     "resource": r'"\S+ (\S+)',
-    "protocol": r'(?<!\S)(\S*)" ',
     "status": r" (\d{3}) ",
-    "size": r" (\S+)\z",
 }
 
 
@@ -103,11 +100,17 @@ def _strict_fields() -> dict[str, Column]:
 @functools.cache
 def _lenient_fields() -> dict[str, Column]:
     found = {name: F.regexp_extract("value", search, 1) for name, search in FIELD_SEARCHES.items()}
-    return found | {
+    # The protocol is the token before the first closing quote, and the size is the last token. Cutting
+    # them out is much cheaper than a search, which would be quadratic on a very long resource.
+    before_quote = F.substring_index(F.substring_index("value", '" ', 1), " ", -1)
+    protocol = F.regexp_extract(before_quote, r"(?<!\S)\S*\z", 0)
+    fields = found | {
         "timestamp": parse_log_time(F.col("_time")),
-        "status": to_number(found["status"]),
-        "size": to_number(found["size"]),
+        "protocol": F.when(F.col("value").contains('" '), protocol).otherwise(""),
+        "status": F.nullif(found["status"], F.lit("")).cast("int"),
+        "size": F.when(F.col("value").contains(" "), to_number(F.substring_index("value", " ", -1))),
     }
+    return {name: fields[name] for name in FIELDS}
 
 
 def log_parse_strict(spark: SparkSession, data_dir: str) -> DataFrame:

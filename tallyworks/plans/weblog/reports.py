@@ -130,3 +130,8 @@ def log_busiest_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_daily_404_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses with status 404 per day, worst day first."""
     return traffic_report(requests_with_status(ACCESS_LOG.load(spark, data_dir), 404), DAILY_404)
+
+
+def log_daily_404_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily 404 figures under the column names ``day`` and ``count``."""
+    return log_daily_404_errors(spark, data_dir).withColumnsRenamed({"date": "day", "errors": "count"})

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.clock import day_of, day_text
+from tallyworks.functions.text import default_if_empty
 from tallyworks.operators.grouping import sum_by, sums
 from tallyworks.operators.ranking import top_k_per_group, with_running_totals
 from tallyworks.plans.weblog.parsing import accepted_requests, timed_requests
-from tallyworks.plans.weblog.terms import is_not_found, request_path
+from tallyworks.plans.weblog.terms import file_extension, is_error, is_not_found, request_path
 from tallyworks.sources.tables import ACCESS_LOG
 
 
@@ -78,6 +79,18 @@ def directory_rollup(requests: DataFrame) -> DataFrame:
     )
 
 
+def file_type_traffic(requests: DataFrame) -> DataFrame:
+    """Per kind of file: hits, bytes, errors, and the fraction of hits that a browser's cache answered."""
+    kind = F.when(request_path().endswith("/"), "(directory)").otherwise(file_extension())
+    types = requests.groupBy(kind.alias("file_type")).agg(
+        F.count("*").alias("hits"),
+        F.sum("size").alias("bytes"),
+        F.count_if(is_error()).alias("errors"),
+        (F.count_if(F.col("status") == 304) / F.count("*")).alias("cached_share"),
+    )
+    return types.withColumn("file_type", default_if_empty(F.col("file_type"), "(none)"))
+
+
 def log_resource_byte_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which resources make up the bandwidth."""
     return resource_byte_shares(accepted_requests(ACCESS_LOG.load(spark, data_dir)))
@@ -96,3 +109,8 @@ def log_broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_directory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic of each directory tree of the site."""
     return directory_rollup(accepted_requests(ACCESS_LOG.load(spark, data_dir)))
+
+
+def log_file_type_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of file cause the traffic."""
+    return file_type_traffic(accepted_requests(ACCESS_LOG.load(spark, data_dir)))

@@ -29,6 +29,11 @@ def request_path() -> Column:
     return F.substring_index("resource", "?", 1)
 
 
+def file_extension() -> Column:
+    """The up to eight letters and digits after the last dot of the path, in lower case; else empty text."""
+    return F.lower(F.regexp_extract(F.substring(request_path(), -9, 9), r"\.([A-Za-z0-9]+)\z", 1))
+
+
 def is_page() -> Column:
     """Whether the request asked for a directory or an HTML file."""
     path = request_path()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.clock import DAY, MINUTE, day_of, day_text, from_seconds, slot_of, to_seconds
-from tallyworks.operators.sequences import consecutive_pairs
+from tallyworks.operators.sequences import with_neighbours
 from tallyworks.plans.weblog.parsing import accepted_requests, timed_requests
 from tallyworks.plans.weblog.terms import is_error, status_in_class
 from tallyworks.sources.tables import ACCESS_LOG
@@ -60,8 +60,8 @@ def outage_gaps(requests: DataFrame, longer_than: int = 10 * MINUTE) -> DataFram
         .groupBy(slot_of(F.col("second"), longer_than + 1))
         .agg(F.min("second").alias("first"), F.max("second").alias("last"))
     )
-    neighbours = consecutive_pairs(slots, [], ["first", "last"], block=slot_of(F.col("first"), DAY))
-    start, end = F.col("previous.last"), F.col("current.first")
+    neighbours = with_neighbours(slots, [], ["first", "last"], block=slot_of(F.col("first"), DAY))
+    start, end = F.col("previous.last"), F.col("first")
     return neighbours.where(end - start > longer_than).select(
         from_seconds(start).alias("gap_start"),
         from_seconds(end).alias("gap_end"),

@@ -45,6 +45,11 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).parquet(path).select(_column_names(schema))
 
 
+def watch_parquet(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
+    """A stream of the rows of the Parquet files that arrive anywhere under ``inbox``."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+
+
 def write_csv(
     rows: DataFrame,
     path: str,

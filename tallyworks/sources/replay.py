@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.sources import folders
+from tallyworks.sources.files import watch_parquet
 from tallyworks.sources.workspace import new_folder
 
 # monotonically_increasing_id keeps a row's number within its task in the lowest 33 bits.
 _ROWS_PER_TASK = 1 << 33
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def restore_text_files(lines: DataFrame, header: str | None = None) -> str:
@@ -23,10 +25,14 @@ def restore_text_files(lines: DataFrame, header: str | None = None) -> str:
     With a ``header``, every file opens with it, and there is such a file even without any line.
     """
     spark = lines.sparkSession
-    text = lines.select("value")
+    opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
+    if header is None:
+        # Readers drop a byte order mark that opens a file, so a line that has its own gets a second.
+        opening = F.when(F.col("value").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    else:
+        opening = F.lit(f"{header}\n")
+    text = lines.select(F.concat_ws("", F.when(opens_file, opening), "value"))
     if header is not None:
-        opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
-        text = text.select(F.concat_ws("\n", F.when(opens_file, header), "value"))
         text = text.union(spark.range(1, numPartitions=1).select(F.lit(header)))
     folder = new_folder(spark, "restored")
     text.write.option("maxRecordsPerFile", 0).text(folder)
@@ -54,7 +60,7 @@ def replay_as_stream(
     waiting, inbox = f"{root}/waiting", f"{root}/inbox"
     rows.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting)
     folders.create(spark, inbox)
-    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox)
+    stream = watch_parquet(spark, inbox, rows.schema)
     for number in sorted(int(name.removeprefix("batch=")) for name in folders.children(spark, waiting)):
         folders.move(spark, f"{waiting}/batch={number}", f"{inbox}/{number}")
         job(stream, output_dir).awaitTermination()

@@ -48,7 +48,7 @@ class Snapshot:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        folder = self._unused_folder(table)
+        folder = self._next_folder(table)
         write_parquet(rows, f"{self._path}/{folder}", mode="errorifexists")
         self._folders[table.name] = {"all": folder}
 
@@ -59,7 +59,7 @@ class Snapshot:
 
         No other partition is read or rewritten, so none of the rows may belong to one.
         """
-        folder = self._unused_folder(table)
+        folder = self._next_folder(table)
         target = f"{self._path}/{folder}"
         write_parquet(rows.withColumn("part", partition_by), target, ["part"], mode="errorifexists")
         written = {
@@ -76,8 +76,32 @@ class Snapshot:
         """Show all changes to readers at once."""
         self.version += 1
         manifest = {"version": self.version, "properties": self.properties, "tables": self._folders}
-        name = f"{self.version:012d}.json"
+        name = f"{_numbered(self.version)}.json"
         folders.publish_small_file(self._spark, self._manifests, name, json.dumps(manifest, indent=1))
 
-    def _unused_folder(self, table: Table) -> str:
-        return f"{table.name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+    def superseded_paths(self) -> list[str]:
+        """The manifests and data folders of earlier versions that this one does not use.
+
+        Nothing here deletes them, as a reader of an earlier version may still be at work.
+        """
+        in_use = {at for table in self._folders.values() for at in table.values()}
+        unused = [f"manifests/{name}" for name in self._earlier_children("manifests")]
+        for table in self._folders:
+            for folder in (f"{table}/{name}" for name in self._earlier_children(table)):
+                parts = {f"{folder}/{part}" for part in folders.children(self._spark, f"{self._path}/{folder}")}
+                if parts & in_use:
+                    unused += sorted(parts - in_use)
+                elif folder not in in_use:
+                    unused.append(folder)
+        return [f"{self._path}/{path}" for path in unused]
+
+    def _earlier_children(self, folder: str) -> list[str]:
+        names = folders.children(self._spark, f"{self._path}/{folder}")
+        return [name for name in names if name < _numbered(self.version)]
+
+    def _next_folder(self, table: Table) -> str:
+        return f"{table.name}/{_numbered(self.version + 1)}-{uuid.uuid4().hex[:12]}"
+
+
+def _numbered(version: int) -> str:
+    return f"{version:010d}"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.sources import folders
-from tallyworks.sources.files import read_parquet
+from tallyworks.sources.files import read_parquet, watch_parquet
 
 
 class Table(NamedTuple):
@@ -20,6 +20,10 @@ class Table(NamedTuple):
         """Read the table from a data folder. The declared schema spares a scan of file footers."""
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
+    def watch(self, spark: SparkSession, inbox: str) -> DataFrame:
+        """Read the table's rows as a stream, from Parquet files that arrive in a folder."""
+        return watch_parquet(spark, inbox, self.schema)
+
     def read_output(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """Read what a job has appended to ``output_dir/NAME``; before its first write, no rows."""
         path = f"{output_dir}/{self.name}"
