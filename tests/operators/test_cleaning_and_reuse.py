@@ -1,0 +1,27 @@
+import pytest
+from pyspark.sql import functions as F
+
+from tallyworks.operators.cleaning import trim_strings
+from tallyworks.operators.reuse import cached, run_sql
+from tests.builders import table
+
+
+def test_trimming_removes_only_spaces_from_the_chosen_columns(spark):
+    rows = table(spark, [(" a b ", 1, " \tc\xa0 "), ("  ", 2, None)], "x string, n int, y string")
+    assert trim_strings(rows).collect() == [("a b", 1, "\tc\xa0"), ("", 2, None)]
+    assert trim_strings(rows, ["y"]).collect() == [(" a b ", 1, "\tc\xa0"), ("  ", 2, None)]
+
+
+def test_cache_groups_keys_and_is_released_even_after_an_error(spark, as_if_large):
+    rows = spark.range(100).withColumn("key", F.col("id") % 5)
+    with pytest.raises(ZeroDivisionError), cached(rows, distribute_by=["key"]) as held:
+        assert held.storageLevel.useMemory
+        assert held.select("key", F.spark_partition_id()).distinct().count() == 5
+        raise ZeroDivisionError
+    assert not held.storageLevel.useMemory
+    assert held.count() == 100
+
+
+def test_sql_runs_over_named_views(spark):
+    assert run_sql(spark, "SELECT sum(id) FROM numbers", numbers=spark.range(4)).first()[0] == 6
+    assert spark.table("numbers").count() == 4

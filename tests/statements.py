@@ -19,6 +19,7 @@ STATEMENTS = {
     "census_pivot_shares": "women_shares_by_age",
     "census_population_projection": "population_projection",
     "census_population_totals": "population_totals",
+    "census_reassigned_sections": "reassigned_sections",
     "census_replace_districts": "refreshed_district_totals",
     "census_rows_with_group_total": "rows_with_area_total",
     "census_segregation_index": "segregation_index",
@@ -32,13 +33,17 @@ STATEMENTS = {
     "log_busiest_days": "busiest_days",
     "log_busiest_hours": "busiest_hours",
     "log_click_depth": "click_depths",
+    "log_daily_404_counts": "daily_404_counts",
     "log_daily_404_errors": "daily_404_errors",
     "log_daily_summary": "daily_summary",
     "log_delivery_audit": "delivery_audit",
     "log_directory_rollup": "directory_rollup",
+    "log_entry_exit_pages": "entry_and_exit_pages",
     "log_export_read_back": "exported_log",
+    "log_file_type_traffic": "file_type_traffic",
     "log_host_peak_rate": "host_peak_rates",
     "log_host_profiles": "host_profiles",
+    "log_host_retention": "host_retention",
     "log_ingest_with_quarantine": "ingest_outcomes",
     "log_lenient_export_job": "lenient_protocol_counts",
     "log_method_counts": "method_counts",
