@@ -10,7 +10,7 @@ from tallyworks.plans.census.names import neighbourhood_count, neighbourhoods, w
 from tallyworks.plans.census.register import restore_delivery
 from tallyworks.plans.census.terms import AREA, COUNTS
 from tallyworks.plans.census.totals import join_namesake_totals, population_totals, with_area_total
-from tallyworks.sources.delimited import WHOLE_NUMBER_TYPES, Dialect, read_delimited
+from tallyworks.sources.delimited import Dialect, read_delimited
 from tallyworks.sources.files import write_parquet, write_tables
 from tallyworks.sources.workspace import materialize, new_folder
 
@@ -44,7 +44,7 @@ def _read_clean(spark: SparkSession, input_dir: str, dialect: Dialect) -> DataFr
 
     Whatever was inferred, names end up as text and counts as whole numbers.
     """
-    rows = read_delimited(spark, input_dir, dialect=dialect, inferred_types=WHOLE_NUMBER_TYPES)
+    rows = read_delimited(spark, input_dir, dialect=dialect, fractions=False)
     rows = trim_strings(rows.toDF(*(name.lower() for name in rows.columns)))
     types = dict(rows.dtypes)
     names = {name: F.col(name).cast("string") for name in AREA}

@@ -5,6 +5,8 @@ therefore come in any order and any number of times: an older revision never und
 Both tables are cut into buckets by section, and a feed rewrites only the buckets that it touches.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,6 @@ from tallyworks.sources.snapshots import Snapshot
 from tallyworks.sources.tables import CENSUS, CENSUS_REVISIONS
 from tallyworks.sources.workspace import new_folder
 
-ROWS_PER_BUCKET = 50_000_000
 MAX_BUCKETS = 4_096
 
 
@@ -36,8 +37,11 @@ def apply_revisions(revisions: DataFrame, store: str) -> DataFrame:
 
 
 def stage_census(snapshot: Snapshot, census: DataFrame, buckets: int | None = None) -> None:
-    """Fill an empty snapshot without publishing it. By default the census's size decides the buckets."""
-    snapshot.properties["buckets"] = buckets or min(census.count() // ROWS_PER_BUCKET + 1, MAX_BUCKETS)
+    """Fill an empty snapshot without publishing it.
+
+    By default, the number of buckets and their size grow alike: a billion rows get about 300.
+    """
+    snapshot.properties["buckets"] = buckets or min(math.isqrt(census.count()) // 100 + 1, MAX_BUCKETS)
     snapshot.replace_partitions(CENSUS, [], census, section_bucket(snapshot))
 
 

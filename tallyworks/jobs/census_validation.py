@@ -1,60 +1,68 @@
 """Checking a delivered register line by line before it is used."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cleaning import trim_strings
-from tallyworks.operators.totals import with_group_totals
-from tallyworks.plans.census.register import parse_register_lines
-from tallyworks.plans.census.terms import AGE, AREA, CELL, COLUMNS, COUNTS, SECTION, has_plausible_age
+from tallyworks.plans.census.register import load_delivered_lines, parse_register_lines
+from tallyworks.plans.census.terms import AGE, AREA, CELL, COLUMNS, COUNTS, OLDEST_PLAUSIBLE_AGE, SECTION
 from tallyworks.sources.delimited import IS_RAGGED
-from tallyworks.sources.files import write_tables
-from tallyworks.sources.tables import CENSUS_LINES
+from tallyworks.sources.files import write_parquet
+from tallyworks.sources.tables import CENSUS, Table
 from tallyworks.sources.workspace import materialize, new_folder
 
+PASSED = Table("verdict=passed", CENSUS.schema)
+QUARANTINED = Table("verdict=quarantined", "file_name string, value string, broken_rules array<string>")
 
-def rules() -> dict[str, Column]:
-    """For each rule, the condition under which a parsed line breaks it."""
-    names, counts = F.array(*AREA), F.array(*COUNTS)
-    has_cell = F.col(SECTION).isNotNull() & F.col(AGE).isNotNull()
-    return {
-        "field_count": F.col(IS_RAGGED),
-        "missing_section": F.col(SECTION).isNull(),
-        # A name that was delivered as a quoted empty field reads as 0.
-        "missing_name": F.exists(names, lambda name: name.isNull() | name.isin("", "0")),
-        "bad_age": F.col(AGE).isNull() | ~has_plausible_age(),
-        "missing_count": F.exists(counts, F.isnull),
-        "negative_count": F.least(*COUNTS) < 0,
-        "repeated_cell": has_cell & (F.col("lines_in_cell") > 1),
-    }
+# For each rule, the condition under which a parsed line breaks it.
+RULES = {
+    "field_count": IS_RAGGED,
+    "missing_section": f"{SECTION} IS NULL",
+    # A name that was delivered as a quoted empty field reads as 0.
+    "missing_name": " OR ".join(f"coalesce({name}, '') IN ('', '0')" for name in AREA),
+    "bad_age": f"{AGE} IS NULL OR {AGE} NOT BETWEEN 0 AND {OLDEST_PLAUSIBLE_AGE}",
+    "missing_count": " OR ".join(f"{count} IS NULL" for count in COUNTS),
+    "negative_count": " OR ".join(f"{count} < 0" for count in COUNTS),
+    "repeated_cell": "lines_in_cell > 1",
+}
+
+
+def check_lines(lines: DataFrame) -> DataFrame:
+    """The data lines as typed, trimmed rows, each with the list of its ``broken_rules``, or null if none."""
+    rows = trim_strings(parse_register_lines(lines), AREA)
+    cells = rows.groupBy(*CELL).agg(F.count("*").alias("lines_in_cell"))
+    # Once stored, the repeated cells are broadcast if they are few. If they are many, Spark can still
+    # split the join for a cell with very many lines.
+    repeated = materialize(cells.where(RULES["repeated_cell"]), "repeated-cells")
+    broken = F.concat_ws(",", *(F.when(F.expr(condition), rule) for rule, condition in RULES.items()))
+    return (
+        rows.join(repeated, list(CELL), "left")
+        .select(*lines.columns, *COLUMNS, broken.alias("broken_rules"))
+        .withColumn("broken_rules", F.when(F.col("broken_rules") != "", F.split("broken_rules", ",")))
+    )
 
 
 def validate_delivery(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Split the data lines into ``output_dir/passed`` and ``output_dir/quarantine``; count failures per rule.
+    """Split the data lines into two tables under ``output_dir``, and count the failures of each rule.
 
-    ``passed`` is a typed census table. ``quarantine`` holds each failing line once, with its file,
-    its raw text and all rules that it breaks. The output of an earlier run is replaced.
+    ``verdict=passed`` is a typed census table. ``verdict=quarantined`` holds each failing line once,
+    with its file, its raw text and all rules that it breaks. Both come from one write, which replaces
+    the output of an earlier run.
     """
-    rows = trim_strings(parse_register_lines(lines), AREA)
-    broken_rules = F.array_compact(F.array(*(F.when(broken, rule) for rule, broken in rules().items())))
-    failed = F.size("broken_rules") > 0
-    checked = (
-        with_group_totals(rows, CELL, {"lines_in_cell": F.count("*")})
-        .withColumn("broken_rules", broken_rules)
-        .select("file_name", F.when(failed, F.col("value")).alias("value"), "broken_rules", *COLUMNS)
+    failed = F.col("broken_rules").isNotNull()
+    checked = check_lines(lines).select(
+        *COLUMNS,
+        *(F.when(failed, F.col(name)).alias(name) for name in ("file_name", "value", "broken_rules")),
+        F.when(failed, "quarantined").otherwise("passed").alias("verdict"),
     )
-    checked = materialize(checked, "checked-register")
-    outputs = {
-        "passed": checked.where(~failed).select(*COLUMNS),
-        "quarantine": checked.where(failed).select("file_name", "value", "broken_rules"),
-    }
-    write_tables(outputs, output_dir)
-
-    failures = [F.count_if(F.array_contains("broken_rules", rule)).alias(rule) for rule in rules()]
-    totals = checked.agg(F.count("*").alias("n_checked"), *failures)
+    write_parquet(checked, output_dir, ["verdict"], gather=False)
+
+    passed, quarantined = (table.read_output(lines.sparkSession, output_dir) for table in (PASSED, QUARANTINED))
+    failures = [F.count_if(F.array_contains("broken_rules", rule)).alias(rule) for rule in RULES]
+    totals = quarantined.unionByName(passed, allowMissingColumns=True).agg(F.count("*").alias("n_checked"), *failures)
     return totals.unpivot("n_checked", None, "rule", "n_failed").select("rule", "n_failed", "n_checked")
 
 
 def census_validate_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many delivered lines break each rule."""
-    return validate_delivery(CENSUS_LINES.load(spark, data_dir), new_folder(spark, "census-validation"))
+    return validate_delivery(load_delivered_lines(spark, data_dir), new_folder(spark, "census-validation"))

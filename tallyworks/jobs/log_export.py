@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.operators.placement import spread
 from tallyworks.plans.weblog.parsing import FIELDS, FIELDS_SCHEMA, TEXT_FIELDS, parse_lenient
 from tallyworks.plans.weblog.reports import PROTOCOLS, traffic_report
 from tallyworks.sources.files import read_csv, read_lines, write_csv
@@ -26,7 +27,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 def export_log_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Export the log files of a folder, and return their requests per protocol."""
-    lines = read_lines(spark, input_dir)
+    lines = spread(read_lines(spark, input_dir))
     export_log(lines, output_dir)
     return traffic_report(parse_lenient(lines), PROTOCOLS)
 
@@ -40,5 +41,5 @@ def log_lenient_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_export_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leniently parsed log as a reader of its CSV export gets it."""
     folder = new_folder(spark, "log-export")
-    export_log(ACCESS_LOG.load(spark, data_dir), folder)
+    export_log(spread(ACCESS_LOG.load(spark, data_dir), "line_id"), folder)
     return read_export(spark, folder)

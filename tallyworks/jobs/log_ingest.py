@@ -1,6 +1,6 @@
 """Loading raw log lines into a typed table by day, with a quarantine for those that cannot be used."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.clock import day_text
@@ -28,7 +28,10 @@ def ingest_log(lines: DataFrame, output_dir: str) -> None:
     # Parquet statistics let this filter skip the files of earlier loads.
     in_this_load = F.col("line_id").between(first, last)
 
-    fresh = lines.join(_stored_lines(spark, output_dir).where(in_this_load), "line_id", "left_anti")
+    stored = _stored_lines(spark, output_dir).where(in_this_load).select("line_id")
+    fresh = lines.join(stored, "line_id", "left_anti")
+    expected = _fingerprint(stored.union(fresh.select("line_id")))
+
     usable = timed_requests(fresh).select("line_id", "log_file", *FIELDS, day_text("timestamp").alias("date"))
     unusable = (
         parse_strict(fresh)
@@ -37,7 +40,10 @@ def ingest_log(lines: DataFrame, output_dir: str) -> None:
     )
     write_parquet(usable, f"{output_dir}/{REQUESTS.name}", ["date"], mode="append")
     write_parquet(unusable.hint("rebalance"), f"{output_dir}/{QUARANTINE.name}", mode="append")
-    _check_stored_once(lines, _stored_lines(spark, output_dir).where(in_this_load))
+
+    found = _fingerprint(_stored_lines(spark, output_dir).where(in_this_load))
+    if found != expected:
+        raise IncompleteLoadError(f"Lines {first} to {last} should give {expected}, but the tables give {found}")
 
 
 def ingest_outcomes(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -58,10 +64,9 @@ def _stored_lines(spark: SparkSession, output_dir: str) -> DataFrame:
     return QUARANTINE.read_output(spark, output_dir).select("line_id", "log_file", "outcome").union(loaded)
 
 
-def _check_stored_once(lines: DataFrame, stored: DataFrame) -> None:
-    copies = lines.select("line_id").join(stored.groupBy("line_id").count(), "line_id", "left")
-    if faulty := copies.where(~F.col("count").eqNullSafe(1)).count():
-        raise IncompleteLoadError(f"{faulty} lines are missing or stored more than once")
+def _fingerprint(lines: DataFrame) -> Row:
+    """Tells two sets of lines apart without shuffling their ids."""
+    return lines.agg(F.count("*").alias("lines"), F.bit_xor(F.xxhash64("line_id")).alias("checksum")).first()
 
 
 def log_ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

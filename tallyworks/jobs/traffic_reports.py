@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tallyworks.operators.placement import spread
 from tallyworks.operators.ranking import with_running_totals
 from tallyworks.plans.weblog.parsing import FIELDS, parse_strict
 from tallyworks.plans.weblog.reports import STANDARD_REPORTS, Report, traffic_reports
@@ -25,12 +26,11 @@ def report_traffic(spark: SparkSession, input_dir: str, output_dir: str) -> dict
     ``raw_preview`` and ``parsed_preview`` hold a few rows each, for a glance at what was read.
     """
     lines = read_lines(spark, input_dir).select("value")
-    log = parse_strict(lines).select(*FIELDS)
     previews = {
         "raw_preview": _preview(lines, RAW_PREVIEW_ROWS),
-        "parsed_preview": _preview(log, PARSED_PREVIEW_ROWS),
+        "parsed_preview": _preview(parse_strict(lines).select(*FIELDS), PARSED_PREVIEW_ROWS),
     }
-    return write_tables(traffic_reports(log) | previews, output_dir)
+    return write_tables(traffic_reports(parse_strict(spread(lines))) | previews, output_dir)
 
 
 def report_overview(tables: Mapping[str, DataFrame]) -> DataFrame:

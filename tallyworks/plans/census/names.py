@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.reuse import run_sql
+from tallyworks.operators.placement import run_sql
 from tallyworks.plans.census.register import load_census
 from tallyworks.plans.census.terms import DISTRICT, NEIGHBOURHOOD, NEIGHBOURHOOD_CODE
 

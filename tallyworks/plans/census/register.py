@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.cleaning import trim_strings
+from tallyworks.operators.placement import spread
 from tallyworks.plans.census.terms import AREA, COLUMNS
 from tallyworks.sources import delimited
 from tallyworks.sources.files import read_lines
@@ -37,9 +38,14 @@ def load_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return trim_strings(CENSUS.load(spark, data_dir), AREA)
 
 
+def load_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived lines of this year's register, ready to be parsed on all cores."""
+    return spread(CENSUS_LINES.load(spark, data_dir), "line_id")
+
+
 def load_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """This year's register, parsed straight from the archived lines, with trimmed names."""
-    return trim_strings(parse_register_lines(CENSUS_LINES.load(spark, data_dir)).select(*COLUMNS), AREA)
+    return trim_strings(parse_register_lines(load_delivered_lines(spark, data_dir)).select(*COLUMNS), AREA)
 
 
 def census_load_csv(spark: SparkSession, data_dir: str) -> DataFrame:

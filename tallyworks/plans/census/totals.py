@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.grouping import sum_by, sums
-from tallyworks.operators.reuse import cached
+from tallyworks.operators.placement import cached
 from tallyworks.operators.totals import join_group_totals, with_group_totals
 from tallyworks.plans.census.register import load_census
 from tallyworks.plans.census.terms import (

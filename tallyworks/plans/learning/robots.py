@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.clock import day_of
-from tallyworks.operators.reuse import cached
+from tallyworks.operators.placement import cached
 from tallyworks.plans.weblog.parsing import accepted_requests
 from tallyworks.plans.weblog.terms import file_extension, is_not_found, is_page
 from tallyworks.sources.tables import ACCESS_LOG, HOST_LABELS

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.clock import parse_log_time
 from tallyworks.functions.columns import evaluated_once
 from tallyworks.functions.text import recode, to_number
+from tallyworks.operators.placement import spread
 from tallyworks.sources.tables import ACCESS_LOG
 
 FIELDS = ("host", "timestamp", "method", "resource", "protocol", "status", "size")
@@ -120,4 +121,4 @@ def log_parse_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_parse_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log line with whatever fields can be salvaged from it."""
-    return parse_lenient(ACCESS_LOG.load(spark, data_dir)).select("line_id", *FIELDS)
+    return parse_lenient(spread(ACCESS_LOG.load(spark, data_dir), "line_id")).select("line_id", *FIELDS)

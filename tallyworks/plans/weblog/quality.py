@@ -4,12 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.clock import day_of
+from tallyworks.operators.placement import spread
 from tallyworks.plans.weblog.parsing import FIELDS, TEXT_FIELDS, parse_lenient, parse_strict
 from tallyworks.sources.tables import ACCESS_LOG
 
 # The name of a daily log file. The one group is its day.
 DAILY_FILE_NAME = r"\Aaccess-((?!0000)\d{4}-\d\d-\d\d)\.log\z"
 
+_OUTCOMES = {
+    "n_same": "accepted AND went_well",
+    "n_different": "accepted AND NOT went_well",
+    "n_salvaged": "NOT accepted AND went_well",
+    "n_lost": "NOT accepted AND NOT went_well",
+}
+
 
 def file_day() -> Column:
     """The day in the name of ``log_file``, or null if it is not named after a real day."""
@@ -45,27 +53,28 @@ def delivery_audit(lines: DataFrame) -> DataFrame:
 
 
 def parser_comparison(lines: DataFrame) -> DataFrame:
-    """Per field: how often the parsers agree on accepted lines, and how often a rejected line gives it."""
+    """Per field: how often the parsers agree on accepted lines, and how often a rejected line gives it.
+
+    A line is reduced to eight truth values, so the log collapses into at most 256 patterns before
+    they are split by field.
+    """
     both = parse_lenient(parse_strict(lines).select("value", F.struct(*FIELDS).alias("strict")))
     accepted = F.col("strict.status").isNotNull()
 
-    def tally(field: str) -> Column:
-        same = F.col(field).eqNullSafe(F.col("strict")[field])
-        found = F.col(field) != "" if field in TEXT_FIELDS else F.col(field).isNotNull()
-        return F.when(accepted, same).otherwise(found).alias(field)
-
-    def counts(field: str) -> Column:
-        outcomes = {
-            "n_same": F.col("accepted") & F.col(field),
-            "n_different": F.col("accepted") & ~F.col(field),
-            "n_salvaged": ~F.col("accepted") & F.col(field),
-            "n_lost": ~F.col("accepted") & ~F.col(field),
-        }
-        totals = [F.zeroifnull(F.sum(F.when(hit, F.col("count")))).alias(n) for n, hit in outcomes.items()]
-        return F.struct(F.lit(field).alias("field"), *totals)
-
-    patterns = both.groupBy(accepted.alias("accepted"), *map(tally, FIELDS)).count()
-    return patterns.agg(F.array(*map(counts, FIELDS)).alias("fields")).select(F.inline("fields"))
+    def went_well(field: str) -> Column:
+        lenient = F.col(field)
+        found = lenient != "" if field in TEXT_FIELDS else lenient.isNotNull()
+        return F.when(accepted, lenient.eqNullSafe(F.col(f"strict.{field}"))).otherwise(found).alias(field)
+
+    patterns = both.groupBy(accepted.alias("accepted"), *map(went_well, FIELDS)).count()
+    # A pattern that no line has keeps every field in the result even if there are no lines.
+    no_lines = lines.sparkSession.range(1, numPartitions=1).selectExpr("0L AS count")
+    return (
+        patterns.unionByName(no_lines, allowMissingColumns=True)
+        .unpivot(["accepted", "count"], FIELDS, "field", "went_well")
+        .groupBy("field")
+        .agg(*(F.expr(f"sum(if({case}, count, 0))").alias(name) for name, case in _OUTCOMES.items()))
+    )
 
 
 def log_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,4 +84,4 @@ def log_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_parser_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the strict and the lenient parser differ, and what the lenient one salvages."""
-    return parser_comparison(ACCESS_LOG.load(spark, data_dir))
+    return parser_comparison(spread(ACCESS_LOG.load(spark, data_dir), "line_id"))

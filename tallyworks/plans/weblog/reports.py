@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.clock import day_of, day_text
+from tallyworks.operators.grouping import sums
 from tallyworks.operators.ranking import top_k
 from tallyworks.plans.weblog.parsing import parse_strict, requests_with_status
 from tallyworks.sources.tables import ACCESS_LOG
@@ -18,6 +19,7 @@ from tallyworks.sources.workspace import materialize
 
 # What a report can measure in each group.
 MEASURES = {"count": "count(*)", "totalSize": "sum(size)", "errors": "count_if(status = 404)"}
+KEYS_WITH_FEW_VALUES = ("protocol", "status", "method", "date", "hour")
 
 
 @dataclass(frozen=True)
@@ -48,16 +50,23 @@ def traffic_report(log: DataFrame, report: Report) -> DataFrame:
 
 
 def traffic_reports(log: DataFrame, reports: Sequence[Report] = STANDARD_REPORTS) -> dict[str, DataFrame]:
-    """Several reports by name, for which the log is read, parsed and aggregated only once."""
-    keys = sorted({report.key for report in reports})
-    grouped_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys))
+    """Several reports by name, for which the log is read, parsed and aggregated only once.
+
+    Each line is counted three times: by host, by resource, and by all keys with few values together.
+    The reports are then added up from those groups.
+    """
+    keys = ("host", "resource", *KEYS_WITH_FEW_VALUES)
     groups = (
         _with_calendar(log)
-        .groupingSets([[key] for key in keys], *keys)
-        .agg(grouped_by.alias("grouped_by"), *map(_measure, sorted({r.measure for r in reports})))
+        .groupingSets([["host"], ["resource"], KEYS_WITH_FEW_VALUES], *keys)
+        .agg(*(F.expr(f"grouping({key}) = 0 AS by_{key}") for key in keys), *map(_measure, MEASURES))
     )
     groups = materialize(groups, "traffic-groups")
-    return {r.name: rank_groups(groups.where(F.col("grouped_by") == r.key), r) for r in reports}
+
+    def finish(report: Report) -> DataFrame:
+        return rank_groups(groups.where(f"by_{report.key}").groupBy(report.key).agg(*sums(report.measure)), report)
+
+    return {report.name: finish(report) for report in reports}
 
 
 def measure_groups(log: DataFrame, report: Report) -> DataFrame:

@@ -13,6 +13,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.ui.showConsoleProgress", "false")
         # Recording the Python call site of every column operation triples the time to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Lines compress well and cost much to parse, so even a file of a few megabytes is worth splitting.
+        .config("spark.sql.files.openCostInBytes", "512k")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

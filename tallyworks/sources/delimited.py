@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyworks.functions.columns import column_named, evaluated_once
-from tallyworks.functions.text import convert
+from tallyworks.functions.text import NUMBER_FORMS, convert, to_number
 from tallyworks.sources.files import read_lines
 
-# The types that inference tries, narrowest first; each holds all values of those before it.
-WHOLE_NUMBER_TYPES = ("int", "bigint")
-NUMBER_TYPES = (*WHOLE_NUMBER_TYPES, "double")
+# The types that inference chooses from; each holds all values of those before it.
+INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 IS_RAGGED = "is_ragged"
 
@@ -33,23 +32,19 @@ class Dialect:
 
 
 def read_delimited(
-    spark: SparkSession,
-    path: str,
-    schema: str | None = None,
-    dialect: Dialect = Dialect(),
-    inferred_types: Sequence[str] = NUMBER_TYPES,
+    spark: SparkSession, path: str, schema: str | None = None, dialect: Dialect = Dialect(), fractions: bool = True
 ) -> DataFrame:
     """Typed rows from files that each open with the same header line.
 
-    Without a ``schema`` the names come from the header and the types from all values, at the cost
-    of one more pass over the files.
+    Without a ``schema`` the names come from the header and the types from :func:`infer_types`, at
+    the cost of one more pass over the files.
     """
     if schema is not None:
         types = declared_types(schema)
         fields = read_fields(spark, path, dialect, list(types))
     else:
         fields = read_fields(spark, path, dialect)
-        types = {row.column_name: row.data_type for row in infer_types(fields, inferred_types).collect()}
+        types = {row.column_name: row.data_type for row in infer_types(fields, fractions).collect()}
     return apply_types(fields, types)
 
 
@@ -100,27 +95,34 @@ def apply_types(fields: DataFrame, types: dict[str, str]) -> DataFrame:
     return fields.withColumns({name: convert(column_named(name), kind) for name, kind in types.items()})
 
 
-def infer_types(fields: DataFrame, candidates: Sequence[str] = NUMBER_TYPES) -> DataFrame:
+def infer_types(fields: DataFrame, fractions: bool = True) -> DataFrame:
     """``position``, ``column_name`` and ``data_type`` of each text column, judged by all its values.
 
-    The type is the first candidate that holds every non-null value, and otherwise ``string``, as it
-    is for a column without values.
+    The type is the narrowest that holds every non-null value, and ``string`` if there is no value.
+    Without ``fractions``, a column that would be ``double`` stays text.
     """
-    type_names = F.array(*map(F.lit, (*candidates, "string")))
-    as_text = F.lit(len(candidates))
-
-    def describe(position: int, name: str) -> Column:
-        text = column_named(name)
-        fits = [F.when(convert(text, kind).isNotNull(), rank) for rank, kind in enumerate(candidates)]
-        widest = F.max(F.when(text.isNotNull(), F.coalesce(*fits, as_text)))
-        return F.struct(
-            F.lit(position).alias("position"),
-            F.lit(name).alias("column_name"),
-            F.get(type_names, F.coalesce(widest, as_text)).alias("data_type"),
+    text = F.col("text")
+    whole_number = F.col("whole_number")
+    rank = (
+        F.when(whole_number.between(-(2**31), 2**31 - 1), INFERRED_TYPES.index("int"))
+        .when(whole_number.isNotNull(), INFERRED_TYPES.index("bigint"))
+        .when(F.lit(fractions) & text.rlike(NUMBER_FORMS["double"]), INFERRED_TYPES.index("double"))
+        .when(text.isNotNull(), INFERRED_TYPES.index("string"))
+    )
+    values = fields.select(F.posexplode(F.array("*")).alias("index", "text"))
+    # A null for each column keeps it in the result even if the table has no rows.
+    nulls = fields.sparkSession.range(len(fields.columns), numPartitions=1).selectExpr("int(id)", "NULL")
+    return (
+        values.union(nulls)
+        .withColumn("whole_number", to_number(text, "bigint"))
+        .groupBy("index")
+        .agg(F.max(rank).alias("widest"))
+        .select(
+            (F.col("index") + 1).alias("position"),
+            F.get(F.lit(fields.columns), "index").alias("column_name"),
+            F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), "widest"), F.lit("string")).alias("data_type"),
         )
-
-    described = [describe(position, name) for position, name in enumerate(fields.columns, start=1)]
-    return fields.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
+    )
 
 
 def _has_content() -> Column:

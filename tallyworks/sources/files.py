@@ -62,10 +62,14 @@ def write_csv(
 
 
 def write_parquet(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite", gather: bool = True
 ) -> None:
-    """Write Parquet files. By default they replace all that the folder held."""
-    _writer(rows, partition_by, mode).parquet(path)
+    """Write Parquet files. By default they replace all that the folder held.
+
+    Without ``gather`` nothing is shuffled, and every task writes a file to each partition that it
+    has rows for. That suits a handful of partitions.
+    """
+    _writer(rows, partition_by, mode, gather).parquet(path)
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -115,8 +119,8 @@ def storage_footprint(stored: DataFrame) -> DataFrame:
     )
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str], mode: str) -> DataFrameWriter:
-    if partition_by:
+def _writer(rows: DataFrame, partition_by: Sequence[str], mode: str, gather: bool = True) -> DataFrameWriter:
+    if partition_by and gather:
         # Gathers each folder's rows into few files, yet splits a very large folder over many tasks.
         rows = rows.hint("rebalance", *partition_by)
     return rows.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_by)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.clock import day_of, day_text, from_seconds, to_seconds
-from tallyworks.operators.reuse import cached
+from tallyworks.operators.placement import cached
 from tallyworks.plans.weblog.parsing import timed_requests
 from tallyworks.plans.weblog.sessions import merge_sessions, sessions
 from tallyworks.plans.weblog.terms import VISIT_TIMEOUT

@@ -5,7 +5,7 @@ from tallyworks.catalog import duckdb_statement
 from tallyworks.jobs import census_storage
 from tallyworks.jobs.census_analysis import analyse_register
 from tallyworks.jobs.census_revisions import apply_revisions, create_store, stage_revisions
-from tallyworks.jobs.census_validation import validate_delivery
+from tallyworks.jobs.census_validation import PASSED, QUARANTINED, validate_delivery
 from tallyworks.plans.census.register import HEADER, load_census
 from tallyworks.sources.snapshots import Snapshot
 from tallyworks.sources.tables import CENSUS, CENSUS_LINES, CENSUS_REVISIONS
@@ -77,8 +77,8 @@ def test_validation_quarantines_each_failing_line_once_with_all_its_rules(spark,
     good, short, repeated = '1;" CENTRO";2;"SOL ";30;4;"";0;1', '2;"";1;"SOL";999;-1', '3;"A";1;"B";5;1;1;1;1'
     lines = [(0, "a", HEADER), (1, "a", good), (2, "a", short), (3, "a", repeated), (4, "b", repeated)]
     validate_delivery(table(spark, lines, CENSUS_LINES.schema), str(tmp_path))
-    assert spark.read.parquet(str(tmp_path / "passed")).collect() == [(1, "CENTRO", 2, "SOL", 30, 4, 0, 0, 1)]
-    assert rows_of(spark.read.parquet(str(tmp_path / "quarantine"))) == [
+    assert PASSED.read_output(spark, str(tmp_path)).collect() == [(1, "CENTRO", 2, "SOL", 30, 4, 0, 0, 1)]
+    assert rows_of(QUARANTINED.read_output(spark, str(tmp_path))) == [
         ("a", short, ["field_count", "missing_name", "bad_age", "missing_count", "negative_count"]),
         ("a", repeated, ["repeated_cell"]),
         ("b", repeated, ["repeated_cell"]),

@@ -79,7 +79,7 @@ def test_ingest_accepts_loads_whose_ids_interleave(spark, tmp_path):
 
 def test_ingest_notices_lines_that_were_not_stored(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(log_ingest, "write_parquet", lambda *args, **options: None)
-    with pytest.raises(IncompleteLoadError, match="2 lines"):
+    with pytest.raises(IncompleteLoadError, match="lines=2.*lines=0"):
         ingest_log(log(spark, [line(), ""]), str(tmp_path))
 
 
