@@ -20,6 +20,9 @@ INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 IS_RAGGED = "is_ragged"
 
+# Spark's parser fails the job on a line with many more fields than this, although they would be ignored.
+_MOST_FIELDS = 20_000
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -76,10 +79,12 @@ def split_fields(lines: DataFrame, names: Sequence[str], dialect: Dialect = Dial
         "sep": dialect.sep,
         "quote": dialect.quote,
         "escape": dialect.quote,
+        "charToEscapeQuoteEscaping": dialect.quote,
         "emptyValue": dialect.empty_value,
         "columnNameOfCorruptRecord": IS_RAGGED,
     }
-    records = lines.withColumn("_record", evaluated_once(F.from_csv("value", record_type.toDDL(), options)))
+    readable = F.substring_index("value", dialect.sep, _MOST_FIELDS)
+    records = lines.withColumn("_record", evaluated_once(F.from_csv(readable, record_type.toDDL(), options)))
     record = F.col("_record")
     columns = {name: record[name] for name in names} | {IS_RAGGED: record[IS_RAGGED].isNotNull()}
     return records.withColumns(columns).drop("_record")

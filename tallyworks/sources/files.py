@@ -10,8 +10,13 @@ from pyspark.sql.types import StructType
 
 from tallyworks.sources.workspace import materialize
 
-# RFC 4180 quoting, in which a backslash is ordinary text, and no trimming of values.
-_CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# RFC 4180 quoting, in which backslash and NUL are ordinary text, and no trimming of values.
+_CSV_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # Besides control characters, these are percent-encoded in the name of a partition folder.
 _RESERVED_IN_FOLDER_NAMES = "\"#%'*/:=?[\\]^{\x7f"

@@ -1,8 +1,10 @@
 import datetime
+import itertools
 
 import pytest
 
-from tallyworks.sources.delimited import Dialect, read_delimited
+from tallyworks.sources.delimited import Dialect, read_delimited, split_fields
+from tests.builders import table
 from tests.comparing import rows_of
 
 
@@ -13,6 +15,18 @@ def test_quoted_empty_is_zero_and_bare_empty_is_null(spark, tmp_path):
     assert rows_of(rows) == [(None, None), (None, "c"), (0, "0"), (7, " a;b "), (8, None)]
 
 
+def test_every_combination_of_odd_fields_is_split_exactly(spark):
+    texts = ["", " ", "a", "\t", "\x00", "#", "\x1a", "\x85"]
+    fields = [(f'"{text}"', text or "0") for text in [*texts, ";"]] + [(text, text or None) for text in texts]
+    expected = {"a;b" + ";" * 30_000: ("a", "b", True)}
+    for width in (1, 2, 3):
+        for written, values in (zip(*chosen) for chosen in itertools.product(fields, repeat=width)):
+            expected[";".join(written)] = (*(*values, None)[:2], width != 2)
+    del expected[""]
+    split = split_fields(table(spark, [(line,) for line in expected], "value string"), ["first", "second"])
+    assert {row.value: row[1:] for row in split.collect()} == expected
+
+
 def test_types_are_inferred_from_every_value(spark, tmp_path):
     header = 'small;large;"a.b";label;unused\n'
     (tmp_path / "a.csv").write_text(header + '"007";1;1;1;\n' * 2000)

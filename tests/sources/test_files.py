@@ -18,7 +18,7 @@ def test_lines_are_read_from_compressed_and_latin_files(spark, tmp_path):
 
 
 def test_csv_keeps_awkward_text_and_never_overwrites_by_default(spark, tmp_path):
-    rows = [(' a, "b" ', None, "c\\"), ("#x", 0, "\t\x01é"), (None, None, None)]
+    rows = [(' a, "b" ', None, "c\\"), ("#x", 0, '\t\x01é\x00"\x00'), (None, None, None)]
     path = str(tmp_path / "out")
     files.write_csv(table(spark, rows, SCHEMA), path)
     with pytest.raises(AnalysisException, match="already exists"):

@@ -27,7 +27,7 @@ def test_only_a_local_session_may_go_without_a_shared_folder():
 
 
 def test_restored_files_hold_exactly_the_lines(spark):
-    lines = table(spark, [("﻿a",), ("",), (" b\t",), (" b\t",), ("﻿c",)], "value string")
+    lines = table(spark, [("\ufeffa",), ("",), (" b\t",), (" b\t",), ("\ufeffc",)], "value string")
     assert rows_of(read_lines(spark, restore_text_files(lines)).select("value")) == rows_of(lines)
 
 
