@@ -53,7 +53,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder."""
     result = named_queries()[args.name](spark, args.data_dir)
     if args.output:
-        write_parquet(result, args.output, mode="errorifexists")
+        write_parquet(result, args.output)
     else:
         result.show(args.rows, truncate=False)
 

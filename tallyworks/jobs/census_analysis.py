@@ -35,7 +35,7 @@ def analyse_register(
         "pivot_shares": women_shares_by_age(census),
     }
     write_tables(analyses, output_dir)
-    write_parquet(census, f"{output_dir}/census", AREA)
+    write_parquet(census, f"{output_dir}/census", AREA, mode="overwrite")
     return analyses["population_totals"]
 
 

@@ -18,7 +18,7 @@ from tallyworks.sources.workspace import new_folder
 
 def store_census(census: DataFrame, path: str) -> DataFrame:
     """Write the rows as Parquet in place of all that the folder held, and return them as stored."""
-    files.write_parquet(census, path, AREA)
+    files.write_parquet(census, path, AREA, mode="overwrite")
     return files.read_parquet(census.sparkSession, path, CENSUS.schema)
 
 

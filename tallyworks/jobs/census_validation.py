@@ -11,8 +11,8 @@ from tallyworks.sources.files import write_parquet
 from tallyworks.sources.tables import CENSUS, Table
 from tallyworks.sources.workspace import materialize, new_folder
 
-PASSED = Table("verdict=passed", CENSUS.schema)
-QUARANTINED = Table("verdict=quarantined", "file_name string, value string, broken_rules array<string>")
+PASSED = Table("checked/verdict=passed", CENSUS.schema)
+QUARANTINED = Table("checked/verdict=quarantined", "file_name string, value string, broken_rules array<string>")
 
 # For each rule, the condition under which a parsed line breaks it.
 RULES = {
@@ -43,7 +43,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def validate_delivery(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Split the data lines into two tables under ``output_dir``, and count the failures of each rule.
+    """Split the data lines into two tables under ``output_dir/checked``, and count the failures of each rule.
 
     ``verdict=passed`` is a typed census table. ``verdict=quarantined`` holds each failing line once,
     with its file, its raw text and all rules that it breaks. Both come from one write, which replaces
@@ -55,7 +55,7 @@ def validate_delivery(lines: DataFrame, output_dir: str) -> DataFrame:
         *(F.when(failed, F.col(name)).alias(name) for name in ("file_name", "value", "broken_rules")),
         F.when(failed, "quarantined").otherwise("passed").alias("verdict"),
     )
-    write_parquet(checked, output_dir, ["verdict"], gather=False)
+    write_parquet(checked, f"{output_dir}/checked", ["verdict"], mode="overwrite", gather=False)
 
     passed, quarantined = (table.read_output(lines.sparkSession, output_dir) for table in (PASSED, QUARANTINED))
     failures = [F.count_if(F.array_contains("broken_rules", rule)).alias(rule) for rule in RULES]

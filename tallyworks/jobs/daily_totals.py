@@ -25,11 +25,13 @@ def merge_log_files(lines: DataFrame, store: str) -> int:
     snapshot = Snapshot(lines.sparkSession, store)
     loaded_files = snapshot.read(LOADED_FILES)
     new_files = materialize(lines.select("log_file").distinct().join(loaded_files, "log_file", "anti"), "files")
-    n_new_files = new_files.count()
+    n_new_files, first, last = new_files.agg(F.count("*"), F.min("log_file"), F.max("log_file")).first()
     if n_new_files == 0:
         return 0
 
-    additions = materialize(_daily_totals(lines.join(new_files, "log_file", "semi")), "additions")
+    # Unlike the join, the range reaches the scan, which then skips the older files.
+    new_lines = lines.where(F.col("log_file").between(first, last)).join(new_files, "log_file", "semi")
+    additions = materialize(_daily_totals(new_lines), "additions")
     days = [row.date for row in additions.select("date").distinct().collect()]
     merged = (
         snapshot.read(DAILY_TOTALS, days)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.clock import day_text
+from tallyworks.operators.placement import spread
 from tallyworks.plans.weblog.parsing import FIELDS, FIELDS_SCHEMA, parse_strict, timed_requests
 from tallyworks.sources.files import write_parquet
 from tallyworks.sources.tables import ACCESS_LOG, Table
@@ -72,5 +73,5 @@ def _fingerprint(lines: DataFrame) -> Row:
 def log_ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each log file were loaded, and how many set aside for which reason."""
     folder = new_folder(spark, "log-ingest")
-    ingest_log(ACCESS_LOG.load(spark, data_dir), folder)
+    ingest_log(spread(ACCESS_LOG.load(spark, data_dir), "line_id"), folder)
     return ingest_outcomes(spark, folder)

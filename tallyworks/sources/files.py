@@ -67,9 +67,9 @@ def write_csv(
 
 
 def write_parquet(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite", gather: bool = True
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists", gather: bool = True
 ) -> None:
-    """Write Parquet files. By default they replace all that the folder held.
+    """Write Parquet files. With the mode ``overwrite`` they replace all that the folder held.
 
     Without ``gather`` nothing is shuffled, and every task writes a file to each partition that it
     has rows for. That suits a handful of partitions.
@@ -78,13 +78,13 @@ def write_parquet(
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each table as Parquet to ``folder/NAME`` and return the tables as stored.
+    """Write each table as Parquet to ``folder/NAME``, over an earlier one, and return the tables as stored.
 
     The writes run side by side, so that small ones do not leave the cluster idle.
     """
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        write_parquet(rows, f"{folder}/{name}")
+        write_parquet(rows, f"{folder}/{name}", mode="overwrite")
         return read_parquet(rows.sparkSession, f"{folder}/{name}", rows.schema)
 
     with ThreadPoolExecutor() as pool:
@@ -110,7 +110,8 @@ def replace_partitions(
         raise ValueError("Only partitions with a non-empty name can be replaced")
     fresh = materialize(rows.where(F.col(top).isin(values)), "replacement")
     for value in values:
-        write_parquet(fresh.where(F.col(top) == value).drop(top), f"{path}/{top}={_escaped(value)}", below)
+        share = fresh.where(F.col(top) == value).drop(top)
+        write_parquet(share, f"{path}/{top}={_escaped(value)}", below, mode="overwrite")
 
 
 def storage_footprint(stored: DataFrame) -> DataFrame:

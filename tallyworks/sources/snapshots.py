@@ -49,7 +49,7 @@ class Snapshot:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         folder = self._next_folder(table)
-        write_parquet(rows, f"{self._path}/{folder}", mode="errorifexists")
+        write_parquet(rows, f"{self._path}/{folder}")
         self._folders[table.name] = {"all": folder}
 
     def replace_partitions(
@@ -61,7 +61,7 @@ class Snapshot:
         """
         folder = self._next_folder(table)
         target = f"{self._path}/{folder}"
-        write_parquet(rows.withColumn("part", partition_by), target, ["part"], mode="errorifexists")
+        write_parquet(rows.withColumn("part", partition_by), target, ["part"])
         written = {
             child.removeprefix("part="): f"{folder}/{child}"
             for child in folders.children(self._spark, target)

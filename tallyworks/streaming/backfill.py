@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyworks.operators.placement import spread
 from tallyworks.sources.replay import batch_by_name, replay_as_stream
 from tallyworks.sources.tables import ACCESS_LOG
 from tallyworks.sources.workspace import new_folder
@@ -19,5 +20,5 @@ def backfill_log(spark: SparkSession, data_dir: str, job: Callable[[DataFrame, s
     """
     lines = ACCESS_LOG.load(spark, data_dir)
     output_dir = new_folder(spark, "backfill")
-    replay_as_stream(lines, batch_by_name(lines, "log_file", BACKFILL_BATCHES), job, output_dir)
+    replay_as_stream(spread(lines, "log_file"), batch_by_name(lines, "log_file", BACKFILL_BATCHES), job, output_dir)
     return output_dir

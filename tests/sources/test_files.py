@@ -29,7 +29,7 @@ def test_csv_keeps_awkward_text_and_never_overwrites_by_default(spark, tmp_path)
 def test_overwriting_leaves_nothing_stale_even_in_a_dynamic_session(spark, configure, tmp_path):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     files.write_parquet(table(spark, [("old", 1, "x")], SCHEMA), str(tmp_path), KEYS)
-    files.write_parquet(table(spark, [("007", 2, "a/b: %41")], SCHEMA), str(tmp_path), KEYS)
+    files.write_parquet(table(spark, [("007", 2, "a/b: %41")], SCHEMA), str(tmp_path), KEYS, mode="overwrite")
     stored = files.read_parquet(spark, str(tmp_path), SCHEMA)
     assert stored.collect() == [("007", 2, "a/b: %41")]
     assert "PartitionFilters: [isnotnull(district" in final_plan(stored.where("district = '007'"))
