@@ -34,7 +34,7 @@ def analyse_register(
         "rows_with_group_total": with_area_total(census),
         "pivot_shares": women_shares_by_age(census),
     }
-    write_tables(analyses, output_dir)
+    write_tables(spark, analyses, output_dir)
     write_parquet(census, f"{output_dir}/census", AREA, mode="overwrite")
     return analyses["population_totals"]
 

@@ -58,6 +58,8 @@ def stage_revisions(snapshot: Snapshot, revisions: DataFrame) -> list[str]:
 
 def section_bucket(snapshot: Snapshot) -> Column:
     """The name of the bucket in which this store keeps a row."""
+    if "buckets" not in snapshot.properties:
+        raise ValueError("The store holds no census yet")
     return F.pmod(F.xxhash64(SECTION), snapshot.properties["buckets"]).cast("string")
 
 

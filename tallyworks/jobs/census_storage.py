@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.concurrency import side_by_side
 from tallyworks.plans.census.register import load_census, load_delivery
 from tallyworks.plans.census.terms import AREA, FOCUS_DISTRICTS
 from tallyworks.plans.census.totals import count_totals
@@ -45,9 +46,14 @@ def replace_districts(delivery: DataFrame, path: str, districts: Sequence[str])
 
 def compare_formats(census: DataFrame, output_dir: str) -> DataFrame:
     """Store the census as CSV and as Parquet, and return the rows, folders, files and bytes of each."""
-    as_csv = files.storage_footprint(overwrite_census_csv(census, f"{output_dir}/csv"))
-    as_parquet = files.storage_footprint(store_census(census, f"{output_dir}/parquet"))
-    return as_csv.selectExpr("'csv' AS file_format", "*").union(as_parquet.selectExpr("'parquet'", "*"))
+    writers = {"csv": overwrite_census_csv, "parquet": store_census}
+
+    def measure(file_format: str) -> DataFrame:
+        stored = writers[file_format](census, f"{output_dir}/{file_format}")
+        return files.storage_footprint(stored).select(F.lit(file_format).alias("file_format"), "*")
+
+    as_csv, as_parquet = side_by_side(census.sparkSession, measure, writers)
+    return as_csv.union(as_parquet)
 
 
 def census_write_parquet_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def report_traffic(spark: SparkSession, input_dir: str, output_dir: str) -> dict
         "raw_preview": _preview(lines, RAW_PREVIEW_ROWS),
         "parsed_preview": _preview(parse_strict(lines).select(*FIELDS), PARSED_PREVIEW_ROWS),
     }
-    return write_tables(traffic_reports(parse_strict(spread(lines))) | previews, output_dir)
+    return write_tables(spark, traffic_reports(parse_strict(spread(lines))) | previews, output_dir)
 
 
 def report_overview(tables: Mapping[str, DataFrame]) -> DataFrame:

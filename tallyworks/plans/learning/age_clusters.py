@@ -1,20 +1,19 @@
 """Kinds of census section, by the age structure of their residents."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.concurrency import side_by_side
 from tallyworks.plans.census.terms import AGE, SECTION, has_plausible_age, people
 from tallyworks.sources.tables import CENSUS
 from tallyworks.sources.workspace import materialize
 
 # Ages 0-9, 10-19 and so on; the last is 90 and over.
 DECADES = range(10)
-# k-means depends on its start. It is run again until it leaves at most this part of the variance
-# unexplained, or the attempts are used up, and the best run is kept.
-ACCEPTABLE_UNEXPLAINED = 0.3
-ATTEMPTS = 6
+# k-means often settles in a poor local optimum, so it is run from several starts and the best is kept.
+STARTS = 6
 
 
 def age_profiles(census: DataFrame) -> DataFrame:
@@ -47,21 +46,19 @@ def section_age_clusters(census: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _with_clusters(profiles: DataFrame, k: int) -> DataFrame:
-    variance = sum(F.var_pop(F.col("profile")[decade]) for decade in DECADES)
-    kinds, total_cost = profiles.agg(F.count_distinct("profile"), variance * F.count("*")).first()
-    if kinds < 2:
-        return profiles.withColumn("cluster", F.lit(0))
-
     # MLlib fails if it finds fewer starting centres than asked for. It is therefore given each profile
     # once, with a weight, and enough steps to find them all.
+    points = materialize(profiles.groupBy("profile").count(), "distinct-profiles")
+    kinds = min(points.count(), k)
+    if kinds < 2:
+        return profiles.withColumn("cluster", F.lit(0))
     features = array_to_vector(F.col("profile"))
-    points = profiles.groupBy("profile").count().withColumn("features", features)
-    k_means = KMeans(k=min(k, kinds), weightCol="count", predictionCol="cluster", initSteps=k, maxIter=100)
-    models = []
-    for seed in range(ATTEMPTS):
-        models.append(k_means.setSeed(seed).fit(points))
-        if models[-1].summary.trainingCost <= ACCEPTABLE_UNEXPLAINED * total_cost:
-            break
+
+    def fit(seed: int) -> KMeansModel:
+        k_means = KMeans(k=kinds, weightCol="count", predictionCol="cluster", initSteps=k, maxIter=100, seed=seed)
+        return k_means.fit(points.withColumn("features", features))
+
+    models = side_by_side(profiles.sparkSession, fit, range(STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(profiles.withColumn("features", features))
 

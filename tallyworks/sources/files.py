@@ -1,13 +1,12 @@
 """Text, CSV and Parquet folders, written so that reading them gives the same values back."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.concurrency import side_by_side
 from tallyworks.sources.workspace import materialize
 
 # RFC 4180 quoting, in which backslash and NUL are ordinary text, and no trimming of values.
@@ -52,7 +51,8 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
 
 def watch_parquet(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
     """A stream of the rows of the Parquet files that arrive anywhere under ``inbox``."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+    # By default, Spark silently skips a file that was last changed over a week before the newest one.
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d").parquet(inbox)
 
 
 def write_csv(
@@ -77,22 +77,14 @@ def write_parquet(
     _writer(rows, partition_by, mode, gather).parquet(path)
 
 
-def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each table as Parquet to ``folder/NAME``, over an earlier one, and return the tables as stored.
+def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each table as Parquet to ``folder/NAME``, over an earlier one, and return the tables as stored."""
 
-    The writes run side by side, so that small ones do not leave the cluster idle.
-    """
-
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        write_parquet(rows, f"{folder}/{name}", mode="overwrite")
-        return read_parquet(rows.sparkSession, f"{folder}/{name}", rows.schema)
+    def store(name: str) -> tuple[str, DataFrame]:
+        write_parquet(tables[name], f"{folder}/{name}", mode="overwrite")
+        return name, read_parquet(spark, f"{folder}/{name}", tables[name].schema)
 
-    with ThreadPoolExecutor() as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(rows.sparkSession)(store), name, rows)
-            for name, rows in tables.items()
-        }
-    return {name: write.result() for name, write in writes.items()}
+    return dict(side_by_side(spark, store, tables))
 
 
 def replace_partitions(
@@ -105,14 +97,17 @@ def replace_partitions(
     new rows are computed before any old one goes; after a stop, run the call again.
     """
     top, *below = partition_by
-    values = list(values)
+    values = sorted(set(values))
     if not all(values):
         raise ValueError("Only partitions with a non-empty name can be replaced")
     fresh = materialize(rows.where(F.col(top).isin(values)), "replacement")
-    for value in values:
+
+    def replace(value: str) -> None:
         share = fresh.where(F.col(top) == value).drop(top)
         write_parquet(share, f"{path}/{top}={_escaped(value)}", below, mode="overwrite")
 
+    side_by_side(rows.sparkSession, replace, values)
+
 
 def storage_footprint(stored: DataFrame) -> DataFrame:
     """One row with the rows, folders, data files and bytes behind a table that was read from files."""

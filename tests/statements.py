@@ -48,6 +48,7 @@ STATEMENTS = {
     "log_lenient_export_job": "lenient_protocol_counts",
     "log_method_counts": "method_counts",
     "log_outage_gaps": "outage_gaps",
+    "log_page_rank": "page_scores",
     "log_page_transitions": "page_transitions",
     "log_parse_lenient": "lenient_fields",
     "log_parse_strict": "strict_fields",

@@ -1,3 +1,6 @@
+import os
+import time
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -16,9 +19,10 @@ class Inbox:
         self._folder.mkdir()
         self.output_dir = str(folder / "output")
 
-    def deliver(self, rows, source=ACCESS_LOG):
+    def deliver(self, rows, source=ACCESS_LOG, days_old=0):
         draft = self._folder / "_draft"
         pq.write_table(arrow_table(rows, source.schema), draft)
+        os.utime(draft, (time.time() - days_old * 86400,) * 2)
         draft.rename(self._folder / f"{len(list(self._folder.iterdir()))}.parquet")
 
     def start(self, job, source=ACCESS_LOG, **options):

@@ -14,7 +14,7 @@ def test_a_host_enters_the_top_with_its_earlier_lines_while_the_job_keeps_runnin
         inbox.deliver(log_rows([line(host=f"h{number:02}") for number in range(20)] * 3 + [line(host="z")] * 2))
         query.processAllAvailable()
         assert "z" not in dict(inbox.published(TOP_HOSTS))
-        inbox.deliver(log_rows([line(host="z")] * 2))
+        inbox.deliver(log_rows([line(host="z")] * 2), days_old=30)
         query.processAllAvailable()
     finally:
         query.stop()
