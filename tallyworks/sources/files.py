@@ -1,5 +1,6 @@
 """Text, CSV and Parquet folders, written so that reading them gives the same values back."""
 
+import secrets
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -124,7 +125,11 @@ def _writer(rows: DataFrame, partition_by: Sequence[str], mode: str, gather: boo
     if partition_by and gather:
         # Gathers each folder's rows into few files, yet splits a very large folder over many tasks.
         rows = rows.hint("rebalance", *partition_by)
-    return rows.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    writer = rows.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    if mode == "append":
+        # Under the default attempt number, a write also commits the files that a killed one left behind.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    return writer
 
 
 def _column_names(schema: StructType | str) -> list[str]:

@@ -58,7 +58,8 @@ def replay_as_stream(
     spark = rows.sparkSession
     root = new_folder(spark, "replay")
     waiting, inbox = f"{root}/waiting", f"{root}/inbox"
-    rows.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting)
+    # Small row groups let many tasks share a batch that lies in only a few files.
+    rows.withColumn("batch", batch).write.option("parquet.block.size", 2**21).partitionBy("batch").parquet(waiting)
     folders.create(spark, inbox)
     stream = watch_parquet(spark, inbox, rows.schema)
     for number in sorted(int(name.removeprefix("batch=")) for name in folders.children(spark, waiting)):

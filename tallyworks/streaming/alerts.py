@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.functions.clock import MINUTE, QUARTER_HOUR, day_of, from_seconds, to_seconds
+from tallyworks.functions.clock import MINUTE, QUARTER_HOUR, from_seconds, to_seconds
 from tallyworks.plans.weblog.parsing import timed_requests
-from tallyworks.plans.weblog.quality import file_day
 from tallyworks.plans.weblog.terms import is_error
 from tallyworks.sources.tables import Table
 from tallyworks.streaming.backfill import backfill_log
@@ -74,16 +73,16 @@ def raise_error_alerts(
 
 def _count_spans(lines: DataFrame, rule: AlertRule) -> DataFrame:
     """Requests and errors of each quarter hour, and of the span that also takes in the recent ones."""
-    # One line from a wrong clock would move the watermark into the future and silence all alerts.
-    ahead_of_its_file = F.datediff(day_of("timestamp"), file_day()) > 1
     # Watermarks need an instant. Reading the wall clock as UTC keeps daylight saving out of it.
     instant = F.timestamp_seconds(to_seconds("timestamp"))
+    # One line from a clock that runs far ahead would move the watermark there and silence all alerts.
+    is_plausible = F.expr("instant < current_timestamp() + INTERVAL 1 DAY")
     span = F.window("instant", f"{(rule.recent_quarters + 1) * QUARTER_HOUR} seconds", f"{QUARTER_HOUR} seconds")
     in_last_quarter = F.unix_seconds("instant") >= F.unix_seconds("span.end") - QUARTER_HOUR
     return (
         timed_requests(lines)
-        .where(~ahead_of_its_file.eqNullSafe(True))
         .select(instant.alias("instant"), is_error().alias("is_error"))
+        .where(is_plausible)
         .withWatermark("instant", f"{rule.patience} seconds")
         .withColumn("span", span)
         .groupBy("span")

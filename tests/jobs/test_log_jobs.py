@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -70,6 +72,16 @@ def test_ingest_stores_each_line_once_across_stops_and_reruns(spark, tmp_path, m
     ]
 
 
+def test_ingest_does_not_adopt_the_files_of_a_killed_write(spark, tmp_path):
+    lines = log(spark, [line()])
+    ingest_log(lines, str(tmp_path / "complete"))
+    # This is where a finished task's files stay if its application dies before the job commits.
+    leftovers = tmp_path / "killed/requests/_temporary/0/task_202403100000_0001_m_000000"
+    shutil.copytree(tmp_path / "complete/requests", leftovers)
+    ingest_log(lines, str(tmp_path / "killed"))
+    assert REQUESTS.read_output(spark, str(tmp_path / "killed")).count() == 1
+
+
 def test_ingest_accepts_loads_whose_ids_interleave(spark, tmp_path):
     lines = log(spark, [line(second) for second in range(5)])
     ingest_log(lines.where("line_id % 2 = 0"), str(tmp_path))
