@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cleaning import trim_strings
-from tallyworks.plans.census.register import load_delivered_lines, parse_register_lines
+from tallyworks.operators.placement import spread
+from tallyworks.plans.census.register import parse_register_lines
 from tallyworks.plans.census.terms import AGE, AREA, CELL, COLUMNS, COUNTS, OLDEST_PLAUSIBLE_AGE, SECTION
 from tallyworks.sources.delimited import IS_RAGGED
 from tallyworks.sources.files import write_parquet
-from tallyworks.sources.tables import CENSUS, Table
+from tallyworks.sources.tables import CENSUS, CENSUS_LINES, Table
 from tallyworks.sources.workspace import materialize, new_folder
 
 PASSED = Table("checked/verdict=passed", CENSUS.schema)
@@ -65,4 +66,5 @@ def validate_delivery(lines: DataFrame, output_dir: str) -> DataFrame:
 
 def census_validate_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many delivered lines break each rule."""
-    return validate_delivery(load_delivered_lines(spark, data_dir), new_folder(spark, "census-validation"))
+    lines = spread(CENSUS_LINES.load(spark, data_dir), "line_id")
+    return validate_delivery(lines, new_folder(spark, "census-validation"))

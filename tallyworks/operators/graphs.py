@@ -36,18 +36,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, iterations: int = 20) ->
         return nodes.select("node", F.lit(0.0).alias("score"))
 
     pool_pieces = n_nodes // LINKS_PER_PIECE + 1
-    followed = _from_numbered_sources(edges, nodes).select(
-        "id", "piece", "target", (F.col("weight") / F.col("out_weight")).alias("share")
-    )
-    jumps = nodes.select(F.lit(_POOL), _piece_of("node", F.lit(pool_pieces)), "node", F.lit(1 / n_nodes))
-    links = _to_numbered_targets(followed.union(jumps), nodes)
-    receivers = F.when(F.col("is_dead_end"), F.array("to_id", F.lit(_POOL))).otherwise(F.array("to_id"))
-    links = (
-        links.withColumn("to_id", F.explode(receivers))
-        .withColumn("to_pieces", F.when(F.col("to_id") == _POOL, pool_pieces).otherwise(F.col("to_pieces")))
-        .drop("is_dead_end")
-    )
-    links = materialize(links, "links")
+    links = materialize(_links_with_pool(edges, nodes, n_nodes, pool_pieces), "links")
 
     # The pool's links reach every node with the share 1/N, so they also carry the undamped part.
     from_pool = F.col("id") == _POOL
@@ -94,6 +83,23 @@ def _numbered_nodes(edges: DataFrame) -> DataFrame:
     return materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
 
 
+def _links_with_pool(edges: DataFrame, nodes: DataFrame, n_nodes: int, pool_pieces: int) -> DataFrame:
+    """The numbered links, including those from and to the pool, each with its ``share`` of its source."""
+    followed = _from_numbered_sources(edges, nodes).selectExpr("id", "piece", "target", "weight / out_weight AS share")
+    jumps = nodes.select(F.lit(_POOL), _piece_of("node", F.lit(pool_pieces)), "node", F.lit(1 / n_nodes))
+    receivers = F.when(F.col("is_dead_end"), F.array("to_id", F.lit(_POOL))).otherwise(F.array("to_id"))
+    links = (
+        _to_numbered_targets(followed.union(jumps), nodes)
+        .withColumn("to_id", F.explode(receivers))
+        .withColumn("to_pieces", F.when(F.col("to_id") == _POOL, pool_pieces).otherwise(F.col("to_pieces")))
+        .drop("is_dead_end")
+    )
+    # Only a node that some link leads to has a state, and the pool needs one even without dead ends.
+    loop = {"id": _POOL, "piece": 0, "share": 0.0, "to_id": _POOL, "to_pieces": pool_pieces}
+    one_row = edges.sparkSession.range(1, numPartitions=1)
+    return links.unionByName(one_row.select(*(F.lit(value).alias(name) for name, value in loop.items())))
+
+
 def _from_numbered_sources(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     numbered = edges.join(nodes.withColumnRenamed("node", "source"), "source")
     return numbered.withColumn("piece", _piece_of("target", F.col("pieces")))

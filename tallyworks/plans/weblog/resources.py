@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.clock import day_of, day_text
 from tallyworks.functions.text import default_if_empty
-from tallyworks.operators.grouping import sum_by, sums
+from tallyworks.operators.grouping import sum_by
 from tallyworks.operators.ranking import top_k_per_group, with_running_totals
 from tallyworks.plans.weblog.parsing import accepted_requests, timed_requests
 from tallyworks.plans.weblog.terms import file_extension, is_error, is_not_found, request_path
@@ -61,21 +61,17 @@ def broken_links(requests: DataFrame) -> DataFrame:
 def directory_rollup(requests: DataFrame) -> DataFrame:
     """Hits, distinct hosts and bytes of every directory, including all that lies below it.
 
-    Paths are taken as written, and those that do not start with a slash are ignored. Requests are
-    added up per host and innermost directory before they are copied to the directories above.
+    Paths are taken as written, and those that do not start with a slash are ignored. The root holds
+    every request, but reaches the shuffle as one row per host.
     """
-    innermost = F.regexp_extract(request_path(), r"(?s)\A.*/", 0)
-    visits = (
-        requests.where(F.col("resource").startswith("/"))
-        .groupBy(innermost.alias("innermost"), "host")
-        .agg(F.count("*").alias("hits"), F.sum("size").alias("bytes"))
-    )
-    slashes = F.length("innermost") - F.length(F.replace("innermost", F.lit("/")))
+    slashes = F.octet_length("path") - F.octet_length(F.replace("path", F.lit("/")))
     return (
-        visits.withColumn("depth", F.explode(F.sequence(F.lit(0), slashes - 1)))
-        .withColumn("directory", F.expr("substring_index(innermost, '/', depth + 1) || '/'"))
+        requests.where(F.col("resource").startswith("/"))
+        .select(request_path().alias("path"), "host", "size")
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), slashes - 1)))
+        .withColumn("directory", F.expr("substring_index(path, '/', depth + 1) || '/'"))
         .groupBy("directory", "depth")
-        .agg(*sums("hits"), F.count_distinct("host").alias("hosts"), *sums("bytes"))
+        .agg(F.count("*").alias("hits"), F.count_distinct("host").alias("hosts"), F.sum("size").alias("bytes"))
     )
 
 

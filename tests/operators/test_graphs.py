@@ -38,6 +38,11 @@ def test_page_rank_with_a_hub_and_dead_ends(spark, monkeypatch, as_if_large, lin
     assert_same_rows(scores, plain_page_rank(edges, iterations))
 
 
+def test_page_rank_without_dead_ends(spark):
+    edges = [("a", "b", 1), ("b", "a", 2), ("b", "c", 1), ("c", "a", 1), ("unlinked", "a", 5)]
+    assert_same_rows(page_rank(table(spark, edges, EDGES), iterations=3).collect(), plain_page_rank(edges, 3))
+
+
 def test_page_rank_of_the_sample_log(spark, small_dir):
     moves = [row[:3] for row in duckdb_rows(duckdb_statement("page_transitions"), small_dir)]
     assert_same_rows(log_page_rank(spark, small_dir).collect(), plain_page_rank(moves, 20))

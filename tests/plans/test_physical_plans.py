@@ -22,7 +22,7 @@ BUDGETS = {
     "census_trim_names": (1, 0),
     "log_broken_links": (1, 2),
     "log_daily_summary": (1, 3),
-    "log_directory_rollup": (1, 3),
+    "log_directory_rollup": (1, 2),
     "log_entry_exit_pages": (1, 4),
     "log_host_peak_rate": (1, 3),
     "log_host_profiles": (1, 2),

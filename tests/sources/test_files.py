@@ -11,6 +11,11 @@ SCHEMA = "district string, n int, name string"
 KEYS = ["district", "name"]
 
 
+@pytest.fixture
+def folder(tmp_path):
+    return tmp_path / "table"
+
+
 def test_lines_are_read_from_compressed_and_latin_files(spark, tmp_path):
     (tmp_path / "a.log.gz").write_bytes(gzip.compress("año\r\n\n b \n".encode("latin-1")))
     lines = files.read_lines(spark, str(tmp_path), "ISO-8859-1")
@@ -26,38 +31,38 @@ def test_csv_keeps_awkward_text_and_never_overwrites_by_default(spark, tmp_path)
     assert rows_of(files.read_csv(spark, path, SCHEMA)) == in_order(rows)
 
 
-def test_overwriting_leaves_nothing_stale_even_in_a_dynamic_session(spark, configure, tmp_path):
+def test_overwriting_leaves_nothing_stale_even_in_a_dynamic_session(spark, configure, folder):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
-    files.write_parquet(table(spark, [("old", 1, "x")], SCHEMA), str(tmp_path), KEYS)
-    files.write_parquet(table(spark, [("007", 2, "a/b: %41")], SCHEMA), str(tmp_path), KEYS, mode="overwrite")
-    stored = files.read_parquet(spark, str(tmp_path), SCHEMA)
+    files.write_parquet(table(spark, [("old", 1, "x")], SCHEMA), str(folder), KEYS)
+    files.write_parquet(table(spark, [("007", 2, "a/b: %41")], SCHEMA), str(folder), KEYS, mode="overwrite")
+    stored = files.read_parquet(spark, str(folder), SCHEMA)
     assert stored.collect() == [("007", 2, "a/b: %41")]
     assert "PartitionFilters: [isnotnull(district" in final_plan(stored.where("district = '007'"))
 
 
-def test_a_large_folder_is_written_by_several_tasks_and_a_small_one_by_one(spark, configure, tmp_path):
+def test_a_large_folder_is_written_by_several_tasks_and_a_small_one_by_one(spark, configure, folder):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
     rows = spark.range(200_000, numPartitions=16).selectExpr("id", "if(id < 5, 'small', 'large') AS district")
-    files.write_parquet(rows, str(tmp_path), ["district"])
-    assert len(list(tmp_path.glob("district=large/*.parquet"))) >= 4
-    assert len(list(tmp_path.glob("district=small/*.parquet"))) == 1
+    files.write_parquet(rows, str(folder), ["district"])
+    assert len(list(folder.glob("district=large/*.parquet"))) >= 4
+    assert len(list(folder.glob("district=small/*.parquet"))) == 1
 
 
-def test_replacing_partitions_clears_their_old_folders_and_no_others(spark, tmp_path):
+def test_replacing_partitions_clears_their_old_folders_and_no_others(spark, folder):
     odd_name = "Ñ/1: [a]={b}*\t%"
     old = [(odd_name, 1, "closed"), ("emptied", 2, "x"), ("kept", 3, "x"), (None, 4, "x")]
-    files.write_parquet(table(spark, old, SCHEMA), str(tmp_path), KEYS)
-    kept_files = {path: path.stat().st_mtime_ns for path in tmp_path.glob("district=kept/*/*")}
+    files.write_parquet(table(spark, old, SCHEMA), str(folder), KEYS)
+    kept_files = {path: path.stat().st_mtime_ns for path in folder.glob("district=kept/*/*")}
 
     new = table(spark, [(odd_name, 5, "opened"), ("kept", 6, "x")], SCHEMA)
-    files.replace_partitions(new, str(tmp_path), KEYS, [odd_name, "emptied"])
-    stored = files.read_parquet(spark, str(tmp_path), SCHEMA)
+    files.replace_partitions(new, str(folder), KEYS, [odd_name, "emptied"])
+    stored = files.read_parquet(spark, str(folder), SCHEMA)
     assert rows_of(stored) == [(None, 4, "x"), ("kept", 3, "x"), (odd_name, 5, "opened")]
-    assert {path: path.stat().st_mtime_ns for path in tmp_path.glob("district=kept/*/*")} == kept_files
+    assert {path: path.stat().st_mtime_ns for path in folder.glob("district=kept/*/*")} == kept_files
 
 
-def test_footprint_matches_the_data_files_on_disk(spark, tmp_path):
-    files.write_parquet(table(spark, [("a", 1, "x"), ("a", 2, ""), ("a", 3, None)], SCHEMA), str(tmp_path), KEYS)
-    sizes = [path.stat().st_size for path in tmp_path.rglob("*.parquet")]
-    footprint = files.storage_footprint(files.read_parquet(spark, str(tmp_path), SCHEMA))
+def test_footprint_matches_the_data_files_on_disk(spark, folder):
+    files.write_parquet(table(spark, [("a", 1, "x"), ("a", 2, ""), ("a", 3, None)], SCHEMA), str(folder), KEYS)
+    sizes = [path.stat().st_size for path in folder.rglob("*.parquet")]
+    footprint = files.storage_footprint(files.read_parquet(spark, str(folder), SCHEMA))
     assert footprint.collect() == [(3, 2, len(sizes), sum(sizes))]
