@@ -15,9 +15,9 @@ def neighbourhoods(census: DataFrame) -> DataFrame:
 
 
 def neighbourhood_count(census: DataFrame) -> DataFrame:
-    """The exact number of neighbourhood names. The census stays open to SQL as the view ``padron``."""
-    query = f"SELECT count(DISTINCT {NEIGHBOURHOOD}) AS n_neighbourhoods FROM padron"
-    return run_sql(census.sparkSession, query, padron=census)
+    """The exact number of neighbourhood names. The rows stay open to SQL as the view ``trimmed_census``."""
+    query = f"SELECT count(DISTINCT {NEIGHBOURHOOD}) AS n_neighbourhoods FROM trimmed_census"
+    return run_sql(census.sparkSession, query, trimmed_census=census)
 
 
 def with_district_name_length(census: DataFrame) -> DataFrame:

@@ -59,6 +59,20 @@ def final_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes_per_task(table: DataFrame) -> list[list[int]]:
+    """Runs the query and gives, for each of its shuffles, the bytes that each task received."""
+    table.collect()
+    shuffles, nodes = [], [table._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "ShuffleQueryStage":
+            shuffles.append(list(node.mapStats().get().bytesByPartitionId()))
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return shuffles
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
