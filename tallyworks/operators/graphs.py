@@ -54,23 +54,29 @@ def hop_distances(edges: DataFrame, origin: object) -> DataFrame:
     """Each ``node`` with the ``distance`` from ``origin`` in links, or null if it cannot be reached.
 
     This is a breadth-first search that runs until a step finds nothing new. Only newly reached nodes
-    send along their links; a link of length 0 from each node to itself keeps the others.
+    send along their links; a link of length 0 from each node to itself keeps the others. Between
+    queries, settled nodes and the links to them are set aside, so a long tail costs little.
     """
-    edges = materialize(edges.select("source", "target", "weight"), "edges")
+    edges = materialize(edges, "edges")
     nodes = _numbered_nodes(edges)
     in_pieces = not nodes.where(F.col("pieces") > 1).isEmpty()
     hops = _to_numbered_targets(_from_numbered_sources(edges, nodes).select("id", "piece", "target"), nodes)
     links = hops.select("id", "piece", "to_id", "to_pieces", F.lit(1).alias("length"))
-    links = materialize(links.union(nodes.select("id", F.lit(0), "id", "pieces", F.lit(0))), "links")
+    links = links.union(nodes.select("id", F.lit(0), "id", "pieces", F.lit(0)))
 
     sends = F.col("is_new") | (F.col("length") == 0)
     nearest = [F.min(F.col("distance") + F.col("length")).alias("distance"), (F.min("length") > 0).alias("is_new")]
-    reached = nodes.where(F.col("node") == origin).selectExpr("id", "pieces", "0 AS distance", "true AS is_new")
-    while not reached.where("is_new").isEmpty():
+    frontier = nodes.where(F.col("node") == origin).selectExpr("id", "pieces", "0 AS distance", "true AS is_new")
+    distances = frontier.select("id", "distance").limit(0)
+    while not frontier.isEmpty():
+        links, reached = materialize(links, "links"), frontier
         for _ in range(STEPS_PER_QUERY):
             reached = _gather(_scatter(reached, links, in_pieces).where(sends), nearest)
         reached = materialize(reached, "distances")
-    return nodes.join(reached.select("id", "distance"), "id", "left").select("node", "distance")
+        frontier, settled = reached.where("is_new"), reached.where("NOT is_new")
+        distances = distances.union(settled.select("id", "distance"))
+        links = links.join(settled.selectExpr("id AS to_id"), "to_id", "left_anti")
+    return nodes.join(distances, "id", "left").select("node", "distance")
 
 
 def _numbered_nodes(edges: DataFrame) -> DataFrame:
