@@ -1,24 +1,41 @@
 """Corrections to the register. Each replaces or deletes one cell: a section and an age."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.clock import MINUTE, slot_of, to_seconds
 from tallyworks.operators.cleaning import trim_strings
 from tallyworks.operators.ranking import top_k_per_group
+from tallyworks.operators.sequences import with_neighbours
 from tallyworks.plans.census.terms import AGE, AREA, CELL, COLUMNS
+from tallyworks.sources.tables import CENSUS_REVISIONS
 
 UPSERT = "upsert"
 DELETE = "delete"
+# Of two revisions of a cell, the later one takes precedence, and on a tie the one with the higher number.
+PRECEDENCE = ("issued_at", "revision_id")
+
+
+def valid_revisions(revisions: DataFrame) -> DataFrame:
+    """The revisions that have an age and are exactly an ``upsert`` or a ``delete``, with trimmed names."""
+    return trim_strings(revisions.where(F.col(AGE).isNotNull() & F.col("change_type").isin(UPSERT, DELETE)), AREA)
 
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
-    """The latest valid revision of each cell, with trimmed names; on a tie, the highest number wins.
+    """The valid revision that takes precedence in each cell."""
+    return top_k_per_group(valid_revisions(revisions), CELL, [*map(F.desc, PRECEDENCE)], 1).drop("position")
 
-    A revision is valid if it has an age and its ``change_type`` is exactly ``upsert`` or ``delete``.
-    """
-    valid = revisions.where(F.col(AGE).isNotNull() & F.col("change_type").isin(UPSERT, DELETE))
-    latest = top_k_per_group(valid, CELL, [F.desc("issued_at"), F.desc("revision_id")], 1)
-    return trim_strings(latest.drop("position"), AREA)
+
+def revision_history(revisions: DataFrame) -> DataFrame:
+    """Each valid revision once, in force from ``valid_from`` until ``valid_to``, which is null if it still is."""
+    minute = slot_of(to_seconds("issued_at"), MINUTE)
+    return with_neighbours(valid_revisions(revisions).distinct(), CELL, PRECEDENCE, block=minute).select(
+        "revision_id",
+        "change_type",
+        *COLUMNS,
+        F.col("issued_at").alias("valid_from"),
+        F.col("next.issued_at").alias("valid_to"),
+    )
 
 
 def revised_census(census: DataFrame, winners: DataFrame) -> DataFrame:
@@ -30,3 +47,8 @@ def revised_census(census: DataFrame, winners: DataFrame) -> DataFrame:
     untouched = census.join(winners, list(CELL), "left_anti")
     upserts = winners.where(F.col("change_type") == UPSERT)
     return untouched.select(*COLUMNS).unionByName(upserts.select(*COLUMNS))
+
+
+def census_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each correction was in force, to tell what the register said on any past date."""
+    return revision_history(CENSUS_REVISIONS.load(spark, data_dir))

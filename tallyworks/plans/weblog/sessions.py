@@ -1,9 +1,11 @@
 """Sessions: a host's runs of requests without a long silence between them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.clock import from_seconds, to_seconds
+from tallyworks.functions.clock import DAY, day_text, from_seconds, slot_of, to_seconds
+from tallyworks.operators.grouping import sums
+from tallyworks.operators.ranking import with_running_totals
 from tallyworks.operators.sequences import merge_spans
 from tallyworks.plans.weblog.parsing import timed_requests
 from tallyworks.plans.weblog.terms import VISIT_TIMEOUT
@@ -34,6 +36,35 @@ def merge_sessions(parts: DataFrame, timeout: int = VISIT_TIMEOUT) -> DataFrame:
     )
 
 
+def peak_concurrency(visits: DataFrame) -> DataFrame:
+    """Per day: the most of these sessions that were open in one second, and the first such second.
+
+    A session is open from its first request to its last. It adds one to a running count at its start
+    and takes one away after its end, so no two sessions are ever compared.
+    """
+    start, end = to_seconds("session_start"), to_seconds("session_end")
+
+    def step(second: Column, change: int) -> Column:
+        return F.struct(second.alias("second"), F.lit(change).alias("change"))
+
+    # A step of 0 at midnight lets each day see the sessions that run into it.
+    midnights = F.transform(F.sequence(slot_of(start, DAY), slot_of(end, DAY)), lambda day: step(day * DAY, 0))
+    steps = visits.select(F.inline(F.concat(F.array(step(start, 1), step(end + 1, -1)), midnights)))
+    changes = steps.groupBy("second").agg(*sums("change"))
+    return (
+        with_running_totals(changes, ["second"], {"open": F.col("change")})
+        .where(F.col("open") > 0)
+        .withColumn("time", from_seconds(F.col("second")))
+        .groupBy(day_text("time").alias("date"))
+        .agg(F.max("open").alias("peak_sessions"), F.min_by("time", F.struct(-F.col("open"), "time")).alias("peak_at"))
+    )
+
+
 def log_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's visits, ended by more than half an hour of silence."""
     return sessions(timed_requests(ACCESS_LOG.load(spark, data_dir)))
+
+
+def log_peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visits were under way at each day's busiest moment, for capacity planning."""
+    return peak_concurrency(log_sessions(spark, data_dir))

@@ -21,6 +21,7 @@ STATEMENTS = {
     "census_population_totals": "population_totals",
     "census_reassigned_sections": "reassigned_sections",
     "census_replace_districts": "refreshed_district_totals",
+    "census_revision_history": "revision_history",
     "census_rows_with_group_total": "rows_with_area_total",
     "census_segregation_index": "segregation_index",
     "census_top_foreign_sections": "top_foreign_sections",
@@ -53,6 +54,7 @@ STATEMENTS = {
     "log_parse_lenient": "lenient_fields",
     "log_parse_strict": "strict_fields",
     "log_parser_comparison": "parser_comparison",
+    "log_peak_concurrent_sessions": "peak_concurrent_sessions",
     "log_protocol_counts": "protocol_counts",
     "log_requests_with_host_totals": "requests_with_host_totals",
     "log_resource_byte_shares": "resource_byte_shares",
