@@ -11,7 +11,7 @@ from tallyworks.plans.census.register import restore_delivery
 from tallyworks.plans.census.terms import AREA, COUNTS
 from tallyworks.plans.census.totals import join_namesake_totals, population_totals, with_area_total
 from tallyworks.sources.delimited import Dialect, read_delimited
-from tallyworks.sources.files import write_parquet, write_tables
+from tallyworks.sources.files import write_tables
 from tallyworks.sources.workspace import materialize, new_folder
 
 
@@ -34,8 +34,7 @@ def analyse_register(
         "rows_with_group_total": with_area_total(census),
         "pivot_shares": women_shares_by_age(census),
     }
-    write_tables(spark, analyses, output_dir)
-    write_parquet(census, f"{output_dir}/census", AREA, mode="overwrite")
+    write_tables(spark, {"census": census, **analyses}, output_dir, partition_by={"census": AREA})
     return analyses["population_totals"]
 
 

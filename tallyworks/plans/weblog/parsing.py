@@ -18,8 +18,7 @@ from tallyworks.sources.tables import ACCESS_LOG
 FIELDS = ("host", "timestamp", "method", "resource", "protocol", "status", "size")
 TEXT_FIELDS = ("host", "method", "resource", "protocol")
 FIELDS_SCHEMA = (
-    "host string, timestamp timestamp_ntz, method string, resource string, protocol string, "
-    "status int, size int"
+    "host string, timestamp timestamp_ntz, method string, resource string, protocol string, status int, size int"
 )
 
 # The form of a well-formed line. The one group is its time.

@@ -11,7 +11,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         SparkSession.builder.appName("tallyworks")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        # Recording the Python call site of every column operation triples the time to build a plan.
+        # Recording the Python call site of every column operation makes plans much slower to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Lines compress well and cost much to parse, so even a file of a few megabytes is worth splitting.
         .config("spark.sql.files.openCostInBytes", "512k")

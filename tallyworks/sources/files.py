@@ -78,19 +78,25 @@ def write_parquet(
     _writer(rows, partition_by, mode, gather).parquet(path)
 
 
-def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each table as Parquet to ``folder/NAME``, over an earlier one, and return the tables as stored."""
+def write_tables(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    folder: str,
+    partition_by: Mapping[str, Sequence[str]] | None = None,
+) -> dict[str, DataFrame]:
+    """Write each table as Parquet to ``folder/NAME``, over an earlier one, and return the tables as stored.
+
+    ``partition_by`` gives the partition columns of those tables that have any.
+    """
 
     def store(name: str) -> tuple[str, DataFrame]:
-        write_parquet(tables[name], f"{folder}/{name}", mode="overwrite")
+        write_parquet(tables[name], f"{folder}/{name}", (partition_by or {}).get(name, ()), mode="overwrite")
         return name, read_parquet(spark, f"{folder}/{name}", tables[name].schema)
 
     return dict(side_by_side(spark, store, tables))
 
 
-def replace_partitions(
-    rows: DataFrame, path: str, partition_by: Sequence[str], values: Iterable[str]
-) -> None:
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], values: Iterable[str]) -> None:
     """Overwrite whole top-level partitions of a Parquet table, leaving all others as they are.
 
     Each of ``values`` ends up with exactly its share of ``rows``, even if that is nothing. Spark's

@@ -52,9 +52,7 @@ class Snapshot:
         write_parquet(rows, f"{self._path}/{folder}")
         self._folders[table.name] = {"all": folder}
 
-    def replace_partitions(
-        self, table: Table, old: Iterable[str], rows: DataFrame, partition_by: Column
-    ) -> None:
+    def replace_partitions(self, table: Table, old: Iterable[str], rows: DataFrame, partition_by: Column) -> None:
         """Swap the ``old`` partitions for ``rows``, which are grouped into partitions by a date or number.
 
         No other partition is read or rewritten, so none of the rows may belong to one.
@@ -62,10 +60,7 @@ class Snapshot:
         folder = self._next_folder(table)
         target = f"{self._path}/{folder}"
         write_parquet(rows.withColumn("part", partition_by), target, ["part"])
-        written = {
-            child.removeprefix("part="): f"{folder}/{child}"
-            for child in folders.children(self._spark, target)
-        }
+        written = {name.removeprefix("part="): f"{folder}/{name}" for name in folders.children(self._spark, target)}
         replaced = set(old)
         kept = {name: at for name, at in self._folders.get(table.name, {}).items() if name not in replaced}
         if clashes := kept.keys() & written.keys():
