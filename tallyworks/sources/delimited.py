@@ -22,6 +22,8 @@ IS_RAGGED = "is_ragged"
 
 # Spark's parser fails the job on a line with many more fields than this, although they would be ignored.
 _MOST_FIELDS = 20_000
+# It also ends a record at this character, so a line feed, which no line holds, stands in for it meanwhile.
+_RECORD_END = "\uffff"
 
 
 @dataclass(frozen=True)
@@ -83,11 +85,12 @@ def split_fields(lines: DataFrame, names: Sequence[str], dialect: Dialect = Dial
         "emptyValue": dialect.empty_value,
         "columnNameOfCorruptRecord": IS_RAGGED,
     }
-    readable = F.substring_index("value", dialect.sep, _MOST_FIELDS)
+    record_end, stand_in = F.lit(_RECORD_END), F.lit("\n")
+    readable = F.replace(F.substring_index("value", dialect.sep, _MOST_FIELDS), record_end, stand_in)
     records = lines.withColumn("_record", evaluated_once(F.from_csv(readable, record_type.toDDL(), options)))
     record = F.col("_record")
-    columns = {name: record[name] for name in names} | {IS_RAGGED: record[IS_RAGGED].isNotNull()}
-    return records.withColumns(columns).drop("_record")
+    fields = {name: F.replace(record[name], stand_in, record_end) for name in names}
+    return records.withColumns(fields | {IS_RAGGED: record[IS_RAGGED].isNotNull()}).drop("_record")
 
 
 def declared_types(schema: str) -> dict[str, str]:

@@ -16,7 +16,7 @@ def test_quoted_empty_is_zero_and_bare_empty_is_null(spark, tmp_path):
 
 
 def test_every_combination_of_odd_fields_is_split_exactly(spark):
-    texts = ["", " ", "a", "\t", "\x00", "#", "\x1a", "\x85"]
+    texts = ["", " ", "a", "\t", "\x00", "#", "\x1a", "\x85", "\uffff"]
     fields = [(f'"{text}"', text or "0") for text in [*texts, ";"]] + [(text, text or None) for text in texts]
     expected = {"a;b" + ";" * 30_000: ("a", "b", True)}
     for width in (1, 2, 3):
