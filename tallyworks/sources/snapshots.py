@@ -53,7 +53,7 @@ class Snapshot:
         self._folders[table.name] = {"all": folder}
 
     def replace_partitions(self, table: Table, old: Iterable[str], rows: DataFrame, partition_by: Column) -> None:
-        """Swap the ``old`` partitions for ``rows``, which are grouped into partitions by a date or number.
+        """Swap the ``old`` partitions for ``rows``, which are partitioned by a date, number or plain word.
 
         No other partition is read or rewritten, so none of the rows may belong to one.
         """

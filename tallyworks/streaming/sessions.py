@@ -1,14 +1,15 @@
 """A table of sessions that follows the arriving log, late lines included.
 
 Spark's ``session_window`` must either drop late lines or hold and re-emit every session for ever.
-Here the sessions live in a table partitioned by their last day, and old days are left alone.
+Here the sessions live in a table partitioned by their first day, with one more partition for the
+few that last over a day. However late a line is, only that one and the days around it are rewritten.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.functions.clock import day_of, day_text, from_seconds, to_seconds
+from tallyworks.functions.clock import DAY, day_text, from_seconds, to_seconds
 from tallyworks.operators.placement import cached
 from tallyworks.plans.weblog.parsing import timed_requests
 from tallyworks.plans.weblog.sessions import merge_sessions, sessions
@@ -23,6 +24,8 @@ SESSIONS = Table(
     "host string, session_start timestamp_ntz, session_end timestamp_ntz, requests bigint, bytes bigint",
 )
 
+_LONG_SESSIONS = "long"
+
 
 def track_sessions(lines: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep ``sessions`` current. A late line may extend a stored session or join two."""
@@ -30,15 +33,20 @@ def track_sessions(lines: DataFrame, output_dir: str, every: str | None = None)
 
 
 def _merge_batch(snapshot: Snapshot, lines: DataFrame) -> None:
+    is_long = to_seconds("session_end") - to_seconds("session_start") > DAY
+    partition = F.when(is_long, _LONG_SESSIONS).otherwise(day_text("session_start"))
     with cached(sessions(timed_requests(lines))) as arrived:
-        reach = from_seconds(F.min(to_seconds("session_start")) - VISIT_TIMEOUT)
-        first_day = arrived.agg(reach.alias("reach")).select(day_text("reach")).first()[0]
-        if first_day is None:
-            return
-        # A session that ended before that day is too far from every new line to change.
-        days = [day for day in snapshot.partitions(SESSIONS) if day >= first_day]
-        merged = merge_sessions(snapshot.read(SESSIONS, days).unionByName(arrived))
-        snapshot.replace_partitions(SESSIONS, days, merged, day_of("session_end"))
+        touched = [_LONG_SESSIONS, *_days_within_reach(arrived)]
+        merged = merge_sessions(snapshot.read(SESSIONS, touched).unionByName(arrived))
+        snapshot.replace_partitions(SESSIONS, touched, merged, partition)
+
+
+def _days_within_reach(arrived: DataFrame) -> list[str]:
+    """The days on which a session of at most a day can start and still join one of these."""
+    first = from_seconds(to_seconds("session_start") - (VISIT_TIMEOUT + DAY)).cast("date")
+    last = from_seconds(to_seconds("session_end") + VISIT_TIMEOUT).cast("date")
+    days = arrived.select(F.explode(F.sequence(first, last)).alias("day")).distinct()
+    return [day for (day,) in days.select(day_text("day")).collect()]
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Stream jobs whose input comes late, again or out of order."""
 
+from tallyworks.sources.snapshots import Snapshot
 from tallyworks.sources.tables import CENSUS, CENSUS_REVISIONS
 from tallyworks.streaming.counters import TOP_HOSTS, track_top_hosts
 from tallyworks.streaming.revisions import current_totals, start_totals, track_revisions
@@ -7,6 +8,8 @@ from tallyworks.streaming.sessions import SESSIONS, track_sessions
 from tests.builders import at, line, log_rows, table
 from tests.comparing import rows_of
 
+DAY = 86400
+
 
 def test_a_host_enters_the_top_with_its_earlier_lines_while_the_job_keeps_running(inbox):
     query = inbox.start(track_top_hosts, every="100 milliseconds")
@@ -30,6 +33,26 @@ def test_a_late_line_joins_two_sessions_across_midnight(inbox):
     assert inbox.published(SESSIONS) == [old, ("a.example", at(-1700), at(1900), 3, 30)]
 
 
+def test_sessions_grow_past_a_day_and_are_still_found_from_both_ends(inbox):
+    def half_hourly(first, last):
+        return log_rows(line(second, size=1) for second in range(first, last + 1, 1800))
+
+    inbox.run(track_sessions, half_hourly(-1, DAY - 1))
+    inbox.run(track_sessions, half_hourly(DAY + 1799, 5 * DAY - 1))
+    inbox.run(track_sessions, log_rows([line(-1801, size=1), line(5 * DAY + 1799, size=1)]))
+    assert inbox.published(SESSIONS) == [("a.example", at(-1801), at(5 * DAY + 1799), 243, 243)]
+
+
+def test_a_very_late_line_leaves_the_files_of_other_days_alone(spark, inbox):
+    def files():
+        return set(Snapshot(spark, inbox.output_dir).read(SESSIONS).inputFiles())
+
+    inbox.run(track_sessions, log_rows([line(0), line(5 * DAY)]))
+    before = files()
+    inbox.run(track_sessions, log_rows([line(-900 * DAY)]))
+    assert files() > before
+
+
 def test_an_older_revision_does_not_undo_a_newer_delete(spark, inbox):
     def cell(section, name, men):
         return (section, "D", 1, name, 30, men, None, 0, 0)
