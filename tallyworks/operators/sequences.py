@@ -31,6 +31,29 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return linked.where(~at_edge).unionByName(edges)
 
 
+def fill_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, column: str) -> DataFrame:
+    """Replace each null in ``column`` by its key's latest earlier value. Keys must not be null.
+
+    As in :func:`with_neighbours`, blocks are filled in parallel. One row per block is put in sequence,
+    to find the value that is carried into each block.
+    """
+    rows = rows.withColumn("_block", block)
+    so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+
+    filled = rows.withColumn(column, F.last(column, ignorenulls=True).over(so_far))
+    carried = (
+        filled.groupBy(*keys, "_block")
+        .agg(F.max_by(column, F.struct(*order)).alias("_closing"))
+        .select(*keys, "_block", F.last("_closing", ignorenulls=True).over(earlier_blocks).alias("_carried"))
+    )
+    return (
+        filled.join(carried, [*keys, "_block"])
+        .withColumn(column, F.coalesce(column, "_carried"))
+        .drop("_block", "_carried")
+    )
+
+
 def merge_spans(spans: DataFrame, keys: Sequence[str], max_gap: int, measures: Sequence[str]) -> DataFrame:
     """Join each key's spans that overlap or lie at most ``max_gap`` apart, adding up their measures.
 

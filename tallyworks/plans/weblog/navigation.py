@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.clock import MINUTE, slot_of, to_seconds
 from tallyworks.operators.graphs import hop_distances, page_rank
-from tallyworks.operators.sequences import with_neighbours
+from tallyworks.operators.sequences import fill_forward, with_neighbours
 from tallyworks.operators.totals import with_group_totals
 from tallyworks.plans.weblog.parsing import timed_requests
-from tallyworks.plans.weblog.terms import VISIT_TIMEOUT, is_page_view, request_path
+from tallyworks.plans.weblog.terms import VISIT_TIMEOUT, is_not_found, is_page_view, request_path
 from tallyworks.sources.tables import ACCESS_LOG
+from tallyworks.sources.workspace import materialize
 
 HOME_PAGE = "/"
 
@@ -61,6 +62,35 @@ def entry_and_exit_pages(requests: DataFrame, timeout: int = VISIT_TIMEOUT) -> D
     )
 
 
+def broken_link_sources(requests: DataFrame, timeout: int = VISIT_TIMEOUT) -> DataFrame:
+    """Per resource that gave a 404 and likely ``source_page`` of the link: the errors and their hosts.
+
+    The log has no referrer, so the source is taken to be the host's last page view up to that second.
+    It is null if there was none within ``timeout``.
+    """
+    events = (
+        requests.where(is_page_view() | is_not_found())
+        .groupBy(
+            "host",
+            to_seconds("timestamp").alias("second"),
+            is_not_found().alias("is_error"),
+            F.when(is_not_found(), F.col("resource")).otherwise(request_path()).alias("resource"),
+        )
+        .count()
+    )
+    # Stored, because filling reads the events twice.
+    events = materialize(events, "views-and-errors")
+    events = events.withColumn("view", F.when(~F.col("is_error"), F.struct("second", "resource")))
+    minute = slot_of(F.col("second"), MINUTE)
+    source = F.when(F.col("second") - F.col("view.second") <= timeout, F.col("view.resource"))
+    return (
+        fill_forward(events, ["host"], ["second", "is_error", "resource"], minute, "view")
+        .where("is_error")
+        .groupBy("resource", source.alias("source_page"))
+        .agg(F.sum("count").alias("errors"), F.count_distinct("host").alias("hosts"))
+    )
+
+
 def page_transitions(moves: DataFrame) -> DataFrame:
     """Append to :func:`page_moves` each row's ``share`` of all moves from its page."""
     with_totals = with_group_totals(moves, ["from_page"], {"departures": F.sum("moves")})
@@ -91,6 +121,11 @@ def log_entry_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return entry_and_exit_pages(timed_requests(ACCESS_LOG.load(spark, data_dir)))
 
 
+def log_broken_link_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that probably hold the links to resources that were not found."""
+    return broken_link_sources(timed_requests(ACCESS_LOG.load(spark, data_dir)))
+
+
 def log_page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely a visitor who follows the observed moves is to be on each page."""
     return page_scores(_archived_moves(spark, data_dir))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.sequences import merge_spans, trailing_counts, with_neighbours
+from tallyworks.operators.sequences import fill_forward, merge_spans, trailing_counts, with_neighbours
 from tests.builders import table
 from tests.comparing import in_order, rows_of
 
@@ -20,6 +20,16 @@ def test_neighbours_equal_those_of_one_window_for_any_block_length(spark, as_if_
     assert rows_of(with_neighbours(rows, ["key"], ["second", "page"], block)) == rows_of(expected)
 
 
+@pytest.mark.parametrize("block_length", [1, 7, 1000])
+def test_values_are_carried_across_any_number_of_blocks(spark, as_if_large, block_length):
+    chance = random.Random(block_length)
+    events = [(key, second, second if chance.random() < 0.1 else None) for key in "ab" for second in range(-40, 40)]
+    rows = table(spark, events, "key string, second int, value int")
+    latest = F.last("value", ignorenulls=True).over(Window.partitionBy("key").orderBy("second"))
+    filled = fill_forward(rows, ["key"], ["second"], F.floor(F.col("second") / block_length), "value")
+    assert rows_of(filled) == rows_of(rows.withColumn("value", latest))
+
+
 def test_spans_merge_as_in_a_single_sweep(spark, as_if_large):
     chance = random.Random(3)
     starts = [(chance.choice("ab"), chance.randrange(-900, 900)) for _ in range(200)]

@@ -17,6 +17,7 @@ ROWS = 60_000
 TASKS = 16
 
 LOG_ANALYSES = {
+    "broken link sources": navigation.broken_link_sources,
     "daily summary": traffic.daily_summary,
     "delivery audit": lambda requests: quality.delivery_audit(requests.select("log_file", "value")),
     "directories": resources.directory_rollup,
@@ -32,10 +33,9 @@ LOG_ANALYSES = {
 def skewed_log(spark, configure, as_if_large):
     """One day's log, of which a proxy makes a third and copies of one line another third."""
     configure({"spark.sql.shuffle.partitions": str(TASKS)})
-    text = F.format_string(
-        line(host="%s", resource="/%d/a.html", time="10/Mar/2024:%02d:%02d:%02d"),
-        *map(F.expr, ["if(id % 3 = 0, 'proxy', string(id))", "id % 7", "id div 7 % 60", "id div 420 % 60", "id"]),
-    )
+    template = line(host="%s", time="10/Mar/2024:%02d:%02d:%02d", resource="/%d/a.html", status="%d")
+    host, status = "if(id % 3 = 0, 'proxy', string(id))", "if(id % 5 = 0, 404, 200)"
+    text = F.format_string(template, *map(F.expr, [host, "id % 7", "id div 7 % 60", "id div 420 % 60", "id", status]))
     value = F.when(F.col("id") % 3 == 1, line()).otherwise(text)
     return spark.range(ROWS, numPartitions=4).select(F.lit("one.log").alias("log_file"), value.alias("value"))
 

@@ -30,6 +30,7 @@ STATEMENTS = {
     "census_write_csv_partitioned": "stored_census",
     "census_write_parquet_partitioned": "stored_census",
     "census_yearly_growth": "yearly_growth",
+    "log_broken_link_sources": "broken_link_sources",
     "log_broken_links": "broken_links",
     "log_busiest_days": "busiest_days",
     "log_busiest_hours": "busiest_hours",
