@@ -2,6 +2,7 @@
 
 import importlib
 import inspect
+import itertools
 import pkgutil
 import re
 from collections.abc import Callable
@@ -10,12 +11,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 _PACKAGE_FOLDER = Path(__file__).parent
+_QUERY_PACKAGES = ("plans", "jobs", "streaming")
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of ``(spark, data_dir)`` that each answer one question about a data folder, by name."""
     found = {}
-    for module in pkgutil.walk_packages([str(_PACKAGE_FOLDER)], f"{__package__}."):
+    walks = (pkgutil.walk_packages([str(_PACKAGE_FOLDER / part)], f"{__package__}.{part}.") for part in _QUERY_PACKAGES)
+    for module in itertools.chain(*walks):
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
             is_named_query = name.startswith(("log_", "census_", "stream_", "approx_", "learn_"))
             if is_named_query and list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
