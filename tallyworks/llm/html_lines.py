@@ -1,4 +1,4 @@
-"""A web page stripped of markup: one line per block of text, and empty lines where the layout breaks."""
+"""A web page stripped of markup: one line per block of text, and an empty line where the layout breaks."""
 
 import html
 import re
@@ -27,6 +27,13 @@ _ENDED_BY = {
     "tr": {"tr"},
     "a": {"a"},
 }
+# These also end from far up, so that furniture which is left open or wraps the page hides no article.
+_ENDED_FROM_AFAR = {
+    "p": _ENDED_BY["p"],
+    "nav": {"article", "main"},
+    "header": {"main"},
+    "form": {"article", "main", "h1"},
+}
 
 # Words in a class, id or role that mark page furniture, and those that only describe a wrapper's layout.
 _FURNITURE_WORDS = set(
@@ -55,11 +62,12 @@ _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Line(NamedTuple):
-    """A block's ``text``, how many of its characters are ``linked``, and the ``article`` (from 1) it lies in."""
+    """A block's ``text``, with its ``linked`` characters, its ``article`` (from 1) and its ``depth`` in containers."""
 
     text: str
     linked: int = 0
     article: int = 0
+    depth: int = 0
     is_heading: bool = False
 
 
@@ -71,6 +79,8 @@ class _Element(NamedTuple):
     is_link: bool = False
     is_heading: bool = False
     article: int = 0
+    depth: int = 0
+    first_line: int = 0
 
 
 def strip_markup(page: str) -> list[Line]:
@@ -94,13 +104,13 @@ def strip_markup(page: str) -> list[Line]:
         else:
             reader.open(name, attributes)
     reader.add_text(page[position:])
-    reader.end_line()
-    return reader.lines
+    return reader.finish()
 
 
 class _LineReader:
     def __init__(self) -> None:
-        self.lines: list[Line] = []
+        self._lines: list[Line] = []
+        self._breaks: dict[int, int] = {}
         self._open = [_Element()]
         self._n_open: Counter[str] = Counter()
         self._n_articles = 0
@@ -116,9 +126,10 @@ class _LineReader:
     def open(self, name: str, attributes: str) -> None:
         while name in _ENDED_BY.get(self._open[-1].name, ()):
             self.close(self._open[-1].name)
-        if self._n_open["p"] and name in _ENDED_BY["p"]:
-            self.close("p")
-        self._break_at(name)
+        for unclosed, enders in _ENDED_FROM_AFAR.items():
+            if name in enders and self._n_open[unclosed]:
+                self.close(unclosed)
+        self._end_line_at(name)
         if name in _VOID or (name not in _CONTAINERS and name != "a" and attributes.endswith("/")):
             return
         outer = self._open[-1]
@@ -134,25 +145,43 @@ class _LineReader:
                 is_link=(name == "a" and "href" in values) or outer.is_link,
                 is_heading=name == "h1" or outer.is_heading,
                 article=self._n_articles if opens_article else outer.article,
+                depth=outer.depth + (name in _CONTAINERS),
+                first_line=len(self._lines),
             )
         )
 
     def close(self, name: str) -> None:
-        self._break_at(name)
+        self._end_line_at(name)
         remaining = self._n_open[name] - 1
         while self._n_open[name] > remaining >= 0:
-            self._n_open[self._open.pop().name] -= 1
-
-    def end_line(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, self._linked, self._open[-1].article, self._open[-1].is_heading))
-        self._parts, self._linked = [], 0
+            closed = self._open.pop()
+            self._n_open[closed.name] -= 1
+            if closed.name in _CONTAINERS and len(self._lines) > closed.first_line:
+                self._frame(closed)
+
+    def finish(self) -> list[Line]:
+        self._end_line_at("body")
+        while len(self._open) > 1:
+            self.close(self._open[-1].name)
+        lines = []
+        for number, line in enumerate(self._lines):
+            lines += [Line("", depth=self._breaks[number]), line] if number in self._breaks else [line]
+        return lines
+
+    def _frame(self, container: _Element) -> None:
+        """A container of several blocks breaks the layout at both ends; one of a single block is a paragraph."""
+        if len(self._lines) - container.first_line > 1:
+            for edge in (container.first_line, len(self._lines)):
+                self._breaks[edge] = min(self._breaks.get(edge, container.depth), container.depth - 1)
+        else:
+            self._lines[-1] = self._lines[-1]._replace(depth=container.depth - 1)
 
-    def _break_at(self, name: str) -> None:
+    def _end_line_at(self, name: str) -> None:
         if name in _TEXT_BLOCKS or name in _CONTAINERS:
-            self.end_line()
-        if name in _CONTAINERS and not self._open[-1].is_furniture:
-            self.lines.append(Line("", article=self._open[-1].article))
+            inner = self._open[-1]
+            if text := " ".join("".join(self._parts).split()):
+                self._lines.append(Line(text, self._linked, inner.article, inner.depth, inner.is_heading))
+            self._parts, self._linked = [], 0
 
 
 def _is_furniture(name: str, attributes: dict[str, str], in_article: bool) -> bool:
@@ -164,7 +193,7 @@ def _is_furniture(name: str, attributes: dict[str, str], in_article: bool) -> bo
     if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
         return True
     for label in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
-        words = {word.lower() for word in _NAME_WORD.findall(label)}
+        words = {word.lower() for word in _NAME_WORD.findall(f"{label} {label.lower()}")}
         if in_article or words & _ARTICLE_WORDS:
             words.discard("header")
         if words & _FURNITURE_WORDS and not words & _LAYOUT_WORDS:

@@ -17,7 +17,7 @@ from tallyworks.llm.tables import PAGES
 
 WINDOW_LINES = 3
 SURGE_CHARS = 80
-# A stretch beside the heaviest one is kept if it has this share of its text.
+# Without a headline to go by, a stretch next to the main one is kept if it has this share of its text.
 COMPANION_SHARE = 0.5
 
 
@@ -38,16 +38,33 @@ def extract_main_text(pages: DataFrame, window: int = WINDOW_LINES, surge: int =
 
 
 def main_blocks(lines: list[Line], window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> list[str]:
-    """The texts between the surge and the dive of the heaviest stretch, and of all that come close to it."""
-    lines = _within_articles(lines) or lines
+    """The texts from the surge of the main stretch to its dive, extended over the stretches that continue it.
+
+    The main stretch is the heaviest of those that have a headline and surge without it, or else of all.
+    """
+    lines = [copy for line in _within_articles(lines) or lines for copy in [line] * (1 if line.text else window)]
     # A line that is mostly links points elsewhere; it is kept only if text surrounds it.
     weights = [0 if 2 * line.linked > len(line.text) and not line.is_heading else len(line.text) for line in lines]
     stretches = list(_stretches(weights, window, surge))
-    heaviest = max((sum(weights[stretch]) for stretch in stretches), default=0)
-    kept = [stretch for stretch in stretches if sum(weights[stretch]) >= COMPANION_SHARE * heaviest]
-    blocks = [line for stretch in kept for line in lines[stretch] if line.text]
-    if blocks and not any(line.is_heading for line in blocks):
-        blocks[:0] = [line for line in lines[: kept[0].start] if line.is_heading][-1:]
+    if not stretches:
+        return []
+    totals = [sum(weights[stretch]) for stretch in stretches]
+    headlines = [sum(len(line.text) for line in lines[stretch] if line.is_heading) for stretch in stretches]
+    main = max(range(len(stretches)), key=lambda n: (0 < headlines[n] <= totals[n] - surge, totals[n]))
+
+    depth = min(line.depth for line in lines[stretches[main]])
+    start, stop = stretches[main].start, stretches[main].stop
+    for step in (-1, 1):
+        shallowest = depth
+        for other in range(main + step, len(stretches) if step > 0 else -1, step):
+            first, last = sorted((stretches[other - step].start, stretches[other].start))
+            shallowest = min(shallowest, *(line.depth for line in lines[first:last]))
+            is_peer = not headlines[main] and totals[other] >= COMPANION_SHARE * totals[main]
+            if shallowest >= depth - is_peer:
+                start, stop = min(start, stretches[other].start), max(stop, stretches[other].stop)
+    blocks = [line for line in lines[start:stop] if line.text]
+    if not any(line.is_heading for line in blocks):
+        blocks[:0] = [line for line in lines[:start] if line.is_heading][-1:]
     return [line.text for line in blocks]
 
 
@@ -57,13 +74,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _within_articles(lines: list[Line]) -> list[Line]:
-    """If the page marks articles, their lines: closed up within each, and far apart between them."""
+    """If the page marks articles, their lines: each article as one container without inner breaks."""
     marked: list[Line] = []
     for line in lines:
         if line.article and line.text:
             if marked and marked[-1].article != line.article:
-                marked += [Line("")] * WINDOW_LINES
-            marked.append(line)
+                marked.append(Line(""))
+            marked.append(line._replace(depth=1))
     return marked
 
 
