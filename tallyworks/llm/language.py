@@ -59,8 +59,8 @@ class LanguageModel(NamedTuple):
                 for rows in portions(texts, _PORTION_BYTES) if self.languages else ():
                     hits, n_grams = self._count_hits(texts[rows], letters)
                     share = (hits / np.maximum(n_grams, 1)[:, None] - chance) / np.maximum(1 - chance, 1e-9)
-                    best[rows] = np.where(n_grams > 0, share.argmax(axis=1) + 1, 0)
-                    score[rows] = share.max(axis=1).clip(0, 1)
+                    share = share.clip(0, 1)
+                    best[rows], score[rows] = np.where(n_grams > 0, share.argmax(axis=1) + 1, 0), share.max(axis=1)
                 yield pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])
 
         return predictions(utf8(text))

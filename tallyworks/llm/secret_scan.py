@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import column_named
+from tallyworks.functions.columns import column_named, evaluated_once
 from tallyworks.llm.secret_examples import starter_findings
 from tallyworks.llm.tables import DOCUMENTS
 from tallyworks.sources.workspace import materialize
@@ -136,7 +136,7 @@ def _with_candidates(rows: DataFrame, path: Column, dictionary: Sequence[str]) -
     """Each ``row`` with its ``matches``, the ``gaps`` around them, their ``leads``, ``values`` and ``features``."""
     matches = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_CANDIDATE), 0)
     path = F.lower(F.coalesce(path.cast("string"), F.lit("")))
-    rows = rows.select(F.struct("*").alias("row"), "text", path.alias("path"), matches.alias("matches"))
+    rows = rows.select(F.struct("*").alias("row"), "text", path.alias("path"), evaluated_once(matches).alias("matches"))
     gaps = F.when(F.size("matches") > 0, F.split("text", _CANDIDATE)).otherwise(F.array("text"))
     values = F.transform("matches", lambda match: F.regexp_replace(match, _LEAD_IN, ""))
     leads = F.zip_with("matches", "values", lambda match, value: F.left(match, F.length(match) - F.length(value)))
