@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.columns import column_named
 from tallyworks.functions.text import to_number
 from tallyworks.operators.cleaning import trim_strings
 from tallyworks.plans.census.ages import women_shares_by_age
 from tallyworks.plans.census.names import neighbourhood_count, neighbourhoods, with_district_name_length
 from tallyworks.plans.census.register import restore_delivery
-from tallyworks.plans.census.terms import AREA, COUNTS
+from tallyworks.plans.census.terms import AGE, AREA, COLUMNS, COUNTS, NEIGHBOURHOOD_CODE
 from tallyworks.plans.census.totals import join_namesake_totals, population_totals, with_area_total
-from tallyworks.sources.delimited import Dialect, read_delimited
+from tallyworks.sources.delimited import Dialect, apply_types, inferred_types, read_fields
 from tallyworks.sources.files import write_tables
 from tallyworks.sources.workspace import materialize, new_folder
 
@@ -43,12 +44,14 @@ def _read_clean(spark: SparkSession, input_dir: str, dialect: Dialect) -> DataFr
 
     Whatever was inferred, names end up as text and counts as whole numbers.
     """
-    rows = read_delimited(spark, input_dir, dialect=dialect, fractions=False)
+    fields = read_fields(spark, input_dir, dialect, required=(*AREA, NEIGHBOURHOOD_CODE, AGE, *COUNTS))
+    rows = apply_types(fields, inferred_types(fields, ["int", "bigint"]))
     rows = trim_strings(rows.toDF(*(name.lower() for name in rows.columns)))
     types = dict(rows.dtypes)
     names = {name: F.col(name).cast("string") for name in AREA}
     counts = {count: to_number(F.col(count), "bigint") for count in COUNTS if types[count] == "string"}
-    return rows.withColumns(names | counts)
+    in_order = [name for name in COLUMNS if name in types] + [name for name in types if name not in COLUMNS]
+    return rows.withColumns(names | counts).select(*map(column_named, in_order))
 
 
 def census_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cleaning import trim_strings
-from tallyworks.operators.placement import spread
 from tallyworks.plans.census.register import parse_register_lines
 from tallyworks.plans.census.terms import AGE, AREA, CELL, COLUMNS, COUNTS, OLDEST_PLAUSIBLE_AGE, SECTION
 from tallyworks.sources.delimited import IS_RAGGED
@@ -29,8 +28,11 @@ RULES = {
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """The data lines as typed, trimmed rows, each with the list of its ``broken_rules``, or null if none."""
-    rows = trim_strings(parse_register_lines(lines), AREA)
+    """The data lines as typed, trimmed rows, each with the list of its ``broken_rules``, or null if none.
+
+    ``lines`` are archived raw lines, or those that ``read_register_lines`` has bound by their headers.
+    """
+    rows = trim_strings(lines if IS_RAGGED in lines.columns else parse_register_lines(lines), AREA)
     cells = rows.groupBy(*CELL).agg(F.count("*").alias("lines_in_cell"))
     # Once stored, the repeated cells are broadcast if they are few. If they are many, Spark can still
     # split the join for a cell with very many lines.
@@ -38,7 +40,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     broken = F.concat_ws(",", *(F.when(F.expr(condition), rule) for rule, condition in RULES.items()))
     return (
         rows.join(repeated, list(CELL), "left")
-        .select(*lines.columns, *COLUMNS, broken.alias("broken_rules"))
+        .select(*lines.drop(*COLUMNS, IS_RAGGED).columns, *COLUMNS, broken.alias("broken_rules"))
         .withColumn("broken_rules", F.when(F.col("broken_rules") != "", F.split("broken_rules", ",")))
     )
 
@@ -66,5 +68,5 @@ def validate_delivery(lines: DataFrame, output_dir: str) -> DataFrame:
 
 def census_validate_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many delivered lines break each rule."""
-    lines = spread(CENSUS_LINES.load(spark, data_dir), "line_id")
+    lines = CENSUS_LINES.load(spark, data_dir)
     return validate_delivery(lines, new_folder(spark, "census-validation"))

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.operators.cleaning import trim_strings
 from tallyworks.plans.census.terms import AREA, COLUMNS
 from tallyworks.sources import delimited
-from tallyworks.sources.files import read_lines
 from tallyworks.sources.replay import restore_text_files
 from tallyworks.sources.tables import CENSUS, CENSUS_LINES
 
@@ -13,7 +12,7 @@ HEADER = ";".join(COLUMNS).upper()
 
 
 def parse_register_lines(lines: DataFrame) -> DataFrame:
-    """The data lines of a delivery, with the nine typed columns and ``is_ragged`` added.
+    """The data lines of an archived delivery in the usual layout, with the typed columns and ``is_ragged`` added.
 
     The supplier writes zero as a quoted empty field and a missing value as nothing at all.
     """
@@ -21,9 +20,19 @@ def parse_register_lines(lines: DataFrame) -> DataFrame:
     return delimited.apply_types(fields, delimited.declared_types(CENSUS.schema))
 
 
+def read_register_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """Like :func:`parse_register_lines` for the files at ``path``, whose columns are bound by their headers.
+
+    A header that lacks or repeats one of the nine names is refused at once.
+    """
+    records = delimited.read_records(spark, path, delimited.Dialect(encoding=encoding), COLUMNS)
+    fields = records.select("file_name", "value", *(f"fields.{name}" for name in COLUMNS), delimited.IS_RAGGED)
+    return delimited.apply_types(fields, delimited.declared_types(CENSUS.schema))
+
+
 def read_register(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """The rows of the delivered files at ``path`` in the census schema, with names as delivered."""
-    return parse_register_lines(read_lines(spark, path, encoding)).select(*COLUMNS)
+    return read_register_lines(spark, path, encoding).select(*COLUMNS)
 
 
 def restore_delivery(spark: SparkSession, data_dir: str) -> str:

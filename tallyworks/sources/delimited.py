@@ -1,29 +1,34 @@
-"""Delimited text from outside suppliers: one record per line, and no line is ever dropped as bad.
+"""Delimited text from outside suppliers: one record per line, and no line is ever cut or dropped as bad.
 
-Lines are split by Spark's CSV parser, but typed here. Spark's own conversion reads ``1d`` and
-non-ASCII digits as numbers, and skips lines that hold only tabs or control characters.
+Lines are split and typed here. Spark's CSV reader binds columns by position, gives up on very wide
+lines, reads ``1d`` and non-ASCII digits as numbers, and skips lines of only control characters.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tallyworks.functions.columns import column_named, evaluated_once
 from tallyworks.functions.text import NUMBER_FORMS, convert, to_number
 from tallyworks.sources.files import read_lines
+from tallyworks.sources.workspace import materialize
 
-# The types that inference chooses from; each holds all values of those before it.
-INFERRED_TYPES = ("int", "bigint", "double", "string")
+# The types that inference chooses from, in order of preference.
+INFERRED_TYPES = ("int", "bigint", "double", "boolean", "date", "timestamp_ntz", "string")
+# More different headers than this in one delivery mean that its files have none.
+MAX_LAYOUTS = 1_000
 
 IS_RAGGED = "is_ragged"
 
-# Spark's parser fails the job on a line with many more fields than this, although they would be ignored.
-_MOST_FIELDS = 20_000
-# It also ends a record at this character, so a line feed, which no line holds, stands in for it meanwhile.
-_RECORD_END = "\uffff"
+_DAY_FORM = r"\A(?!0000)\d{4}-\d\d-\d\d"
+
+
+class UnusableHeaderError(ValueError):
+    """A file's header lacks or repeats a column that is needed."""
 
 
 @dataclass(frozen=True)
@@ -35,38 +40,79 @@ class Dialect:
     empty_value: str = "0"
     encoding: str = "UTF-8"
 
+    def split(self, line: str) -> Column:
+        """All fields of a column of lines, as written. A separator between quotes belongs to its field."""
+        sep, quote = (f"\\x{{{ord(mark):x}}}" for mark in (self.sep, self.quote))
+        field = f"{sep}((?:{quote}[^{quote}]*+{quote})*+[^{sep}]*+)"
+        return F.regexp_extract_all(F.concat(F.lit(self.sep), line), F.lit(field), 1)
+
+    def unquote(self, field: Column) -> Column:
+        """The value of a field as written. Between quotes, a doubled quote stands for one."""
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit(2 * self.quote), F.lit(self.quote))
+        return (
+            F.when(field == 2 * self.quote, self.empty_value)
+            .when(field.startswith(self.quote) & field.endswith(self.quote) & (field != self.quote), inner)
+            .when(field != "", field)
+        )
+
 
 def read_delimited(
-    spark: SparkSession, path: str, schema: str | None = None, dialect: Dialect = Dialect(), fractions: bool = True
+    spark: SparkSession, path: str, schema: str | None = None, dialect: Dialect = Dialect()
 ) -> DataFrame:
-    """Typed rows from files that each open with the same header line.
+    """Typed rows from files that each open with a header line, whatever the order of their columns.
 
-    Without a ``schema`` the names come from the header and the types from :func:`infer_types`, at
-    the cost of one more pass over the files.
+    With a ``schema``, just its columns are read. Without one, all are, and their types come from
+    :func:`infer_types`, at the cost of one more pass over the files.
     """
-    if schema is not None:
-        types = declared_types(schema)
-        fields = read_fields(spark, path, dialect, list(types))
-    else:
+    if schema is None:
         fields = read_fields(spark, path, dialect)
-        types = {row.column_name: row.data_type for row in infer_types(fields, fractions).collect()}
-    return apply_types(fields, types)
+        return apply_types(fields, inferred_types(fields))
+    types = declared_types(schema)
+    return apply_types(read_fields(spark, path, dialect, list(types)).select(*map(column_named, types)), types)
 
 
 def read_fields(
-    spark: SparkSession, path: str, dialect: Dialect = Dialect(), names: Sequence[str] | None = None
+    spark: SparkSession, path: str, dialect: Dialect = Dialect(), required: Sequence[str] = ()
 ) -> DataFrame:
-    """The data lines of the files as text columns, named by ``names`` or else by the header."""
-    lines = read_lines(spark, path, dialect.encoding).select("value")
-    first = lines.where(_has_content()).first()
-    if first is None and names is None:
+    """The data lines of the files as the text columns that :func:`read_records` finds."""
+    return read_records(spark, path, dialect, required).select("fields.*")
+
+
+def read_records(
+    spark: SparkSession, path: str, dialect: Dialect = Dialect(), required: Sequence[str] = ()
+) -> DataFrame:
+    """Each data line's ``file_name`` and ``value``, a struct of its text ``fields``, and ``is_ragged``.
+
+    Every file's columns are bound by its own header, without regard to case or quotes. The ``required``
+    ones come first; all others follow, and are null for the files that lack them. If a header lacks or
+    repeats a required name, :class:`UnusableHeaderError` is raised at once, before any row is read.
+    """
+    lines = read_lines(spark, path, dialect.encoding).select("*", "_metadata.file_path", "_metadata.file_block_start")
+    first_line = F.min_by("value", "line").alias("header")
+    openings = lines.where((F.col("file_block_start") == 0) & _has_content())
+    headers = openings.withColumn("line", F.monotonically_increasing_id()).groupBy("file_path").agg(first_line)
+    headers = materialize(headers, "headers")
+    layouts = {layout.header: _column_names(layout, required) for layout in _layouts(headers, dialect)}
+    names = {name.lower(): name for name in required}
+    for name in (name for layout in layouts.values() for name in layout):
+        names.setdefault(name.lower(), name)
+    if not names:
         raise ValueError(f"No header line in {path}")
-    header = first.value if first else ""
-    names = names or [name.strip(dialect.quote) for name in header.split(dialect.sep)]
-    return split_fields(data_lines(lines, header), names, dialect).select(*map(column_named, names))
 
+    def binding(layout: list[str]) -> Column:
+        place = {name.lower(): index for index, name in enumerate(layout)}
+        return F.struct(F.lit([place.get(key, -1) for key in names]).alias("places"), F.lit(len(layout)).alias("width"))
 
-def data_lines(lines: DataFrame, header: str) -> DataFrame:
+    bindings = F.map_from_arrays(F.lit(["", *layouts]), F.array(binding([]), *map(binding, layouts.values())))
+    bound = lines.join(headers.withColumn("_binding", bindings[F.col("header")]), "file_path")
+    split = data_lines(bound, F.col("header")).withColumn("_fields", evaluated_once(dialect.split("value")))
+    values = (F.get("_fields", F.col("_binding.places")[index]) for index in range(len(names)))
+    fields = F.struct(*(dialect.unquote(value).alias(name) for value, name in zip(values, names.values())))
+    is_ragged = F.size("_fields") != F.col("_binding.width")
+    return split.select("file_name", "value", fields.alias("fields"), is_ragged.alias(IS_RAGGED))
+
+
+def data_lines(lines: DataFrame, header: Column | str) -> DataFrame:
     """The lines that are neither blank nor a header, wherever in a file that header stands."""
     return lines.where(_has_content() & (F.col("value") != header))
 
@@ -76,21 +122,9 @@ def split_fields(lines: DataFrame, names: Sequence[str], dialect: Dialect = Dial
 
     Missing last fields are null and extra ones are ignored; either sets ``is_ragged``.
     """
-    record_type = StructType([StructField(name, StringType()) for name in (*names, IS_RAGGED)])
-    options = {
-        "sep": dialect.sep,
-        "quote": dialect.quote,
-        "escape": dialect.quote,
-        "charToEscapeQuoteEscaping": dialect.quote,
-        "emptyValue": dialect.empty_value,
-        "columnNameOfCorruptRecord": IS_RAGGED,
-    }
-    record_end, stand_in = F.lit(_RECORD_END), F.lit("\n")
-    readable = F.replace(F.substring_index("value", dialect.sep, _MOST_FIELDS), record_end, stand_in)
-    records = lines.withColumn("_record", evaluated_once(F.from_csv(readable, record_type.toDDL(), options)))
-    record = F.col("_record")
-    fields = {name: F.replace(record[name], stand_in, record_end) for name in names}
-    return records.withColumns(fields | {IS_RAGGED: record[IS_RAGGED].isNotNull()}).drop("_record")
+    split = lines.withColumn("_fields", evaluated_once(dialect.split("value")))
+    fields = {name: dialect.unquote(F.get("_fields", index)) for index, name in enumerate(names)}
+    return split.withColumns(fields | {IS_RAGGED: F.size("_fields") != len(names)}).drop("_fields")
 
 
 def declared_types(schema: str) -> dict[str, str]:
@@ -98,40 +132,73 @@ def declared_types(schema: str) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
 
 
+def inferred_types(fields: DataFrame, choices: Sequence[str] = INFERRED_TYPES) -> dict[str, str]:
+    """The type that :func:`infer_types` finds for each text column."""
+    return {row.column_name: row.data_type for row in infer_types(fields, choices).collect()} if fields.columns else {}
+
+
 def apply_types(fields: DataFrame, types: dict[str, str]) -> DataFrame:
     """Convert text columns. A value that does not fit becomes null, and the rest of its row stays."""
     return fields.withColumns({name: convert(column_named(name), kind) for name, kind in types.items()})
 
 
-def infer_types(fields: DataFrame, fractions: bool = True) -> DataFrame:
+def infer_types(fields: DataFrame, choices: Sequence[str] = INFERRED_TYPES) -> DataFrame:
     """``position``, ``column_name`` and ``data_type`` of each text column, judged by all its values.
 
-    The type is the narrowest that holds every non-null value, and ``string`` if there is no value.
-    Without ``fractions``, a column that would be ``double`` stays text.
+    The type is the first of ``choices`` that holds every non-null value, and ``string`` if none does or
+    there is no value. Days are written ``yyyy-MM-dd``, times ``yyyy-MM-dd HH:mm:ss``, and truth values
+    ``true`` or ``false`` in any case.
     """
-    text = F.col("text")
-    whole_number = F.col("whole_number")
-    rank = (
-        F.when(whole_number.between(-(2**31), 2**31 - 1), INFERRED_TYPES.index("int"))
-        .when(whole_number.isNotNull(), INFERRED_TYPES.index("bigint"))
-        .when(F.lit(fractions) & text.rlike(NUMBER_FORMS["double"]), INFERRED_TYPES.index("double"))
-        .when(text.isNotNull(), INFERRED_TYPES.index("string"))
+
+    def fits(*types: str) -> int:
+        return sum(1 << index for index, kind in enumerate(choices) if kind in (*types, "string"))
+
+    text, whole_number = F.col("text"), F.col("whole_number")
+    is_real_time = text.try_cast("timestamp_ntz").isNotNull()
+    fitting = (
+        F.when(whole_number.between(-(2**31), 2**31 - 1), fits("int", "bigint", "double"))
+        .when(whole_number.isNotNull(), fits("bigint", "double"))
+        .when(text.rlike(NUMBER_FORMS["double"]), fits("double"))
+        .when(text.rlike(r"\A(?i:true|false)\z"), fits("boolean"))
+        .when(text.rlike(rf"{_DAY_FORM}\z") & is_real_time, fits("date"))
+        .when(text.rlike(rf"{_DAY_FORM} \d\d:\d\d:\d\d\z") & is_real_time, fits("timestamp_ntz"))
+        .when(text.isNotNull(), fits())
     )
     values = fields.select(F.posexplode(F.array("*")).alias("index", "text"))
     # A null for each column keeps it in the result even if the table has no rows.
     nulls = fields.sparkSession.range(len(fields.columns), numPartitions=1).selectExpr("int(id)", "NULL")
+    holding = (F.when(F.getbit("fitting", F.lit(index)) == 1, kind) for index, kind in enumerate(choices))
     return (
         values.union(nulls)
         .withColumn("whole_number", to_number(text, "bigint"))
         .groupBy("index")
-        .agg(F.max(rank).alias("widest"))
+        .agg(F.bit_and(fitting).alias("fitting"))
         .select(
             (F.col("index") + 1).alias("position"),
             F.get(F.lit(fields.columns), "index").alias("column_name"),
-            F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), "widest"), F.lit("string")).alias("data_type"),
+            F.coalesce(*holding, F.lit("string")).alias("data_type"),
         )
     )
 
 
+def _layouts(headers: DataFrame, dialect: Dialect) -> list[Row]:
+    """Each different ``header`` with its ``names`` and the first file that has it."""
+    layouts = headers.groupBy("header").agg(F.min("file_path").alias("file_path"))
+    layouts = layouts.withColumn("names", F.transform(dialect.split("header"), lambda name: dialect.unquote(name)))
+    found = layouts.orderBy("file_path").limit(MAX_LAYOUTS + 1).collect()
+    if len(found) > MAX_LAYOUTS:
+        raise UnusableHeaderError(f"The files have over {MAX_LAYOUTS} different first lines")
+    return found
+
+
+def _column_names(layout: Row, required: Sequence[str]) -> list[str]:
+    """A header's names, with the position added to any that is missing or repeated."""
+    names = [name or "" for name in layout.names]
+    uses = Counter(name.lower() for name in names)
+    if faults := [name for name in required if uses[name.lower()] != 1]:
+        raise UnusableHeaderError(f"The header of {layout.file_path} lacks or repeats {', '.join(faults)}")
+    return [name if name and uses[name.lower()] == 1 else f"{name}_{place}" for place, name in enumerate(names, 1)]
+
+
 def _has_content() -> Column:
     return F.trim("value") != ""

@@ -3,7 +3,8 @@ import itertools
 
 import pytest
 
-from tallyworks.sources.delimited import Dialect, read_delimited, split_fields
+from tallyworks.operators.profiling import profile_columns
+from tallyworks.sources.delimited import Dialect, UnusableHeaderError, read_delimited, split_fields
 from tests.builders import table
 from tests.comparing import rows_of
 
@@ -53,3 +54,51 @@ def test_names_cannot_be_inferred_without_a_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\n")
     with pytest.raises(ValueError, match="No header"):
         read_delimited(spark, str(tmp_path))
+
+
+def test_a_quoted_field_may_hold_any_number_of_separators(spark, tmp_path):
+    name = ";" * 20_001
+    (tmp_path / "a.csv").write_text(f'"a;b";"say ""c""";n\n1;"{name}";7\n')
+    rows = read_delimited(spark, str(tmp_path))
+    assert (rows.columns, rows.collect()) == (["a;b", 'say "c"', "n"], [(1, name, 7)])
+
+
+@pytest.mark.parametrize("split_bytes", ["6", "1m"])
+@pytest.mark.parametrize("place", [0, 1, 8])
+def test_a_byte_order_mark_inside_a_file_is_data_wherever_it_stands(spark, tmp_path, configure, place, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    lines = ["1;x"] * 8
+    lines.insert(place, "\ufeff2;y")
+    (tmp_path / "a.csv").write_text("\n".join(["\ufeffn;t", *lines]), encoding="utf-8")
+    assert read_delimited(spark, str(tmp_path)).dtypes == [("n", "string"), ("t", "string")]
+    assert rows_of(read_delimited(spark, str(tmp_path), "n int, t string")) == [(None, "y")] + [(1, "x")] * 8
+
+
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("N;NAME\n1;a\n")
+    (tmp_path / "b.csv").write_text('"name";extra;"n";;\nb;x;2;y\n')
+    rows = read_delimited(spark, str(tmp_path))
+    assert rows.columns == ["N", "NAME", "extra", "_4", "_5"]
+    assert rows_of(rows) == [(1, "a", None, None, None), (2, "b", "x", "y", None)]
+    for header in ("name", "n;name;N"):
+        (tmp_path / "c.csv").write_text(header)
+        with pytest.raises(UnusableHeaderError, match=r"c\.csv lacks or repeats n$"):
+            read_delimited(spark, str(tmp_path), "n int, name string")
+
+
+def test_days_times_and_truth_values_are_inferred_and_profiled(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(
+        "day;time;truth;n;unreal;mixed;none\n"
+        "2024-03-10;2024-03-10 02:30:00;TRUE;9;2024-02-30;2024-03-10;\n"
+        "1999-12-31;;false;010;2024-02-29;2024-03-10 02:30:00;\n"
+        "2024-03-10;;True;10;;;\n"
+    )
+    assert rows_of(profile_columns(read_delimited(spark, str(tmp_path)))) == [
+        (1, "day", "date", 0, 3, 2, "1999-12-31", "2024-03-10"),
+        (2, "time", "timestamp_ntz", 2, 1, 1, "2024-03-10 02:30:00", "2024-03-10 02:30:00"),
+        (3, "truth", "boolean", 0, 3, 2, "false", "true"),
+        (4, "n", "int", 0, 3, 2, "9", "10"),
+        (5, "unreal", "string", 1, 2, 2, "2024-02-29", "2024-02-30"),
+        (6, "mixed", "string", 1, 2, 2, "2024-03-10", "2024-03-10 02:30:00"),
+        (7, "none", "string", 3, 0, 0, None, None),
+    ]
