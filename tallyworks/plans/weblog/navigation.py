@@ -16,15 +16,14 @@ HOME_PAGE = "/"
 
 
 def page_views(requests: DataFrame) -> DataFrame:
-    """Each ``host``'s views of a ``page`` at a ``second``, with its ``previous`` and ``next`` view.
+    """Each ``host``'s ``count`` of views of a ``page`` at a ``second``, with its ``previous`` and ``next`` other view.
 
-    Views in the same second are ordered by page. Views of the same page in the same second count
-    as one, which lets copies collapse before the shuffle.
+    Views in the same second are ordered by page. Counting them first lets copies collapse before the shuffle.
     """
     views = (
         requests.where(is_page_view())
-        .select("host", to_seconds("timestamp").alias("second"), request_path().alias("page"))
-        .distinct()
+        .groupBy("host", to_seconds("timestamp").alias("second"), request_path().alias("page"))
+        .count()
     )
     return with_neighbours(views, ["host"], ["second", "page"], block=slot_of(F.col("second"), MINUTE))
 
@@ -52,10 +51,10 @@ def entry_and_exit_pages(requests: DataFrame, timeout: int = VISIT_TIMEOUT) -> D
         page_views(requests)
         .groupBy("page")
         .agg(
-            F.count("*").alias("views"),
+            F.sum("count").alias("views"),
             F.count_if(enters).alias("entries"),
             F.count_if(leaves).alias("exits"),
-            F.count_if(enters & leaves).alias("bounces"),
+            F.count_if(enters & leaves & (F.col("count") == 1)).alias("bounces"),
         )
         .withColumn("bounce_rate", F.try_divide("bounces", "entries"))
         .withColumn("exit_rate", F.col("exits") / F.col("views"))

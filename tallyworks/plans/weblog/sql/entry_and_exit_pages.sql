@@ -3,7 +3,7 @@ WITH views AS (
     SELECT page,
            coalesce(date_diff('second', lag("timestamp") OVER in_order, "timestamp") > 1800, true) AS enters,
            coalesce(date_diff('second', "timestamp", lead("timestamp") OVER in_order) > 1800, true) AS leaves
-    FROM (SELECT DISTINCT host, "timestamp", page FROM {{page_views}})
+    FROM {{page_views}}
     WINDOW in_order AS (PARTITION BY host ORDER BY "timestamp", page)
 )
 SELECT page, count(*) AS views,

@@ -1,6 +1,6 @@
 -- Traffic per kind of file.
 SELECT CASE WHEN path LIKE '%/' THEN '(directory)'
-            ELSE coalesce(nullif(lower(regexp_extract(path, '\.([A-Za-z0-9]{1,8})$', 1)), ''), '(none)')
+            ELSE coalesce(nullif(lower(regexp_extract(path, '\.([^./]*)$', 1)), ''), '(none)')
        END AS file_type,
        count(*) AS hits,
        sum(size)::BIGINT AS bytes,

@@ -30,8 +30,9 @@ def request_path() -> Column:
 
 
 def file_extension() -> Column:
-    """The up to eight letters and digits after the last dot of the path, in lower case; else empty text."""
-    return F.lower(F.regexp_extract(F.substring(request_path(), -9, 9), r"\.([A-Za-z0-9]+)\z", 1))
+    """All that follows the last dot in the last segment of the path, in lower case; without a dot, empty text."""
+    name = F.substring_index(request_path(), "/", -1)
+    return F.when(name.contains("."), F.lower(F.substring_index(name, ".", -1))).otherwise("")
 
 
 def is_page() -> Column:
