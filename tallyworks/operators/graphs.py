@@ -1,9 +1,8 @@
 """Iterative algorithms on a directed graph, given as distinct rows of ``source``, ``target`` and ``weight``.
 
-Nodes are numbered first, so that the iterations move numbers and not names. A step is one join and
-one aggregation. Several steps run as one query, which shuffles the links once for all of them, and
-the state is written out between queries. The links of a node that has very many are split into
-pieces, each of which gets its own copy of the node's state.
+Nodes are numbered first, so that the iterations move numbers and not names, and the numbered links are
+stored once. A hub is split wherever it is joined: by salting while the links are numbered, and after
+that by cutting its links into pieces, each of which gets its own copy of the node's state.
 """
 
 from collections.abc import Sequence
@@ -11,9 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.totals import join_in_pieces
 from tallyworks.sources.workspace import materialize
 
 LINKS_PER_PIECE = 100_000
+# So many steps of PageRank run as one query, which shuffles the links once for all of them.
 STEPS_PER_QUERY = 5
 
 # The number of the extra node that holds the score of all nodes without links.
@@ -53,37 +54,30 @@ def page_rank(edges: DataFrame, damping: float = 0.85, iterations: int = 20) ->
 def hop_distances(edges: DataFrame, origin: object) -> DataFrame:
     """Each ``node`` with the ``distance`` from ``origin`` in links, or null if it cannot be reached.
 
-    This is a breadth-first search that runs until a step finds nothing new. Only newly reached nodes
-    send along their links; a link of length 0 from each node to itself keeps the others. Between
-    queries, settled nodes and the links to them are set aside, so a long tail costs little.
+    This is a breadth-first search that runs until a step finds nothing new. Each step follows only the
+    links of the last level, and stores only the nodes that no earlier level holds.
     """
     edges = materialize(edges, "edges")
     nodes = _numbered_nodes(edges)
-    in_pieces = not nodes.where(F.col("pieces") > 1).isEmpty()
-    hops = _to_numbered_targets(_from_numbered_sources(edges, nodes).select("id", "piece", "target"), nodes)
-    links = hops.select("id", "piece", "to_id", "to_pieces", F.lit(1).alias("length"))
-    links = links.union(nodes.select("id", F.lit(0), "id", "pieces", F.lit(0)))
-
-    sends = F.col("is_new") | (F.col("length") == 0)
-    nearest = [F.min(F.col("distance") + F.col("length")).alias("distance"), (F.min("length") > 0).alias("is_new")]
-    frontier = nodes.where(F.col("node") == origin).selectExpr("id", "pieces", "0 AS distance", "true AS is_new")
-    distances = frontier.select("id", "distance").limit(0)
+    links = _to_numbered_targets(_from_numbered_sources(edges, nodes).select("id", "piece", "target"), nodes)
+    links = materialize(links.drop("is_dead_end"), "links")
+
+    reached = frontier = nodes.where(F.col("node") == origin).selectExpr("id", "pieces", "0 AS distance")
     while not frontier.isEmpty():
-        links, reached = materialize(links, "links"), frontier
-        for _ in range(STEPS_PER_QUERY):
-            reached = _gather(_scatter(reached, links, in_pieces).where(sends), nearest)
-        reached = materialize(reached, "distances")
-        frontier, settled = reached.where("is_new"), reached.where("NOT is_new")
-        distances = distances.union(settled.select("id", "distance"))
-        links = links.join(settled.selectExpr("id AS to_id"), "to_id", "left_anti")
-    return nodes.join(distances, "id", "left").select("node", "distance")
+        ahead = _gather(_scatter(frontier, links), [F.min(F.col("distance") + 1).alias("distance")])
+        frontier = materialize(ahead.join(reached, "id", "left_anti"), "level")
+        reached = reached.union(frontier)
+    return nodes.join(reached, "id", "left").select("node", "distance")
 
 
 def _numbered_nodes(edges: DataFrame) -> DataFrame:
-    """Each node with its ``id``, the total weight of its links, and how many pieces they are split into."""
+    """Each node with its ``id``, its links out and in, their total weight out, and the pieces of those."""
     ends = edges.select(F.col("source").alias("node"), "weight").union(edges.select("target", F.lit(None)))
     nodes = ends.groupBy("node").agg(
-        F.sum("weight").alias("out_weight"), (F.floor(F.count("weight") / LINKS_PER_PIECE) + 1).alias("pieces")
+        F.count("weight").alias("links_out"),
+        F.count_if(F.col("weight").isNull()).alias("links_in"),
+        F.sum("weight").alias("out_weight"),
+        (F.floor(F.count("weight") / LINKS_PER_PIECE) + 1).alias("pieces"),
     )
     # Stored at once, because the numbers would differ if they were computed again.
     return materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
@@ -107,27 +101,29 @@ def _links_with_pool(edges: DataFrame, nodes: DataFrame, n_nodes: int, pool_piec
 
 
 def _from_numbered_sources(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    numbered = edges.join(nodes.withColumnRenamed("node", "source"), "source")
+    sources = nodes.where("links_out > 0").selectExpr("node AS source", "id", "pieces", "out_weight", "links_out")
+    numbered = join_in_pieces(edges, sources, ["source"], "links_out")
     return numbered.withColumn("piece", _piece_of("target", F.col("pieces")))
 
 
 def _to_numbered_targets(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    # One link more than the edges have may come from the pool.
     targets = nodes.selectExpr(
-        "node AS target", "id AS to_id", "pieces AS to_pieces", "out_weight IS NULL AS is_dead_end"
+        "node AS target", "id AS to_id", "pieces AS to_pieces", "links_out = 0 AS is_dead_end", "links_in + 1 AS n"
     )
-    return links.join(targets, "target").drop("target")
+    return join_in_pieces(links, targets, ["target"], "n").drop("target")
 
 
 def _piece_of(target: str, pieces: Column) -> Column:
     return F.pmod(F.xxhash64(target), pieces)
 
 
-def _scatter(state: DataFrame, links: DataFrame, in_pieces: bool) -> DataFrame:
+def _scatter(state: DataFrame, links: DataFrame, in_pieces: bool = True) -> DataFrame:
     """Each link with the state of its source. Without pieces, the state is joined where it already is."""
     if not in_pieces:
-        return links.join(state.hint("shuffle_hash"), "id")
+        return links.join(state, "id")
     copies = state.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-    return links.join(copies.hint("shuffle_hash"), ["id", "piece"])
+    return links.join(copies, ["id", "piece"])
 
 
 def _gather(messages: DataFrame, aggregates: Sequence[Column]) -> DataFrame:

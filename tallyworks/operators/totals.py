@@ -22,7 +22,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str,
     The result is that of a window over the whole group.
     """
     summary = _summarise(rows, keys, totals)
-    return _join_in_pieces(rows, summary, keys)
+    return join_in_pieces(rows, summary, keys, "_rows")
 
 
 def join_group_totals(
@@ -40,32 +40,32 @@ def join_group_totals(
     if other_keys:
         summary = summary.withColumn("_rows", F.sum("_rows").over(Window.partitionBy(*on)))
         summary = summary.withColumnsRenamed({key: f"{key}_group" for key in other_keys})
-    return _join_in_pieces(rows, summary, on)
+    return join_in_pieces(rows, summary, on, "_rows")
 
 
-def _summarise(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
-    aggregates = [total.alias(name) for name, total in totals.items()]
-    return rows.groupBy(*keys).agg(*aggregates, F.count("*").alias("_rows"))
+def join_in_pieces(rows: DataFrame, summary: DataFrame, on: Sequence[str], n_rows: str) -> DataFrame:
+    """A salted inner join in which null equals null. The summary's column ``n_rows`` is used up by it.
 
-
-def _join_in_pieces(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A salted join, in which ``summary._rows`` says how many rows each key has."""
+    That column says how many of the rows each key has, and so into how many pieces it is split.
+    """
     # Unlike bare columns, structs are equal when their nulls are in the same places.
     key = F.struct(*on).alias("_key")
-    pieces = F.least(F.ceil(F.col("_rows") / ROWS_PER_PIECE), F.lit(MAX_PIECES))
-    attached = [name for name in summary.columns if name not in (*on, "_rows")]
+    pieces = F.least(F.ceil(F.col(n_rows) / ROWS_PER_PIECE), F.lit(MAX_PIECES))
+    attached = [name for name in summary.columns if name not in (*on, n_rows)]
 
     # As the order uses every column, both readers of the summary share one scan and one shuffle.
-    largest = summary.where(pieces > 1).orderBy(F.desc("_rows"), *on, *attached).limit(MAX_SPLIT_KEYS)
-    split_keys = largest.select(key, pieces.alias("_pieces")).distinct()
+    largest = summary.where(pieces > 1).orderBy(F.desc(n_rows), *on, *attached).limit(MAX_SPLIT_KEYS)
+    split_keys = F.broadcast(largest.select(key, pieces.alias("_pieces")).distinct())
+    n_pieces = F.coalesce("_pieces", F.lit(1))
 
     # Salting by input partition, not by content, also spreads rows that are copies of each other.
-    salted_rows = (
-        rows.select("*", key)
-        .join(F.broadcast(split_keys), "_key", "left")
-        .withColumn("_piece", F.spark_partition_id() % F.coalesce("_pieces", F.lit(1)))
-    )
-    salted_summary = summary.select(
-        key, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_piece"), *attached
-    )
+    salted_rows = rows.select("*", key).join(split_keys, "_key", "left")
+    salted_rows = salted_rows.withColumn("_piece", F.spark_partition_id() % n_pieces)
+    every_piece = F.explode(F.sequence(F.lit(0), F.least(pieces, n_pieces) - 1)).alias("_piece")
+    salted_summary = summary.select("*", key).join(split_keys, "_key", "left").select("_key", every_piece, *attached)
     return salted_rows.join(salted_summary, ["_key", "_piece"]).drop("_key", "_piece", "_pieces")
+
+
+def _summarise(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    aggregates = [total.alias(name) for name, total in totals.items()]
+    return rows.groupBy(*keys).agg(*aggregates, F.count("*").alias("_rows"))
