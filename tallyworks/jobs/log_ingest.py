@@ -1,14 +1,15 @@
 """Loading raw log lines into a typed table by day, with a quarantine for those that cannot be used."""
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.clock import day_text
-from tallyworks.operators.placement import spread
-from tallyworks.plans.weblog.parsing import FIELDS, FIELDS_SCHEMA, parse_strict, timed_requests
-from tallyworks.sources.files import write_parquet
+from tallyworks.plans.weblog.parsing import FIELDS, FIELDS_SCHEMA, parse_strict
+from tallyworks.sources.files import read_log_files, write_parquet
 from tallyworks.sources.tables import ACCESS_LOG, Table
-from tallyworks.sources.workspace import new_folder
+from tallyworks.sources.workspace import materialize, new_folder
+
+LOADED = "loaded"
 
 REQUESTS = Table("requests", f"line_id bigint, log_file string, {FIELDS_SCHEMA}, date string")
 QUARANTINE = Table("quarantine", "line_id bigint, log_file string, value string, outcome string")
@@ -30,38 +31,58 @@ def ingest_log(lines: DataFrame, output_dir: str) -> None:
     in_this_load = F.col("line_id").between(first, last)
 
     stored = _stored_lines(spark, output_dir).where(in_this_load).select("line_id")
-    fresh = lines.join(stored, "line_id", "left_anti")
+    fresh = materialize(with_outcomes(lines.join(stored, "line_id", "left_anti")), "parsed-lines")
     expected = _fingerprint(stored.union(fresh.select("line_id")))
-
-    usable = timed_requests(fresh).select("line_id", "log_file", *FIELDS, day_text("timestamp").alias("date"))
-    unusable = (
-        parse_strict(fresh)
-        .where(F.col("timestamp").isNull())
-        .select("line_id", "log_file", "value", _quarantine_reason().alias("outcome"))
-    )
-    write_parquet(usable, f"{output_dir}/{REQUESTS.name}", ["date"], mode="append")
-    write_parquet(unusable.hint("rebalance"), f"{output_dir}/{QUARANTINE.name}", mode="append")
+    _append_requests(fresh, output_dir)
+    _append_quarantine(fresh, output_dir)
 
     found = _fingerprint(_stored_lines(spark, output_dir).where(in_this_load))
     if found != expected:
         raise IncompleteLoadError(f"Lines {first} to {last} should give {expected}, but the tables give {found}")
 
 
+def ingest_log_files(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """:func:`ingest_log` for the complete text files anywhere under a folder, which are known by their paths.
+
+    A file's requests are written last, so a file that has any in the table is done.
+    """
+    done, quarantined = (table.read_output(spark, output_dir).select("log_file") for table in (REQUESTS, QUARANTINE))
+    # Once stored, the short lists of files are broadcast, and no line is shuffled to meet them.
+    done, quarantined = (materialize(files.distinct(), "files") for files in (done, quarantined))
+    fresh = materialize(with_outcomes(read_log_files(spark, input_dir).join(done, "log_file", "anti")), "parsed-lines")
+    _append_quarantine(fresh.join(quarantined, "log_file", "anti"), output_dir)
+    _append_requests(fresh, output_dir)
+
+
+def with_outcomes(lines: DataFrame) -> DataFrame:
+    """The lines parsed strictly, with their ``date`` and ``outcome``. Only those not loaded keep their ``value``."""
+    outcome = (
+        F.when(F.col("timestamp").isNotNull(), LOADED)
+        .when(F.trim("value") == "", "blank")
+        .when(F.col("status").isNull(), "malformed")
+        .otherwise("bad_time")
+    )
+    raw_text = F.when(F.col("timestamp").isNull(), F.col("value"))
+    return parse_strict(lines).withColumns({"date": day_text("timestamp"), "outcome": outcome, "value": raw_text})
+
+
 def ingest_outcomes(spark: SparkSession, output_dir: str) -> DataFrame:
     """The number of stored lines per log file and outcome."""
     return _stored_lines(spark, output_dir).groupBy("log_file", "outcome").agg(F.count("*").alias("n_lines"))
 
 
-def _quarantine_reason() -> Column:
-    return (
-        F.when(F.trim("value") == "", "blank")
-        .when(F.col("status").isNull(), "malformed")
-        .otherwise("bad_time")
-    )
+def _append_requests(parsed: DataFrame, output_dir: str) -> None:
+    usable = parsed.where(F.col("outcome") == LOADED).select("line_id", "log_file", *FIELDS, "date")
+    write_parquet(usable, f"{output_dir}/{REQUESTS.name}", ["date"], mode="append")
+
+
+def _append_quarantine(parsed: DataFrame, output_dir: str) -> None:
+    unusable = parsed.where(F.col("outcome") != LOADED).select("line_id", "log_file", "value", "outcome")
+    write_parquet(unusable.hint("rebalance"), f"{output_dir}/{QUARANTINE.name}", mode="append")
 
 
 def _stored_lines(spark: SparkSession, output_dir: str) -> DataFrame:
-    loaded = REQUESTS.read_output(spark, output_dir).select("line_id", "log_file", F.lit("loaded"))
+    loaded = REQUESTS.read_output(spark, output_dir).select("line_id", "log_file", F.lit(LOADED))
     return QUARANTINE.read_output(spark, output_dir).select("line_id", "log_file", "outcome").union(loaded)
 
 
@@ -73,5 +94,5 @@ def _fingerprint(lines: DataFrame) -> Row:
 def log_ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each log file were loaded, and how many set aside for which reason."""
     folder = new_folder(spark, "log-ingest")
-    ingest_log(spread(ACCESS_LOG.load(spark, data_dir), "line_id"), folder)
+    ingest_log(ACCESS_LOG.load(spark, data_dir), folder)
     return ingest_outcomes(spark, folder)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tallyworks.operators.placement import spread
 from tallyworks.operators.ranking import with_running_totals
 from tallyworks.plans.weblog.parsing import FIELDS, parse_strict
 from tallyworks.plans.weblog.reports import STANDARD_REPORTS, Report, traffic_reports
@@ -30,7 +29,7 @@ def report_traffic(spark: SparkSession, input_dir: str, output_dir: str) -> dict
         "raw_preview": _preview(lines, RAW_PREVIEW_ROWS),
         "parsed_preview": _preview(parse_strict(lines).select(*FIELDS), PARSED_PREVIEW_ROWS),
     }
-    return write_tables(spark, traffic_reports(parse_strict(spread(lines))) | previews, output_dir)
+    return write_tables(spark, traffic_reports(parse_strict(lines)) | previews, output_dir)
 
 
 def report_overview(tables: Mapping[str, DataFrame]) -> DataFrame:

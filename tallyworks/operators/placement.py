@@ -1,4 +1,4 @@
-"""Where a table is held: across the cores, in the cache or under a name. Its rows stay the same."""
+"""Where a table is held: in the cache or under a name. Its rows stay the same."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -6,23 +6,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal out the rows of a file scan that would leave most cores idle, by ``keys`` if any are given.
-
-    This pays before costly work on each row of a few small or gzipped files. Large input has enough
-    splits of its own and is returned as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() < cores else scan
-
-
 @contextmanager
 def cached(rows: DataFrame, distribute_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Cache a table for the actions inside the block; afterwards it is still usable, but uncached.
 
-    ``distribute_by`` first brings rows with equal keys together, splitting oversized groups.
+    ``distribute_by`` first brings all rows with equal keys into one partition, however many they are.
     """
-    table = rows.hint("rebalance", *distribute_by) if distribute_by else rows
+    table = rows.repartition(*distribute_by) if distribute_by else rows
     table.cache()
     try:
         yield table

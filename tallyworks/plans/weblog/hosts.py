@@ -1,5 +1,7 @@
 """Who uses the site. A single proxy may stand for a large part of all requests."""
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tallyworks.operators.totals import with_group_totals
 from tallyworks.plans.weblog.parsing import accepted_requests, parse_strict, timed_requests
 from tallyworks.plans.weblog.terms import is_not_found
 from tallyworks.sources.tables import ACCESS_LOG
+from tallyworks.sources.workspace import materialize
 
 
 def host_profiles(requests: DataFrame) -> DataFrame:
@@ -74,6 +77,28 @@ def host_retention(requests: DataFrame) -> DataFrame:
     )
 
 
+def client_networks(requests: DataFrame) -> DataFrame:
+    """Per ``kind`` of host and ``network``: requests, distinct hosts, bytes, and its fraction of all requests.
+
+    A network is the first two groups of an address, or the last two labels of a name. ASCII case is ignored.
+    """
+    host = F.translate("host", string.ascii_uppercase, string.ascii_lowercase).alias("host")
+    hosts = requests.groupBy(host).agg(F.count("*").alias("requests"), F.sum("size").alias("bytes"))
+    kind = (
+        F.when(F.col("host").contains(":"), "ipv6")
+        .when(F.col("host").rlike(r"\A\d+\.\d+\.\d+\.\d+\z"), "ipv4")
+        .otherwise("name")
+    )
+    network = F.expr("substring_index(host, if(kind = 'ipv6', ':', '.'), if(kind = 'name', -2, 2))").alias("network")
+    networks = (
+        hosts.withColumn("kind", kind)
+        .groupBy("kind", network)
+        .agg(F.sum("requests").alias("requests"), F.count("*").alias("hosts"), F.sum("bytes").alias("bytes"))
+    )
+    networks = materialize(networks, "networks")
+    return networks.withColumn("share", F.col("requests") / networks.agg(F.sum("requests")).scalar())
+
+
 def log_host_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each client host uses the site."""
     return host_profiles(accepted_requests(ACCESS_LOG.load(spark, data_dir)))
@@ -81,7 +106,9 @@ def log_host_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_requests_with_host_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log line beside the totals of its host."""
-    return with_host_totals(parse_strict(ACCESS_LOG.load(spark, data_dir)).select("line_id", "host", "size"))
+    # Stored, because the rows are read twice and parsing costs more than these three columns.
+    log = materialize(parse_strict(ACCESS_LOG.load(spark, data_dir)).select("line_id", "host", "size"), "hosts")
+    return with_host_totals(log)
 
 
 def log_host_peak_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +119,8 @@ def log_host_peak_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_host_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each week's new hosts come back in the weeks after."""
     return host_retention(timed_requests(ACCESS_LOG.load(spark, data_dir)))
+
+
+def log_client_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The domains and address blocks that the traffic comes from."""
+    return client_networks(accepted_requests(ACCESS_LOG.load(spark, data_dir)))

@@ -1,10 +1,10 @@
 """Checks on the log itself: how its files are delivered and how much of it can be parsed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.clock import day_of
-from tallyworks.operators.placement import spread
+from tallyworks.operators.grouping import sum_by
 from tallyworks.plans.weblog.parsing import FIELDS, TEXT_FIELDS, parse_lenient, parse_strict
 from tallyworks.sources.tables import ACCESS_LOG
 
@@ -27,11 +27,18 @@ def file_day() -> Column:
 def delivery_audit(lines: DataFrame) -> DataFrame:
     """Per log file: its lines, those delivered before, and those that belong to an earlier day.
 
-    Each distinct text has one original, in the first file that holds it, so a file's repeats are its
-    lines less its originals. Copies collapse before the shuffle and are never ranked one by one.
+    A text has one original, in the first file that holds it. Lines are compared by their SHA-256, so
+    no text is shuffled or sorted, and the copies within a file collapse before the shuffle. A first file
+    has to be found only for the few texts that lie in several.
     """
-    first_files = lines.groupBy("value").agg(F.min("log_file").alias("log_file"))
-    originals = first_files.groupBy("log_file").agg(F.count("*").alias("n_originals"))
+    # With columns that cannot be null, Spark adds no filters, and all readers of the digests share one shuffle.
+    digest = F.coalesce(F.unhex(F.sha2("value", 256)), F.lit(b""))
+    texts = lines.select(digest.alias("digest"), F.coalesce("log_file", F.lit("")).alias("log_file")).distinct()
+    in_several_files = texts.groupBy("digest").count().where("count > 1")
+    first_file = F.min("log_file").over(Window.partitionBy("digest"))
+    shared = texts.join(in_several_files, "digest", "left_semi").withColumn("first_file", first_file)
+    seen_earlier = shared.where("log_file != first_file").selectExpr("log_file", "-1")
+    originals = sum_by(texts.selectExpr("log_file", "1 AS n").union(seen_earlier), ["log_file"], {"n_originals": "n"})
 
     days_late = F.greatest(F.datediff(file_day(), "day"), F.lit(0))
     files = (
@@ -84,4 +91,4 @@ def log_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_parser_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the strict and the lenient parser differ, and what the lenient one salvages."""
-    return parser_comparison(spread(ACCESS_LOG.load(spark, data_dir), "line_id"))
+    return parser_comparison(ACCESS_LOG.load(spark, data_dir))

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyworks.concurrency import side_by_side
@@ -50,10 +51,28 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).parquet(path).select(_column_names(schema))
 
 
-def watch_parquet(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
-    """A stream of the rows of the Parquet files that arrive anywhere under ``inbox``."""
-    # By default, Spark silently skips a file that was last changed over a week before the newest one.
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d").parquet(inbox)
+def watch_parquet(
+    spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int | None = None
+) -> DataFrame:
+    """A stream of the rows of the Parquet files that arrive anywhere under ``inbox``.
+
+    With ``batch_bytes``, a backlog is worked off in batches of whole files of about that size.
+    """
+    return _watcher(spark, batch_bytes).schema(schema).parquet(inbox)
+
+
+def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files anywhere under ``path`` in the form of the collector's log table.
+
+    ``log_file`` is the whole path, so that files of one name in different folders differ. Text files
+    number no lines, so ``line_id`` is null.
+    """
+    return _as_log(spark.read.text(path, recursiveFileLookup=True))
+
+
+def watch_log_files(spark: SparkSession, inbox: str, batch_bytes: int | None = None) -> DataFrame:
+    """:func:`read_log_files` as a stream of the files that arrive, in batches as for :func:`watch_parquet`."""
+    return _as_log(_watcher(spark, batch_bytes).text(inbox))
 
 
 def write_csv(
@@ -127,6 +146,16 @@ def storage_footprint(stored: DataFrame) -> DataFrame:
     )
 
 
+def _watcher(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    # By default, Spark silently skips a file that was last changed over a week before the newest one.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+
+
+def _as_log(text: DataFrame) -> DataFrame:
+    return text.selectExpr("CAST(NULL AS bigint) AS line_id", "_metadata.file_path AS log_file", "value")
+
+
 def _writer(rows: DataFrame, partition_by: Sequence[str], mode: str, gather: bool = True) -> DataFrameWriter:
     if partition_by and gather:
         # Gathers each folder's rows into few files, yet splits a very large folder over many tasks.

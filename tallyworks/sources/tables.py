@@ -20,9 +20,9 @@ class Table(NamedTuple):
         """Read the table from a data folder. The declared schema spares a scan of file footers."""
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
-    def watch(self, spark: SparkSession, inbox: str) -> DataFrame:
+    def watch(self, spark: SparkSession, inbox: str, batch_bytes: int | None = None) -> DataFrame:
         """Read the table's rows as a stream, from Parquet files that arrive in a folder."""
-        return watch_parquet(spark, inbox, self.schema)
+        return watch_parquet(spark, inbox, self.schema, batch_bytes)
 
     def read_output(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """Read what a job has appended to ``output_dir/NAME``; before its first write, no rows."""

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cleaning import trim_strings
-from tallyworks.operators.placement import cached, run_sql, spread
+from tallyworks.operators.placement import cached, run_sql
 from tests.builders import table
 
 
@@ -12,13 +12,6 @@ def test_trimming_removes_only_spaces_from_the_chosen_columns(spark):
     assert trim_strings(rows, ["y"]).collect() == [(" a b ", 1, "\tc\xa0"), ("  ", 2, None)]
 
 
-def test_only_input_with_too_few_splits_is_spread(spark):
-    one_split, many_splits = spark.range(9, numPartitions=1), spark.range(9, numPartitions=9)
-    assert spread(one_split).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(spread(one_split, "id").collect()) == one_split.collect()
-    assert spread(many_splits) is many_splits
-
-
 def test_cache_groups_keys_and_is_released_even_after_an_error(spark, as_if_large):
     rows = spark.range(100).withColumn("key", F.col("id") % 5)
     with pytest.raises(ZeroDivisionError), cached(rows, distribute_by=["key"]) as held:

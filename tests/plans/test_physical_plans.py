@@ -59,3 +59,24 @@ def test_census_rows_are_not_shuffled_to_meet_a_few_totals(spark, small_dir):
     plan = final_plan(QUERIES["census_rows_with_group_total"](spark, small_dir))
     assert "hashpartitioning(_key" not in plan
     assert "Window" not in plan
+
+
+def test_the_delivery_audit_neither_sorts_nor_shuffles_raw_lines(spark, small_dir, as_if_large):
+    plan = final_plan(QUERIES["log_delivery_audit"](spark, small_dir))
+    assert not re.search(r"(Sort|Exchange).*value#|SortAggregate", plan)
+    assert plan.count("sha2(") == 1
+
+
+@pytest.mark.parametrize("name", ["log_ingest_with_quarantine", "log_requests_with_host_totals"])
+def test_a_log_with_a_hot_host_is_parsed_once_in_all_the_jobs_of_a_query(spark, large_dir, name):
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+    spark.range(1).collect()
+    earlier = executions().last().executionId()
+    QUERIES[name](spark, large_dir).write.format("noop").mode("append").save()
+    own = executions().takeRight(executions().last().executionId() - earlier)
+    plans = [own.apply(index).physicalPlanDescription() for index in range(own.size())]
+    (parsing,) = (plan for plan in plans if "regexp_extract(" in plan)
+    assert parsing.split("\n\n")[0].split("== Initial Plan ==")[0].count("Generate") == 1
