@@ -1,30 +1,31 @@
 """A stored census into which feeds of corrections are merged.
 
-The store also keeps the winning revision of every corrected cell, deletes included. Feeds may
-therefore come in any order and any number of times: an older revision never undoes a newer one.
-Both tables are cut into buckets by section, and a feed rewrites only the buckets that it touches.
+A feed writes only the revisions that win their cells, and readers lay those over the stored rows. The
+rows themselves are rewritten only by :func:`compact_store`. Winners are remembered for good, deletes
+included, so feeds may come in any order and any number of times: an older revision never undoes a
+newer one.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.plans.census.register import load_census
-from tallyworks.plans.census.revisions import revised_census, winning_revisions
-from tallyworks.plans.census.terms import SECTION
+from tallyworks.plans.census.revisions import PRECEDENCE, revised_census, winning_revisions
+from tallyworks.plans.census.terms import CELL
 from tallyworks.sources.snapshots import Snapshot
-from tallyworks.sources.tables import CENSUS, CENSUS_REVISIONS
+from tallyworks.sources.tables import CENSUS, CENSUS_REVISIONS, Table
 from tallyworks.sources.workspace import new_folder
 
-MAX_BUCKETS = 4_096
+# Winners that readers still have to apply, and those that the stored rows already reflect.
+PENDING_REVISIONS = Table("pending_revisions", CENSUS_REVISIONS.schema)
+FOLDED_REVISIONS = Table("folded_revisions", CENSUS_REVISIONS.schema)
 
 
-def create_store(census: DataFrame, store: str, buckets: int | None = None) -> None:
+def create_store(census: DataFrame, store: str) -> None:
     """Start a store from a trimmed census. A store that already exists is left as it is."""
     snapshot = Snapshot(census.sparkSession, store)
     if snapshot.version == 0:
-        stage_census(snapshot, census, buckets)
+        snapshot.replace(CENSUS, census)
         snapshot.publish()
 
 
@@ -33,34 +34,40 @@ def apply_revisions(revisions: DataFrame, store: str) -> DataFrame:
     snapshot = Snapshot(revisions.sparkSession, store)
     stage_revisions(snapshot, revisions)
     snapshot.publish()
-    return snapshot.read(CENSUS)
-
+    return current_census(snapshot)
 
-def stage_census(snapshot: Snapshot, census: DataFrame, buckets: int | None = None) -> None:
-    """Fill an empty snapshot without publishing it.
 
-    By default, the number of buckets and their size grow alike: a billion rows get about 300.
-    """
-    snapshot.properties["buckets"] = buckets or min(math.isqrt(census.count()) // 100 + 1, MAX_BUCKETS)
-    snapshot.replace_partitions(CENSUS, [], census, section_bucket(snapshot))
+def compact_store(spark: SparkSession, store: str) -> None:
+    """Fold the pending revisions into the stored rows, which makes reading cheaper and changes no row."""
+    snapshot = Snapshot(spark, store)
+    if snapshot.partitions(PENDING_REVISIONS):
+        snapshot.replace(CENSUS, current_census(snapshot))
+        snapshot.replace(FOLDED_REVISIONS, winning_revisions(_known_revisions(snapshot)))
+        snapshot.drop(PENDING_REVISIONS)
+        snapshot.publish()
 
 
-def stage_revisions(snapshot: Snapshot, revisions: DataFrame) -> list[str]:
-    """Merge a feed into the snapshot without publishing it, and return the buckets that it touched."""
-    bucket = section_bucket(snapshot)
-    touched = [row[0] for row in revisions.select(bucket).distinct().collect()]
-    winners = winning_revisions(snapshot.read(CENSUS_REVISIONS, touched).unionByName(revisions))
-    snapshot.replace_partitions(CENSUS_REVISIONS, touched, winners, bucket)
-    census = revised_census(snapshot.read(CENSUS, touched), snapshot.read(CENSUS_REVISIONS, touched))
-    snapshot.replace_partitions(CENSUS, touched, census, bucket)
-    return touched
+def current_census(snapshot: Snapshot, cells: DataFrame | None = None) -> DataFrame:
+    """The census with all merged revisions applied, or just its rows in the given ``cells``."""
+    rows, pending = snapshot.read(CENSUS), snapshot.read(PENDING_REVISIONS)
+    if cells is not None:
+        rows, pending = (table.join(cells, list(CELL), "left_semi") for table in (rows, pending))
+    return revised_census(rows, winning_revisions(pending), revised_cells=pending)
 
 
-def section_bucket(snapshot: Snapshot) -> Column:
-    """The name of the bucket in which this store keeps a row."""
-    if "buckets" not in snapshot.properties:
+def stage_revisions(snapshot: Snapshot, revisions: DataFrame) -> DataFrame:
+    """Merge a feed into the snapshot without publishing it, and return its revisions that took effect."""
+    if not snapshot.partitions(CENSUS):
         raise ValueError("The store holds no census yet")
-    return F.pmod(F.xxhash64(SECTION), snapshot.properties["buckets"]).cast("string")
+    known = _known_revisions(snapshot).select(F.struct(*CELL).alias("cell"), F.struct(*PRECEDENCE).alias("precedence"))
+    is_outdated = [*(F.col(name) == F.col("cell")[name] for name in CELL), F.struct(*PRECEDENCE) <= F.col("precedence")]
+    effective = snapshot.append(PENDING_REVISIONS, winning_revisions(revisions).join(known, is_outdated, "left_anti"))
+    snapshot.merge_appends(PENDING_REVISIONS, winning_revisions)
+    return effective
+
+
+def _known_revisions(snapshot: Snapshot) -> DataFrame:
+    return snapshot.read(FOLDED_REVISIONS).union(snapshot.read(PENDING_REVISIONS))
 
 
 def census_apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,13 +38,13 @@ def revision_history(revisions: DataFrame) -> DataFrame:
     )
 
 
-def revised_census(census: DataFrame, winners: DataFrame) -> DataFrame:
+def revised_census(census: DataFrame, winners: DataFrame, revised_cells: DataFrame | None = None) -> DataFrame:
     """The census without the rows of revised cells, plus one row for each winning upsert.
 
-    Pass ``winners`` as a stored table. It is used twice, and only between two scans can Spark split
-    the join for a cell that holds very many census rows.
+    Only between two scans can Spark split the join for a cell that holds very many census rows. So
+    unless ``winners`` is a stored table, pass one with the same cells as ``revised_cells``.
     """
-    untouched = census.join(winners, list(CELL), "left_anti")
+    untouched = census.join(winners if revised_cells is None else revised_cells, list(CELL), "left_anti")
     upserts = winners.where(F.col("change_type") == UPSERT)
     return untouched.select(*COLUMNS).unionByName(upserts.select(*COLUMNS))
 

@@ -7,7 +7,8 @@ leaves the earlier state intact. One job at a time may write to a store.
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -15,6 +16,11 @@ from tallyworks.sources import folders
 from tallyworks.sources.files import write_parquet
 from tallyworks.sources.tables import Table
 
+# The appends to a partition are merged once there are this many, which keeps the manifest small.
+MAX_APPENDS = 64
+
+_WHOLE_TABLE = "all"
+
 
 class Snapshot:
     """The latest published state of the tables stored at ``path``, plus the changes made since.
@@ -35,37 +41,64 @@ class Snapshot:
 
     def partitions(self, table: Table) -> list[str]:
         """The names of the table's partitions."""
-        return sorted(self._folders.get(table.name, {}))
+        return sorted(set(map(_partition_of, self._folders.get(table.name, {}))))
 
     def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the table, or of some partitions of it. A table never written is empty."""
+        wanted = set(self.partitions(table) if partitions is None else partitions)
         stored = self._folders.get(table.name, {})
-        names = stored.keys() if partitions is None else stored.keys() & set(partitions)
-        if not names:
-            return table.empty(self._spark)
-        paths = [f"{self._path}/{stored[name]}" for name in sorted(names)]
-        return self._spark.read.schema(table.schema).parquet(*paths)
+        return self._read_folders(table, [stored[name] for name in sorted(stored) if _partition_of(name) in wanted])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        folder = self._next_folder(table)
-        write_parquet(rows, f"{self._path}/{folder}")
-        self._folders[table.name] = {"all": folder}
+        self.drop(table)
+        self.append(table, rows)
 
     def replace_partitions(self, table: Table, old: Iterable[str], rows: DataFrame, partition_by: Column) -> None:
         """Swap the ``old`` partitions for ``rows``, which are partitioned by a date, number or plain word.
 
         No other partition is read or rewritten, so none of the rows may belong to one.
         """
+        self.drop(table, old)
+        kept = set(self.partitions(table))
+        if clashes := kept.intersection(self.append_partitions(table, rows, partition_by)):
+            raise ValueError(f"Rows for partitions of {table.name} that are not replaced: {sorted(clashes)}")
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows to a table without partitions, and return them as stored."""
+        folder = self._next_folder(table)
+        write_parquet(rows, f"{self._path}/{folder}")
+        self._enter(table, {_WHOLE_TABLE: folder})
+        return self._read_folders(table, [folder])
+
+    def append_partitions(self, table: Table, rows: DataFrame, partition_by: Column, gather: bool = True) -> list[str]:
+        """Add rows to their partitions, and return the names of those. ``gather`` is as for ``write_parquet``."""
         folder = self._next_folder(table)
         target = f"{self._path}/{folder}"
-        write_parquet(rows.withColumn("part", partition_by), target, ["part"])
+        write_parquet(rows.withColumn("part", partition_by), target, ["part"], gather=gather)
         written = {name.removeprefix("part="): f"{folder}/{name}" for name in folders.children(self._spark, target)}
-        replaced = set(old)
-        kept = {name: at for name, at in self._folders.get(table.name, {}).items() if name not in replaced}
-        if clashes := kept.keys() & written.keys():
-            raise ValueError(f"Rows for partitions of {table.name} that are not replaced: {sorted(clashes)}")
-        self._folders[table.name] = kept | written
+        self._enter(table, written)
+        return list(written)
+
+    def drop(self, table: Table, partitions: Iterable[str] | None = None) -> None:
+        """Take some partitions, or all, out of the table. Their files become :meth:`superseded_paths`."""
+        dropped = set(self.partitions(table) if partitions is None else partitions)
+        stored = self._folders.get(table.name, {})
+        kept = {name: at for name, at in stored.items() if _partition_of(name) not in dropped}
+        self._folders = self._folders | {table.name: kept}
+
+    def merge_appends(
+        self, table: Table, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows, at_least: int | None = None
+    ) -> list[str]:
+        """Rewrite, through ``fold``, each partition that has ``at_least`` so many appends; return their names."""
+        appends = Counter(map(_partition_of, self._folders.get(table.name, {})))
+        crowded = sorted(name for name, n in appends.items() if n >= (at_least or MAX_APPENDS))
+        for name in crowded:
+            folder = self._next_folder(table)
+            write_parquet(fold(self.read(table, [name])).hint("rebalance"), f"{self._path}/{folder}")
+            self.drop(table, [name])
+            self._enter(table, {name: folder})
+        return crowded
 
     def publish(self) -> None:
         """Show all changes to readers at once."""
@@ -90,6 +123,15 @@ class Snapshot:
                     unused.append(folder)
         return [f"{self._path}/{path}" for path in unused]
 
+    def _enter(self, table: Table, written: dict[str, str]) -> None:
+        """List new folders. The lists are never changed in place, so a shallow copy keeps its state."""
+        entries = {f"{name}@{uuid.uuid4().hex[:12]}": folder for name, folder in written.items()}
+        self._folders = self._folders | {table.name: self._folders.get(table.name, {}) | entries}
+
+    def _read_folders(self, table: Table, names: list[str]) -> DataFrame:
+        paths = [f"{self._path}/{name}" for name in names]
+        return self._spark.read.schema(table.schema).parquet(*paths) if paths else table.empty(self._spark)
+
     def _earlier_children(self, folder: str) -> list[str]:
         names = folders.children(self._spark, f"{self._path}/{folder}")
         return [name for name in names if name < _numbered(self.version)]
@@ -100,3 +142,7 @@ class Snapshot:
 
 def _numbered(version: int) -> str:
     return f"{version:010d}"
+
+
+def _partition_of(entry: str) -> str:
+    return entry.partition("@")[0]

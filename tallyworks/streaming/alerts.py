@@ -1,27 +1,35 @@
 """Alerts on sudden rises in the share of error responses.
 
 An alert is final and must come quickly, so this job, unlike the counters, does not wait for late
-lines. In return its state stays a few rows, however long it runs.
+lines. In return its state stays small, however long it runs: a row for each open or recent minute.
+
+A watermark would follow the latest line, so one wrong clock would silence all alerts. Here the log has
+reached a minute only once a fair part of the traffic vouches for it. The machine's clock plays no role.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.functions.clock import MINUTE, QUARTER_HOUR, from_seconds, to_seconds
+from tallyworks.functions.clock import HOUR, MINUTE, QUARTER_HOUR, from_seconds, slot_of, to_seconds
+from tallyworks.operators.grouping import sums
 from tallyworks.plans.weblog.parsing import timed_requests
 from tallyworks.plans.weblog.terms import is_error
+from tallyworks.sources.snapshots import Snapshot
 from tallyworks.sources.tables import Table
 from tallyworks.streaming.backfill import backfill_log
-from tallyworks.streaming.sinks import append_to_table
+from tallyworks.streaming.sinks import keep_current
 
 ERROR_ALERTS = Table(
     "error_alerts",
     "window_start timestamp_ntz, window_end timestamp_ntz, requests bigint, errors bigint, "
     "error_share double, recent_share double, z_score double",
 )
+_MINUTES = Table("minutes", "second bigint, requests bigint, errors bigint")
+_JUDGED_UNTIL = "judged_until"
+_BEFORE_ALL_TIME = -(2**62)
 
 
 @dataclass(frozen=True)
@@ -30,7 +38,9 @@ class AlertRule:
 
     It needs ``min_errors`` errors, ``min_ratio`` times their error share, and a difference of
     ``min_z_score`` standard errors, which keeps quiet hours from raising alerts by chance. It is
-    judged once the log has moved ``patience`` seconds past its end.
+    judged once the log has moved ``patience`` seconds past its end. The log has reached a minute if
+    ``witnesses`` lines lie in the hour from it, and the hours on both sides of it have ``min_level``
+    times the traffic that surrounds the average line.
     """
 
     recent_quarters: int = 8
@@ -38,63 +48,85 @@ class AlertRule:
     min_ratio: float = 2.0
     min_z_score: float = 4.5
     patience: int = 5 * MINUTE
+    witnesses: int = 10
+    min_level: float = 0.2
 
 
 def error_jumps(lines: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
-    """The quarter hours whose share of statuses 400 to 599 breaks the rule. ``lines`` may be a stream."""
+    """The quarter hours of a complete log whose share of statuses 400 to 599 breaks the rule."""
+    return _jumps(_by_minute(_counted(lines)), rule)
+
+
+def raise_error_alerts(
+    lines: DataFrame, output_dir: str, every: str | None = None, rule: AlertRule = AlertRule()
+) -> StreamingQuery:
+    """Append each of the :func:`error_jumps` to the snapshot table ``error_alerts``, once and for good."""
+
+    def judge(snapshot: Snapshot, batch: DataFrame) -> None:
+        judged_until = snapshot.properties.get(_JUDGED_UNTIL, _BEFORE_ALL_TIME)
+        history = snapshot.read(_MINUTES).where(F.col("second") >= judged_until - rule.recent_quarters * QUARTER_HOUR)
+        in_time = _counted(batch).where(F.col("second") >= judged_until)
+        snapshot.replace(_MINUTES, _by_minute(history.union(in_time)))
+        reached = _time_reached(snapshot.read(_MINUTES), rule)
+        due_until = judged_until if reached is None else (reached - rule.patience) // QUARTER_HOUR * QUARTER_HOUR
+        if due_until > judged_until:
+            is_due = to_seconds("window_end").between(judged_until + 1, due_until)
+            snapshot.append(ERROR_ALERTS, _jumps(snapshot.read(_MINUTES), rule).where(is_due))
+            snapshot.merge_appends(ERROR_ALERTS)
+            snapshot.properties[_JUDGED_UNTIL] = due_until
+
+    return keep_current(lines, output_dir, judge, every=every)
+
+
+def _counted(lines: DataFrame) -> DataFrame:
+    """Each timed request as counts for the minute that starts at ``second``."""
+    second = slot_of(to_seconds("timestamp"), MINUTE) * MINUTE
+    return timed_requests(lines).select(second, F.lit(1), is_error().cast("int")).toDF("second", "requests", "errors")
+
+
+def _by_minute(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("second").agg(*sums("requests", "errors"))
+
+
+def _time_reached(minutes: DataFrame, rule: AlertRule) -> int | None:
+    """The start of the latest minute that enough lines vouch for. The one window holds a row per minute."""
+    in_order = Window.orderBy("second")
+    support = minutes.withColumns(
+        {
+            "after": F.sum("requests").over(in_order.rangeBetween(0, HOUR)),
+            "around": F.sum("requests").over(in_order.rangeBetween(-HOUR, HOUR)).cast("double"),
+        }
+    )
+    overall = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    usual = F.sum(F.col("around") * F.col("requests")).over(overall) / F.sum("requests").over(overall)
+    is_vouched_for = (F.col("after") >= rule.witnesses) & (F.col("around") >= rule.min_level * F.col("usual"))
+    return support.withColumn("usual", usual).where(is_vouched_for).agg(F.max("second")).first()[0]
+
+
+def _jumps(minutes: DataFrame, rule: AlertRule) -> DataFrame:
+    quarters = minutes.groupBy(slot_of(F.col("second"), QUARTER_HOUR).alias("quarter")).agg(*sums("requests", "errors"))
+    recent = Window.orderBy("quarter").rangeBetween(-rule.recent_quarters, -1)
     requests, errors = F.col("requests"), F.col("errors")
-    recent_requests, recent_errors = F.col("span_requests") - requests, F.col("span_errors") - errors
-    share, recent_share = F.try_divide(errors, requests), F.try_divide(recent_errors, recent_requests)
-    pooled = F.col("span_errors") / F.col("span_requests")
-    variance = F.try_divide(pooled * (1 - pooled) * F.col("span_requests"), 1.0 * requests * recent_requests)
-    end = F.unix_seconds("span.end")
-    quarters = _count_spans(lines, rule).select(
-        from_seconds(end - QUARTER_HOUR).alias("window_start"),
-        from_seconds(end).alias("window_end"),
+    recent_requests, recent_errors = F.sum("requests").over(recent), F.sum("errors").over(recent)
+    share, recent_share = errors / requests, recent_errors / recent_requests
+    pooled = (errors + recent_errors) / (requests + recent_requests)
+    variance = pooled * (1 - pooled) * (1 / requests + 1 / recent_requests)
+    judged = quarters.select(
+        from_seconds(F.col("quarter") * QUARTER_HOUR).alias("window_start"),
+        from_seconds((F.col("quarter") + 1) * QUARTER_HOUR).alias("window_end"),
         requests,
         errors,
         share.alias("error_share"),
         recent_share.alias("recent_share"),
         F.try_divide(share - recent_share, F.sqrt(variance)).alias("z_score"),
     )
-    return quarters.where(
+    return judged.where(
         (errors >= rule.min_errors)
         & (F.col("error_share") >= rule.min_ratio * F.col("recent_share"))
         & (F.col("z_score") >= rule.min_z_score)
     )
 
 
-def raise_error_alerts(
-    lines: DataFrame, output_dir: str, every: str | None = None, rule: AlertRule = AlertRule()
-) -> StreamingQuery:
-    """Append each of the :func:`error_jumps` to ``error_alerts``, once and for good."""
-    return append_to_table(error_jumps(lines, rule), output_dir, ERROR_ALERTS, every=every)
-
-
-def _count_spans(lines: DataFrame, rule: AlertRule) -> DataFrame:
-    """Requests and errors of each quarter hour, and of the span that also takes in the recent ones."""
-    # Watermarks need an instant. Reading the wall clock as UTC keeps daylight saving out of it.
-    instant = F.timestamp_seconds(to_seconds("timestamp"))
-    # One line from a clock that runs far ahead would move the watermark there and silence all alerts.
-    is_plausible = F.expr("instant < current_timestamp() + INTERVAL 1 DAY")
-    span = F.window("instant", f"{(rule.recent_quarters + 1) * QUARTER_HOUR} seconds", f"{QUARTER_HOUR} seconds")
-    in_last_quarter = F.unix_seconds("instant") >= F.unix_seconds("span.end") - QUARTER_HOUR
-    return (
-        timed_requests(lines)
-        .select(instant.alias("instant"), is_error().alias("is_error"))
-        .where(is_plausible)
-        .withWatermark("instant", f"{rule.patience} seconds")
-        .withColumn("span", span)
-        .groupBy("span")
-        .agg(
-            F.count_if(in_last_quarter).alias("requests"),
-            F.count_if(in_last_quarter & F.col("is_error")).alias("errors"),
-            F.count("*").alias("span_requests"),
-            F.count_if("is_error").alias("span_errors"),
-        )
-    )
-
-
 def stream_live_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised while the log arrived."""
-    return ERROR_ALERTS.read_output(spark, backfill_log(spark, data_dir, raise_error_alerts))
+    return Snapshot(spark, backfill_log(spark, data_dir, raise_error_alerts)).read(ERROR_ALERTS)

@@ -1,14 +1,21 @@
-"""Population totals that follow a stream of corrections, however repeated or out of order."""
+"""Population totals that follow a stream of corrections, however repeated or out of order.
+
+A batch writes its winning revisions and one row per area. The totals move by the old and new values of
+the changed cells. Counts of rows and of non-null values tell when an area vanishes or a total turns null.
+"""
+
+import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.jobs.census_revisions import section_bucket, stage_census, stage_revisions
+from tallyworks.jobs.census_revisions import current_census, stage_revisions
 from tallyworks.operators.grouping import sums
 from tallyworks.plans.census.register import load_census
-from tallyworks.plans.census.terms import AREA
-from tallyworks.plans.census.totals import TOTALS, count_totals
+from tallyworks.plans.census.revisions import UPSERT
+from tallyworks.plans.census.terms import AREA, COUNTS
+from tallyworks.plans.census.totals import TOTALS
 from tallyworks.sources.replay import replay_as_stream
 from tallyworks.sources.snapshots import Snapshot
 from tallyworks.sources.tables import CENSUS, CENSUS_REVISIONS, Table
@@ -16,42 +23,45 @@ from tallyworks.sources.workspace import new_folder
 from tallyworks.streaming.backfill import BACKFILL_BATCHES
 from tallyworks.streaming.sinks import keep_current
 
-BUCKET_TOTALS = Table(
-    "bucket_totals",
-    "bucket string, desc_distrito string, desc_barrio string, "
-    + ", ".join(f"{total} bigint" for total in TOTALS.values()),
-)
+_TALLIES = ("n_rows", *(f"{kind}_{count}" for count in COUNTS for kind in ("sum", "n")))
+AREA_TALLIES = Table("area_tallies", ", ".join([*(f"{a} string" for a in AREA), *(f"{t} bigint" for t in _TALLIES)]))
 
 
-def start_totals(census: DataFrame, output_dir: str, buckets: int | None = None) -> None:
+def start_totals(census: DataFrame, output_dir: str) -> None:
     """Store a trimmed census and its totals as the starting state, unless that has been done."""
     snapshot = Snapshot(census.sparkSession, output_dir)
     if snapshot.version == 0:
-        stage_census(snapshot, census, buckets)
-        _refresh_totals(snapshot, snapshot.partitions(CENSUS))
+        snapshot.replace(CENSUS, census)
+        _store_tallies(snapshot, _tallies(snapshot.read(CENSUS), +1))
         snapshot.publish()
 
 
 def track_revisions(revisions: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Merge each batch into the census that :func:`start_totals` stored, and refresh the totals with it."""
+    """Merge each batch into the census that :func:`start_totals` stored, and move the totals with it."""
 
     def merge(snapshot: Snapshot, batch: DataFrame) -> None:
-        _refresh_totals(snapshot, stage_revisions(snapshot, batch))
+        before = copy.copy(snapshot)
+        effective = stage_revisions(snapshot, batch)
+        old, new = current_census(before, effective), effective.where(F.col("change_type") == UPSERT)
+        _store_tallies(snapshot, snapshot.read(AREA_TALLIES).union(_tallies(old, -1)).union(_tallies(new, +1)))
 
     return keep_current(revisions, output_dir, merge, every=every)
 
 
 def current_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """The four counts summed per district and neighbourhood, as of the last batch."""
-    return Snapshot(spark, output_dir).read(BUCKET_TOTALS).groupBy(*AREA).agg(*sums(*TOTALS.values()))
+    totals = (F.when(F.col(f"n_{count}") > 0, F.col(f"sum_{count}")).alias(TOTALS[count]) for count in COUNTS)
+    return Snapshot(spark, output_dir).read(AREA_TALLIES).select(*AREA, *totals)
+
+
+def _tallies(census: DataFrame, sign: int) -> DataFrame:
+    """What each row adds to its area, or with the sign -1 takes from it."""
+    amounts = ["1", *(amount for count in COUNTS for amount in (f"zeroifnull({count})", f"int({count} IS NOT NULL)"))]
+    return census.selectExpr(*AREA, *(f"{sign}L * {amount} AS {name}" for amount, name in zip(amounts, _TALLIES)))
 
 
-def _refresh_totals(snapshot: Snapshot, buckets: list[str]) -> None:
-    """Totals are kept per bucket, so that only the buckets that changed are summed again."""
-    bucket = section_bucket(snapshot).alias("bucket")
-    changed = snapshot.read(CENSUS, buckets).groupBy(bucket, *AREA).agg(*count_totals())
-    unchanged = snapshot.read(BUCKET_TOTALS).where(~F.col("bucket").isin(buckets))
-    snapshot.replace(BUCKET_TOTALS, unchanged.unionByName(changed))
+def _store_tallies(snapshot: Snapshot, tallies: DataFrame) -> None:
+    snapshot.replace(AREA_TALLIES, tallies.groupBy(*AREA).agg(*sums(*_TALLIES)).where("n_rows > 0"))
 
 
 def stream_census_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """A table of sessions that follows the arriving log, late lines included.
 
 Spark's ``session_window`` must either drop late lines or hold and re-emit every session for ever.
-Here the sessions live in a table partitioned by their first day, with one more partition for the
-few that last over a day. However late a line is, only that one and the days around it are rewritten.
+Here the sessions live in a table partitioned by their first day, with one more partition for the few
+that last over a day. A batch reads the sessions of its own hosts on the days around its lines, and
+appends only what changed: the new sessions, and a removal for each that they replace.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,26 +20,51 @@ from tallyworks.sources.tables import Table
 from tallyworks.streaming.backfill import backfill_log
 from tallyworks.streaming.sinks import keep_current
 
-SESSIONS = Table(
-    "sessions",
-    "host string, session_start timestamp_ntz, session_end timestamp_ntz, requests bigint, bytes bigint",
+SESSION_CHANGES = Table(
+    "session_changes",
+    "host string, session_start timestamp_ntz, session_end timestamp_ntz, requests bigint, bytes bigint, "
+    "is_removal boolean",
 )
 
 _LONG_SESSIONS = "long"
+# Sessions only grow, so these columns never name the same one again once it has been removed.
+_VERSION = ["host", "session_start", "requests"]
 
 
 def track_sessions(lines: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep ``sessions`` current. A late line may extend a stored session or join two."""
+    """Keep the :func:`current_sessions` up to date. A late line may extend a stored session or join two."""
     return keep_current(lines, output_dir, _merge_batch, every=every)
 
 
+def current_sessions(spark: SparkSession, output_dir: str) -> DataFrame:
+    """All sessions as of the last batch."""
+    return _standing(Snapshot(spark, output_dir).read(SESSION_CHANGES)).drop("is_removal")
+
+
+def compact_sessions(spark: SparkSession, output_dir: str) -> None:
+    """Rewrite the days that have changed since they were last compacted, without their replaced sessions."""
+    snapshot = Snapshot(spark, output_dir)
+    if snapshot.merge_appends(SESSION_CHANGES, _standing, at_least=2):
+        snapshot.publish()
+
+
 def _merge_batch(snapshot: Snapshot, lines: DataFrame) -> None:
     is_long = to_seconds("session_end") - to_seconds("session_start") > DAY
     partition = F.when(is_long, _LONG_SESSIONS).otherwise(day_text("session_start"))
     with cached(sessions(timed_requests(lines))) as arrived:
-        touched = [_LONG_SESSIONS, *_days_within_reach(arrived)]
-        merged = merge_sessions(snapshot.read(SESSIONS, touched).unionByName(arrived))
-        snapshot.replace_partitions(SESSIONS, touched, merged, partition)
+        nearby = snapshot.read(SESSION_CHANGES, [_LONG_SESSIONS, *_days_within_reach(arrived)])
+        stored = _standing(nearby.join(arrived, "host", "left_semi")).drop("is_removal")
+        merged = merge_sessions(stored.unionByName(arrived))
+        both = merged.withColumn("is_removal", F.lit(False)).unionByName(stored.withColumn("is_removal", F.lit(True)))
+        changes = both.groupBy(*merged.columns).agg(F.max("is_removal").alias("is_removal"), F.count("*").alias("n"))
+        snapshot.append_partitions(SESSION_CHANGES, changes.where("n = 1").drop("n"), partition)
+    snapshot.merge_appends(SESSION_CHANGES, _standing)
+
+
+def _standing(changes: DataFrame) -> DataFrame:
+    """The sessions among these changes that have not been removed."""
+    added, removed = changes.where("NOT is_removal"), changes.where("is_removal")
+    return added.join(removed, _VERSION, "left_anti").select(changes.columns)
 
 
 def _days_within_reach(arrived: DataFrame) -> list[str]:
@@ -51,4 +77,4 @@ def _days_within_reach(arrived: DataFrame) -> list[str]:
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running table of sessions after all lines have arrived."""
-    return Snapshot(spark, backfill_log(spark, data_dir, track_sessions)).read(SESSIONS)
+    return current_sessions(spark, backfill_log(spark, data_dir, track_sessions))

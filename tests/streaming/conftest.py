@@ -32,8 +32,11 @@ class Inbox:
         self.deliver(rows, source)
         self.start(job, source).awaitTermination()
 
-    def published(self, table):
-        return rows_of(Snapshot(self._spark, self.output_dir).read(table))
+    def published(self, result):
+        """The rows of a snapshot table, or those that a job's reading function gives."""
+        if callable(result):
+            return rows_of(result(self._spark, self.output_dir))
+        return rows_of(Snapshot(self._spark, self.output_dir).read(result))
 
 
 @pytest.fixture

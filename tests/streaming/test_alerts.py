@@ -1,10 +1,12 @@
 import math
 
+import pytest
+
 from tallyworks.catalog import duckdb_statement
 from tallyworks.sources.tables import ACCESS_LOG
 from tallyworks.streaming.alerts import ERROR_ALERTS, error_jumps, raise_error_alerts
 from tests.builders import at, line, log_rows
-from tests.comparing import assert_same_rows, duckdb_rows, rows_of
+from tests.comparing import assert_same_rows, duckdb_rows
 
 QUARTER = 900
 
@@ -14,13 +16,27 @@ def quarters(numbers, errors):
     return [line(n * QUARTER + 20 * i, status=503 if i < errors else 200) for n in numbers for i in range(40)]
 
 
-def test_an_alert_comes_once_its_quarter_has_passed_and_is_never_revised(spark, inbox):
-    def alerts_after(lines):
+@pytest.fixture
+def alerts_after(inbox):
+    def run(lines):
         inbox.run(raise_error_alerts, log_rows(lines))
-        return rows_of(ERROR_ALERTS.read_output(spark, inbox.output_dir).drop("z_score"))
+        return [alert[:-1] for alert in inbox.published(ERROR_ALERTS)]
+
+    return run
+
+
+def test_a_server_with_a_fast_clock_silences_nothing_and_alerts_resume_after_an_outage(alerts_after):
+    fast_server = [line(23 * 3600 + 200 * number) for number in range(36)]
+    assert alerts_after(quarters(range(8), errors=1) + fast_server) == []
+    assert len(alerts_after(quarters([8], errors=20) + quarters(range(300, 304), errors=1))) == 1
+    alerts = alerts_after(quarters([304], errors=20) + quarters([305], errors=1))
+    assert [alert[0] for alert in alerts] == [at(8 * QUARTER), at(304 * QUARTER)]
+
 
-    wrong_clock = line(time="10/Mar/2099:00:00:00")
-    assert alerts_after([*quarters(range(8), errors=1), wrong_clock]) == []
+def test_an_alert_comes_once_its_quarter_has_passed_and_is_never_revised(alerts_after):
+    wrong_clocks = [line(14 * 3600), line(time="10/Mar/2025:00:00:00"), line(time="10/Mar/2099:00:00:00")]
+    assert alerts_after(wrong_clocks[:1]) == []
+    assert alerts_after([*quarters(range(8), errors=1), *wrong_clocks]) == []
     assert alerts_after(quarters([8], errors=20)) == []
     alert = (at(8 * QUARTER), at(9 * QUARTER), 40, 20, 0.5, 0.025)
     assert alerts_after(quarters([9], errors=1)) == [alert]

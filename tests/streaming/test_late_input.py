@@ -1,10 +1,12 @@
 """Stream jobs whose input comes late, again or out of order."""
 
+from tallyworks.jobs.census_revisions import PENDING_REVISIONS
+from tallyworks.sources import snapshots
 from tallyworks.sources.snapshots import Snapshot
 from tallyworks.sources.tables import CENSUS, CENSUS_REVISIONS
-from tallyworks.streaming.counters import TOP_HOSTS, track_top_hosts
+from tallyworks.streaming.counters import TOP_HOSTS, TRAFFIC_WINDOWS, track_top_hosts, track_traffic_windows
 from tallyworks.streaming.revisions import current_totals, start_totals, track_revisions
-from tallyworks.streaming.sessions import SESSIONS, track_sessions
+from tallyworks.streaming.sessions import SESSION_CHANGES, compact_sessions, current_sessions, track_sessions
 from tests.builders import at, line, log_rows, table
 from tests.comparing import rows_of
 
@@ -27,10 +29,10 @@ def test_a_host_enters_the_top_with_its_earlier_lines_while_the_job_keeps_runnin
 def test_a_late_line_joins_two_sessions_across_midnight(inbox):
     old = ("a.example", at(-500_000), at(-500_000), 1, 10)
     inbox.run(track_sessions, log_rows([line(-500_000), line(-1700), line(1900)]))
-    assert len(inbox.published(SESSIONS)) == 3
+    assert len(inbox.published(current_sessions)) == 3
     inbox.run(track_sessions, log_rows(["no time in this batch"]))
     inbox.run(track_sessions, log_rows([line(100)]))
-    assert inbox.published(SESSIONS) == [old, ("a.example", at(-1700), at(1900), 3, 30)]
+    assert inbox.published(current_sessions) == [old, ("a.example", at(-1700), at(1900), 3, 30)]
 
 
 def test_sessions_grow_past_a_day_and_are_still_found_from_both_ends(inbox):
@@ -40,12 +42,12 @@ def test_sessions_grow_past_a_day_and_are_still_found_from_both_ends(inbox):
     inbox.run(track_sessions, half_hourly(-1, DAY - 1))
     inbox.run(track_sessions, half_hourly(DAY + 1799, 5 * DAY - 1))
     inbox.run(track_sessions, log_rows([line(-1801, size=1), line(5 * DAY + 1799, size=1)]))
-    assert inbox.published(SESSIONS) == [("a.example", at(-1801), at(5 * DAY + 1799), 243, 243)]
+    assert inbox.published(current_sessions) == [("a.example", at(-1801), at(5 * DAY + 1799), 243, 243)]
 
 
 def test_a_very_late_line_leaves_the_files_of_other_days_alone(spark, inbox):
     def files():
-        return set(Snapshot(spark, inbox.output_dir).read(SESSIONS).inputFiles())
+        return set(Snapshot(spark, inbox.output_dir).read(SESSION_CHANGES).inputFiles())
 
     inbox.run(track_sessions, log_rows([line(0), line(5 * DAY)]))
     before = files()
@@ -57,8 +59,43 @@ def test_an_older_revision_does_not_undo_a_newer_delete(spark, inbox):
     def cell(section, name, men):
         return (section, "D", 1, name, 30, men, None, 0, 0)
 
-    start_totals(table(spark, [cell(n, f"N{n}", 1) for n in (1, 2, 3)], CENSUS.schema), inbox.output_dir, buckets=16)
+    start_totals(table(spark, [cell(n, f"N{n}", 1) for n in (1, 2, 3)], CENSUS.schema), inbox.output_dir)
     inbox.run(track_revisions, [(1, at(9), "delete", *cell(1, "N1", None))], CENSUS_REVISIONS)
     older, moved = (2, at(5), "upsert", *cell(1, "N1", 50)), (3, at(0), "upsert", *cell(2, "N3 ", 7))
     inbox.run(track_revisions, [older, moved, moved], CENSUS_REVISIONS)
     assert rows_of(current_totals(spark, inbox.output_dir)) == [("D", "N3", 8, None, 0, 0)]
+
+
+def test_one_line_writes_only_the_sessions_that_it_changes(spark, inbox):
+    inbox.run(track_sessions, log_rows([line(0, f"h{number}") for number in range(50)] + [line(9000, "h0")]))
+    before = inbox.published(SESSION_CHANGES)
+    inbox.run(track_sessions, log_rows([line(1800, "h0")]))
+    assert sorted(inbox.published(SESSION_CHANGES)) == sorted(
+        [*before, ("h0", at(0), at(0), 1, 10, True), ("h0", at(0), at(1800), 2, 20, False)]
+    )
+    sessions = inbox.published(current_sessions)
+    compact_sessions(spark, inbox.output_dir)
+    assert len(inbox.published(SESSION_CHANGES)) == 51 and inbox.published(current_sessions) == sessions
+
+
+def test_revisions_of_every_section_leave_the_stored_rows_alone(spark, inbox, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_APPENDS", 2)
+    cells = [(section, "D", 1, "N", 30) for section in range(50)]
+    start_totals(table(spark, [(*cell, 1, 1, None, None) for cell in cells * 2], CENSUS.schema), inbox.output_dir)
+    files = Snapshot(spark, inbox.output_dir).read(CENSUS).inputFiles()
+    for men in (2, 3):
+        feed = [(100 * men + cell[0], at(men), "upsert", *cell, men, None, 0, None) for cell in cells]
+        inbox.run(track_revisions, feed, CENSUS_REVISIONS)
+    assert inbox.published(current_totals) == [("D", "N", 150, None, 0, None)]
+    assert Snapshot(spark, inbox.output_dir).read(CENSUS).inputFiles() == files
+    assert len(inbox.published(PENDING_REVISIONS)) == 50
+
+
+def test_a_window_holds_its_start_but_not_its_end(inbox):
+    inbox.run(track_traffic_windows, log_rows([line(900, status=599, size="-")]))
+    inbox.run(track_traffic_windows, log_rows([line(899, status=404, size=-3)]))
+    assert inbox.published(TRAFFIC_WINDOWS) == [
+        (at(-2700), at(900), 1, 1, 0, -3),
+        *((at(start), at(start + 3600), 2, 1, 1, -3) for start in (-1800, -900, 0)),
+        (at(900), at(4500), 1, 0, 1, None),
+    ]

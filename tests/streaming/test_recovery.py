@@ -6,17 +6,31 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyworks.sources.snapshots import Snapshot
-from tallyworks.streaming.counters import DAILY_ERRORS, TOP_HOSTS, track_daily_errors, track_top_hosts
+from tallyworks.sources.tables import CENSUS, CENSUS_REVISIONS
+from tallyworks.streaming.counters import (
+    DAILY_ERRORS,
+    TOP_HOSTS,
+    TRAFFIC_WINDOWS,
+    track_daily_errors,
+    track_top_hosts,
+    track_traffic_windows,
+)
 from tallyworks.streaming.ingest import PARSED_LOG, ingest_stream
-from tallyworks.streaming.sessions import SESSIONS, track_sessions
-from tests.builders import at, line, log_rows
+from tallyworks.streaming.revisions import current_totals, start_totals, track_revisions
+from tallyworks.streaming.sessions import current_sessions, track_sessions
+from tests.builders import at, line, log_rows, table
 from tests.comparing import rows_of
 
 # Each job with its table after one 404 line at each of the seconds 0, 1 and 2.
 JOBS = {
     "daily errors": (track_daily_errors, DAILY_ERRORS, [("2024-03-10", 3)]),
     "top hosts": (track_top_hosts, TOP_HOSTS, [("a.example", 3)]),
-    "sessions": (track_sessions, SESSIONS, [("a.example", at(0), at(2), 3, 30)]),
+    "sessions": (track_sessions, current_sessions, [("a.example", at(0), at(2), 3, 30)]),
+    "traffic windows": (
+        track_traffic_windows,
+        TRAFFIC_WINDOWS,
+        [(at(start), at(start + 3600), 3, 3, 0, 30) for start in (-2700, -1800, -900, 0)],
+    ),
 }
 
 
@@ -24,23 +38,40 @@ def delivery(number):
     return log_rows([line(number, status=404)], first_id=number)
 
 
-@pytest.mark.parametrize("moment", ["before publishing", "after publishing"])
-@pytest.mark.parametrize("name", JOBS)
-def test_a_batch_counts_once_wherever_the_job_dies(inbox, monkeypatch, name, moment):
-    job, table, expected = JOBS[name]
+@pytest.fixture(params=["before publishing", "after publishing"])
+def run_and_die(request, inbox, monkeypatch):
     publish = Snapshot.publish
 
     def die(snapshot):
-        if moment == "after publishing":
+        if request.param == "after publishing":
             publish(snapshot)
         raise RuntimeError("killed")
 
+    def run(*arguments):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="killed"):
+            patch.setattr(Snapshot, "publish", die)
+            inbox.run(*arguments)
+
+    return run
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_batch_counts_once_wherever_the_job_dies(inbox, run_and_die, name):
+    job, result, expected = JOBS[name]
     inbox.run(job, delivery(0))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="killed"):
-        patch.setattr(Snapshot, "publish", die)
-        inbox.run(job, delivery(1))
+    run_and_die(job, delivery(1))
     inbox.run(job, delivery(2))
-    assert inbox.published(table) == expected
+    assert inbox.published(result) == expected
+
+
+def test_a_revision_moves_the_totals_once_wherever_the_job_dies(spark, inbox, run_and_die):
+    def cell(section, men):
+        return (section, "D", 1, "N", 30, men, None, 0, 0)
+
+    start_totals(table(spark, [cell(1, 1), cell(2, 10)], CENSUS.schema), inbox.output_dir)
+    run_and_die(track_revisions, [(1, at(0), "upsert", *cell(1, 100))], CENSUS_REVISIONS)
+    inbox.run(track_revisions, [(2, at(0), "upsert", *cell(3, 1000))], CENSUS_REVISIONS)
+    assert inbox.published(current_totals) == [("D", "N", 1110, None, 0, 0)]
 
 
 def test_ingest_does_not_append_a_repeated_batch(spark, inbox):
