@@ -1,6 +1,7 @@
 """Run the library's jobs and named queries from the command line."""
 
 import argparse
+import datetime
 import inspect
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -9,25 +10,34 @@ from pyspark.sql import SparkSession
 
 from tallyworks.catalog import named_queries
 from tallyworks.jobs.census_analysis import analyse_register
-from tallyworks.jobs.census_revisions import apply_revisions, create_store
+from tallyworks.jobs.census_distribution import distribute_and_total
+from tallyworks.jobs.census_release import THRESHOLD, publish_release
+from tallyworks.jobs.census_revisions import apply_revisions, compact_store, create_store
 from tallyworks.jobs.census_storage import replace_districts
 from tallyworks.jobs.census_validation import validate_delivery
 from tallyworks.jobs.daily_totals import merge_log_files
 from tallyworks.jobs.log_export import export_log_files
-from tallyworks.jobs.log_ingest import ingest_log, ingest_outcomes
+from tallyworks.jobs.log_ingest import ingest_log, ingest_log_files, ingest_outcomes
+from tallyworks.jobs.log_retention import TARGET_FILE_BYTES, archive_requests, maintain_archive
+from tallyworks.jobs.register_load import load_register
 from tallyworks.jobs.traffic_reports import report_traffic
 from tallyworks.operators.cleaning import trim_strings
-from tallyworks.plans.census.register import load_census, read_register
-from tallyworks.session import build_session
-from tallyworks.sources.delimited import Dialect
-from tallyworks.sources.files import read_lines, write_parquet
+from tallyworks.operators.profiling import profile_columns
+from tallyworks.plans.census.register import load_census, read_register, read_register_lines
+from tallyworks.plans.census.totals import population_totals
+from tallyworks.plans.weblog.parsing import timed_requests
+from tallyworks.session import STATE_ON_DISK, build_session
+from tallyworks.sources.delimited import Dialect, read_delimited
+from tallyworks.sources.files import read_log_files, watch_log_files, write_parquet
 from tallyworks.sources.snapshots import Snapshot
 from tallyworks.sources.tables import ACCESS_LOG, CENSUS_REVISIONS
+from tallyworks.sources.workspace import materialize
 from tallyworks.streaming.alerts import raise_error_alerts
 from tallyworks.streaming.counters import track_daily_errors, track_top_hosts, track_traffic_windows
 from tallyworks.streaming.ingest import ingest_stream
 from tallyworks.streaming.revisions import start_totals, track_revisions
-from tallyworks.streaming.sessions import track_sessions
+from tallyworks.streaming.server_logs import follow_servers, server_traffic
+from tallyworks.streaming.sessions import compact_sessions, track_sessions
 
 LOG_STREAM_JOBS = {
     "ingest": ingest_stream,
@@ -46,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name}: {inspect.getdoc(query)}")
     else:
-        args.run(build_session(args.master), args)
+        args.run(build_session(args.master, STATE_ON_DISK if args.state_on_disk else None), args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -71,15 +81,51 @@ def _export_log(spark: SparkSession, args: Namespace) -> None:
 
 
 def _ingest_log(spark: SparkSession, args: Namespace) -> None:
-    """Load a data folder's log into a table by day, with a quarantine."""
-    ingest_log(ACCESS_LOG.load(spark, args.data_dir), args.output_dir)
+    """Load a data folder's log, or a folder of text logs, into a table by day, with a quarantine."""
+    if args.text:
+        ingest_log_files(spark, args.input_dir, args.output_dir)
+    else:
+        ingest_log(ACCESS_LOG.load(spark, args.input_dir), args.output_dir)
     ingest_outcomes(spark, args.output_dir).groupBy("outcome").sum("n_lines").show()
 
 
 def _merge_daily_totals(spark: SparkSession, args: Namespace) -> None:
     """Add the log files that are new in a folder to the stored daily totals."""
-    lines = read_lines(spark, args.input_dir).withColumnRenamed("file_name", "log_file")
-    print(f"Loaded {merge_log_files(lines, args.store)} new files")
+    print(f"Loaded {merge_log_files(read_log_files(spark, args.input_dir), args.store)} new files")
+
+
+def _archive_log(spark: SparkSession, args: Namespace) -> None:
+    """Append the timed requests of a folder of log files to an archive by day."""
+    archive_requests(timed_requests(read_log_files(spark, args.input_dir)), args.store)
+
+
+def _maintain_archive(spark: SparkSession, args: Namespace) -> None:
+    """Replace an archive's expired days by summaries, and merge the small files of the others."""
+    maintain_archive(spark, args.store, str(args.first_kept_day), args.file_bytes).orderBy("date").show(args.rows)
+
+
+def _profile_csv(spark: SparkSession, args: Namespace) -> None:
+    """Infer the column types of a folder of delimited files, and profile every column."""
+    dialect = Dialect(sep=args.sep, empty_value="", encoding=args.encoding)
+    rows = materialize(read_delimited(spark, args.input_dir, dialect=dialect), "typed")
+    profile_columns(rows).orderBy("position").show(len(rows.columns), truncate=False)
+
+
+def _load_register(spark: SparkSession, args: Namespace) -> None:
+    """Store a folder of register files of any column order as one typed table."""
+    stored = load_register(spark, args.input_dir, args.output_dir, Dialect(encoding=args.encoding))
+    print(f"Stored {stored.count()} rows")
+
+
+def _population_totals(spark: SparkSession, args: Namespace) -> None:
+    """Total a data folder's census by area."""
+    census = load_census(spark, args.data_dir)
+    (distribute_and_total if args.cache else population_totals)(census).show(args.rows, truncate=False)
+
+
+def _release_census(spark: SparkSession, args: Namespace) -> None:
+    """Publish a data folder's residents by section, nationality and age band, withholding small counts."""
+    publish_release(load_census(spark, args.data_dir), args.output_dir, args.threshold).groupBy("status").count().show()
 
 
 def _analyse_register(spark: SparkSession, args: Namespace) -> None:
@@ -90,7 +136,7 @@ def _analyse_register(spark: SparkSession, args: Namespace) -> None:
 
 def _validate_register(spark: SparkSession, args: Namespace) -> None:
     """Split a folder of register files into the lines that pass all rules and those that do not."""
-    validate_delivery(read_lines(spark, args.input_dir, args.encoding), args.output_dir).show()
+    validate_delivery(read_register_lines(spark, args.input_dir, args.encoding), args.output_dir).show()
 
 
 def _replace_districts(spark: SparkSession, args: Namespace) -> None:
@@ -106,17 +152,29 @@ def _apply_revisions(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream_log(spark: SparkSession, args: Namespace) -> None:
-    """Run a stream job on the Parquet files of log lines that arrive in a folder."""
-    lines = ACCESS_LOG.watch(spark, args.inbox)
+    """Run a stream job on the Parquet or text files of log lines that arrive in a folder."""
+    lines = (watch_log_files if args.text else ACCESS_LOG.watch)(spark, args.inbox, args.batch_bytes)
     LOG_STREAM_JOBS[args.job](lines, args.output_dir, args.every).awaitTermination()
 
 
+def _follow_servers(spark: SparkSession, args: Namespace) -> None:
+    """Load the text logs that arrive in one folder per server, with a quarantine, and report their traffic."""
+    follow_servers(spark, args.inbox, args.output_dir, args.every, args.batch_bytes).awaitTermination()
+    server_traffic(spark, args.output_dir).orderBy("server", "outcome", "date").show(args.rows)
+
+
 def _stream_revisions(spark: SparkSession, args: Namespace) -> None:
     """Keep a data folder's census and its totals current as Parquet files of corrections arrive."""
     start_totals(load_census(spark, args.data_dir), args.output_dir)
     track_revisions(CENSUS_REVISIONS.watch(spark, args.inbox), args.output_dir, args.every).awaitTermination()
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold the appended changes of a census or session store into its rows. Stop its stream job first."""
+    compact_store(spark, args.store)
+    compact_sessions(spark, args.store)
+
+
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the paths in a store that its latest snapshot no longer needs. Nothing is deleted."""
     for path in Snapshot(spark, args.store).superseded_paths():
@@ -127,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyworks", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     parser.add_argument("--rows", type=int, default=20, help="rows of a result to print")
+    parser.add_argument("--state-on-disk", action="store_true", help="keep a new stream job's state in RocksDB")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
 
@@ -137,6 +196,13 @@ def _parser() -> argparse.ArgumentParser:
         "--output": {"help": "write the result as Parquet to this new folder instead of printing it"},
         "--encoding": {"default": "UTF-8", "choices": ["UTF-8", "ISO-8859-1"]},
         "--every": {"help": "keep running with this trigger interval, such as '1 minute'"},
+        "--batch-bytes": {"type": int, "help": "work off a backlog in batches of about this size"},
+        "--text": {"action": "store_true", "help": "read raw text logs instead of the collector's Parquet"},
+        "--cache": {"action": "store_true", "help": "distribute by area and cache first, and show the partitions"},
+        "--sep": {"default": ";", "help": "the character between fields"},
+        "--threshold": {"type": int, "default": THRESHOLD, "help": "the smallest count, other than 0, to show"},
+        "first_kept_day": {"type": datetime.date.fromisoformat},
+        "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the size to merge files to"},
     }
 
     def add(command: str, run: Callable[[SparkSession, Namespace], None], *names: str) -> None:
@@ -148,13 +214,21 @@ def _parser() -> argparse.ArgumentParser:
     add("query", _query, "name", "data_dir", "--output")
     add("traffic-reports", _traffic_reports, "input_dir", "output_dir")
     add("export-log", _export_log, "input_dir", "output_dir")
-    add("ingest-log", _ingest_log, "data_dir", "output_dir")
+    add("ingest-log", _ingest_log, "input_dir", "output_dir", "--text")
     add("merge-daily-totals", _merge_daily_totals, "input_dir", "store")
+    add("archive-log", _archive_log, "input_dir", "store")
+    add("maintain-archive", _maintain_archive, "store", "first_kept_day", "--file-bytes")
+    add("profile-csv", _profile_csv, "input_dir", "--sep", "--encoding")
+    add("load-register", _load_register, "input_dir", "output_dir", "--encoding")
+    add("population-totals", _population_totals, "data_dir", "--cache")
+    add("release-census", _release_census, "data_dir", "output_dir", "--threshold")
     add("analyse-register", _analyse_register, "input_dir", "output_dir", "--encoding")
     add("validate-register", _validate_register, "input_dir", "output_dir", "--encoding")
     add("replace-districts", _replace_districts, "input_dir", "table_dir", "districts", "--encoding")
     add("apply-revisions", _apply_revisions, "data_dir", "store")
-    add("stream-log", _stream_log, "job", "inbox", "output_dir", "--every")
+    add("stream-log", _stream_log, "job", "inbox", "output_dir", "--every", "--batch-bytes", "--text")
+    add("follow-servers", _follow_servers, "inbox", "output_dir", "--every", "--batch-bytes")
     add("stream-revisions", _stream_revisions, "data_dir", "inbox", "output_dir", "--every")
+    add("compact", _compact, "store")
     add("superseded", _superseded, "store")
     return parser

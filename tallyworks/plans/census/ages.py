@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.grouping import sum_by
@@ -39,10 +39,14 @@ def women_shares_by_age(
     return row_shares(women_by_age(census, sorted(districts)), districts, prefix="MUJERES_")
 
 
+def age_band() -> Column:
+    """``age_from``, the first age of a row's five-year band; the last band is open."""
+    return F.least(F.col(AGE) - F.col(AGE) % BAND_YEARS, F.lit(LAST_BAND)).alias("age_from")
+
+
 def age_pyramid(census: DataFrame) -> DataFrame:
     """People per district, five-year band, nationality and sex, and their percentage of the district."""
-    age_from = F.least(F.col(AGE) - F.col(AGE) % BAND_YEARS, F.lit(LAST_BAND)).alias("age_from")
-    bands = sum_by(census.where(has_plausible_age()), [DISTRICT, age_from], {c: headcount(c) for c in COUNTS})
+    bands = sum_by(census.where(has_plausible_age()), [DISTRICT, age_band()], {c: headcount(c) for c in COUNTS})
     counted = F.col("counted")
     district_people = F.sum("people").over(Window.partitionBy(DISTRICT))
     return bands.unpivot([DISTRICT, "age_from"], COUNTS, "counted", "people").select(

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.grouping import sum_by, sums
-from tallyworks.operators.placement import cached
 from tallyworks.operators.totals import join_group_totals, with_group_totals
 from tallyworks.plans.census.register import load_census
 from tallyworks.plans.census.terms import (
@@ -18,7 +17,6 @@ from tallyworks.plans.census.terms import (
     foreigners,
     people,
 )
-from tallyworks.sources.workspace import materialize
 
 TOTALS = {count: f"total_{count}" for count in COUNTS}
 # From the finest to the coarsest.
@@ -30,17 +28,9 @@ def count_totals() -> list[Column]:
     return [F.sum(count).alias(total) for count, total in TOTALS.items()]
 
 
-def population_totals(census: DataFrame, cache: bool = False) -> DataFrame:
-    """The four counts summed per area; most foreign women first, then most foreign men.
-
-    With ``cache``, the rows are distributed by area and cached, the totals are computed at once,
-    and the cache is released. That shuffles rows instead of partial sums, so it is off by default.
-    """
-    if cache:
-        with cached(census, distribute_by=AREA) as rows:
-            totals = materialize(rows.groupBy(*AREA).agg(*count_totals()), "population-totals")
-    else:
-        totals = census.groupBy(*AREA).agg(*count_totals())
+def population_totals(census: DataFrame) -> DataFrame:
+    """The four counts summed per area; most foreign women first, then most foreign men."""
+    totals = census.groupBy(*AREA).agg(*count_totals())
     return totals.orderBy(F.desc(TOTALS[FOREIGN_WOMEN]), F.desc(TOTALS[FOREIGN_MEN]), *AREA)
 
 

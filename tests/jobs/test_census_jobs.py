@@ -2,11 +2,19 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tallyworks.catalog import duckdb_statement
-from tallyworks.jobs import census_storage
+from tallyworks.jobs import census_release, census_storage
 from tallyworks.jobs.census_analysis import analyse_register
-from tallyworks.jobs.census_revisions import apply_revisions, create_store, stage_revisions
+from tallyworks.jobs.census_revisions import (
+    apply_revisions,
+    compact_store,
+    create_store,
+    current_census,
+    stage_revisions,
+)
 from tallyworks.jobs.census_validation import PASSED, QUARANTINED, validate_delivery
+from tallyworks.jobs.register_load import load_register
 from tallyworks.plans.census.register import HEADER, load_census
+from tallyworks.sources.delimited import UnusableHeaderError
 from tallyworks.sources.snapshots import Snapshot
 from tallyworks.sources.tables import CENSUS, CENSUS_LINES, CENSUS_REVISIONS
 from tests.builders import at, table
@@ -87,18 +95,55 @@ def test_validation_quarantines_each_failing_line_once_with_all_its_rules(spark,
 
 def test_feeds_may_come_in_any_order_and_again(spark, dirty_dir, tmp_path, as_if_large):
     revisions = CENSUS_REVISIONS.load(spark, dirty_dir)
-    create_store(load_census(spark, dirty_dir), str(tmp_path), buckets=5)
+    create_store(load_census(spark, dirty_dir), str(tmp_path))
     for feed in ("revision_id > 90", "revision_id <= 90", "revision_id < 10"):
         revised = apply_revisions(revisions.where(feed), str(tmp_path))
     assert_same_rows(revised.collect(), duckdb_rows(duckdb_statement("revised_census"), dirty_dir))
 
 
-def test_a_merge_rewrites_one_bucket_and_shows_nothing_until_it_is_complete(spark, tmp_path):
+def test_a_merge_rewrites_no_row_and_shows_nothing_until_it_is_complete(spark, tmp_path):
     store = str(tmp_path)
-    create_store(table(spark, [(section, *ROW[1:]) for section in range(40)], CENSUS.schema), store, buckets=4)
+    create_store(table(spark, [(section, *ROW[1:]) for section in range(40)], CENSUS.schema), store)
     snapshot = Snapshot(spark, store)
-    stage_revisions(snapshot, table(spark, [(1, at(0), "delete", *ROW)], CENSUS_REVISIONS.schema))
+    stage_revisions(snapshot, table(spark, [(1, at(9), "delete", *ROW)], CENSUS_REVISIONS.schema))
 
-    published, staged = Snapshot(spark, store).read(CENSUS), snapshot.read(CENSUS)
+    published, staged = current_census(Snapshot(spark, store)), current_census(snapshot)
     assert (published.count(), staged.count()) == (40, 39)
-    assert len(set(published.inputFiles()) & set(staged.inputFiles())) == 3
+    assert set(published.inputFiles()) < set(staged.inputFiles())
+
+    snapshot.publish()
+    compact_store(spark, store)
+    assert Snapshot(spark, store).read(CENSUS).count() == 39
+    assert apply_revisions(table(spark, [(2, at(0), "upsert", *ROW)], CENSUS_REVISIONS.schema), store).count() == 39
+
+
+def test_a_delivery_with_an_unusable_header_leaves_the_table_alone(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    header = ";".join(["Note", *reversed(HEADER.split(";"))])
+    (tmp_path / "in/a.csv").write_text(header + '\n7;1;;"";4;30;SOL;2;CENTRO;1')
+    stored = load_register(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    (tmp_path / "in/b.csv").write_text(HEADER.replace("DESC_BARRIO", "BARRIO"))
+    with pytest.raises(UnusableHeaderError, match=r"b\.csv.*desc_barrio"):
+        load_register(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert (stored.columns[-1], stored.collect()) == ("Note", [(*ROW, 7)])
+
+
+def test_a_release_withholds_small_counts_and_what_would_reveal_them(spark, tmp_path, monkeypatch):
+    counts = {0: (4, 4), 5: (5, 0), 10: (5, 1), 120: (0, None)}
+    rows = [(*ROW[:4], age, men, -1, None, women) for age, (men, women) in counts.items()]
+    census = table(spark, rows, CENSUS.schema)
+    assert [row[1:] for row in rows_of(census_release.publish_release(census, str(tmp_path / "out")))] == [
+        ("foreign", 0, "primary", None, None),
+        ("foreign", 5, "published", 0, None),
+        ("foreign", 10, "primary", None, None),
+        ("foreign", 100, "published", 0, None),
+        ("spanish", 0, "primary", None, 14),
+        ("spanish", 5, "secondary", None, 14),
+        ("spanish", 10, "published", 5, 14),
+        ("spanish", 100, "published", 0, 14),
+    ]
+    too_lax = census_release.protected_cells(census, threshold=2)
+    monkeypatch.setattr(census_release, "protected_cells", lambda *_: too_lax)
+    with pytest.raises(census_release.DisclosureError):
+        census_release.publish_release(census, str(tmp_path / "refused"))
+    assert not (tmp_path / "refused").exists()

@@ -1,5 +1,6 @@
 """Census analyses against results worked out by hand."""
 
+from tallyworks.jobs.census_distribution import distribute_and_total
 from tallyworks.catalog import duckdb_statement
 from tallyworks.plans.census.ages import age_indicators, census_pivot_all_districts
 from tallyworks.plans.census.changes import population_projection, reassigned_sections
@@ -21,7 +22,13 @@ def census(spark, *rows):
 
 def test_totals_are_the_same_through_the_cache(spark, dirty_dir):
     rows = load_census(spark, dirty_dir)
-    assert population_totals(rows, cache=True).collect() == population_totals(rows).collect()
+    totals, report = population_totals(rows), distribute_and_total(rows)
+    assert rows_of(report.select(totals.columns)) == rows_of(totals)
+    assert distribute_and_total(rows.limit(0)).collect() == []
+    areas = report.collect()
+    for area in areas:
+        assert area.n_rows_released == area.n_rows
+        assert area.partition_rows == sum(other.n_rows for other in areas if other.partition_id == area.partition_id)
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 

@@ -5,9 +5,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyworks.jobs.census_validation import check_lines
+from tallyworks.operators import graphs, totals
 from tallyworks.plans.census.revisions import revised_census
 from tallyworks.plans.census.terms import COLUMNS, SECTION
 from tallyworks.plans.weblog import hosts, navigation, quality, resources, sessions, traffic
+from tallyworks.plans.weblog.associations import pages_of_visits
 from tallyworks.plans.weblog.parsing import timed_requests
 from tallyworks.sources.workspace import materialize
 from tests.builders import line
@@ -23,6 +25,7 @@ LOG_ANALYSES = {
     "directories": resources.directory_rollup,
     "host profiles": hosts.host_profiles,
     "page moves": navigation.page_moves,
+    "pages of visits": lambda requests: pages_of_visits(requests, timeout=60),
     "peak rates": hosts.host_peak_rates,
     "sessions": sessions.sessions,
     "top resources": resources.top_resources_per_day,
@@ -77,3 +80,26 @@ def test_a_hot_cell_is_split_when_revisions_are_merged(skewed_census):
 def test_a_hot_cell_is_split_when_a_delivery_is_checked(skewed_census):
     lines = materialize(skewed_census.select(F.concat_ws(";", *COLUMNS).alias("value")), "lines")
     assert "skew=true" in final_plan(check_lines(lines))
+
+
+@pytest.mark.parametrize("algorithm", ["page rank", "hop distances"])
+def test_a_hub_with_a_third_of_the_links_each_way_is_split(spark, configure, as_if_large, monkeypatch, algorithm):
+    configure({"spark.sql.shuffle.partitions": str(TASKS), "spark.sql.files.minPartitionNum": "32"})
+    monkeypatch.setattr(graphs, "LINKS_PER_PIECE", 200)
+    monkeypatch.setattr(totals, "ROWS_PER_PIECE", 200)
+    steps = []
+
+    def measured(rows, purpose):
+        steps.append(rows)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(graphs, "materialize", measured)
+    ends = [
+        "if(id % 3 = 0, 'hub', md5(string(id div 3))) AS source",
+        "if(id % 3 = 1, 'hub', md5(string(id div 2))) AS target",
+    ]
+    edges = spark.range(ROWS, numPartitions=32).selectExpr(*ends, "1 AS weight")
+    result = graphs.page_rank(edges, iterations=1) if algorithm == "page rank" else graphs.hop_distances(edges, "hub")
+    assert not any("ShuffledHashJoin" in final_plan(step) for step in [*steps[:4], result])
+    # Unsplit, the hub would give one task over five times its share.
+    assert max(map(largest_task_over_fair_share, [*steps[1:4], result])) < 2.5

@@ -45,3 +45,12 @@ def test_the_second_of_two_writers_fails(spark, store):
     first.publish()
     with pytest.raises(FileExistsError):
         second.publish()
+
+
+def test_appends_are_read_with_their_partition_and_merged_when_many(spark, store):
+    snapshot = Snapshot(spark, store)
+    snapshot.append_partitions(NUMBERS, table(spark, [(2, 20)], NUMBERS.schema), F.col("day"))
+    assert snapshot.merge_appends(NUMBERS) == []
+    assert snapshot.merge_appends(NUMBERS, at_least=2) == ["2"]
+    assert rows_of(snapshot.read(NUMBERS, ["2"])) == [(2, 2), (2, 20)]
+    assert len(snapshot.read(NUMBERS).inputFiles()) == 3

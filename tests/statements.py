@@ -19,6 +19,7 @@ STATEMENTS = {
     "census_pivot_shares": "women_shares_by_age",
     "census_population_projection": "population_projection",
     "census_population_totals": "population_totals",
+    "census_protected_release_job": "protected_cells",
     "census_reassigned_sections": "reassigned_sections",
     "census_replace_districts": "refreshed_district_totals",
     "census_revision_history": "revision_history",
@@ -35,6 +36,7 @@ STATEMENTS = {
     "log_busiest_days": "busiest_days",
     "log_busiest_hours": "busiest_hours",
     "log_click_depth": "click_depths",
+    "log_client_networks": "client_networks",
     "log_daily_404_counts": "daily_404_counts",
     "log_daily_404_errors": "daily_404_errors",
     "log_daily_summary": "daily_summary",
@@ -52,6 +54,7 @@ STATEMENTS = {
     "log_outage_gaps": "outage_gaps",
     "log_page_rank": "page_scores",
     "log_page_transitions": "page_transitions",
+    "log_pages_viewed_together": "pages_viewed_together",
     "log_parse_lenient": "lenient_fields",
     "log_parse_strict": "strict_fields",
     "log_parser_comparison": "parser_comparison",

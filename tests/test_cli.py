@@ -6,6 +6,7 @@ import pytest
 
 from tallyworks.cli import main
 from tallyworks.plans.census.register import HEADER
+from tallyworks.sources.delimited import UnusableHeaderError
 from tallyworks.sources.snapshots import Snapshot
 from tallyworks.streaming.counters import TOP_HOSTS
 from tallyworks.streaming.revisions import current_totals
@@ -51,6 +52,7 @@ def test_register_commands(spark, run, tmp_path):
 
 def test_store_commands(run, small_dir, tmp_path):
     run("apply-revisions", small_dir, tmp_path)
+    run("compact", tmp_path)
     assert f"{tmp_path}/census/0000000001-" in run("superseded", tmp_path)
 
 
@@ -62,3 +64,40 @@ def test_stream_commands(spark, run, small_dir, tmp_path):
     run("stream-revisions", small_dir, tmp_path / "census_revisions", tmp_path / "totals")
     assert Snapshot(spark, str(tmp_path / "hosts")).read(TOP_HOSTS).count() == 20
     assert current_totals(spark, str(tmp_path / "totals")).count() > 0
+
+
+def test_text_logs_of_one_name_from_two_servers_are_both_loaded_once(spark, run, tmp_path):
+    logs = tmp_path / "logs"
+    for server in ("web1", "web 2+"):
+        (logs / server).mkdir(parents=True)
+        (logs / server / "access.log").write_text(f"{line()}\n\n")
+        assert run("merge-daily-totals", logs, tmp_path / "totals") == "Loaded 1 new files\n"
+        run("ingest-log", logs, tmp_path / "table", "--text")
+        traffic = run("follow-servers", logs, tmp_path / "servers")
+    assert [spark.read.parquet(str(tmp_path / "table" / name)).count() for name in ("requests", "quarantine")] == [2, 2]
+    assert traffic.count("| loaded|2024-03-10|      1|   10|") == traffic.count("web 2+") == 2
+    run("stream-log", "top-hosts", logs, tmp_path / "hosts", "--text", "--batch-bytes", 10)
+    hosts = Snapshot(spark, str(tmp_path / "hosts"))
+    assert (hosts.version, hosts.read(TOP_HOSTS).count()) == (2, 2)
+
+
+def test_register_commands_follow_the_header_or_refuse_it(spark, run, tmp_path):
+    register, stored = tmp_path / "register.csv", tmp_path / "census"
+    register.write_text(";".join(reversed(HEADER.split(";"))) + "\n4;3;2;1;30;SOL;1;CENTRO;9\n")
+    assert run("load-register", register, tmp_path / "loaded") == "Stored 1 rows\n"
+    assert "DESC_BARRIO" in run("profile-csv", register)
+    run("validate-register", register, tmp_path / "checked")
+    assert spark.read.parquet(str(tmp_path / "checked/checked")).first().verdict == "passed"
+    run("replace-districts", register, stored, "CENTRO")
+    register.write_text("a;b\n1;2\n")
+    with pytest.raises(UnusableHeaderError):
+        run("replace-districts", register, stored, "CENTRO")
+    assert spark.read.parquet(str(stored)).select("cod_seccion", "desc_barrio").collect() == [(9, "SOL")]
+
+
+def test_totals_release_and_archive_commands(run, small_dir, tmp_path):
+    assert "partition_rows" in run("population-totals", small_dir, "--cache")
+    assert "primary" in run("release-census", small_dir, tmp_path / "release")
+    (tmp_path / "access.log").write_text(line())
+    run("archive-log", tmp_path / "access.log", tmp_path / "archive")
+    assert "expired" in run("maintain-archive", tmp_path / "archive", "2025-01-01")

@@ -8,6 +8,8 @@ from tests.statements import SORTED_QUERIES, STATEMENTS
 
 QUERIES = named_queries()
 DATA_FOLDERS = ["small_dir", "dirty_dir", "empty_dir"]
+# Their results rightly hold nulls, and are compared value by value among the census tests.
+WITH_NULL_CELLS = {"census_distribute_cache_job", "census_pivot_all_districts"}
 
 
 @pytest.mark.parametrize("folder", DATA_FOLDERS)
@@ -18,7 +20,7 @@ def test_query_returns_what_its_statement_does(spark, request, name, folder):
     assert_matches_statement(result, duckdb_statement(STATEMENTS[name]), data_dir, name in SORTED_QUERIES)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys() - {"census_pivot_all_districts"}))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys() - WITH_NULL_CELLS))
 def test_query_without_statement_keeps_its_columns_on_odd_and_empty_tables(spark, dirty_dir, empty_dir, name):
     on_dirty, on_empty = QUERIES[name](spark, dirty_dir), QUERIES[name](spark, empty_dir)
     assert on_dirty.dtypes == on_empty.dtypes
