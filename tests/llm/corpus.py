@@ -35,8 +35,8 @@ ODD_TEXTS = [
     "one",
     "One",
     "12 345 !?",
-    "a\x00b \x1f c\x85 d\xa0 e  f　  g \n h  ",
-    "Ünï çödé ΟΔΟΣ. 漢字 かな 🐙 é ́x İi",
+    "a\x00b \x1f c\x85 d\xa0 e\u2003 f\u3000  g \n h  ",
+    "Ünï çödé ΟΔΟΣ. 漢字 かな 🐙 e\u0301 \u0301x İi",
     "it's <|endoftext|>  <|endoftext|> we'LL \"go\", (now)!",
     "x" * 5000,
     prose(30_000, seed=99),

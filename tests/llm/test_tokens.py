@@ -19,7 +19,7 @@ from tallyworks.llm.token_files import BYTE_TOKENIZER, read_token_files, stored_
 from tallyworks.llm.tokens import Encoder, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　'.,!&#\"1aZéΣ́漢", "  ", "'s", "'ll", "<|endoftext|>", "word"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'.,!&#\"1aZéΣ\u0301漢", "  ", "'s", "'ll", "<|endoftext|>", "word"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
