@@ -1,5 +1,7 @@
 """From raw documents to packed training sequences, in five stages that each work on what the last one kept."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tallyworks.llm.secret_examples import starter_findings
 from tallyworks.llm.secret_scan import fit_secret_forest, redact_secrets
 from tallyworks.llm.tables import BENCHMARK, DOCUMENTS
 from tallyworks.llm.tokens import tokenizer_file
+from tallyworks.session import build_session
 from tallyworks.sources.workspace import materialize
 
 
@@ -61,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a new folder for the packed pieces")
+    parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    args = parser.parse_args()
+    run(build_session(args.master), args.data_dir).write.parquet(args.output_dir)
+
+
+if __name__ == "__main__":
+    main()
