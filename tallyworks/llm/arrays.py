@@ -5,11 +5,28 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text is worked on in portions of about this size, which bounds the arrays derived from it.
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, once their session hands text to Python in portions, unless its user chose another size.
+
+    Spark's default of 64 MB is buffered several times over outside the heap, in the executor and in each worker.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, PORTION_BYTES)
+    return rows
+
+
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """Just ``doc_id`` and the :func:`utf8` text, ready to be handed to Python."""
+    return in_small_batches(docs).select(F.col("doc_id").cast("bigint"), utf8())
 
 
 def utf8(text: Column | str = "text") -> Column:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import in_portions, ranges, row_numbers, sorted_distinct, utf8
+from tallyworks.llm.arrays import ids_and_texts, in_portions, ranges, row_numbers, sorted_distinct, utf8
 from tallyworks.llm.joins import without_ids
 from tallyworks.llm.shingles import ShingleSets, shingle_sets
 from tallyworks.llm.tables import BENCHMARK, DOCUMENTS
@@ -113,7 +113,7 @@ def find_benchmark_items(
     items = benchmark.select(F.col("item_id").cast("bigint"), utf8()).distinct()
     items = with_running_totals(items, ["item_id", "text"], {"end": F.length("text") + _ITEM_OVERHEAD_BYTES})
     items = materialize(items.select("item_id", "text", F.floor(F.col("end") / block_bytes).alias("block")), "items")
-    texts, folder = docs.select(F.col("doc_id").cast("bigint"), utf8()), new_folder(spark, "matches")
+    texts, folder = ids_and_texts(docs), new_folder(spark, "matches")
     for block in range(items.agg(F.zeroifnull(F.max("block"))).first()[0] + 1):
         _search_block(texts, items.where(F.col("block") == block).toArrow(), least).write.parquet(f"{folder}/{block}")
     matches = spark.read.schema(_MATCHES).option("recursiveFileLookup", True).parquet(folder)

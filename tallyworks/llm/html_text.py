@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import utf8
+from tallyworks.llm.arrays import in_small_batches, utf8
 from tallyworks.llm.html_lines import Line, strip_markup
 from tallyworks.llm.tables import PAGES
 
@@ -34,7 +34,8 @@ def extract_main_text(pages: DataFrame, window: int = WINDOW_LINES, surge: int =
         stripped = (strip_markup(page.as_py().decode("utf-8-sig", "replace")) for page in markup)
         return pa.array([" ".join(main_blocks(lines, window, surge)) for lines in stripped], pa.string())
 
-    return pages.withColumn("text", main_texts(utf8("html"))).withColumn("n_chars", F.length("text").cast("bigint"))
+    extracted = in_small_batches(pages).withColumn("text", main_texts(utf8("html")))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def main_blocks(lines: list[Line], window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> list[str]:

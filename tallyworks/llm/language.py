@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import in_portions, mix, offsets_of, portions, row_numbers, run_bounds, utf8
+from tallyworks.llm.arrays import in_portions, in_small_batches, mix, offsets_of, portions, row_numbers, run_bounds, utf8
 from tallyworks.llm.tables import DOCUMENTS, in_fold, sample_per_label
 from tallyworks.sources.workspace import materialize
 
@@ -85,7 +85,7 @@ def fit_language_model(
     The model takes 2^``slot_bits`` bits per language, however large the corpus is. Rows without a
     ``doc_id`` or a letter teach nothing. More than 256 languages are an error.
     """
-    labelled = docs.select("doc_id", F.col("lang").alias("label"), utf8())
+    labelled = in_small_batches(docs).select("doc_id", F.col("lang").alias("label"), utf8())
     sample = materialize(sample_per_label(labelled, per_language), "language-sample")
     if sample.select("label").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"At most {MAX_LANGUAGES} languages can be learned")
@@ -109,12 +109,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     row is kept, and existing columns of these two names are replaced.
     """
     prediction = model.predict("text")
-    return docs.withColumns({"lang_pred": prediction["lang_pred"], "score": prediction["score"]})
+    return in_small_batches(docs).withColumns({"lang_pred": prediction["lang_pred"], "score": prediction["score"]})
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows, unchanged, whose text scores at least ``min_score`` in a learned language."""
-    return docs.where(model.predict("text")["score"] >= min_score)
+    return in_small_batches(docs).where(model.predict("text")["score"] >= min_score)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

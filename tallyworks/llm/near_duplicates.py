@@ -23,7 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyworks.llm.arrays import flatten, in_portions, offsets_of, ranges, row_numbers, run_bounds, unflatten, utf8
+from tallyworks.llm.arrays import (
+    flatten,
+    ids_and_texts,
+    in_portions,
+    offsets_of,
+    ranges,
+    row_numbers,
+    run_bounds,
+    unflatten,
+)
 from tallyworks.llm.components import connected_components
 from tallyworks.llm.joins import join_by_id, without_ids
 from tallyworks.llm.shingles import SHINGLE_WORDS, shingle_sets
@@ -57,7 +66,7 @@ def near_duplicate_components(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10**6)
-    texts = docs.select(F.col("doc_id").cast("bigint"), utf8())
+    texts = ids_and_texts(docs)
     profiles = materialize(_profiles(texts, width), "profiles")
     sets = materialize(_distinct_sets(profiles, _unique_shingles(texts, profiles, width)), "sets")
     can_link = (F.col("n_shingles") - F.col("n_unique")) * least.denominator >= least.numerator * F.col("n_shingles")

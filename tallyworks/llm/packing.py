@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import in_portions, offsets_of, ranges, row_numbers, unflatten, utf8
+from tallyworks.llm.arrays import ids_and_texts, in_portions, offsets_of, ranges, row_numbers, unflatten
 from tallyworks.llm.packing_plan import Pattern, plan_sequences
 from tallyworks.llm.tables import DOCUMENTS
-from tallyworks.llm.tokens import PORTION_BYTES, checksums, document_encoder, tokenizer_file
+from tallyworks.llm.tokens import checksums, document_encoder, tokenizer_file
 from tallyworks.operators.ranking import with_running_totals
 from tallyworks.sources.workspace import materialize
 
@@ -88,7 +88,7 @@ def _cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id
     encode = document_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches, PORTION_BYTES):
+        for batch in in_portions(batches):
             ids, offsets = encode(batch["text"])
             n_pieces = -(-np.diff(offsets) // capacity)
             row, piece = row_numbers(offsets_of(n_pieces)), ranges(np.zeros_like(n_pieces), n_pieces)
@@ -102,8 +102,7 @@ def _cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id
             }
             yield pa.record_batch(columns | ({"ids": unflatten(ids, bounds)} if keep_ids else {}))
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), utf8())
-    return texts.mapInArrow(cut, _PIECE_COLUMNS + (", ids binary" if keep_ids else ""))
+    return ids_and_texts(docs).mapInArrow(cut, _PIECE_COLUMNS + (", ids binary" if keep_ids else ""))
 
 
 def _runs_of_places(plan: list[Pattern]) -> tuple[np.ndarray, ...]:

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import utf8
+from tallyworks.llm.arrays import in_small_batches, utf8
 from tallyworks.llm.tables import DOCUMENTS, LABELS, in_fold, sample_per_label
 from tallyworks.sources.workspace import materialize
 
@@ -87,7 +87,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Texts of any length are compressed whole. A null or empty one has no margin and shrinks to nothing.
     Equal texts score alike, every row is kept, and existing columns of these two names are replaced.
     """
-    scored = docs.withColumn("score", model.score("text"))
+    scored = in_small_batches(docs).withColumn("score", model.score("text"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

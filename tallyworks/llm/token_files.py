@@ -22,10 +22,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import in_portions, offsets_of, run_bounds, unflatten, utf8
+from tallyworks.llm.arrays import ids_and_texts, in_portions, offsets_of, run_bounds, unflatten
 from tallyworks.llm.rans import Coder, CorruptBlockError, frequency_table
 from tallyworks.llm.tables import DOCUMENTS
-from tallyworks.llm.tokens import PORTION_BYTES, document_encoder, tokenizer_file
+from tallyworks.llm.tokens import document_encoder, tokenizer_file
 from tallyworks.sources.files import read_parquet
 from tallyworks.sources.workspace import new_folder
 
@@ -60,10 +60,10 @@ def write_token_files(
     encode = document_encoder(spark, tokenizer_path, end_id)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = ((batch["doc_id"], *encode(batch["text"])) for batch in in_portions(batches, PORTION_BYTES))
+        encoded = ((batch["doc_id"], *encode(batch["text"])) for batch in in_portions(batches))
         return _coded_rows(block for portion in encoded for block in _blocks(*portion, block_tokens))
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), utf8())
+    texts = ids_and_texts(docs)
     coded = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(code, _CODED)
     summary = {
         "n_tokens": F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, length: total + length),

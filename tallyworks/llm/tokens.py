@@ -18,9 +18,7 @@ from tokenizers import Tokenizer
 from tallyworks.llm.arrays import flatten, offsets_of, unflatten
 
 # A worker process remembers words until they and their ids take this much memory.
-CACHE_BYTES = 96 << 20
-# Texts are best encoded in portions of this size, as each portion is looked up in all known words.
-PORTION_BYTES = 8 << 20
+CACHE_BYTES = 48 << 20
 
 _WORDS_PER_CALL = 1024
 _PUNCTUATION = np.frombuffer(b'!"#$%&)*,.:;?', np.uint8)
