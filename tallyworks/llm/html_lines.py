@@ -15,7 +15,9 @@ _TEXT_BLOCKS = set(
 _CONTAINERS = set(
     "article aside body center details dialog div fieldset footer form header main menu nav section table".split()
 )
-_FURNITURE = set("aside audio button canvas dialog footer form header menu nav object select svg template video".split())
+_FURNITURE = set(
+    "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
+)
 # An open element of the key's kind ends where one of these begins.
 _ENDED_BY = {
     "p": (_TEXT_BLOCKS | _CONTAINERS) - {"br"},
@@ -35,7 +37,7 @@ _ENDED_FROM_AFAR = {
     "form": {"article", "main", "h1"},
 }
 
-# Words in a class, id or role that mark page furniture, and those that only describe a wrapper's layout.
+# Words in a class, id or role that mark page furniture, and those that only describe the page or its topic.
 _FURNITURE_WORDS = set(
     "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment "
     "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer "
@@ -43,7 +45,7 @@ _FURNITURE_WORDS = set(
     "recommended related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "topbar widget".split()
 )
-_LAYOUT_WORDS = {"has", "no", "with", "without"}
+_LAYOUT_WORDS = {"category", "enabled", "has", "no", "tag", "with", "without"}
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 
 _MARKUP = re.compile(
@@ -138,10 +140,11 @@ class _LineReader:
         opens_article = is_article and not self._n_open["article"]
         self._n_articles += opens_article
         self._n_open[name] += 1
+        in_furniture = outer.is_furniture and name != "main"
         self._open.append(
             _Element(
                 name,
-                is_furniture=outer.is_furniture or _is_furniture(name, values, in_article=outer.article > 0),
+                is_furniture=in_furniture or _is_furniture(name, values, in_article=outer.article > 0),
                 is_link=(name == "a" and "href" in values) or outer.is_link,
                 is_heading=name == "h1" or outer.is_heading,
                 article=self._n_articles if opens_article else outer.article,

@@ -44,7 +44,7 @@ def main_blocks(lines: list[Line], window: int = WINDOW_LINES, surge: int = SURG
     The main stretch is the heaviest of those that have a headline and surge without it, or else of all.
     """
     lines = [copy for line in _within_articles(lines) or lines for copy in [line] * (1 if line.text else window)]
-    # A line that is mostly links points elsewhere; it is kept only if text surrounds it.
+    # A line that is mostly links points elsewhere; it is kept only if text closely surrounds it.
     weights = [0 if 2 * line.linked > len(line.text) and not line.is_heading else len(line.text) for line in lines]
     stretches = list(_stretches(weights, window, surge))
     if not stretches:
@@ -63,7 +63,8 @@ def main_blocks(lines: list[Line], window: int = WINDOW_LINES, surge: int = SURG
             is_peer = not headlines[main] and totals[other] >= COMPANION_SHARE * totals[main]
             if shallowest >= depth - is_peer:
                 start, stop = min(start, stretches[other].start), max(stop, stretches[other].stop)
-    blocks = [line for line in lines[start:stop] if line.text]
+    in_stretches = {number for stretch in stretches for number in range(stretch.start, stretch.stop)}
+    blocks = [lines[n] for n in range(start, stop) if weights[n] or (lines[n].text and n in in_stretches)]
     if not any(line.is_heading for line in blocks):
         blocks[:0] = [line for line in lines[:start] if line.is_heading][-1:]
     return [line.text for line in blocks]

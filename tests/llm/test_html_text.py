@@ -22,13 +22,15 @@ MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section number {n}</a></li>' for n
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><article>{BODY}</article><footer>{OTHER}</footer>",
     "bare divisions": f"<div>{MENU}</div><div>Buy now!</div><div>{BODY}</div><div>© Somebody</div><div>{MENU}</div>",
-    "classes": f'<div id="sideBar">{OTHER}</div><div class="has-sidebar">{BODY}</div><ol class="comment-list">{OTHER}</ol>',
+    "classes": f'<div id="sideBar">{OTHER}</div><div class="has-sidebar">{BODY}</div><ol class="comment-list">{OTHER}',
+    "a misleading wrapper": f'<div class="content-sidebar-wrap"><main class="tag-social">{BODY}</main></div>',
+    "links inside": "<article>" + BODY.replace("<p>So", f"{MENU}<p>So") + "</article>",
     "tables": f"<table><tr><td>{MENU}<td>{BODY}</table><table><tr><td>All rights reserved</table>",
     "headline in a header": f"<article><header><h1>Title</h1></header><div><p>{FIRST}<p>So.<p>{SECOND}</div></article>",
     "advert inside": "<div>" + BODY.replace("<p>So", f'<div class="ad"><div>{OTHER}</div></div><p>So') + "</div>",
-    "comments inside": f'<main><article>{BODY}<section id="comments"><article>{OTHER}</article></section></article></main>',
+    "comments inside": f'<main><article>{BODY}<section id="comments"><article>{OTHER}</article></section></article>',
     "teaser beside": f"<main><article>{BODY}</article><article><p>Read on about other things.</p></article></main>",
-    "scripts": f'<title>{OTHER}</title><SCRIPT>x = "</p>{OTHER}"</Script ><!-- <p>{OTHER} --><style>p {{}}</style>{BODY}',
+    "scripts": f'<title>{OTHER}</title><SCRIPT>x = "</p>{OTHER}"</Script ><!-- <p>{OTHER} --><style>p</style>{BODY}',
     "hidden and forms": f'<div hidden>{OTHER}</div><p style="display: none">{OTHER}<form>{OTHER}</form>{BODY}',
     "cut off": f"<html><body><article>{BODY}<script>{OTHER}",
     "a division for each block": f"<div>{MENU}</div><div>{BODY.replace('p>', 'div>')}</div><div>Contact us</div>",
