@@ -98,8 +98,8 @@ class _Descent:
     def announce(self, iteration: int, block: int, receive: Receive) -> Iterator[pa.RecordBatch]:
         """Tell each neighbour of its link, or a random node where there is none yet, and order the vectors."""
         lists = receive("lists", self.lists)
-        strangers = np.random.default_rng([iteration, block]).integers(self.n_blocks << SLOT_BITS, size=lists["nodes"].size)
         is_link = lists["nodes"].ravel() != NO_NODE
+        strangers = np.random.default_rng([iteration, block]).integers(self.n_blocks << SLOT_BITS, size=len(is_link))
         targets = np.where(is_link, lists["nodes"].ravel(), strangers)
         sources = (block << SLOT_BITS) + np.arange(len(targets)) // self.degree
         fresh = lists["fresh"].ravel() | ~is_link
@@ -117,7 +117,8 @@ class _Descent:
     def deliver(self, block: int, receive: Receive) -> Iterator[pa.RecordBatch]:
         """Send each ordered vector, with the floor that a score must exceed to enter that node's list."""
         requests, directions = receive("requests", _REQUEST), receive("directions", "<f2").reshape(-1, self.dimensions)
-        receiver, slot = split_nodes(sorted_distinct(requests["block"].astype(np.int64) << SLOT_BITS | requests["slot"]))
+        orders = requests["block"].astype(np.int64) << SLOT_BITS | requests["slot"]
+        receiver, slot = split_nodes(sorted_distinct(orders))
         fields = (block << SLOT_BITS) + slot, receive("floors", "<f4")[slot], directions[slot]
         yield parcels("deliveries", receiver, records(self.delivery, *fields))
 
@@ -145,11 +146,13 @@ class _Descent:
         yield parcels("links", block, self._neighbourhoods(MAX_ITERATIONS, receive)[0])
 
     def _neighbourhoods(self, iteration: int, receive: Receive) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's neighbours and a sample of the nodes that have it as one, without repeats; and which are fresh."""
+        """Each node's neighbours and a sample of those that have it as one, without repeats; and which are fresh."""
         forward, back = receive("forward", self.forward), receive("backward", _BACKLINK)
         slots = back["slot"] % len(forward)
         chosen, ranks = self._sample(iteration, slots, back["node"], back["fresh"])
-        marked = np.pad(forward["nodes"] * 2 + forward["fresh"], ((0, 0), (0, self.degree)), constant_values=2 * NO_NODE)
+        # The lowest bit carries the freshness through the sort.
+        marked = np.full((len(forward), 2 * self.degree), 2 * NO_NODE)
+        marked[:, : self.degree] = forward["nodes"] * 2 + forward["fresh"]
         marked[slots[chosen], self.degree + ranks] = back["node"][chosen] * 2 + back["fresh"][chosen]
         marked.sort(axis=1)
         marked[:, 1:][marked[:, 1:] >> 1 == marked[:, :-1] >> 1] = 2 * NO_NODE

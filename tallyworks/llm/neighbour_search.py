@@ -2,7 +2,7 @@
 
 Each query keeps a beam of the best nodes that it has met. In one hop it follows the links of all that
 are new in its beam, is scored against the nodes they lead to, and keeps the best. It is done when a hop
-changes nothing. The queries travel to the blocks of the graph; nothing is broadcast.
+changes nothing. The queries travel to the blocks of the graph; no vector is broadcast.
 """
 
 import math
@@ -52,11 +52,12 @@ def search_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = NEIGHB
     questions = materialize(blocks.vector_parcels(asked, "questions"), "queries")
 
     search, join = _Search(graph.n_blocks, graph.dimensions, graph.degree, max(beam, k + 1)), blocks.join_on_block
-    homes = graph.vectors.withColumn("block", F.explode(F.sequence("block", F.lit(n_blocks - 1), F.lit(graph.n_blocks))))
-    state = materialize(join(search.enter, n_blocks, questions, homes), "beams")
+    every_copy = F.explode(F.sequence("block", F.lit(n_blocks - 1), F.lit(graph.n_blocks)))
+    state = materialize(join(search.enter, n_blocks, questions, graph.vectors.withColumn("block", every_copy)), "beams")
     while blocks.count_records(state, "visits"):
-        followed = join(search.follow, graph.n_blocks, blocks.of_kind(state, "visits", "travellers"), graph.links)
-        offers = join(search.score, graph.n_blocks, followed, graph.vectors)
+        visitors = blocks.of_kind(state, "visits", "travellers")
+        visitors = materialize(blocks.join_visitors(search.follow, graph.n_blocks, visitors, graph.links), "visits")
+        offers = blocks.join_visitors(search.score, graph.n_blocks, visitors, graph.vectors)
         state = materialize(join(search.accept, n_blocks, offers, blocks.of_kind(state, "beams"), questions), "beams")
 
     found = blocks.of_kind(state, "beams").mapInArrow(search.unpack, "query bigint, node bigint, score double")
@@ -74,10 +75,12 @@ def _ranked(askers: DataFrame, found: DataFrame, members: DataFrame, k: int) ->
     # Of many equal vectors, and for any one query vector, no more than k + 1 can be needed.
     firsts = materialize(top_k_per_group(members, ["node"], ["vec_id"], k + 1).drop("position"), "members")
     best = top_k_per_group(found.join(firsts, "node"), ["query"], [F.desc("score"), "vec_id"], k + 1)
-    best = best.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("position", "vec_id", "score"))).alias("best"))
-    answers = askers.selectExpr("vec_id AS query_id", "query").join(materialize(best, "nearest"), "query")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "vec_id", "score")))
+    best = materialize(best.groupBy("query").agg(in_order.alias("best")), "nearest")
+    answers = askers.selectExpr("vec_id AS query_id", "query").join(best, "query")
     others = F.slice(F.filter("best", lambda row: row["vec_id"] != F.col("query_id")), 1, k)
-    return answers.select("query_id", F.posexplode(others)).selectExpr("query_id", "pos + 1 AS rank", "col.vec_id", "col.score")
+    ranked = answers.select("query_id", F.posexplode(others).alias("place", "found"))
+    return ranked.selectExpr("query_id", "place + 1 AS rank", "found.vec_id", "found.score")
 
 
 class _Search:
@@ -130,7 +133,9 @@ class _Search:
             columns = [queries[np.nonzero(is_found)[0]], beams["nodes"][is_found], beams["scores"][is_found]]
             yield pa.record_batch(columns, ["query", "node", "score"])
 
-    def _advance(self, block: int, queries: np.ndarray, beams: np.ndarray, offers: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def _advance(
+        self, block: int, queries: np.ndarray, beams: np.ndarray, offers: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
         """Keep the improved beams, and send the queries off to the nodes that are new in them."""
         beams = blocks.improved(beams, offers)
         yield parcels("beams", block, beams)

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,9 @@ from tallyworks.llm.arrays import flatten, opens_run, rank_in_run, run_bounds, u
 
 NO_NODE = -1
 SLOT_BITS = 16
-PARCELS = "block int, kind string, n_records bigint, records binary"
+PARCELS = "block int, sender int, kind string, n_records bigint, records binary"
+# A block that is sent more than this receives its visitors in several tasks.
+VISITOR_BYTES = 64 << 20
 
 _MAX_BLOCK_VECTORS = 8192
 _BLOCK_COMPONENTS = 1 << 19
@@ -73,8 +76,9 @@ def parcels(kind: str, blocks: np.ndarray | int, records: np.ndarray) -> pa.Reco
     bounds = run_bounds(keys >> 32)
     addresses = (keys[bounds[:-1]] >> 32).astype(np.int32)
     packed = unflatten(records.take(keys & 0xFFFFFFFF, axis=0), bounds)
-    columns = [addresses, pa.repeat(kind, len(addresses)), np.diff(bounds), packed]
-    return pa.record_batch(columns, ["block", "kind", "n_records", "records"])
+    senders = np.full_like(addresses, TaskContext.get().partitionId())
+    columns = [addresses, senders, pa.repeat(kind, len(addresses)), np.diff(bounds), packed]
+    return pa.record_batch(columns, ["block", "sender", "kind", "n_records", "records"])
 
 
 def records(dtype: np.typing.DTypeLike, *fields: np.ndarray) -> np.ndarray:
@@ -87,12 +91,22 @@ def join_on_block(step: Step, n_blocks: int, *tables: DataFrame) -> DataFrame:
 
     ``step(block, receive)`` yields new parcels; ``receive(kind, dtype)`` gives it all records of a kind.
     """
+    return _in_tasks(step, n_blocks, functools.reduce(DataFrame.union, tables), "block")
 
-    def apply(arrived: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(list(_run(step, arrived)))
 
-    together = functools.reduce(DataFrame.union, tables).repartitionById(n_blocks, "block")
-    return together.groupBy("block").applyInArrow(apply, PARCELS)
+def join_visitors(step: Step, n_blocks: int, visitors: DataFrame, residents: DataFrame) -> DataFrame:
+    """:func:`join_on_block` for a step that treats each sender's stored ``visitors`` independently.
+
+    A block with a hub can draw most visitors. It is split into pieces that each get a copy of its
+    ``residents``, while those of a block without visitors are not shuffled at all.
+    """
+    pieces = F.ceil(F.sum(F.length("records")) / VISITOR_BYTES).alias("pieces")
+    # One short row for each block of thousands of vectors.
+    loads = F.broadcast(visitors.groupBy("block").agg(pieces))
+    visitors = visitors.join(loads, "block").withColumn("piece", F.pmod(F.xxhash64("sender"), "pieces"))
+    residents = residents.join(loads, "block").withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    task = (F.col("block") + F.col("piece") * (n_blocks + 1)).cast("int")
+    return _in_tasks(step, n_blocks, visitors.union(residents).withColumn("task", task), "task")
 
 
 def for_each_parcel(step: Step, table: DataFrame) -> DataFrame:
@@ -161,6 +175,13 @@ def improved(lists: np.ndarray, offers: np.ndarray) -> np.ndarray:
     return result
 
 
+def _in_tasks(step: Step, n_tasks: int, table: DataFrame, key: str) -> DataFrame:
+    def apply(arrived: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(list(_run(step, arrived)))
+
+    return table.repartitionById(n_tasks, key).groupBy(key).applyInArrow(apply, PARCELS)
+
+
 def _run(step: Step, arrived: pa.Table | pa.RecordBatch) -> Iterable[pa.RecordBatch]:
     def receive(kind: str, dtype: np.typing.DTypeLike) -> np.ndarray:
         return flatten(arrived["records"].filter(pc.equal(arrived["kind"], kind)), dtype)[0]

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyworks.llm import vector_blocks
 from tallyworks.llm.neighbour_graph import build_neighbour_graph
 from tallyworks.llm.neighbour_search import nearest_embeddings, search_neighbours
 from tests.comparing import assert_same_rows
@@ -40,13 +41,15 @@ def test_a_small_odd_table_is_searched_exactly(spark):
 
 
 @pytest.mark.parametrize("shape", ["clusters", "unequal lengths", "a third are copies"])
-def test_recall_for_indexed_and_new_queries(spark, shape):
+def test_recall_for_indexed_and_new_queries(spark, monkeypatch, shape):
     chance = np.random.default_rng(1)
     vectors = chance.normal(size=(3100, 16))
     if shape == "clusters":
         vectors += 2 * chance.normal(size=(12, 16))[chance.integers(12, size=3100)]
     if shape == "unequal lengths":
         vectors *= chance.lognormal(0, 0.3, size=(3100, 1))
+        # The longest vectors are hubs, and their blocks are split.
+        monkeypatch.setattr(vector_blocks, "VISITOR_BYTES", 20_000)
     if shape == "a third are copies":
         vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
