@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import ids_and_texts, in_portions, ranges, row_numbers, sorted_distinct, utf8
 from tallyworks.llm.joins import without_ids
-from tallyworks.llm.shingles import ShingleSets, shingle_sets
+from tallyworks.llm.shingles import ShingleSets, exact_share, shingle_sets
 from tallyworks.llm.tables import BENCHMARK, DOCUMENTS
 from tallyworks.operators.ranking import with_running_totals
 from tallyworks.sources.workspace import materialize, new_folder
@@ -39,6 +39,22 @@ _ASCII_MARKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.pu
 # The spaces and punctuation of Latin-1, of the General Punctuation block and of CJK text.
 _OTHER_MARKS = re.compile("[\u00a0-\u00bf\u2000-\u206f\u3000-\u3003]")
 
+# The contaminated documents in plain DuckDB SQL, by counting the common shingles of all documents and items.
+CONTAMINATED_DOCUMENTS_SQL = r"""
+WITH texts AS (
+    SELECT is_item, id, regexp_extract_all(lower(replace(text, 'ß', 'ss')), '[\pL\pM\pN]+') AS words
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION SELECT true, item_id, text FROM benchmark)
+),
+sets AS (SELECT DISTINCT is_item, id, unnest([words[i + 1 : i + 5] FOR i IN range(greatest(len(words) - 4, 1))]) AS run
+         FROM texts WHERE len(words) > 0),
+items AS (SELECT id AS item_id, run, count(*) OVER (PARTITION BY id) AS n FROM sets WHERE is_item),
+found AS (SELECT id AS doc_id, item_id, count(*) / n AS share FROM sets JOIN items USING (run)
+          WHERE NOT is_item GROUP BY id, item_id, n HAVING 4 * count(*) >= 3 * n)
+SELECT doc_id, count(share) > 0 AS contaminated, count(share) AS n_items,
+       first(item_id ORDER BY share DESC, item_id) AS item_id, coalesce(max(share), 0) AS containment
+FROM documents LEFT JOIN found USING (doc_id) GROUP BY doc_id
+"""
+
 
 class _Partition(NamedTuple):
     """The sorted ``hashes`` of the ``items`` of one size class, of which a match shares ``least_shared``."""
@@ -107,9 +123,7 @@ def find_benchmark_items(
     matches nothing, and an item of under five words only a document of just those words. Repeated items
     count once, repeated documents each time, null ids are passed on, and other columns are ignored.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1")
-    spark, least = docs.sparkSession, Fraction(threshold).limit_denominator(10**6)
+    spark, least = docs.sparkSession, exact_share(threshold)
     items = benchmark.select(F.col("item_id").cast("bigint"), utf8()).distinct()
     items = with_running_totals(items, ["item_id", "text"], {"end": F.length("text") + _ITEM_OVERHEAD_BYTES})
     items = materialize(items.select("item_id", "text", F.floor(F.col("end") / block_bytes).alias("block")), "items")
@@ -129,13 +143,14 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it contains benchmark items, how many, and which one most fully."""
     docs = DOCUMENTS.load(spark, data_dir)
     found = find_benchmark_items(docs, BENCHMARK.load(spark, data_dir)).groupBy("doc_id")
-    found = found.agg(F.count("*").alias("n"), F.min(F.struct(-F.col("containment"), "item_id")).alias("best"))
+    fullest = F.min(F.struct(-F.col("containment"), "item_id", "containment"))
+    found = found.agg(F.count("*").alias("n"), fullest.alias("best"))
     return docs.select("doc_id").join(found, "doc_id", "left").selectExpr(
         "doc_id",
         "n IS NOT NULL AS contaminated",
         "coalesce(n, 0) AS n_items",
         "best.item_id AS item_id",
-        "coalesce(-best.col1, 0) AS containment",
+        "coalesce(best.containment, 0) AS containment",
     )
 
 

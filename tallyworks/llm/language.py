@@ -16,7 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import in_portions, in_small_batches, mix, offsets_of, portions, row_numbers, run_bounds, utf8
+from tallyworks.llm.arrays import (
+    in_portions,
+    in_small_batches,
+    mix,
+    offsets_of,
+    portions,
+    row_numbers,
+    run_bounds,
+    utf8,
+)
 from tallyworks.llm.tables import DOCUMENTS, in_fold, sample_per_label
 from tallyworks.sources.workspace import materialize
 

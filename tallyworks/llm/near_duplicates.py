@@ -7,18 +7,19 @@
    names the groups that qualify without ever pairing all groups.
 4. Only those are opened and compared exactly, and the links are closed into components.
 
-No link is lost, but one between sets that are already connected is not looked for. So a family of a
-million near copies costs a million comparisons with their leader, not a comparison of every pair.
+For components, a link between sets that are already connected is not looked for. The work on a large
+family of near copies then grows with its size, not with its pairs. Shingles are compared by 64-bit hashes.
 """
 
+import functools
 import itertools
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,9 +36,9 @@ from tallyworks.llm.arrays import (
 )
 from tallyworks.llm.components import connected_components
 from tallyworks.llm.joins import join_by_id, without_ids
-from tallyworks.llm.shingles import SHINGLE_WORDS, shingle_sets
+from tallyworks.llm.shingles import SHINGLE_WORDS, exact_share, shingle_sets
 from tallyworks.llm.tables import DOCUMENTS
-from tallyworks.llm.token_groups import GROUP_COLUMNS, MIXED, PROBES, TokenGroup, links_between
+from tallyworks.llm.token_groups import GROUP_COLUMNS, MIXED, PROBES, TokenGroup, bridges_between, links_between
 from tallyworks.operators.totals import with_group_totals
 from tallyworks.sources.workspace import materialize
 
@@ -51,6 +52,24 @@ _SCREENED_SHARE = 7 / 16
 _SHINGLES_PER_BUCKET = 3_000_000
 _MIN_BUCKETS = 16
 _SET_KEY = ["digest", "second_digest"]
+_ENDS = "a bigint, b bigint"
+
+# The components in plain DuckDB SQL, by counting the common shingles of all pairs.
+DUPLICATE_COMPONENTS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded,
+           regexp_extract_all(folded, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+sets AS (SELECT DISTINCT doc_id, unnest([words[i + 1 : i + 5] FOR i IN range(greatest(len(words) - 4, 1))]) AS shingle
+         FROM texts WHERE len(words) > 0),
+sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN sets USING (doc_id) GROUP BY doc_id),
+pairs AS (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common FROM sets x JOIN sets y USING (shingle) GROUP BY ALL),
+links AS (SELECT a, b FROM pairs JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+          WHERE 100 * common >= 75 * (x.n + y.n - common)),
+reached(doc_id, a) AS (SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links USING (a))
+SELECT doc_id, n AS n_shingles, min(a) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
 
 
 def near_duplicate_components(
@@ -63,19 +82,12 @@ def near_duplicate_components(
     repeat a ``doc_id`` are judged each by its own text. A row without one takes no part and has a null
     component. Other columns are ignored, and no rows give no rows.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1")
-    least = Fraction(threshold).limit_denominator(10**6)
-    texts = ids_and_texts(docs)
-    profiles = materialize(_profiles(texts, width), "profiles")
-    sets = materialize(_distinct_sets(profiles, _unique_shingles(texts, profiles, width)), "sets")
-    can_link = (F.col("n_shingles") - F.col("n_unique")) * least.denominator >= least.numerator * F.col("n_shingles")
-
-    seats = materialize(_seats(sets.where(can_link), group_sets), "seats")
-    groups = materialize(_build_groups(join_by_id(texts, seats), least, width), "groups")
-    overlapping = materialize(_overlapping_parts(groups, least), "overlapping")
+    least, texts = exact_share(threshold), ids_and_texts(docs)
+    profiles, sets = _profiles_and_sets(texts, width)
+    groups = _stored_groups(texts, sets, least, width, group_sets)
     inner = groups.select(F.inline(F.arrays_zip("members", "labels"))).toDF("a", "b")
-    roots = connected_components(inner.union(_links_between_groups(overlapping, least)))
+    bridges = _for_each(_qualifying_pairs(groups, least), functools.partial(bridges_between, threshold=least), _ENDS)
+    roots = connected_components(inner.union(bridges))
 
     rooted = sets.select("set_id", "doc_id", *_SET_KEY).join(roots.toDF("set_id", "root"), "set_id", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "set_id")), "rooted")
@@ -84,6 +96,33 @@ def near_duplicate_components(
     return profiles.join(named, _SET_KEY, "left").select("doc_id", "n_shingles", component.alias("component_id"))
 
 
+def similar_pairs(
+    docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS, group_sets: int = GROUP_SETS
+) -> DataFrame:
+    """Every link itself: a ``doc_id``, a greater ``other_id`` and their Jaccard ``similarity``.
+
+    Documents with equal sets are represented by the first of them, to which each of the others is paired
+    with the similarity 1. Odd rows are treated as by :func:`near_duplicate_components`, which should be
+    preferred where it suffices: n near copies have up to n * (n - 1) / 2 links.
+    """
+    least, texts = exact_share(threshold), ids_and_texts(docs)
+    profiles, sets = _profiles_and_sets(texts, width)
+    groups = _stored_groups(texts, sets, least, width, group_sets).withColumn("labels", F.col("members"))
+
+    def links_within(group: TokenGroup) -> tuple[np.ndarray, ...]:
+        rows, columns, similarities = group.inner_links(least)
+        return group.members[rows], group.members[columns], similarities
+
+    schema, across = f"{_ENDS}, similarity double", functools.partial(links_between, threshold=least)
+    links = _for_each(groups.select(F.struct(*TokenGroup._fields).alias("whole")), links_within, schema)
+    links = links.union(_for_each(_qualifying_pairs(groups, least), across, schema))
+    for end in "ab":
+        links = links.join(sets.selectExpr(f"set_id AS {end}", f"doc_id AS {end}_id"), end)
+    links = links.selectExpr("least(a_id, b_id) AS doc_id", "greatest(a_id, b_id) AS other_id", "similarity")
+    copies = sets.join(profiles.selectExpr(*_SET_KEY, "doc_id AS other_id"), _SET_KEY)
+    return links.union(copies.select("doc_id", "other_id", F.lit(1.0)).distinct()).where("doc_id < other_id")
+
+
 def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, unchanged, but for the documents that have a smaller ``doc_id`` in their component."""
     copies = near_duplicate_components(docs, threshold).where("component_id < doc_id").select("doc_id")
@@ -95,6 +134,17 @@ def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_components(DOCUMENTS.load(spark, data_dir))
 
 
+def _profiles_and_sets(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    profiles = materialize(_profiles(texts, width), "profiles")
+    return profiles, materialize(_distinct_sets(profiles, _unique_shingles(texts, profiles, width)), "sets")
+
+
+def _stored_groups(texts: DataFrame, sets: DataFrame, threshold: Fraction, width: int, group_sets: int) -> DataFrame:
+    can_link = _reaches(F.col("n_shingles") - F.col("n_unique"), threshold, F.col("n_shingles"))
+    seats = materialize(_seats(sets.where(can_link), group_sets), "seats")
+    return materialize(_build_groups(join_by_id(texts, seats), threshold, width), "groups")
+
+
 def _profiles(texts: DataFrame, width: int) -> DataFrame:
     """Each row's set in brief: its size, a 128-bit digest, and its smallest hashes as a ``sketch``."""
 
@@ -197,8 +247,7 @@ def _build_groups(seated: DataFrame, threshold: Fraction, width: int) -> DataFra
             for first, end in itertools.pairwise(run_bounds(batch["group"].to_numpy())):
                 rows = first + np.flatnonzero(is_meant[first:end])
                 group = TokenGroup.of(ids[rows], [sets.of(row).view(np.int64) for row in rows])
-                group = group._replace(labels=group.inner_labels(threshold))
-                built.append(group.only(~is_guest[rows]).as_row())
+                built.append(group.labelled(threshold).only(~is_guest[rows]).as_row())
             yield pa.RecordBatch.from_pylist(built, schema)
 
     # A leader in its own group takes one seat, the first.
@@ -230,8 +279,7 @@ def _overlapping_parts(groups: DataFrame, threshold: Fraction) -> DataFrame:
     columns = matrix.groupBy("token").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("group")).alias("column"))
     shared = matrix.join(materialize(columns.where("n > 1"), "columns"), "token").groupBy("group")
     shared = shared.agg(F.sort_array(F.collect_list(F.struct("token", "n", "column"))).alias("shared"))
-    enough = F.size("shared").cast("bigint") * threshold.denominator >= threshold.numerator * F.array_min("sizes")
-    rows = groups.join(shared, "group").where(enough)
+    rows = groups.join(shared, "group").where(_reaches(F.size("shared"), threshold, F.array_min("sizes")))
     ddl = f"group bigint, part struct<{GROUP_COLUMNS}>, probes {PROBES}"
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
@@ -250,11 +298,12 @@ def _overlapping_parts(groups: DataFrame, threshold: Fraction) -> DataFrame:
     return rows.select("group", whole, "shared.token", "shared.n", "shared.column").mapInArrow(narrow, ddl)
 
 
-def _links_between_groups(overlapping: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links between the labels ``a`` and ``b``, from opening each pair of groups whose probes meet.
+def _qualifying_pairs(groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """The overlapping parts of each pair of groups whose probes meet.
 
     In every column one label prevails, and probes with that label need not meet each other.
     """
+    overlapping = materialize(_overlapping_parts(groups, threshold), "overlapping")
     probes = overlapping.select("group", F.inline("probes"))
     votes = probes.where(F.col("label") != MIXED).groupBy("column", "label").count()
     prevailing = votes.groupBy("column").agg(F.max(F.struct("count", "label"))["label"].alias("label"))
@@ -263,12 +312,24 @@ def _links_between_groups(overlapping: DataFrame, threshold: Fraction) -> DataFr
                    AND a.least_size <= b.reach AND b.least_size <= a.reach"""
     pairs = others.alias("a").join(probes.alias("b"), "column").where(can_meet)
     pairs = pairs.selectExpr("least(a.group, b.group) AS one", "greatest(a.group, b.group) AS other").distinct()
+    for side in ("one", "other"):
+        pairs = pairs.join(overlapping.selectExpr(f"group AS {side}", f"part AS {side}_part"), side)
+    return pairs.select("one_part", "other_part")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _for_each(groups: DataFrame, function: Callable[..., tuple[np.ndarray, ...]], schema: str) -> DataFrame:
+    """The columns that ``function`` returns for the one or two :class:`TokenGroup` structs of each row."""
+    names = StructType.fromDDL(schema).fieldNames()
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links = [links_between(*map(TokenGroup.from_row, pair), threshold) for pair in zip(*batch.columns)]
-            yield pa.record_batch(list(np.concatenate(links).T), ["a", "b"])
+            for row in zip(*batch.columns):
+                columns = function(*map(TokenGroup.from_row, row))
+                if len(columns[0]):
+                    yield pa.record_batch(list(columns), names)
 
-    for side in ("one", "other"):
-        pairs = pairs.join(overlapping.selectExpr(f"group AS {side}", f"part AS {side}_part"), side)
-    return pairs.select("one_part", "other_part").mapInArrow(compare, "a bigint, b bigint")
+    return groups.mapInArrow(apply, schema)
+
+
+def _reaches(part: Column, share: Fraction, whole: Column) -> Column:
+    return part.cast("bigint") * share.denominator >= share.numerator * whole

@@ -2,6 +2,7 @@
 
 import itertools
 import string
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
@@ -66,6 +67,13 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> ShingleSets:
     return ShingleSets(hashes[is_first], offsets - np.searchsorted(np.flatnonzero(~is_first), offsets))
 
 
+def exact_share(threshold: float) -> Fraction:
+    """A similarity threshold as a fraction, so that counts of shingles are held against it without rounding."""
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flatten(texts)
     # A gap goes before and after each text, and enough padding behind all to read eight bytes anywhere.

@@ -33,7 +33,9 @@ BLOCK_TOKENS = 1 << 20
 BLOCKS_PER_SEGMENT = 8
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
-_CODED = "part int, start_in_part bigint, doc_ids array<bigint>, lengths array<bigint>, frequencies binary, coded binary"
+_CODED = (
+    "part int, start_in_part bigint, doc_ids array<bigint>, lengths array<bigint>, frequencies binary, coded binary"
+)
 _BLOCKS = f"{_CODED}, n_tokens bigint, first_doc_id bigint, last_doc_id bigint"
 _PARTS = "part int, part_start bigint, part_tokens bigint"
 # Coded bytes do not compress, and small row groups let a reader skip to the blocks that it needs.

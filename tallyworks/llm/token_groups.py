@@ -1,7 +1,7 @@
 """A group of similar sets: the union of their tokens, and which member has which of them."""
 
-import math
 import zlib
+from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ PROBES = "array<struct<column bigint, label bigint, least_size bigint, reach big
 # Stands for any label but a group's most common one.
 MIXED = -1
 
-_TOKENS_PER_PRODUCT = 4096
+_CELLS_PER_SLAB = 1 << 21
 
 
 class TokenGroup(NamedTuple):
@@ -65,13 +65,17 @@ class TokenGroup(NamedTuple):
         member, token = np.divmod(self.cells, len(self.tokens))
         return self.part(keep_members, np.bincount(token[keep_members[member]], minlength=len(self.tokens)) > 0)
 
-    def inner_labels(self, threshold: Fraction) -> np.ndarray:
-        """For each member, the first member that it is connected to by links within the group."""
+    def inner_links(self, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of both members, and the similarity, of each link within the group."""
+        shared = self.part(np.ones(len(self.members), bool), np.bincount(self.cells % len(self.tokens)) > 1)
+        rows, columns, similarities = _links(shared, shared, threshold)
+        return rows[rows < columns], columns[rows < columns], similarities[rows < columns]
+
+    def labelled(self, threshold: Fraction) -> "TokenGroup":
+        """The group with each member labelled by the first one that links within the group connect it to."""
         if len(self.members) == 1:
-            return self.members
-        is_shared = np.bincount(self.cells % len(self.tokens)) > 1
-        shared = self.part(np.ones(len(self.members), bool), is_shared)
-        return self.members[_first_reachable(*np.nonzero(_links(shared, shared, threshold)), len(self.members))]
+            return self
+        return self._replace(labels=self.members[_first_reachable(*self.inner_links(threshold)[:2], len(self.members))])
 
     def probes(self, n_groups: np.ndarray, columns: np.ndarray, threshold: Fraction) -> list[dict]:
         """The columns of the token-group matrix in which the members must look for partners.
@@ -101,44 +105,60 @@ class TokenGroup(NamedTuple):
         return self.part(_at_least(self.overlaps(keep_tokens), threshold, self.sizes), keep_tokens)
 
 
-def links_between(left: TokenGroup, right: TokenGroup, threshold: Fraction) -> np.ndarray:
+def links_between(left: TokenGroup, right: TokenGroup, threshold: Fraction) -> tuple[np.ndarray, ...]:
+    """Both members, and the similarity, of every link between two groups."""
+    left, right = _opened(left, right, threshold)
+    rows, columns, similarities = _links(left, right, threshold)
+    return left.members[rows], right.members[columns], similarities
+
+
+def bridges_between(left: TokenGroup, right: TokenGroup, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of labels, at most one per label, that connect all that the links between two groups connect.
 
-    A member's overlap with the other group's union bounds its overlap with each set in that group.
-    Only members whose bound reaches the threshold are compared, and only if not yet connected.
+    Members that both have the most common label are connected already, and are not compared.
     """
-    in_right, in_left = np.isin(left.tokens, right.tokens, True), np.isin(right.tokens, left.tokens, True)
-    left, right = left.qualifying(in_right, threshold), right.qualifying(in_left, threshold)
-    if len(left.members) == 0 or len(right.members) == 0:
-        return np.empty((0, 2), np.int64)
+    left, right = _opened(left, right, threshold)
     labels = np.concatenate([left.labels, right.labels])
-    common, labels, every_token = _most_common(labels), sorted_distinct(labels), np.ones(len(left.tokens), bool)
-    ends = []
-    for in_left, in_right in ((left.labels != common, right.sizes > 0), (left.labels == common, right.labels != common)):
+    if len(left.members) == 0 or len(right.members) == 0:
+        return labels[:0], labels[:0]
+    is_left_common, is_right_common = np.split(labels == _most_common(labels), [len(left.labels)])
+    labels, every_token, ends = sorted_distinct(labels), np.ones(len(left.tokens), bool), []
+    for in_left, in_right in ((~is_left_common, right.sizes > 0), (is_left_common, ~is_right_common)):
         some, others = left.part(in_left, every_token), right.part(in_right, every_token)
-        rows, columns = np.nonzero(_links(some, others, threshold))
+        rows, columns, _ = _links(some, others, threshold)
         ends.append([np.searchsorted(labels, some.labels)[rows], np.searchsorted(labels, others.labels)[columns]])
     firsts = labels[_first_reachable(*np.hstack(ends), len(labels))]
-    return np.column_stack([labels, firsts])[labels != firsts]
+    return labels[labels != firsts], firsts[labels != firsts]
+
+
+def _opened(left: TokenGroup, right: TokenGroup, threshold: Fraction) -> tuple[TokenGroup, TokenGroup]:
+    """The common tokens of two groups, and the members that can link across them.
+
+    A member's overlap with the other group's union bounds its overlap with each set in that group.
+    """
+    in_right, in_left = np.isin(left.tokens, right.tokens, True), np.isin(right.tokens, left.tokens, True)
+    return left.qualifying(in_right, threshold), right.qualifying(in_left, threshold)
 
 
-def _links(left: TokenGroup, right: TokenGroup, threshold: Fraction) -> np.ndarray:
-    """For two groups with the same tokens, whether each pair of members reaches the Jaccard threshold."""
+def _links(left: TokenGroup, right: TokenGroup, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For two groups with the same tokens, the places and Jaccard similarity of the pairs that reach the threshold."""
     common = np.zeros((len(left.members), len(right.members)), np.int64)
     if common.size:
-        for some, others in zip(_dense_slabs(left), _dense_slabs(right)):
+        width = _CELLS_PER_SLAB // max(common.shape) + 1
+        for some, others in zip(_dense_slabs(left, width), _dense_slabs(right, width)):
             common += (some @ others.T).astype(np.int64)
-    return _at_least(common, threshold, left.sizes[:, None] + right.sizes - common)
+    union = left.sizes[:, None] + right.sizes - common
+    linked = np.nonzero(_at_least(common, threshold, union))
+    return *linked, common[linked] / union[linked]
 
 
-def _dense_slabs(group: TokenGroup):
-    """The members against a few thousand tokens at a time, as matrices of zeros and ones."""
+def _dense_slabs(group: TokenGroup, width: int) -> Iterator[np.ndarray]:
+    """The members against ``width`` tokens at a time, as matrices of zeros and ones."""
     member, token = np.divmod(group.cells, max(len(group.tokens), 1))
-    slab_of, place = np.divmod(token, _TOKENS_PER_PRODUCT)
-    for number in range(math.ceil(len(group.tokens) / _TOKENS_PER_PRODUCT)):
-        slab = np.zeros((len(group.members), min(len(group.tokens), _TOKENS_PER_PRODUCT)), np.float32)
-        inside = slab_of == number
-        slab[member[inside], place[inside]] = 1
+    for first in range(0, len(group.tokens), width):
+        slab = np.zeros((len(group.members), min(len(group.tokens) - first, width)), np.float32)
+        inside = (token >= first) & (token < first + width)
+        slab[member[inside], token[inside] - first] = 1
         yield slab
 
 

@@ -3,10 +3,12 @@
 import random
 from collections.abc import Iterable
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.builders import table
+from tests.comparing import SPARK_TYPES, assert_same_rows
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = "score label group row length size end number word bits path features matches ids shard".split()
@@ -54,3 +56,13 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 
 def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("clash") for name in CLASHING_NAMES})
+
+
+def assert_matches_statement(result: DataFrame, statement: str, data_dir: str) -> None:
+    """The same column names, types and rows as DuckDB gets from a corpus folder."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        expected = connection.sql(statement)
+        assert result.dtypes == [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        assert_same_rows(result.collect(), expected.fetchall())

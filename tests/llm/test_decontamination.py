@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from tallyworks.llm.decontamination import (
+    CONTAMINATED_DOCUMENTS_SQL,
     contaminated_documents,
     drop_contaminated,
     find_benchmark_items,
@@ -13,7 +14,7 @@ from tallyworks.llm.decontamination import (
 from tallyworks.llm.tables import BENCHMARK, DOCUMENTS
 from tests.builders import table
 from tests.comparing import in_order, rows_of
-from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes, words
+from tests.llm.corpus import ODD_ROWS, assert_matches_statement, documents, prose, with_clashes, words
 
 
 def plain_matches(docs, items):
@@ -61,5 +62,7 @@ def test_only_contaminated_documents_go(spark):
 def test_the_sample_corpus(spark, small_dir):
     docs = DOCUMENTS.load(spark, small_dir).select("doc_id", "text").collect()
     leaking = {match[0] for match in plain_matches(docs, BENCHMARK.load(spark, small_dir).collect())}
-    flags = {row.doc_id: row.contaminated for row in contaminated_documents(spark, small_dir).collect()}
+    result = contaminated_documents(spark, small_dir)
+    assert_matches_statement(result, CONTAMINATED_DOCUMENTS_SQL, small_dir)
+    flags = {row.doc_id: row.contaminated for row in result.collect()}
     assert leaking and flags == {row.doc_id: row.doc_id in leaking for row in docs}

@@ -50,7 +50,8 @@ def test_unknown_languages_are_rejected_and_other_rows_are_unchanged(spark, mode
 def test_false_positives_of_crowded_filters_are_taken_off(spark, training):
     crowded = fit_language_model(training, slot_bits=11)
     assert np.all(crowded.false_positive_rates() > 0.4)
-    (lang, score), (_, by_chance) = predictions(spark, [prose(99, 9, "abcd"), prose(999, 9, "жзийклмнопрстуф")], crowded)
+    texts = [prose(99, 9, "abcd"), prose(999, 9, "жзийклмнопрстуф")]
+    (lang, score), (_, by_chance) = predictions(spark, texts, crowded)
     assert lang == "l00" and score > 0.8 and by_chance < 0.25
 
 

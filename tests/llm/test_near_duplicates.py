@@ -9,12 +9,19 @@ from hypothesis import strategies as st
 
 from tallyworks.llm import joins
 from tallyworks.llm.components import connected_components
-from tallyworks.llm.near_duplicates import drop_near_duplicates, duplicate_components, near_duplicate_components
+from tallyworks.llm.near_duplicates import (
+    DUPLICATE_COMPONENTS_SQL,
+    drop_near_duplicates,
+    duplicate_components,
+    near_duplicate_components,
+    similar_pairs,
+)
 from tallyworks.llm.shingles import shingle_sets
-from tallyworks.llm.tables import DOCUMENTS
 from tests.builders import table
 from tests.comparing import in_order, rows_of
-from tests.llm.corpus import ODD_ROWS, documents, edited, prose, words
+from tests.llm.corpus import ODD_ROWS, assert_matches_statement, documents, edited, prose, words
+
+FRAGMENTS = ["a", "A", "É", " ", "\x0b", "\x00", "\xa0", "b" * 8, "c" * 33]
 
 
 def plain_shingles(text, width=5):
@@ -45,7 +52,7 @@ def hard_texts():
     return texts
 
 
-@given(st.lists(st.lists(st.sampled_from(["a", "A", "É", " ", "\x0b", "\x00", "\xa0", "b" * 8, "c" * 33])).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
 def test_hashed_shingles_overlap_like_real_ones(texts):
     hashed = shingle_sets(pa.array([text.encode() for text in texts], pa.binary()), width=3)
     for a, b in itertools.combinations_with_replacement(range(len(texts)), 2):
@@ -67,6 +74,18 @@ def test_small_sets_from_a_small_vocabulary(spark, threshold):
     assert rows_of(found) == plain_components(rows, threshold, width=1)
 
 
+def test_pairs_equal_those_of_all_pairs(spark):
+    rows, first_with, expected = list(enumerate([*hard_texts(), None, "", "x", "X"])), {}, []
+    for doc_id, text in rows:
+        shingles = frozenset(plain_shingles(text))
+        if shingles and first_with.setdefault(shingles, doc_id) != doc_id:
+            expected.append((first_with[shingles], doc_id, 1.0))
+    for a, b in itertools.combinations(first_with, 2):
+        if 4 * len(a & b) >= 3 * len(a | b):
+            expected.append((first_with[a], first_with[b], len(a & b) / len(a | b)))
+    assert rows_of(similar_pairs(documents(spark, [*rows, rows[-1], (None, "x")]), group_sets=7)) == in_order(expected)
+
+
 def test_one_document_of_each_component_stays(spark):
     original = words(100, seed=1)
     rows = [(5, " ".join(original)), (2, edited(original, 1, 1)), (7, prose(9, 2)), (8, None), (9, None), (None, "x")]
@@ -79,8 +98,7 @@ def test_no_documents_give_no_components(spark):
 
 
 def test_the_sample_corpus(spark, small_dir):
-    rows = DOCUMENTS.load(spark, small_dir).select("doc_id", "text").collect()
-    assert rows_of(duplicate_components(spark, small_dir)) == plain_components(rows)
+    assert_matches_statement(duplicate_components(spark, small_dir), DUPLICATE_COMPONENTS_SQL, small_dir)
 
 
 def test_a_long_chain_and_a_hub_are_contracted(spark):
