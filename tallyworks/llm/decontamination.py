@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import ids_and_texts, in_portions, ranges, row_numbers, sorted_distinct, utf8
+from tallyworks.llm.arrays import ids_and_texts, in_portions, ranges, rank_in_run, row_numbers, sorted_distinct, utf8
 from tallyworks.llm.joins import without_ids
 from tallyworks.llm.shingles import ShingleSets, exact_share, shingle_sets
 from tallyworks.llm.tables import BENCHMARK, DOCUMENTS
@@ -35,6 +35,7 @@ BLOCK_BYTES = 32 << 20
 _MATCHES = "doc_id bigint, item_id bigint, shared_shingles bigint, item_shingles bigint"
 _ITEM_OVERHEAD_BYTES = 16
 _FILTER_BITS = 22
+_TEMPLATE_ITEMS = 8
 _ASCII_MARKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # The spaces and punctuation of Latin-1, of the General Punctuation block and of CJK text.
 _OTHER_MARKS = re.compile("[\u00a0-\u00bf\u2000-\u206f\u3000-\u3003]")
@@ -65,18 +66,25 @@ class _Partition(NamedTuple):
 
 
 class ContainmentIndex:
-    """The items of one block, partitioned by size. Having all their hashes, it serves every signature length."""
+    """The items of one block, partitioned by size. Holding their hashes unbinned, it serves every signature length.
+
+    Wording that many items share would make all of them candidates for every text that has it. It is left
+    out as far as a match must still share some other shingle, and the signatures grow to make up for that.
+    """
 
     def __init__(self, items: ShingleSets, threshold: Fraction):
         self._items = items
         self._needed = -(-items.sizes() * threshold.numerator // threshold.denominator)
         self._is_used = np.zeros(1 << _FILTER_BITS, bool)
         self._is_used[_filter_slots(items.hashes)] = True
-        order = np.argsort(items.hashes)
-        hashes, owners = items.hashes[order], row_numbers(items.offsets)[order]
+        owners = row_numbers(items.offsets)
+        is_template = _template_shingles(items.hashes, owners, most=self._needed - 1)
+        still_shared = self._needed - np.bincount(owners[is_template], minlength=len(self._needed))
+        order = np.flatnonzero(~is_template)[np.argsort(items.hashes[~is_template])]
+        hashes, owners = items.hashes[order], owners[order]
         classes = _size_class(items.sizes())[owners]
         members = (classes == size_class for size_class in sorted_distinct(classes))
-        self._partitions = [_Partition(self._needed[owners[m]].min(), hashes[m], owners[m]) for m in members]
+        self._partitions = [_Partition(still_shared[owners[m]].min(), hashes[m], owners[m]) for m in members]
 
     def search(self, docs: ShingleSets) -> Iterator[tuple[int, int, int, int]]:
         """Each document and item it contains, with the shingles they share and those that the item has."""
@@ -167,6 +175,14 @@ def _search_block(texts: DataFrame, items: pa.Table, threshold: Fraction) -> Dat
     return texts.mapInArrow(search, _MATCHES)
 
 
+def _template_shingles(hashes: np.ndarray, owners: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Marks, up to the ``most`` for each item, its commonest shingles among those that many items have."""
+    _, kinds, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    rank = np.empty(len(hashes), np.int64)
+    rank[np.lexsort((-counts[kinds], owners))] = rank_in_run(owners)
+    return (counts[kinds] >= _TEMPLATE_ITEMS) & (rank < most[owners])
+
+
 def _plain_shingles(texts: pa.Array | pa.ChunkedArray) -> ShingleSets:
     return shingle_sets(pa.array([_plain(text) for text in texts.to_pylist()], pa.large_binary()))
 

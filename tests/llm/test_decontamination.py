@@ -45,6 +45,14 @@ def test_matches_equal_those_of_all_pairs(spark, block_bytes):
     assert rows_of(found) == plain_matches(rows, items)
 
 
+def test_items_from_one_template_are_told_apart_and_none_is_lost(spark):
+    template = prose(30, seed=1)
+    items = [(number, f"{template} {prose(number % 25, 100 + number)}") for number in range(100)]
+    rows = [(1, f"{prose(5000, 2)} {template}"), (2, f"{items[24][1]} {prose(5000, 3)}")]
+    found = find_benchmark_items(documents(spark, rows), table(spark, items, BENCHMARK.schema))
+    assert rows_of(found) == plain_matches(rows, items)
+
+
 def test_signatures_grow_with_the_document_and_shrink_with_the_item():
     sizes = np.array([4, 14])
     assert signature_bits(sizes, least_shared=200).tolist() == [3, 13]
