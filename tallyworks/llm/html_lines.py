@@ -10,10 +10,10 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
 _TEXT_BLOCKS = set(
     "address blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li ol p pre summary "
-    "tbody td tfoot th thead tr ul".split()
+    "tbody tfoot th thead tr ul".split()
 )
 _CONTAINERS = set(
-    "article aside body center details dialog div fieldset footer form header main menu nav section table".split()
+    "article aside body center details dialog div fieldset footer form header main menu nav section table td".split()
 )
 _FURNITURE = set(
     "aside audio button canvas dialog footer form header menu nav object select svg template video".split()

@@ -19,6 +19,8 @@ WINDOW_LINES = 3
 SURGE_CHARS = 80
 # Without a headline to go by, a stretch next to the main one is kept if it has this share of its text.
 COMPANION_SHARE = 0.5
+# Article elements without the headline and with less than this share of the text are only teasers.
+MARKED_SHARE = 0.3
 
 
 def extract_main_text(pages: DataFrame, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> DataFrame:
@@ -65,9 +67,7 @@ def main_blocks(lines: list[Line], window: int = WINDOW_LINES, surge: int = SURG
                 start, stop = min(start, stretches[other].start), max(stop, stretches[other].stop)
     in_stretches = {number for stretch in stretches for number in range(stretch.start, stretch.stop)}
     blocks = [lines[n] for n in range(start, stop) if weights[n] or (lines[n].text and n in in_stretches)]
-    if not any(line.is_heading for line in blocks):
-        blocks[:0] = [line for line in lines[:start] if line.is_heading][-1:]
-    return [line.text for line in blocks]
+    return [line.text for line in _from_headline(blocks, [line for line in lines[:start] if line.text][-window:])]
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +75,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(PAGES.load(spark, data_dir)).select("page_id", "url", "text", "n_chars")
 
 
+def _from_headline(blocks: list[Line], just_before: list[Line]) -> list[Line]:
+    """The blocks, made to start at their headline if that stands just before them or early among them."""
+    first = next((number for number, line in enumerate(blocks) if line.is_heading), None)
+    if first is None:
+        return [line for line in just_before if line.is_heading][-1:] + blocks
+    is_early = 2 * _plain_length(blocks[:first]) < _plain_length(blocks)
+    return blocks[first:] if is_early and not blocks[first].article else blocks
+
+
 def _within_articles(lines: list[Line]) -> list[Line]:
     """If the page marks articles, their lines: each article as one container without inner breaks."""
     marked: list[Line] = []
@@ -83,7 +92,12 @@ def _within_articles(lines: list[Line]) -> list[Line]:
             if marked and marked[-1].article != line.article:
                 marked.append(Line(""))
             marked.append(line._replace(depth=1))
-    return marked
+    has_headline = any(line.is_heading for line in marked)
+    return marked if has_headline or _plain_length(marked) >= MARKED_SHARE * _plain_length(lines) else []
+
+
+def _plain_length(lines: list[Line]) -> int:
+    return sum(max(len(line.text) - line.linked, 0) for line in lines)
 
 
 def _stretches(weights: list[int], window: int, surge: int) -> Iterator[slice]:

@@ -30,6 +30,9 @@ LAYOUTS = {
     "advert inside": "<div>" + BODY.replace("<p>So", f'<div class="ad"><div>{OTHER}</div></div><p>So') + "</div>",
     "comments inside": f'<main><article>{BODY}<section id="comments"><article>{OTHER}</article></section></article>',
     "teaser beside": f"<main><article>{BODY}</article><article><p>Read on about other things.</p></article></main>",
+    "only teasers are articles": f"<div>{BODY}</div><div><article><h2>More</h2><p>Read on.</p></article></div>",
+    "notice before the headline": f"<body><div>We use biscuits to improve this site.</div>{BODY}</body>",
+    "text in a side cell": f"<table><tr><td>{BODY}<td><h3>About us</h3><p>{OTHER}</table>",
     "scripts": f'<title>{OTHER}</title><SCRIPT>x = "</p>{OTHER}"</Script ><!-- <p>{OTHER} --><style>p</style>{BODY}',
     "hidden and forms": f'<div hidden>{OTHER}</div><p style="display: none">{OTHER}<form>{OTHER}</form>{BODY}',
     "cut off": f"<html><body><article>{BODY}<script>{OTHER}",
