@@ -122,7 +122,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged, whose text scores at least ``min_score`` in a learned language."""
+    """The rows, unchanged, whose text scores at least ``min_score`` in a learned language.
+
+    A model without any language has no grounds to reject a text, unless it is null or has no letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return in_small_batches(docs).where(model.predict("text")["score"] >= min_score)
 
 

@@ -60,6 +60,8 @@ def test_nothing_to_learn_from(spark):
     model = fit_language_model(empty)
     assert predictions(spark, ["text"], model) == [("und", 0.0)]
     assert identify_languages(empty, model).collect() == []
+    kept = keep_known_languages(documents(spark, [(1, "é"), (2, "42"), (3, None)]), model)
+    assert [row.doc_id for row in kept.collect()] == [1]
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, small_dir):
