@@ -20,7 +20,7 @@ from tallyworks.sources.workspace import materialize
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are written in one of the languages that the non-null ``lang`` values teach.
 
-    Texts that are null, have no letter or resemble none of them go; if no language is given, all do.
+    Texts that are null or have no letter go, and so do those that resemble none of the languages, if any is given.
     """
     return keep_known_languages(docs, fit_language_model(docs))
 
