@@ -110,7 +110,8 @@ class _Descent:
 
         receiver, own_slot = split_nodes(sorted_distinct(to_block << SLOT_BITS | split_nodes(sources[told])[1]))
         yield parcels("requests", block, records(_REQUEST, own_slot, receiver))
-        holder, slot = split_nodes(sorted_distinct(targets[is_link]))
+        # A node belongs to its own neighbourhood, whether or not another in its block links to it.
+        holder, slot = split_nodes(sorted_distinct(np.append(targets[is_link], sources[:: self.degree])))
         yield parcels("requests", holder, records(_REQUEST, slot, np.full(len(slot), block)))
         yield parcels("floors", block, lists["scores"][:, -1].astype("<f4"))
 
