@@ -2,11 +2,16 @@
 
 Each query keeps a beam of the best nodes that it has met. In one hop it follows the links of all that
 are new in its beam, is scored against the nodes they lead to, and keeps the best. It is done when a hop
-changes nothing. The queries travel to the blocks of the graph; no vector is broadcast.
+changes nothing. The queries travel to the blocks of the graph, which is never broadcast.
+
+The larger the index, the less a beam of one width finds. A sample of the queries is therefore also
+scored against every vector, and the beam is widened until the search finds enough of their neighbours.
 """
 
 import math
+import warnings
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +27,31 @@ from tallyworks.sources.workspace import materialize
 
 NEIGHBOURS = 20
 BEAM = 64
+MAX_BEAM = 4096
 QUERY_EVERY = 20
+RECALL_SAMPLE = 400
+# Enough above 0.9 that the error of the sample does not hide a recall below that.
+MIN_RECALL = 0.92
 
 _ENTRY_NODES = 4
 _QUERIES_PER_PRODUCT = 256
 _PAIRS_PER_PRODUCT = 1024
-_QUERIES_PER_SENDING = 4096
+_VISITS_PER_SENDING = 32_768
 # A query receives far more offers in one step than a node of the graph does, so its blocks hold fewer.
 _QUERY_WEIGHT = 8
+_FOUND = "query bigint, node bigint, score double"
 _VISIT = np.dtype([("query", "<i8"), ("slot", "<u2")])
 _OFFER = np.dtype([("slot", "<u2"), ("node", "<i8"), ("score", "<f8")])
 
 
+class MeasuredSearch(NamedTuple):
+    """The ``neighbours`` found, the ``beam`` that found them and their ``recall`` on a sample of the queries."""
+
+    neighbours: DataFrame
+    beam: int
+    recall: float
+
+
 def search_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = NEIGHBOURS, beam: int = BEAM) -> DataFrame:
     """For each row of ``vec_id`` and ``embedding``, the ``k`` indexed rows found with the largest inner product.
 
@@ -45,8 +63,9 @@ def search_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = NEIGHB
     rows = blocks.usable_vectors(queries).withColumn("vector", blocks.resized(graph.dimensions)).distinct()
     rows = materialize(rows, "queries")
     distinct = rows.select("vector").distinct()
+    weight = distinct.count() * _QUERY_WEIGHT * math.ceil(beam / BEAM)
     # With a multiple of the graph's blocks, a query's block determines the one in which it would be indexed.
-    copies = math.ceil(blocks.blocks_needed(distinct.count() * _QUERY_WEIGHT, graph.dimensions) / graph.n_blocks)
+    copies = math.ceil(blocks.blocks_needed(weight, graph.dimensions) / graph.n_blocks)
     n_blocks = copies * graph.n_blocks
     asked = materialize(blocks.numbered(distinct, n_blocks), "queries")
     questions = materialize(blocks.vector_parcels(asked, "questions"), "queries")
@@ -60,14 +79,75 @@ def search_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = NEIGHB
         offers = blocks.join_visitors(search.score, graph.n_blocks, visitors, graph.vectors)
         state = materialize(join(search.accept, n_blocks, offers, blocks.of_kind(state, "beams"), questions), "beams")
 
-    found = blocks.of_kind(state, "beams").mapInArrow(search.unpack, "query bigint, node bigint, score double")
+    found = blocks.of_kind(state, "beams").mapInArrow(search.unpack, _FOUND)
     return _ranked(rows.join(asked.selectExpr("vector", "node AS query"), "vector"), found, graph.members, k)
 
 
+def search_to_recall(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    k: int = NEIGHBOURS,
+    min_recall: float = MIN_RECALL,
+    beam: int = BEAM,
+    max_beam: int = MAX_BEAM,
+    sample_size: int = RECALL_SAMPLE,
+) -> MeasuredSearch:
+    """:func:`search_neighbours` for all queries, with the ``beam`` doubled until the recall is ``min_recall``.
+
+    Recall is measured against brute force on ``sample_size`` queries, where a row that ties with a true
+    neighbour counts as one. It is 1 if there is nothing to find. If the next beam would exceed
+    ``max_beam``, the last search is returned with a warning.
+    """
+    exact = _exact_neighbours(graph, queries, k, sample_size).groupBy("query_id")
+    wanted = materialize(exact.agg(F.min("score").alias("floor"), F.count("*").alias("n")), "wanted")
+    beam = max(beam, k + 1)
+    while True:
+        found = materialize(search_neighbours(graph, queries, k, beam), "neighbours")
+        recall = _recall(found, wanted)
+        if recall >= min_recall or 2 * beam > max_beam:
+            break
+        beam *= 2
+    if recall < min_recall:
+        warnings.warn(f"Recall is only {recall:.3f} with a beam of {beam}; raise the graph's degree", stacklevel=2)
+    return MeasuredSearch(found, beam, recall)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest other embeddings of every twentieth one."""
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
-    return search_neighbours(build_neighbour_graph(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return search_to_recall(build_neighbour_graph(embeddings), queries).neighbours
+
+
+def _exact_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int, sample_size: int) -> DataFrame:
+    """The true neighbours of a sample of the queries, which is sent to every block of the graph."""
+    rows = blocks.usable_vectors(queries).withColumn("vector", blocks.resized(graph.dimensions)).distinct()
+    sample = rows.orderBy(F.xxhash64("vec_id", "vector")).limit(sample_size)
+    sample = materialize(sample.withColumn("query", F.monotonically_increasing_id()), "sample")
+    asked = sample.toArrow()
+    numbers = asked["query"].to_numpy()
+    questions = asked["vector"].combine_chunks().flatten().to_numpy().reshape(-1, graph.dimensions)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, parcel in zip(batch["block"].to_pylist(), batch["records"]):
+                vectors = np.frombuffer(parcel.as_buffer(), "<f8").reshape(-1, questions.shape[1])
+                n_best = min(k + 1, len(vectors))
+                slots = np.argpartition(questions @ vectors.T, -n_best)[:, -n_best:].ravel()
+                askers = np.arange(len(slots)) // n_best
+                # Scored as in the search, so that the same pair has the same score to the last bit.
+                scores = _inner_products(questions, askers, vectors, slots)
+                columns = [numbers[askers], (block << SLOT_BITS) + slots, scores]
+                yield pa.record_batch(columns, ["query", "node", "score"])
+
+    return _ranked(sample, graph.vectors.mapInArrow(scan, _FOUND), graph.members, k)
+
+
+def _recall(found: DataFrame, wanted: DataFrame) -> float:
+    """The share of the ``n`` rows that each sampled query should find at or above its ``floor``."""
+    hits = found.join(F.broadcast(wanted), "query_id").where("score >= floor").groupBy("query_id").count()
+    share = F.sum(F.least(F.zeroifnull("count"), "n")) / F.sum("n")
+    return wanted.join(hits, "query_id", "left").agg(F.coalesce(share, F.lit(1.0))).first()[0]
 
 
 def _ranked(askers: DataFrame, found: DataFrame, members: DataFrame, k: int) -> DataFrame:
@@ -107,7 +187,7 @@ class _Search:
         """Send each query on along the links of the nodes that it visits."""
         travellers, rows, slots = self._arrivals(receive)
         links = receive("links", "<i8").reshape(-1, 2 * self.degree)
-        bounds = np.searchsorted(rows, np.arange(_QUERIES_PER_SENDING, len(travellers), _QUERIES_PER_SENDING))
+        bounds = np.searchsorted(rows, rows[_VISITS_PER_SENDING::_VISITS_PER_SENDING])
         for some_rows, some_slots in zip(np.split(rows, bounds), np.split(slots, bounds)):
             is_link = links[some_slots] != NO_NODE
             yield from self._send(travellers, np.repeat(some_rows, is_link.sum(axis=1)), links[some_slots][is_link])

@@ -6,7 +6,7 @@ import pytest
 
 from tallyworks.llm import vector_blocks
 from tallyworks.llm.neighbour_graph import build_neighbour_graph
-from tallyworks.llm.neighbour_search import nearest_embeddings, search_neighbours
+from tallyworks.llm.neighbour_search import nearest_embeddings, search_neighbours, search_to_recall
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import with_clashes
 
@@ -37,7 +37,9 @@ def test_a_small_odd_table_is_searched_exactly(spark):
     good = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0]), (4, [0.0, -1.0]), (5, [-3e30, 1e-30]), (6, [2.0, 0.0])]
     bad = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = embeddings(spark, [*good[:-1], (6, [2.0]), good[0], (None, [1.0, 1.0]), *enumerate(bad, 10)])
-    assert_same_rows(search_neighbours(build_neighbour_graph(rows), rows).collect(), brute_force(good, good, 20))
+    search = search_to_recall(build_neighbour_graph(rows), rows)
+    assert_same_rows(search.neighbours.collect(), brute_force(good, good, 20))
+    assert search.recall == 1
 
 
 @pytest.mark.parametrize("shape", ["clusters", "unequal lengths", "a third are copies"])
@@ -60,10 +62,32 @@ def test_recall_for_indexed_and_new_queries(spark, monkeypatch, shape):
     assert recall(found, brute_force(queries, indexed, 10)) >= 0.95
 
 
+def test_nodes_that_have_no_link_within_their_block_are_indexed(spark):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(600, 8)).tolist()))
+    graph = build_neighbour_graph(embeddings(spark, rows), degree=2, tolerance=0.4)
+    links = np.concatenate([np.frombuffer(row.records, "<i8") for row in graph.links.collect()]).reshape(600, -1)
+    assert graph.n_blocks > 2 * graph.degree
+    assert (links != vector_blocks.NO_NODE).any(axis=1).all()
+
+
+def test_the_beam_widens_until_the_measured_recall_suffices(spark):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(2000, 32)).tolist()))
+    graph, queries = build_neighbour_graph(embeddings(spark, rows), degree=10), embeddings(spark, rows[::20])
+    exact = brute_force(rows[::20], rows, 10)
+
+    with pytest.warns(UserWarning, match="Recall is only"):
+        narrow = search_to_recall(graph, queries, k=10, beam=14, max_beam=14)
+    assert narrow.recall == pytest.approx(recall(narrow.neighbours.collect(), exact)) and narrow.recall < 0.9
+
+    widened = search_to_recall(graph, queries, k=10, beam=14, sample_size=60)
+    assert widened.beam > 14 and recall(widened.neighbours.collect(), exact) >= 0.9
+
+
 def test_nothing_is_found_in_an_empty_index_or_for_no_query(spark):
     one, none = embeddings(spark, [(1, [1.0])]), embeddings(spark, [])
-    assert search_neighbours(build_neighbour_graph(none), one).collect() == []
-    assert search_neighbours(build_neighbour_graph(one), none).collect() == []
+    for indexed, queries in [(none, one), (one, none)]:
+        search = search_to_recall(build_neighbour_graph(indexed), queries)
+        assert search.neighbours.collect() == [] and search.recall == 1
 
 
 def test_recall_on_the_sample_embeddings(spark, large_dir):
