@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.concurrency import side_by_side
+from tallyworks.operators.placement import cached
 from tallyworks.plans.census.terms import AGE, SECTION, has_plausible_age, people
 from tallyworks.sources.tables import CENSUS
 from tallyworks.sources.workspace import materialize
@@ -56,9 +57,11 @@ def _with_clusters(profiles: DataFrame, k: int) -> DataFrame:
 
     def fit(seed: int) -> KMeansModel:
         k_means = KMeans(k=kinds, weightCol="count", predictionCol="cluster", initSteps=k, maxIter=100, seed=seed)
-        return k_means.fit(points.withColumn("features", features))
+        return k_means.fit(training)
 
-    models = side_by_side(profiles.sparkSession, fit, range(STARTS))
+    # Given an uncached table, every start would cache a copy of its own.
+    with cached(points.select(features.alias("features"), "count")) as training:
+        models = side_by_side(profiles.sparkSession, fit, range(STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(profiles.withColumn("features", features))
 
