@@ -62,7 +62,8 @@ def final_plan(table: DataFrame) -> str:
 def shuffled_bytes_per_task(table: DataFrame) -> list[list[int]]:
     """Runs the query and gives, for each of its shuffles, the bytes that each task received."""
     table.collect()
-    shuffles, nodes = [], [table._jdf.queryExecution().executedPlan().executedPlan()]
+    plan = table._jdf.queryExecution().executedPlan()
+    shuffles, nodes = [], [plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
     while nodes:
         node = nodes.pop()
         if node.nodeName() == "ShuffleQueryStage":
