@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Container
 from typing import NamedTuple
 
 # Elements by their part in the layout. Any other is inline and leaves the line unbroken.
@@ -47,6 +48,11 @@ _FURNITURE_WORDS = set(
 )
 _LAYOUT_WORDS = {"category", "enabled", "has", "no", "tag", "with", "without"}
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
+# With one of these, as in "content-sidebar-wrap", the name may be that of a wrapper around the article too.
+_WRAPPER_WORDS = {"container", "content", "layout", "wrap", "wrapper"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# A block of this length is more than a byline or a standfirst.
+_PARAGRAPH_CHARS = 200
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -83,6 +89,8 @@ class _Element(NamedTuple):
     article: int = 0
     depth: int = 0
     first_line: int = 0
+    number: int = 0
+    may_wrap: bool = False
 
 
 def strip_markup(page: str) -> list[Line]:
@@ -90,8 +98,29 @@ def strip_markup(page: str) -> list[Line]:
 
     Broken markup is read as a browser would where that is cheap: an end tag also closes all that was
     left open inside its element, a stray one is ignored, and a lone ``<`` is text.
+
+    If no headline is left, elements around a hidden one whose names allow it are taken for wrappers,
+    provided that they prove to hold more text below the headline than all the rest of the page.
     """
-    reader, position = _LineReader(), 0
+    reader = _LineReader()
+    lines = _read(page, reader)
+    if not reader.possible_wrappers or any(line.is_heading for line in lines):
+        return lines
+    unwrapped = _read(page, _LineReader(reader.possible_wrappers))
+    return unwrapped if _body_length(unwrapped) > 2 * _body_length(lines) else lines
+
+
+def plain_length(lines: list[Line]) -> int:
+    """The characters of these lines that are not links."""
+    return sum(max(len(line.text) - line.linked, 0) for line in lines)
+
+
+def _body_length(lines: list[Line]) -> int:
+    return plain_length([line for line in lines if not line.is_heading])
+
+
+def _read(page: str, reader: "_LineReader") -> list[Line]:
+    position = 0
     while markup := _MARKUP.search(page, position):
         reader.add_text(page[position : markup.start()])
         position = markup.end()
@@ -110,7 +139,14 @@ def strip_markup(page: str) -> list[Line]:
 
 
 class _LineReader:
-    def __init__(self) -> None:
+    """Gathers the lines. Elements are numbered as they open, and the names of the ``wrappers`` are disregarded."""
+
+    def __init__(self, wrappers: Container[int] = ()) -> None:
+        self.possible_wrappers: set[int] = set()
+        self._wrappers = wrappers
+        self._n_elements = self._last_headline = self._last_reply = 0
+        self._headed_article = self._told_article = 0
+        self._ends_in_title = False
         self._lines: list[Line] = []
         self._breaks: dict[int, int] = {}
         self._open = [_Element()]
@@ -140,16 +176,26 @@ class _LineReader:
         opens_article = is_article and not self._n_open["article"]
         self._n_articles += opens_article
         self._n_open[name] += 1
-        in_furniture = outer.is_furniture and name != "main"
+        self._n_elements += 1
+        if name == "h1":
+            self._last_headline = self._n_elements
+        # An article within one that has already told its story is a reader's comment on it.
+        if is_reply := name == "article" and not opens_article and self._told_article == outer.article:
+            self._last_reply = self._n_elements
+        is_exempt = self._n_elements in self._wrappers or self._n_open["pre"] or self._n_open["code"]
+        named = set() if is_exempt else _furniture_name(name, values, in_article=outer.article > 0)
+        is_furniture = is_reply or bool(named) or _is_furniture(name, values, in_article=outer.article > 0)
         self._open.append(
             _Element(
                 name,
-                is_furniture=in_furniture or _is_furniture(name, values, in_article=outer.article > 0),
+                is_furniture=is_furniture or (outer.is_furniture and name != "main"),
                 is_link=(name == "a" and "href" in values) or outer.is_link,
                 is_heading=name == "h1" or outer.is_heading,
                 article=self._n_articles if opens_article else outer.article,
                 depth=outer.depth + (name in _CONTAINERS),
                 first_line=len(self._lines),
+                number=self._n_elements,
+                may_wrap=bool(named) and (is_article or bool(named & _WRAPPER_WORDS)),
             )
         )
 
@@ -159,6 +205,12 @@ class _LineReader:
         while self._n_open[name] > remaining >= 0:
             closed = self._open.pop()
             self._n_open[closed.name] -= 1
+            if closed.may_wrap and self._last_headline > closed.number:
+                self.possible_wrappers.add(closed.number)
+            # All that is left of a section of replies is its title.
+            if self._last_reply > closed.number and len(self._lines) == closed.first_line + 1 and self._ends_in_title:
+                self._lines.pop()
+                self._ends_in_title = False
             if closed.name in _CONTAINERS and len(self._lines) > closed.first_line:
                 self._frame(closed)
 
@@ -184,21 +236,33 @@ class _LineReader:
             inner = self._open[-1]
             if text := " ".join("".join(self._parts).split()):
                 self._lines.append(Line(text, self._linked, inner.article, inner.depth, inner.is_heading))
+                self._ends_in_title = inner.name in _HEADINGS
+                if inner.is_heading:
+                    self._headed_article = inner.article
+                elif inner.article == self._headed_article and len(text) >= _PARAGRAPH_CHARS:
+                    self._told_article = inner.article
             self._parts, self._linked = [], 0
 
 
 def _is_furniture(name: str, attributes: dict[str, str], in_article: bool) -> bool:
-    """Whether an element says that it is not main text. A header inside an article holds its headline."""
+    """Whether an element is hidden or by its kind not main text. A header inside an article holds its headline."""
     if name in _FURNITURE and not (name == "header" and in_article):
         return True
     if not attributes or name in ("html", "body", "main"):
         return False
-    if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
-        return True
+    return "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
+
+
+def _furniture_name(name: str, attributes: dict[str, str], in_article: bool) -> set[str]:
+    """The words of the first class, id or role that calls an element furniture, if any does."""
+    if not attributes or name in ("html", "body", "main"):
+        return set()
     for label in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
         words = {word.lower() for word in _NAME_WORD.findall(f"{label} {label.lower()}")}
         if in_article or words & _ARTICLE_WORDS:
             words.discard("header")
-        if words & _FURNITURE_WORDS and not words & _LAYOUT_WORDS:
-            return True
-    return False
+        # The id of a heading repeats its text, which may be about anything.
+        is_anchor = name in _HEADINGS and label == attributes.get("id") and not words <= _FURNITURE_WORDS | {"title"}
+        if words & _FURNITURE_WORDS and not words & _LAYOUT_WORDS and not is_anchor:
+            return words
+    return set()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import in_small_batches, utf8
-from tallyworks.llm.html_lines import Line, strip_markup
+from tallyworks.llm.html_lines import Line, plain_length, strip_markup
 from tallyworks.llm.tables import PAGES
 
 WINDOW_LINES = 3
@@ -80,7 +80,7 @@ def _from_headline(blocks: list[Line], just_before: list[Line]) -> list[Line]:
     first = next((number for number, line in enumerate(blocks) if line.is_heading), None)
     if first is None:
         return [line for line in just_before if line.is_heading][-1:] + blocks
-    is_early = 2 * _plain_length(blocks[:first]) < _plain_length(blocks)
+    is_early = 2 * plain_length(blocks[:first]) < plain_length(blocks)
     return blocks[first:] if is_early and not blocks[first].article else blocks
 
 
@@ -93,11 +93,7 @@ def _within_articles(lines: list[Line]) -> list[Line]:
                 marked.append(Line(""))
             marked.append(line._replace(depth=1))
     has_headline = any(line.is_heading for line in marked)
-    return marked if has_headline or _plain_length(marked) >= MARKED_SHARE * _plain_length(lines) else []
-
-
-def _plain_length(lines: list[Line]) -> int:
-    return sum(max(len(line.text) - line.linked, 0) for line in lines)
+    return marked if has_headline or plain_length(marked) >= MARKED_SHARE * plain_length(lines) else []
 
 
 def _stretches(weights: list[int], window: int, surge: int) -> Iterator[slice]:

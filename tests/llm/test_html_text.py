@@ -40,6 +40,13 @@ LAYOUTS = {
     "all in one form": f"<form action=x><nav>{MENU}</nav><div>{BODY}</div><button>Send</button></form>",
     "furniture left open": f"<nav>{MENU}<article>{BODY}</article>",
     "unmarked comments": f"<div><div>{BODY}</div></div><div><h3>Comments</h3><div><div><p>{OTHER}</div></div></div>",
+    "an article in a wrapper": f'<div class="content-sidebar-wrap"><article>{BODY}</article><aside>{OTHER}</div>',
+    "bare text in wrappers": f'<div id="nav-wrapper"><div class="ad-layout">{BODY}<p class="ad">{OTHER}</div></div>',
+    "a state of the article": f'<article class="post comments-open">{BODY}</article><div id="comments">{OTHER}</div>',
+    "a wrapped site name": f'<div class="header-wrap"><h1>Site</h1></div><div class="menu-container"><article>{BODY}',
+    "replies as inner articles": f"<article>{BODY}<section><h2>One reply</h2><article><p>{OTHER}</article></section>",
+    "an article in an article": f"<article><article>{BODY}</article></article>",
+    "the body as an inner article": "<article>" + BODY.replace("</h1>", "</h1><article>") + "</article></article>",
 }
 
 
@@ -52,6 +59,18 @@ def test_the_article_is_found(layout):
     assert text_of(LAYOUTS[layout]) == ARTICLE
 
 
+def test_code_comments_and_anchors_are_not_furniture():
+    code, anchored = '<pre>x = 1 <span class="comment"># one</span></pre>', '<h2 id="related-work">Related work</h2>'
+    page = f'<article>{BODY}{code}{anchored}<p>{OTHER}</p><h2 id="comments">Comments</h2></article>'
+    assert text_of(page) == f"{ARTICLE} x = 1 # one Related work {OTHER}"
+
+
+def test_wrapped_furniture_is_no_article():
+    furniture = f'<div class="header-wrap"><h1>Site</h1></div><div class="comments-container"><p>{OTHER}</div>'
+    assert text_of(furniture) == ""
+    assert text_of(f"{furniture}<div><p>So.</div>") == "So."
+
+
 def test_references_white_space_and_inline_markup():
     page = '<p title="a>b"> un<b>bro</b>ken &lt;p&gt;\n\t&amp;amp; &#233;&#x1F419;&nbsp;1 < 2<br>a <a href=x>link</a>.'
     assert text_of(page + f" {FIRST}") == f"unbroken <p> &amp; é🐙 1 < 2 a link. {FIRST}"
