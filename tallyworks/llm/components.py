@@ -2,12 +2,14 @@
 
 In each step every node joins the first of itself and its neighbours in a pseudo-random order, and the
 links are rewritten to the merged nodes. Even a long chain shrinks by a constant factor per step. Every
-step is stored, and both sides of each join are stored tables, so adaptive execution splits a hub.
+step is stored, and every join salts the hubs.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.llm.joins import look_up
+from tallyworks.operators.totals import join_in_pieces
 from tallyworks.sources.workspace import materialize
 
 
@@ -17,14 +19,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         ends = links.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
         first = F.when(F.xxhash64("other") < F.xxhash64("node"), F.col("other")).otherwise(F.col("node"))
-        merges = materialize(ends.groupBy("node").agg(F.min_by(first, F.xxhash64(first)).alias("root")), "merges")
-        steps.append(merges)
+        root = F.min_by(first, F.xxhash64(first)).alias("root")
+        merges = materialize(ends.groupBy("node").agg(root, F.count("*").alias("degree")), "merges")
+        steps.append(merges.drop("degree"))
         for end, other in ("ab", "ba"):
-            links = links.join(merges.withColumnRenamed("node", end), end).select(F.col("root").alias(end), other)
+            links = join_in_pieces(links, merges.withColumnRenamed("node", end), [end], "degree")
+            links = links.select(F.col("root").alias(end), other)
         links = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         links = materialize(links.distinct(), "links")
     roots = steps.pop() if steps else links.toDF("node", "root")
     for merges in reversed(steps):
-        followed = merges.join(roots.toDF("root", "final"), "root", "left")
-        roots = followed.select("node", F.coalesce("final", "root").alias("root"))
+        followed = look_up(merges, roots.toDF("root", "final"), ["root"])
+        roots = materialize(followed.select("node", F.coalesce("final", "root").alias("root")), "roots")
     return roots

@@ -1,12 +1,17 @@
-"""Joins of a table of texts with a list of some of its ids, which leave most texts where they are.
+"""Joins that leave most texts where they are, and that spread a large group of copies over many tasks.
 
-The ids are first hashed into a bitmap of fixed size, which is broadcast. Only rows that hit it are
-shuffled for the exact join. A list so long that it fills the bitmap costs more, but changes no result.
+To join texts with a list of some of their ids, the ids are first hashed into a bitmap of fixed size,
+which is broadcast. Only rows that hit it are shuffled for the exact join. A list so long that it fills
+the bitmap costs more, but changes no result.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.totals import join_in_pieces
+
 # The bitmap has so many 64-bit words at most, and is selective up to some thirty million ids.
 BITMAP_WORDS = 1 << 20
 
@@ -24,6 +29,12 @@ def without_ids(docs: DataFrame, listed: DataFrame) -> DataFrame:
     return docs.join(bitmap, is_hit, "left_anti").union(cleared)
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The left join of stored rows with a table of distinct keys. The rows are counted, and a hot key is salted."""
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return join_in_pieces(rows, counted.join(table, list(keys), "left"), keys, "_rows")
+
+
 def _bitmap_test(listed: DataFrame) -> tuple[DataFrame, Column]:
     word = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(BITMAP_WORDS))
     bit = F.expr("shiftleft(1L, hash(CAST(doc_id AS bigint)))")

@@ -35,11 +35,11 @@ from tallyworks.llm.arrays import (
     unflatten,
 )
 from tallyworks.llm.components import connected_components
-from tallyworks.llm.joins import join_by_id, without_ids
+from tallyworks.llm.joins import join_by_id, look_up, without_ids
 from tallyworks.llm.shingles import SHINGLE_WORDS, exact_share, shingle_sets
 from tallyworks.llm.tables import DOCUMENTS
 from tallyworks.llm.token_groups import GROUP_COLUMNS, MIXED, PROBES, TokenGroup, bridges_between, links_between
-from tallyworks.operators.totals import with_group_totals
+from tallyworks.operators.totals import join_in_pieces, with_group_totals
 from tallyworks.sources.workspace import materialize
 
 THRESHOLD = 0.75
@@ -93,7 +93,8 @@ def near_duplicate_components(
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "set_id")), "rooted")
     named = with_group_totals(rooted, ["root"], {"first_id": F.min("doc_id")}).select(*_SET_KEY, "first_id")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id"))
-    return profiles.join(named, _SET_KEY, "left").select("doc_id", "n_shingles", component.alias("component_id"))
+    found = look_up(profiles.drop("sketch"), materialize(named, "named"), _SET_KEY)
+    return found.select("doc_id", "n_shingles", component.alias("component_id"))
 
 
 def similar_pairs(
@@ -119,7 +120,7 @@ def similar_pairs(
     for end in "ab":
         links = links.join(sets.selectExpr(f"set_id AS {end}", f"doc_id AS {end}_id"), end)
     links = links.selectExpr("least(a_id, b_id) AS doc_id", "greatest(a_id, b_id) AS other_id", "similarity")
-    copies = sets.join(profiles.selectExpr(*_SET_KEY, "doc_id AS other_id"), _SET_KEY)
+    copies = look_up(profiles.selectExpr(*_SET_KEY, "doc_id AS other_id"), sets.select(*_SET_KEY, "doc_id"), _SET_KEY)
     return links.union(copies.select("doc_id", "other_id", F.lit(1.0)).distinct()).where("doc_id < other_id")
 
 
@@ -223,7 +224,8 @@ def _seats(sets: DataFrame, group_sets: int) -> DataFrame:
     options = F.sort_array(F.collect_list(F.struct("place", "anchor", "n", "leader")))
     typical = F.sort_array("options.n")[(F.size("options") / 2).cast("int")]
     choice = F.filter("options", lambda option: option["n"].between(typical / 2, typical * 2))[0]
-    anchored = entries.join(uses, "anchor").groupBy("set", "n_shingles").agg(options.alias("options"))
+    entries = join_in_pieces(entries, uses.withColumn("n_entries", F.col("n")), ["anchor"], "n_entries")
+    anchored = entries.groupBy("set", "n_shingles").agg(options.alias("options"))
     anchored = materialize(anchored.withColumn("choice", choice).select("set", "n_shingles", "choice.*"), "anchored")
 
     n_groups = F.ceil(F.greatest(F.count("*") / group_sets, F.sum("n_shingles") / GROUP_SHINGLES))
