@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm import vector_blocks as blocks
 from tallyworks.llm.arrays import mix, sorted_distinct
 from tallyworks.llm.vector_blocks import NO_NODE, SLOT_BITS, Receive, parcels, records, split_nodes
+from tallyworks.operators.totals import join_in_pieces
 from tallyworks.sources.workspace import materialize
 
 DEGREE = 48
@@ -59,10 +60,11 @@ def build_neighbour_graph(embeddings: DataFrame, degree: int = DEGREE, tolerance
     rows = blocks.usable_vectors(embeddings)
     dimensions = rows.agg(F.max(F.size("vector"))).first()[0] or 1
     rows = rows.withColumn("vector", blocks.resized(dimensions))
-    distinct = materialize(rows.select("vector").distinct(), "vectors")
+    distinct = materialize(rows.groupBy("vector").count(), "vectors")
     n_blocks = blocks.blocks_needed(n_nodes := distinct.count(), dimensions)
     nodes = materialize(blocks.numbered(distinct, n_blocks), "nodes")
-    members = materialize(rows.join(nodes, "vector").select("vec_id", "node").distinct(), "members")
+    members = join_in_pieces(rows, nodes, ["vector"], "count").select("vec_id", "node")
+    members = materialize(members.distinct(), "members")
     vectors = materialize(blocks.vector_parcels(nodes, "vectors"), "vectors")
 
     descent, join = _Descent(n_blocks, dimensions, degree), blocks.join_on_block

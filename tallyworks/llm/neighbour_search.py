@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import vector_blocks as blocks
 from tallyworks.llm.arrays import flatten, row_numbers, sorted_distinct
+from tallyworks.llm.joins import look_up
 from tallyworks.llm.neighbour_graph import NeighbourGraph, build_neighbour_graph
 from tallyworks.llm.vector_blocks import NO_NODE, SLOT_BITS, Receive, parcels, records, split_nodes
 from tallyworks.operators.ranking import top_k_per_group
+from tallyworks.operators.totals import join_in_pieces
 from tallyworks.sources.workspace import materialize
 
 NEIGHBOURS = 20
@@ -62,7 +64,7 @@ def search_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = NEIGHB
     """
     rows = blocks.usable_vectors(queries).withColumn("vector", blocks.resized(graph.dimensions)).distinct()
     rows = materialize(rows, "queries")
-    distinct = rows.select("vector").distinct()
+    distinct = rows.groupBy("vector").count()
     weight = distinct.count() * _QUERY_WEIGHT * math.ceil(beam / BEAM)
     # With a multiple of the graph's blocks, a query's block determines the one in which it would be indexed.
     copies = math.ceil(blocks.blocks_needed(weight, graph.dimensions) / graph.n_blocks)
@@ -80,7 +82,8 @@ def search_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = NEIGHB
         state = materialize(join(search.accept, n_blocks, offers, blocks.of_kind(state, "beams"), questions), "beams")
 
     found = blocks.of_kind(state, "beams").mapInArrow(search.unpack, _FOUND)
-    return _ranked(rows.join(asked.selectExpr("vector", "node AS query"), "vector"), found, graph.members, k)
+    askers = join_in_pieces(rows, asked, ["vector"], "count").selectExpr("vec_id", "node AS query")
+    return _ranked(materialize(askers, "askers"), found, graph.members, k)
 
 
 def search_to_recall(
@@ -157,7 +160,7 @@ def _ranked(askers: DataFrame, found: DataFrame, members: DataFrame, k: int) ->
     best = top_k_per_group(found.join(firsts, "node"), ["query"], [F.desc("score"), "vec_id"], k + 1)
     in_order = F.sort_array(F.collect_list(F.struct("position", "vec_id", "score")))
     best = materialize(best.groupBy("query").agg(in_order.alias("best")), "nearest")
-    answers = askers.selectExpr("vec_id AS query_id", "query").join(best, "query")
+    answers = look_up(askers.selectExpr("vec_id AS query_id", "query"), best, ["query"])
     others = F.slice(F.filter("best", lambda row: row["vec_id"] != F.col("query_id")), 1, k)
     ranked = answers.select("query_id", F.posexplode(others).alias("place", "found"))
     return ranked.selectExpr("query_id", "place + 1 AS rank", "found.vec_id", "found.score")
