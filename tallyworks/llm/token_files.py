@@ -32,6 +32,8 @@ from tallyworks.sources.workspace import new_folder
 BLOCK_TOKENS = 1 << 20
 BLOCKS_PER_SEGMENT = 8
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+# A part is what one task wrote, and takes 20 bytes. A folder with more parts is read through a shuffle.
+MAX_BROADCAST_PARTS = 1_000_000
 
 _CODED = (
     "part int, start_in_part bigint, doc_ids array<bigint>, lengths array<bigint>, frequencies binary, coded binary"
@@ -88,8 +90,8 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: tuple[int, int]
     blocks = read_parquet(spark, f"{folder}/blocks", _BLOCKS)
     if doc_ids:
         blocks = blocks.where((F.col("last_doc_id") >= doc_ids[0]) & (F.col("first_doc_id") <= doc_ids[1]))
-    # The parts table has one short row for each task that wrote blocks.
-    blocks = blocks.join(F.broadcast(read_parquet(spark, f"{folder}/parts", _PARTS)), "part")
+    parts = read_parquet(spark, f"{folder}/parts", _PARTS)
+    blocks = blocks.join(F.broadcast(parts) if parts.count() <= MAX_BROADCAST_PARTS else parts, "part")
     blocks = blocks.selectExpr("part_start + start_in_part AS start", "doc_ids", "lengths", "frequencies", "coded")
     docs = blocks.mapInArrow(_decoded_rows, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
     return docs.where(F.col("doc_id").between(*doc_ids)) if doc_ids else docs

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import flatten, opens_run, rank_in_run, run_bounds, unflatten
+from tallyworks.operators.totals import MAX_SPLIT_KEYS
 
 NO_NODE = -1
 SLOT_BITS = 16
@@ -98,13 +99,15 @@ def join_visitors(step: Step, n_blocks: int, visitors: DataFrame, residents: Dat
     """:func:`join_on_block` for a step that treats each sender's stored ``visitors`` independently.
 
     A block with a hub can draw most visitors. It is split into pieces that each get a copy of its
-    ``residents``, while those of a block without visitors are not shuffled at all.
+    ``residents``; a block without visitors is not run. Only the ``MAX_SPLIT_KEYS`` most crowded blocks
+    are broadcast, since any further one has too small a share of the visitors to need splitting.
     """
-    pieces = F.ceil(F.sum(F.length("records")) / VISITOR_BYTES).alias("pieces")
-    # One short row for each block of thousands of vectors.
-    loads = F.broadcast(visitors.groupBy("block").agg(pieces))
-    visitors = visitors.join(loads, "block").withColumn("piece", F.pmod(F.xxhash64("sender"), "pieces"))
-    residents = residents.join(loads, "block").withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    loads = visitors.groupBy("block").agg(F.ceil(F.sum(F.length("records")) / VISITOR_BYTES).alias("pieces"))
+    crowded = F.broadcast(loads.where("pieces > 1").orderBy(F.desc("pieces"), "block").limit(MAX_SPLIT_KEYS))
+    pieces = F.coalesce("pieces", F.lit(1))
+    residents = residents.join(loads, "block", "left_semi").join(crowded, "block", "left")
+    residents = residents.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    visitors = visitors.join(crowded, "block", "left").withColumn("piece", F.pmod(F.xxhash64("sender"), pieces))
     task = (F.col("block") + F.col("piece") * (n_blocks + 1)).cast("int")
     return _in_tasks(step, n_blocks, visitors.union(residents).withColumn("task", task), "task")
 
