@@ -31,6 +31,8 @@ TOLERANCE = 0.02
 
 _NODES_PER_PRODUCT = 64
 _OFFERS_PER_MEETING = 6
+# A block finds more pairs than this only if many scores tie. They are then offered in several loads.
+_PAIRS_PER_LOAD = 6 << 20
 _REQUEST = np.dtype([("slot", "<u2"), ("block", "<i4")])
 _BACKLINK = np.dtype([("slot", "<u2"), ("node", "<i8"), ("fresh", "?")])
 _OFFER = np.dtype([("slot", "<u2"), ("node", "<i8"), ("score", "<f4")])
@@ -121,9 +123,11 @@ class _Descent:
         """Send each ordered vector, with the floor that a score must exceed to enter that node's list."""
         requests, directions = receive("requests", _REQUEST), receive("directions", "<f2").reshape(-1, self.dimensions)
         orders = requests["block"].astype(np.int64) << SLOT_BITS | requests["slot"]
-        receiver, slot = split_nodes(sorted_distinct(orders))
-        fields = (block << SLOT_BITS) + slot, receive("floors", "<f4")[slot], directions[slot]
-        yield parcels("deliveries", receiver, records(self.delivery, *fields))
+        orders, floors = sorted_distinct(orders), receive("floors", "<f4")
+        for first in range(0, len(orders), len(floors)):
+            receiver, slot = split_nodes(orders[first : first + len(floors)])
+            fields = (block << SLOT_BITS) + slot, floors[slot], directions[slot]
+            yield parcels("deliveries", receiver, records(self.delivery, *fields))
 
     def compare(self, iteration: int, block: int, receive: Receive) -> Iterator[pa.RecordBatch]:
         """Score the pairs within each neighbourhood, and offer the best to the nodes whose lists they would enter."""
@@ -133,12 +137,14 @@ class _Descent:
         delivered = receive("deliveries", self.delivery)
         delivered = delivered.take(np.argsort(delivered["node"]))
         nodes = np.ascontiguousarray(delivered["node"])
-        places = np.where(around == NO_NODE, NO_NODE, np.searchsorted(nodes, around))
-        pairs = _promising_pairs(places, fresh, delivered["direction"].astype(np.float32), delivered["floor"])
-        takers, offered, scores = map(np.concatenate, zip(*pairs))
-        chosen, _ = blocks.best_per_row(takers, offered, scores, max(self.degree // min(self.n_blocks, 2), 1))
-        to_block, to_slot = split_nodes(nodes[takers[chosen]])
-        yield parcels("offers", to_block, records(_OFFER, to_slot, nodes[offered[chosen]], scores[chosen]))
+        places = np.where(around == NO_NODE, NO_NODE, np.searchsorted(nodes, around)).astype(np.int32)
+        pairs = _promising_pairs(places, fresh, delivered["direction"], delivered["floor"].copy())
+        n_best = max(self.degree // min(self.n_blocks, 2), 1)
+        for takers, offered, scores in _in_loads(pairs):
+            for _, some in blocks.portions_by_row(takers, len(nodes)):
+                chosen = some[blocks.best_per_row(takers[some], offered[some], scores[some], n_best)[0]]
+                to_block, to_slot = split_nodes(nodes[takers[chosen]])
+                yield parcels("offers", to_block, records(_OFFER, to_slot, nodes[offered[chosen]], scores[chosen]))
 
     def accept(self, block: int, receive: Receive) -> Iterator[pa.RecordBatch]:
         lists = blocks.improved(receive("lists", self.lists), receive("offers", _OFFER))
@@ -167,6 +173,17 @@ class _Descent:
         return blocks.best_per_row(rows, nodes, fresh + lots, self.degree)
 
 
+def _in_loads(pairs: Iterator[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
+    """The same columns of pairs, joined into loads that end once they hold ``_PAIRS_PER_LOAD``."""
+    for first in pairs:
+        load, n_pairs = [first], len(first[0])
+        while n_pairs < _PAIRS_PER_LOAD and (more := next(pairs, None)):
+            load.append(more)
+            n_pairs += len(more[0])
+        load = [np.concatenate(column) for column in zip(*load)]
+        yield load
+
+
 def _promising_pairs(
     places: np.ndarray, fresh: np.ndarray, directions: np.ndarray, floors: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -174,7 +191,7 @@ def _promising_pairs(
     width = places.shape[1]
     for first in range(0, len(places), _NODES_PER_PRODUCT):
         members, is_fresh = places[first : first + _NODES_PER_PRODUCT], fresh[first : first + _NODES_PER_PRODUCT]
-        vectors, is_there = directions[members], members != NO_NODE
+        vectors, is_there = directions[members].astype(np.float32), members != NO_NODE
         scores = vectors @ np.ascontiguousarray(vectors.transpose(0, 2, 1))
         scores[:, np.arange(width), np.arange(width)] = -np.inf
         wins = scores > np.where(is_there, floors[members], np.float32(np.inf))[:, :, None]

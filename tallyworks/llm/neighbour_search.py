@@ -2,7 +2,11 @@
 
 Each query keeps a beam of the best nodes that it has met. In one hop it follows the links of all that
 are new in its beam, is scored against the nodes they lead to, and keeps the best. It is done when a hop
-changes nothing. The queries travel to the blocks of the graph, which is never broadcast.
+changes nothing.
+
+The graph is never broadcast. It lies in regions of bounded size, each with its vectors and the links that
+lead to them. A query goes to each region once in a hop, with the nodes that are new in its beam, so links
+are followed where their ends are scored and nothing is shuffled for a single link.
 
 The larger the index, the less a beam of one width finds. A sample of the queries is therefore also
 scored against every vector, and the beam is widened until the search finds enough of their neighbours.
@@ -19,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm import vector_blocks as blocks
-from tallyworks.llm.arrays import flatten, row_numbers, sorted_distinct
+from tallyworks.llm.arrays import flatten, ranges, row_numbers, run_bounds, sorted_distinct
 from tallyworks.llm.joins import look_up
 from tallyworks.llm.neighbour_graph import NeighbourGraph, build_neighbour_graph
 from tallyworks.llm.vector_blocks import NO_NODE, SLOT_BITS, Receive, parcels, records, split_nodes
@@ -42,7 +46,6 @@ _VISITS_PER_SENDING = 32_768
 # A query receives far more offers in one step than a node of the graph does, so its blocks hold fewer.
 _QUERY_WEIGHT = 8
 _FOUND = "query bigint, node bigint, score double"
-_VISIT = np.dtype([("query", "<i8"), ("slot", "<u2")])
 _OFFER = np.dtype([("slot", "<u2"), ("node", "<i8"), ("score", "<f8")])
 
 
@@ -62,28 +65,7 @@ def search_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = NEIGHB
     go to the smaller ``vec_id``, and a small index gives all that it has. Queries that could not be
     indexed give no rows, and repeated ones count once. A wider ``beam`` raises recall and cost.
     """
-    rows = blocks.usable_vectors(queries).withColumn("vector", blocks.resized(graph.dimensions)).distinct()
-    rows = materialize(rows, "queries")
-    distinct = rows.groupBy("vector").count()
-    weight = distinct.count() * _QUERY_WEIGHT * math.ceil(beam / BEAM)
-    # With a multiple of the graph's blocks, a query's block determines the one in which it would be indexed.
-    copies = math.ceil(blocks.blocks_needed(weight, graph.dimensions) / graph.n_blocks)
-    n_blocks = copies * graph.n_blocks
-    asked = materialize(blocks.numbered(distinct, n_blocks), "queries")
-    questions = materialize(blocks.vector_parcels(asked, "questions"), "queries")
-
-    search, join = _Search(graph.n_blocks, graph.dimensions, graph.degree, max(beam, k + 1)), blocks.join_on_block
-    every_copy = F.explode(F.sequence("block", F.lit(n_blocks - 1), F.lit(graph.n_blocks)))
-    state = materialize(join(search.enter, n_blocks, questions, graph.vectors.withColumn("block", every_copy)), "beams")
-    while blocks.count_records(state, "visits"):
-        visitors = blocks.of_kind(state, "visits", "travellers")
-        visitors = materialize(blocks.join_visitors(search.follow, graph.n_blocks, visitors, graph.links), "visits")
-        offers = blocks.join_visitors(search.score, graph.n_blocks, visitors, graph.vectors)
-        state = materialize(join(search.accept, n_blocks, offers, blocks.of_kind(state, "beams"), questions), "beams")
-
-    found = blocks.of_kind(state, "beams").mapInArrow(search.unpack, _FOUND)
-    askers = join_in_pieces(rows, asked, ["vector"], "count").selectExpr("vec_id", "node AS query")
-    return _ranked(materialize(askers, "askers"), found, graph.members, k)
+    return _search(graph, _regions(graph), queries, k, beam)
 
 
 def search_to_recall(
@@ -103,9 +85,9 @@ def search_to_recall(
     """
     exact = _exact_neighbours(graph, queries, k, sample_size).groupBy("query_id")
     wanted = materialize(exact.agg(F.min("score").alias("floor"), F.count("*").alias("n")), "wanted")
-    beam = max(beam, k + 1)
+    beam, regions = max(beam, k + 1), _regions(graph)
     while True:
-        found = materialize(search_neighbours(graph, queries, k, beam), "neighbours")
+        found = materialize(_search(graph, regions, queries, k, beam), "neighbours")
         recall = _recall(found, wanted)
         if recall >= min_recall or 2 * beam > max_beam:
             break
@@ -122,6 +104,66 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_to_recall(build_neighbour_graph(embeddings), queries).neighbours
 
 
+def _regions(graph: NeighbourGraph) -> DataFrame:
+    """The graph by the ends of its links. A region that hubs draw too many links to is stored as several."""
+    dimensions, degree, width = graph.dimensions, graph.degree, blocks.blocks_per_region(graph.n_blocks)
+    resident = np.dtype([("node", "<i8"), ("vector", "<f8", (dimensions,))])
+    # A link is one integer: its source times this span, plus the number of its end within the region.
+    span = width << SLOT_BITS
+
+    def send_vectors(block: int, receive: Receive) -> Iterator[pa.RecordBatch]:
+        vectors = receive("vectors", "<f8").reshape(-1, dimensions)
+        nodes = (block << SLOT_BITS) + np.arange(len(vectors))
+        yield parcels("residents", block // width, records(resident, nodes, vectors))
+
+    def send_links(block: int, receive: Receive) -> Iterator[pa.RecordBatch]:
+        links = receive("links", "<i8").reshape(-1, 2 * degree)
+        sources, targets = (block << SLOT_BITS) + np.nonzero(links != NO_NODE)[0], links[links != NO_NODE]
+        yield parcels("links", targets // span, sources * span + targets % span)
+
+    def settle(region: int, receive: Receive) -> Iterator[pa.RecordBatch]:
+        sources, targets = np.divmod(np.sort(receive("links", "<i8")), span)
+        if not len(sources):
+            return
+        residents, bounds = receive("residents", resident), run_bounds(sources)
+        in_order = np.argsort(residents["node"])
+        nodes, sources = residents["node"][in_order], sources[bounds[:-1]]
+        targets = np.searchsorted(nodes % span, targets).astype("<i4")
+        yield parcels("nodes", region, nodes)
+        yield parcels("vectors", region, residents["vector"][in_order])
+        yield parcels("sources", region, sources)
+        yield parcels("bounds", region, bounds.astype("<i4"))
+        yield parcels("targets", region, targets)
+
+    links = materialize(blocks.for_each_parcel(send_links, graph.links), "links")
+    vectors = blocks.for_each_parcel(send_vectors, graph.vectors)
+    return materialize(blocks.join_visitors(settle, math.ceil(graph.n_blocks / width), links, vectors), "regions")
+
+
+def _search(graph: NeighbourGraph, regions: DataFrame, queries: DataFrame, k: int, beam: int) -> DataFrame:
+    rows = blocks.usable_vectors(queries).withColumn("vector", blocks.resized(graph.dimensions)).distinct()
+    rows = materialize(rows, "queries")
+    distinct = rows.groupBy("vector").count()
+    weight = distinct.count() * _QUERY_WEIGHT * math.ceil(beam / BEAM)
+    # With a multiple of the graph's blocks, a query's block determines the one in which it would be indexed.
+    copies = math.ceil(blocks.blocks_needed(weight, graph.dimensions) / graph.n_blocks)
+    n_blocks = copies * graph.n_blocks
+    asked = materialize(blocks.numbered(distinct, n_blocks), "queries")
+    questions = materialize(blocks.vector_parcels(asked, "questions"), "queries")
+
+    search, join = _Search(graph.n_blocks, graph.dimensions, max(beam, k + 1)), blocks.join_on_block
+    addresses = [row.block for row in blocks.of_kind(regions, "nodes").select("block").collect()]
+    every_copy = F.explode(F.sequence("block", F.lit(n_blocks - 1), F.lit(graph.n_blocks)))
+    state = materialize(join(search.enter, n_blocks, questions, graph.vectors.withColumn("block", every_copy)), "beams")
+    while blocks.count_records(state, "travellers"):
+        offers = blocks.join_everywhere(search.follow, addresses, blocks.of_kind(state, "travellers"), regions)
+        state = materialize(join(search.accept, n_blocks, offers, blocks.of_kind(state, "beams"), questions), "beams")
+
+    found = blocks.of_kind(state, "beams").mapInArrow(search.unpack, _FOUND)
+    askers = join_in_pieces(rows, asked, ["vector"], "count").selectExpr("vec_id", "node AS query")
+    return _ranked(materialize(askers, "askers"), found, graph.members, k)
+
+
 def _exact_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int, sample_size: int) -> DataFrame:
     """The true neighbours of a sample of the queries, which is sent to every block of the graph."""
     rows = blocks.usable_vectors(queries).withColumn("vector", blocks.resized(graph.dimensions)).distinct()
@@ -167,12 +209,14 @@ def _ranked(askers: DataFrame, found: DataFrame, members: DataFrame, k: int) ->
 
 
 class _Search:
-    """What a block of queries or of the graph does in each step of a hop."""
+    """What a block of queries or a region of the graph does in each step of a hop."""
 
-    def __init__(self, graph_blocks: int, dimensions: int, degree: int, beam: int):
-        self.graph_blocks, self.dimensions, self.degree, self.beam = graph_blocks, dimensions, degree, beam
+    def __init__(self, graph_blocks: int, dimensions: int, beam: int):
+        self.graph_blocks, self.dimensions, self.beam = graph_blocks, dimensions, beam
         self.beams = blocks.shortlist(beam)
-        self.traveller = np.dtype([("query", "<i8"), ("floor", "<f8"), ("vector", "<f8", (dimensions,))])
+        self.traveller = np.dtype(
+            [("query", "<i8"), ("floor", "<f8"), ("vector", "<f8", (dimensions,)), ("visits", "<i8", (beam,))]
+        )
 
     def enter(self, block: int, receive: Receive) -> Iterator[pa.RecordBatch]:
         """Start each query at the nodes of one block, a random sample, that point most nearly its way."""
@@ -186,23 +230,25 @@ class _Search:
         offers = records(_OFFER, slots, nodes, _inner_products(queries, slots, vectors, entries))
         yield from self._advance(block, queries, blocks.empty_shortlists(len(queries), self.beam), offers)
 
-    def follow(self, block: int, receive: Receive) -> Iterator[pa.RecordBatch]:
-        """Send each query on along the links of the nodes that it visits."""
-        travellers, rows, slots = self._arrivals(receive)
-        links = receive("links", "<i8").reshape(-1, 2 * self.degree)
-        bounds = np.searchsorted(rows, rows[_VISITS_PER_SENDING::_VISITS_PER_SENDING])
-        for some_rows, some_slots in zip(np.split(rows, bounds), np.split(slots, bounds)):
-            is_link = links[some_slots] != NO_NODE
-            yield from self._send(travellers, np.repeat(some_rows, is_link.sum(axis=1)), links[some_slots][is_link])
-
-    def score(self, block: int, receive: Receive) -> Iterator[pa.RecordBatch]:
-        """Score the visited nodes, and offer each query those that would enter its beam."""
-        travellers, rows, slots = self._arrivals(receive)
-        scores = _inner_products(travellers["vector"].copy(), rows, self._matrix(receive, "vectors"), slots)
-        good = np.flatnonzero(scores > travellers["floor"][rows])
-        good = good[blocks.best_per_row(rows[good], slots[good], scores[good], self.beam)[0]]
-        to_block, to_slot = split_nodes(travellers["query"][rows[good]])
-        yield parcels("offers", to_block, records(_OFFER, to_slot, (block << SLOT_BITS) + slots[good], scores[good]))
+    def follow(self, _: int, receive: Receive) -> Iterator[pa.RecordBatch]:
+        """Score the region's nodes that the visited ones link to; offer each query those that would enter its beam."""
+        nodes, vectors = receive("nodes", "<i8"), self._matrix(receive, "vectors")
+        sources, bounds, targets = receive("sources", "<i8"), receive("bounds", "<i4"), receive("targets", "<i4")
+        party, size = receive("travellers", self.traveller), math.ceil(_VISITS_PER_SENDING / self.beam)
+        for first in range(0, len(party), size):
+            travellers = party[first : first + size]
+            is_visit = travellers["visits"] != NO_NODE
+            visited = travellers["visits"][is_visit]
+            places = np.searchsorted(sources[:-1], visited)
+            n_links = np.where(sources[places] == visited, bounds[places + 1] - bounds[places], 0)
+            pairs = np.repeat(np.nonzero(is_visit)[0] << 32, n_links) | targets[ranges(bounds[places], n_links)]
+            pairs = sorted_distinct(pairs)
+            rows, reached = pairs >> 32, pairs & 0xFFFFFFFF
+            scores = _inner_products(travellers["vector"].copy(), rows, vectors, reached)
+            good = np.flatnonzero(scores > travellers["floor"][rows])
+            good = good[blocks.best_per_row(rows[good], reached[good], scores[good], self.beam)[0]]
+            to_block, to_slot = split_nodes(travellers["query"][rows[good]])
+            yield parcels("offers", to_block, records(_OFFER, to_slot, nodes[reached[good]], scores[good]))
 
     def accept(self, block: int, receive: Receive) -> Iterator[pa.RecordBatch]:
         queries = self._matrix(receive, "questions")
@@ -222,23 +268,10 @@ class _Search:
         """Keep the improved beams, and send the queries off to the nodes that are new in them."""
         beams = blocks.improved(beams, offers)
         yield parcels("beams", block, beams)
-        numbers = (block << SLOT_BITS) + np.arange(len(queries))
-        travellers = records(self.traveller, numbers, beams["scores"][:, -1], queries)
-        yield from self._send(travellers, np.nonzero(beams["fresh"])[0], beams["nodes"][beams["fresh"]])
-
-    def _send(self, travellers: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Visits to nodes, and each visitor's vector once for every block that it goes to."""
-        to_block, to_slot = split_nodes(nodes)
-        yield parcels("visits", to_block, records(_VISIT, travellers["query"][rows], to_slot))
-        journeys = sorted_distinct(to_block << 32 | rows)
-        yield parcels("travellers", journeys >> 32, travellers.take(journeys & 0xFFFFFFFF))
-
-    def _arrivals(self, receive: Receive) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The different queries that came, and for each different visit the query's row and the visited slot."""
-        travellers, visits = receive("travellers", self.traveller), receive("visits", _VISIT)
-        queries, firsts = np.unique(travellers["query"], return_index=True)
-        visitors, slots = split_nodes(sorted_distinct(visits["query"] << SLOT_BITS | visits["slot"]))
-        return travellers.take(firsts), np.searchsorted(queries, visitors), slots
+        slots = np.flatnonzero(beams["fresh"].any(axis=1))
+        visits = np.sort(np.where(beams["fresh"][slots], beams["nodes"][slots], NO_NODE))
+        fields = (block << SLOT_BITS) + slots, beams["scores"][slots, -1], queries[slots], visits
+        yield parcels("travellers", block, records(self.traveller, *fields))
 
     def _matrix(self, receive: Receive, kind: str) -> np.ndarray:
         return receive(kind, "<f8").reshape(-1, self.dimensions)

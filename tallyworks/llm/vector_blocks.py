@@ -8,16 +8,16 @@ nodes need it.
 
 import functools
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import flatten, opens_run, rank_in_run, run_bounds, unflatten
+from tallyworks.llm.arrays import in_small_batches, opens_run, rank_in_run, run_bounds, unflatten
 from tallyworks.operators.totals import MAX_SPLIT_KEYS
 
 NO_NODE = -1
@@ -25,11 +25,14 @@ SLOT_BITS = 16
 PARCELS = "block int, sender int, kind string, n_records bigint, records binary"
 # A block that is sent more than this receives its visitors in several tasks.
 VISITOR_BYTES = 64 << 20
+# Records are ranked and sent in portions of about this many, which bounds the arrays derived from them.
+PORTION_RECORDS = 1 << 17
 
 _MAX_BLOCK_VECTORS = 8192
 _BLOCK_COMPONENTS = 1 << 19
 # Small tables are still spread over several blocks, but over none so thin that chance leaves it empty.
 _MIN_BLOCKS, _MIN_BLOCK_VECTORS = 6, 64
+_MAX_REGION_BLOCKS = 8
 _NODE_BITS = 42
 
 Receive = Callable[[str, np.typing.DTypeLike], np.ndarray]
@@ -54,6 +57,11 @@ def blocks_needed(n_vectors: int, dimensions: int) -> int:
     return max(math.ceil(n_vectors / capacity), min(n_vectors // _MIN_BLOCK_VECTORS, _MIN_BLOCKS), 1)
 
 
+def blocks_per_region(n_blocks: int) -> int:
+    """So many blocks that their own vectors, with the links that lead to them, fit in a task."""
+    return min(max(n_blocks // _MIN_BLOCKS, 1), _MAX_REGION_BLOCKS)
+
+
 def numbered(vectors: DataFrame, n_blocks: int) -> DataFrame:
     """Distinct rows of ``vector``, each with the ``block`` that its hash picks and its ``node`` number."""
     placed = vectors.withColumn("block", F.pmod(F.xxhash64("vector"), F.lit(n_blocks)).cast("int"))
@@ -90,7 +98,7 @@ def records(dtype: np.typing.DTypeLike, *fields: np.ndarray) -> np.ndarray:
 def join_on_block(step: Step, n_blocks: int, *tables: DataFrame) -> DataFrame:
     """Bring the parcels of several tables together by block, one block per task, and apply ``step`` to each.
 
-    ``step(block, receive)`` yields new parcels; ``receive(kind, dtype)`` gives it all records of a kind.
+    ``step(block, receive)`` yields new parcels; ``receive(kind, dtype)`` gives it all records of a kind, once.
     """
     return _in_tasks(step, n_blocks, functools.reduce(DataFrame.union, tables), "block")
 
@@ -101,6 +109,7 @@ def join_visitors(step: Step, n_blocks: int, visitors: DataFrame, residents: Dat
     A block with a hub can draw most visitors. It is split into pieces that each get a copy of its
     ``residents``; a block without visitors is not run. Only the ``MAX_SPLIT_KEYS`` most crowded blocks
     are broadcast, since any further one has too small a share of the visitors to need splitting.
+    In place of the block's number, ``step`` is given one that no other piece has.
     """
     loads = visitors.groupBy("block").agg(F.ceil(F.sum(F.length("records")) / VISITOR_BYTES).alias("pieces"))
     crowded = F.broadcast(loads.where("pieces > 1").orderBy(F.desc("pieces"), "block").limit(MAX_SPLIT_KEYS))
@@ -112,13 +121,27 @@ def join_visitors(step: Step, n_blocks: int, visitors: DataFrame, residents: Dat
     return _in_tasks(step, n_blocks, visitors.union(residents).withColumn("task", task), "task")
 
 
+def join_everywhere(step: Step, addresses: list[int], visitors: DataFrame, residents: DataFrame) -> DataFrame:
+    """Apply ``step`` to the stored ``visitors`` of all blocks with the ``residents`` at each of the addresses.
+
+    The visitors go in parties of about ``VISITOR_BYTES``, and a task holds one party at one address.
+    """
+    n_bytes, n_senders = visitors.agg(F.zeroifnull(F.sum(F.length("records"))), F.count("*")).first()
+    n_parties = max(min(math.ceil(n_bytes / VISITOR_BYTES), n_senders), 1)
+    visitors = visitors.withColumn("party", F.col("block") % n_parties)
+    visitors = visitors.withColumn("block", F.explode(F.lit(addresses).cast("array<int>")))
+    residents = residents.withColumn("party", F.explode(F.sequence(F.lit(0), F.lit(n_parties - 1))))
+    meetings = visitors.union(residents).withColumn("task", F.col("block") * n_parties + F.col("party"))
+    return _in_tasks(step, max(len(addresses), 1) * n_parties, meetings, "task")
+
+
 def for_each_parcel(step: Step, table: DataFrame) -> DataFrame:
     """Apply a ``step`` as in :func:`join_on_block` to every parcel by itself, where it lies."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                yield from _run(step, batch[row : row + 1])
+                yield from _run(step, [batch[row : row + 1]], "block")
 
     return table.mapInArrow(apply, PARCELS)
 
@@ -154,6 +177,14 @@ def best_per_row(rows: np.ndarray, nodes: np.ndarray, scores: np.ndarray, k: int
     return chosen[by_row[ranks < k] & 0xFFFFFFFF], ranks[ranks < k]
 
 
+def portions_by_row(rows: np.ndarray, n_rows: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """Consecutive ranges of all rows, each with the positions of its records: ``PORTION_RECORDS`` on average."""
+    width = max(math.ceil(n_rows * PORTION_RECORDS / max(len(rows), PORTION_RECORDS)), 1)
+    portion = (rows // np.int32(width)).astype(np.min_scalar_type(n_rows // width))
+    for number, first in enumerate(range(0, n_rows, width)):
+        yield slice(first, first + width), np.flatnonzero(portion == number)
+
+
 def shortlist(k: int) -> np.dtype:
     """The ``k`` best ``nodes`` found so far with their ``scores``; ``fresh`` ones came with the last step."""
     return np.dtype([("nodes", "<i8", (k,)), ("scores", "<f8", (k,)), ("fresh", "?", (k,))])
@@ -168,6 +199,15 @@ def empty_shortlists(n: int, k: int) -> np.ndarray:
 
 def improved(lists: np.ndarray, offers: np.ndarray) -> np.ndarray:
     """The shortlists after taking in offers, each of a ``node`` with its ``score`` to the list in a ``slot``."""
+    result = np.empty_like(lists)
+    for slots, positions in portions_by_row(offers["slot"], len(lists)):
+        some = offers.take(positions)
+        some["slot"] -= slots.start
+        result[slots] = _merged(lists[slots], some)
+    return result
+
+
+def _merged(lists: np.ndarray, offers: np.ndarray) -> np.ndarray:
     is_held, k = lists["nodes"] != NO_NODE, lists["nodes"].shape[1]
     held = np.nonzero(is_held)[0], lists["nodes"][is_held], lists["scores"][is_held]
     rows, nodes, scores = (np.concatenate([old, offers[new]]) for old, new in zip(held, ("slot", "node", "score")))
@@ -179,14 +219,21 @@ def improved(lists: np.ndarray, offers: np.ndarray) -> np.ndarray:
 
 
 def _in_tasks(step: Step, n_tasks: int, table: DataFrame, key: str) -> DataFrame:
-    def apply(arrived: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(list(_run(step, arrived)))
+    def apply(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _run(step, arrived, key)
+
+    return in_small_batches(table).repartitionById(n_tasks, key).groupBy(key).applyInArrow(apply, PARCELS)
 
-    return table.repartitionById(n_tasks, key).groupBy(key).applyInArrow(apply, PARCELS)
 
+def _run(step: Step, arrived: Iterable[pa.RecordBatch], key: str) -> Iterable[pa.RecordBatch]:
+    """Keep a single copy of the records that arrive, and only until the step has taken them."""
+    waiting = defaultdict(bytearray)
+    for batch in arrived:
+        number = batch[key][0].as_py()
+        for kind, parcel in zip(batch["kind"].to_pylist(), batch["records"]):
+            waiting[kind] += memoryview(parcel.as_buffer())
 
-def _run(step: Step, arrived: pa.Table | pa.RecordBatch) -> Iterable[pa.RecordBatch]:
     def receive(kind: str, dtype: np.typing.DTypeLike) -> np.ndarray:
-        return flatten(arrived["records"].filter(pc.equal(arrived["kind"], kind)), dtype)[0]
+        return np.frombuffer(waiting.pop(kind, b""), dtype)
 
-    return step(arrived["block"][0].as_py(), receive)
+    return step(number, receive)

@@ -1,12 +1,14 @@
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyworks.llm import vector_blocks
+from tallyworks.llm import neighbour_graph, neighbour_search, vector_blocks
 from tallyworks.llm.neighbour_graph import build_neighbour_graph
 from tallyworks.llm.neighbour_search import nearest_embeddings, search_neighbours, search_to_recall
+from tallyworks.sources.workspace import materialize
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import with_clashes
 
@@ -83,6 +85,48 @@ def test_the_beam_widens_until_the_measured_recall_suffices(spark):
     assert widened.beam > 14 and recall(widened.neighbours.collect(), exact) >= 0.9
 
 
+def test_a_search_of_many_blocks_stores_nothing_much_larger_than_the_index(spark, monkeypatch):
+    monkeypatch.setattr(vector_blocks, "_MAX_BLOCK_VECTORS", 64)
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(800, 16)).tolist()))
+    graph, stored = build_neighbour_graph(embeddings(spark, rows), degree=12, tolerance=0.2), []
+
+    def recorded(table, purpose):
+        stored.append(materialize(table, purpose))
+        return stored[-1]
+
+    def size(parcels):
+        return parcels.selectExpr("zeroifnull(sum(length(records)))").first()[0]
+
+    monkeypatch.setattr(neighbour_search, "materialize", recorded)
+    found = search_neighbours(graph, embeddings(spark, rows[::8]), k=10).collect()
+    assert graph.n_blocks == 13 and recall(found, brute_force(rows[::8], rows, 10)) >= 0.95
+    largest = max(size(table) for table in stored if "records" in table.columns)
+    assert largest < 2 * size(graph.vectors.union(graph.links))
+
+
+def test_millions_of_offers_are_taken_in_with_less_memory_than_they_fill():
+    scores = np.random.default_rng(5).random((1000, 2000))
+    nodes, slots = np.indices(scores.shape)
+    fields = [("slot", "<u2"), ("node", "<i8"), ("score", "<f8")]
+    offers = vector_blocks.records(fields, slots.ravel(), nodes.ravel(), scores.ravel())
+    tracemalloc.start()
+    try:
+        lists = vector_blocks.improved(vector_blocks.empty_shortlists(2000, 5), offers)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (lists["nodes"] == np.argsort(-scores, axis=0)[:5].T).all() and lists["fresh"].all()
+    assert peak < offers.nbytes
+
+
+def test_loads_of_pairs_are_bounded_and_lose_none(monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "_PAIRS_PER_LOAD", 4)
+    pairs = ((part, -part) for part in np.split(np.arange(11), [0, 3, 5, 5, 9]))
+    loads = list(neighbour_graph._in_loads(pairs))
+    assert [takers.tolist() for takers, _ in loads] == [[0, 1, 2, 3, 4], [5, 6, 7, 8], [9, 10]]
+    assert all((offered == -takers).all() for takers, offered in loads)
+
+
 def test_nothing_is_found_in_an_empty_index_or_for_no_query(spark):
     one, none = embeddings(spark, [(1, [1.0])]), embeddings(spark, [])
     for indexed, queries in [(none, one), (one, none)]:
