@@ -4,11 +4,14 @@ The archive is a snapshot store: one run's summaries, removals and merged files
 at all. The files that it no longer needs are listed by ``Snapshot.superseded_paths``.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.clock import day_text
 from tallyworks.plans.weblog.parsing import FIELDS, FIELDS_SCHEMA
+from tallyworks.sources.files import unsorted_writes
 from tallyworks.sources.snapshots import Snapshot
 from tallyworks.sources.tables import Table
 from tallyworks.sources.workspace import materialize
@@ -22,8 +25,7 @@ DAY_SUMMARIES = Table("day_summaries", "date string, requests bigint, hosts bigi
 def archive_requests(requests: DataFrame, store: str) -> None:
     """Append timed requests to the archive as they lie, so that each task adds a file to each of its days."""
     snapshot = Snapshot(requests.sparkSession, store)
-    rows = requests.select("line_id", *FIELDS, day_text("timestamp").alias("date"))
-    snapshot.append_partitions(ARCHIVED_REQUESTS, rows, F.col("date"), gather=False)
+    _append(snapshot, requests.select("line_id", *FIELDS, day_text("timestamp").alias("date")))
     snapshot.publish()
 
 
@@ -46,11 +48,9 @@ def maintain_archive(
         snapshot.replace(DAY_SUMMARIES, summaries.groupBy("date").sum().toDF(*summaries.columns))
         snapshot.drop(ARCHIVED_REQUESTS, expired)
     if crowded:
-        n_files = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))[F.col("date")]
         rows = snapshot.read(ARCHIVED_REQUESTS, crowded)
         snapshot.drop(ARCHIVED_REQUESTS, crowded)
-        merged = rows.repartition("date", F.pmod(F.xxhash64(*rows.columns), n_files))
-        snapshot.append_partitions(ARCHIVED_REQUESTS, merged, F.col("date"), gather=False)
+        _append(snapshot, _one_task_per_file(rows, crowded))
     if expired or crowded:
         snapshot.publish()
 
@@ -61,6 +61,20 @@ def maintain_archive(
     return figures.select("date", "state", "requests", "hosts", "bytes", "files_before", "files_after")
 
 
+def _append(snapshot: Snapshot, rows: DataFrame) -> None:
+    with unsorted_writes(rows.sparkSession):
+        snapshot.append_partitions(ARCHIVED_REQUESTS, rows, F.col("date"), gather=False)
+
+
+def _one_task_per_file(rows: DataFrame, files_per_day: dict[str, int]) -> DataFrame:
+    """Spread each day's rows evenly over its number of tasks, so that no task fills two files at once."""
+    days, counts = F.lit(list(files_per_day)), list(files_per_day.values())
+    n_files = F.map_from_arrays(days, F.lit(counts))[F.col("date")]
+    up_to = F.map_from_arrays(days, F.lit(list(itertools.accumulate(counts))))[F.col("date")]
+    task = up_to - n_files + F.pmod(F.xxhash64(*rows.columns), n_files)
+    return rows.repartitionById(sum(counts), task.cast("int"))
+
+
 def _summaries(requests: DataFrame) -> DataFrame:
     figures = F.count("*").alias("requests"), F.count_distinct("host").alias("hosts"), F.sum("size").alias("bytes")
     return requests.groupBy("date").agg(*figures)

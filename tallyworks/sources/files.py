@@ -1,7 +1,8 @@
 """Text, CSV and Parquet folders, written so that reading them gives the same values back."""
 
 import secrets
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ _CSV_DIALECT = {
 # Besides control characters, these are percent-encoded in the name of a partition folder.
 _RESERVED_IN_FOLDER_NAMES = "\"#%'*/:=?[\\]^{\x7f"
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 64
+
 
 def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """One row per line of the text files at ``path``: its ``file_name`` and its text, ``value``.
@@ -97,6 +101,23 @@ def write_parquet(
     _writer(rows, partition_by, mode, gather).parquet(path)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within this block, a partitioned write keeps a file open for each partition that a task meets.
+
+    Otherwise Spark first sorts, and so holds, all rows of the task. Only a task that meets very many
+    partitions still sorts its remaining rows. A number of open files that the session's user chose is kept.
+    """
+    is_unset = spark.conf.get(_OPEN_FILES_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def write_tables(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],

@@ -1,10 +1,13 @@
 """Comparing Spark results with DuckDB's, and looking into plans."""
 
+import json
 import math
-from collections.abc import Iterable, Sequence
+import tempfile
+from collections.abc import Callable, Iterable, Sequence
+from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 INPUT_TABLES = ("access_log", "host_labels", "census", "census_lines", "census_revisions")
 SPARK_TYPES = {
@@ -74,6 +77,28 @@ def shuffled_bytes_per_task(table: DataFrame) -> list[list[int]]:
     return shuffles
 
 
+def writing_tasks(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """Runs the job. Gives its result and, for each task that wrote rows, their number and its peak execution memory."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("job", jvm.scala.Option.empty(), place, settings)
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            result = job()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "job").read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    figures = [(task["Output Metrics"]["Records Written"], task["Peak Execution Memory"]) for task in tasks]
+    return result, [(rows, memory) for rows, memory in figures if rows]
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)

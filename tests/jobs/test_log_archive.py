@@ -4,7 +4,7 @@ from tallyworks.jobs.log_retention import ARCHIVED_REQUESTS, archive_requests, m
 from tallyworks.plans.weblog.parsing import timed_requests
 from tallyworks.sources.snapshots import Snapshot
 from tests.builders import line, log
-from tests.comparing import rows_of
+from tests.comparing import rows_of, writing_tasks
 
 DAY = 86400
 
@@ -35,3 +35,17 @@ def test_old_days_are_summarised_and_small_files_merged_exactly_once(spark, tmp_
         (1, 1, 10, 1, 1),
     ]
     assert stored().inputFiles() == files
+
+
+def test_neither_loading_nor_merging_holds_the_rows_of_a_task(spark, tmp_path):
+    store, load = str(tmp_path), log(spark, [line(number % 2 * DAY) for number in range(100)])
+
+    def job():
+        for _ in range(2):
+            archive_requests(timed_requests(load).coalesce(1), store)
+        return maintain_archive(spark, store, "2024-03-10")
+
+    days, tasks = writing_tasks(spark, job)
+    assert rows_of(days) == [(day, "kept", 100, 1, 1000, 2, 1) for day in ("2024-03-10", "2024-03-11")]
+    assert [(rows, memory) for rows, memory in tasks if rows > 2] == [(100, 0)] * 4
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
