@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.sources import folders
-from tallyworks.sources.files import watch_parquet
+from tallyworks.sources.files import unsorted_writes, watch_parquet
 from tallyworks.sources.workspace import new_folder
 
 # monotonically_increasing_id keeps a row's number within its task in the lowest 33 bits.
@@ -59,7 +59,9 @@ def replay_as_stream(
     root = new_folder(spark, "replay")
     waiting, inbox = f"{root}/waiting", f"{root}/inbox"
     # Small row groups let many tasks share a batch that lies in only a few files.
-    rows.withColumn("batch", batch).write.option("parquet.block.size", 2**21).partitionBy("batch").parquet(waiting)
+    writer = rows.withColumn("batch", batch).write.option("parquet.block.size", 2**21)
+    with unsorted_writes(spark):
+        writer.partitionBy("batch").parquet(waiting)
     folders.create(spark, inbox)
     stream = watch_parquet(spark, inbox, rows.schema)
     for number in sorted(int(name.removeprefix("batch=")) for name in folders.children(spark, waiting)):
