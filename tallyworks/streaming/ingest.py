@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.clock import day_text
 from tallyworks.plans.weblog.parsing import FIELDS, FIELDS_SCHEMA, parse_strict
+from tallyworks.sources.files import unsorted_writes
 from tallyworks.sources.tables import Table
 from tallyworks.streaming.backfill import backfill_log
 from tallyworks.streaming.sinks import append_to_table
@@ -16,6 +17,7 @@ def ingest_stream(lines: DataFrame, output_dir: str, every: str | None = None) -
     """Append every line, parsed strictly, to ``parsed_log``. Lines without a time have a null date.
 
     Nothing is shuffled: each task writes one file for each of the few days that its input touches.
+    While the query runs within ``unsorted_writes``, a task does not sort its lines by day either.
     """
     parsed = parse_strict(lines).select("line_id", *FIELDS, day_text("timestamp").alias("date"))
     return append_to_table(parsed, output_dir, PARSED_LOG, ["date"], every)
@@ -23,4 +25,5 @@ def ingest_stream(lines: DataFrame, output_dir: str, every: str | None = None) -
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed log table after all lines have arrived."""
-    return PARSED_LOG.read_output(spark, backfill_log(spark, data_dir, ingest_stream))
+    with unsorted_writes(spark):
+        return PARSED_LOG.read_output(spark, backfill_log(spark, data_dir, ingest_stream))

@@ -2,10 +2,11 @@
 
 import pytest
 
+from tallyworks.catalog import duckdb_statement
 from tallyworks.sources.tables import ACCESS_LOG
-from tallyworks.streaming import alerts
+from tallyworks.streaming import alerts, ingest
 from tests.builders import at, line, write_data_folder
-from tests.comparing import writing_tasks
+from tests.comparing import assert_matches_statement, writing_tasks
 
 LINES = 3600
 # No table of counts or alerts has this many rows.
@@ -29,3 +30,8 @@ def run_without_holding_lines(spark, query, data_dir, copies=1):
 def test_error_alerts(spark, data_dir):
     raised = run_without_holding_lines(spark, alerts.stream_live_error_alerts, data_dir)
     assert [(row.window_start, row.errors) for row in raised.collect()] == [(at(1800), 900)]
+
+
+def test_ingest(spark, data_dir):
+    parsed = run_without_holding_lines(spark, ingest.stream_log_ingest, data_dir, copies=2)
+    assert_matches_statement(parsed, duckdb_statement("parsed_log_by_day"), data_dir)
