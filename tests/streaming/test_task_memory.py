@@ -4,7 +4,7 @@ import pytest
 
 from tallyworks.catalog import duckdb_statement
 from tallyworks.sources.tables import ACCESS_LOG
-from tallyworks.streaming import alerts, ingest
+from tallyworks.streaming import alerts, counters, ingest
 from tests.builders import at, line, write_data_folder
 from tests.comparing import assert_matches_statement, writing_tasks
 
@@ -35,3 +35,8 @@ def test_error_alerts(spark, data_dir):
 def test_ingest(spark, data_dir):
     parsed = run_without_holding_lines(spark, ingest.stream_log_ingest, data_dir, copies=2)
     assert_matches_statement(parsed, duckdb_statement("parsed_log_by_day"), data_dir)
+
+
+def test_top_hosts(spark, data_dir):
+    hosts = run_without_holding_lines(spark, counters.stream_top_hosts, data_dir)
+    assert_matches_statement(hosts, duckdb_statement("top_hosts"), data_dir)
