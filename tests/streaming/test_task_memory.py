@@ -40,3 +40,8 @@ def test_ingest(spark, data_dir):
 def test_top_hosts(spark, data_dir):
     hosts = run_without_holding_lines(spark, counters.stream_top_hosts, data_dir)
     assert_matches_statement(hosts, duckdb_statement("top_hosts"), data_dir)
+
+
+def test_traffic_windows(spark, data_dir):
+    windows = run_without_holding_lines(spark, counters.stream_traffic_windows, data_dir)
+    assert_matches_statement(windows, duckdb_statement("traffic_windows"), data_dir)
