@@ -22,7 +22,7 @@ from tallyworks.jobs.log_retention import TARGET_FILE_BYTES, archive_requests, m
 from tallyworks.jobs.register_load import load_register
 from tallyworks.jobs.traffic_reports import report_traffic
 from tallyworks.operators.cleaning import trim_strings
-from tallyworks.operators.profiling import profile_columns
+from tallyworks.operators.profiling import store_and_profile
 from tallyworks.plans.census.register import load_census, read_register, read_register_lines
 from tallyworks.plans.census.totals import population_totals
 from tallyworks.plans.weblog.parsing import timed_requests
@@ -31,7 +31,6 @@ from tallyworks.sources.delimited import Dialect, read_delimited
 from tallyworks.sources.files import read_log_files, watch_log_files, write_parquet
 from tallyworks.sources.snapshots import Snapshot
 from tallyworks.sources.tables import ACCESS_LOG, CENSUS_REVISIONS
-from tallyworks.sources.workspace import materialize
 from tallyworks.streaming.alerts import raise_error_alerts
 from tallyworks.streaming.counters import track_daily_errors, track_top_hosts, track_traffic_windows
 from tallyworks.streaming.ingest import ingest_stream
@@ -107,8 +106,8 @@ def _maintain_archive(spark: SparkSession, args: Namespace) -> None:
 def _profile_csv(spark: SparkSession, args: Namespace) -> None:
     """Infer the column types of a folder of delimited files, and profile every column."""
     dialect = Dialect(sep=args.sep, empty_value="", encoding=args.encoding)
-    rows = materialize(read_delimited(spark, args.input_dir, dialect=dialect), "typed")
-    profile_columns(rows).orderBy("position").show(len(rows.columns), truncate=False)
+    rows = read_delimited(spark, args.input_dir, dialect=dialect)
+    store_and_profile(rows, "typed").orderBy("position").show(len(rows.columns), truncate=False)
 
 
 def _load_register(spark: SparkSession, args: Namespace) -> None:

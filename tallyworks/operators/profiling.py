@@ -1,17 +1,48 @@
 """A first look at a table of unknown content."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import column_named
+from tallyworks.sources.workspace import materialize
 
+_FACTS_TYPE = (
+    "struct<position: int, column_name: string, data_type: string, "
+    "n_null: bigint, n_values: bigint, min_value: string, max_value: string>"
+)
 
-def profile_columns(rows: DataFrame) -> DataFrame:
+
+def profile_columns(rows: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """One row per column: its ``position``, name and type, its nulls, values and distinct values, and its extremes.
 
     Counts are exact. The extremes follow the order of the column's type and are shown as text. The table
-    is read twice, and only the distinct values of each column are shuffled.
+    is read twice, and only the distinct values of each column are shuffled. Known ``facts``, the profile
+    without its distinct counts, spare one of the two reads.
+    """
+    if facts is None:
+        facts = rows.agg(_facts(rows)).select(F.inline("facts"))
+    columns = [column_named(name) for name in rows.columns]
+    values = rows.select(F.posexplode(F.array(*(column.cast("string") for column in columns)))).dropna().distinct()
+    distinct = values.groupBy((F.col("pos") + 1).alias("position")).count()
+    profile = facts.join(distinct, "position", "left")
+    counts = "n_null", "n_values", F.zeroifnull("count").alias("n_distinct")
+    return profile.select("position", "column_name", "data_type", *counts, "min_value", "max_value")
+
+
+def store_and_profile(rows: DataFrame, purpose: str) -> DataFrame:
+    """:func:`profile_columns` of rows that are costly to compute, and so are stored first.
+
+    Counts and extremes are taken while the rows are written, so the stored table is read only once.
     """
+    # Spark takes the metrics of a writing task only once, even if the task is run again.
+    written = Observation()
+    stored = materialize(rows.observe(written, _facts(rows)), purpose)
+    facts = F.array(*(F.struct(*map(F.lit, column)).cast(_FACTS_TYPE) for column in written.get["facts"]))
+    return profile_columns(stored, rows.sparkSession.tvf.inline(facts))
+
+
+def _facts(rows: DataFrame) -> Column:
+    """The aggregate ``facts``: for each column, all that its profile holds but the distinct count."""
     columns = [column_named(name) for name in rows.columns]
     facts = (
         F.struct(
@@ -25,8 +56,4 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         )
         for position, (column, (name, kind)) in enumerate(zip(columns, rows.dtypes), 1)
     )
-    values = rows.select(F.posexplode(F.array(*(column.cast("string") for column in columns)))).dropna().distinct()
-    distinct = values.groupBy((F.col("pos") + 1).alias("position")).count()
-    profile = rows.agg(F.array(*facts).alias("facts")).select(F.inline("facts")).join(distinct, "position", "left")
-    counts = "n_null", "n_values", F.zeroifnull("count").alias("n_distinct")
-    return profile.select("position", "column_name", "data_type", *counts, "min_value", "max_value")
+    return F.array(*facts).alias("facts")

@@ -5,10 +5,13 @@ import math
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
+from typing import TypeVar
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 INPUT_TABLES = ("access_log", "host_labels", "census", "census_lines", "census_revisions")
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -79,6 +82,19 @@ def shuffled_bytes_per_task(table: DataFrame) -> list[list[int]]:
 
 def writing_tasks(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[DataFrame, list[tuple[int, int]]]:
     """Runs the job. Gives its result and, for each task that wrote rows, their number and its peak execution memory."""
+    result, tasks = task_metrics(spark, job)
+    figures = [(task["Output Metrics"]["Records Written"], task["Peak Execution Memory"]) for task in tasks]
+    return result, [(rows, memory) for rows, memory in figures if rows]
+
+
+def rows_read(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
+    """Runs the job and fetches its result. Gives the number of rows that all its scans read together."""
+    _, tasks = task_metrics(spark, lambda: job().collect())
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
+def task_metrics(spark: SparkSession, job: Callable[[], Result]) -> tuple[Result, list[dict]]:
+    """Runs the job. Gives its result and what Spark's event log holds about each of its tasks."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -94,9 +110,7 @@ def writing_tasks(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[Da
             context.removeSparkListener(log)
             log.stop()
         events = map(json.loads, Path(folder, "job").read_bytes().splitlines())
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-    figures = [(task["Output Metrics"]["Records Written"], task["Peak Execution Memory"]) for task in tasks]
-    return result, [(rows, memory) for rows, memory in figures if rows]
+    return result, [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
 def _same(left: object, right: object) -> bool:
