@@ -153,24 +153,28 @@ def infer_types(fields: DataFrame, choices: Sequence[str] = INFERRED_TYPES) -> D
     def fits(*types: str) -> int:
         return sum(1 << index for index, kind in enumerate(choices) if kind in (*types, "string"))
 
+    def spells(kind: str, form: str, *lengths: int) -> Column:
+        # Matching is the costly part, so a form is tried only for a type on offer and on text of its length.
+        is_candidate = F.octet_length(text).isin(*lengths) if lengths else F.lit(True)
+        return is_candidate & text.rlike(form) if kind in choices else F.lit(False)
+
     text, whole_number = F.col("text"), F.col("whole_number")
     is_real_time = text.try_cast("timestamp_ntz").isNotNull()
     fitting = (
         F.when(whole_number.between(-(2**31), 2**31 - 1), fits("int", "bigint", "double"))
         .when(whole_number.isNotNull(), fits("bigint", "double"))
-        .when(text.rlike(NUMBER_FORMS["double"]), fits("double"))
-        .when(text.rlike(r"\A(?i:true|false)\z"), fits("boolean"))
-        .when(text.rlike(rf"{_DAY_FORM}\z") & is_real_time, fits("date"))
-        .when(text.rlike(rf"{_DAY_FORM} \d\d:\d\d:\d\d\z") & is_real_time, fits("timestamp_ntz"))
+        .when(spells("boolean", r"\A(?i:true|false)\z", 4, 5), fits("boolean"))
+        .when(spells("date", rf"{_DAY_FORM}\z", 10) & is_real_time, fits("date"))
+        .when(spells("timestamp_ntz", rf"{_DAY_FORM} \d\d:\d\d:\d\d\z", 19) & is_real_time, fits("timestamp_ntz"))
+        .when(spells("double", NUMBER_FORMS["double"]), fits("double"))
         .when(text.isNotNull(), fits())
     )
-    values = fields.select(F.posexplode(F.array("*")).alias("index", "text"))
-    # A null for each column keeps it in the result even if the table has no rows.
-    nulls = fields.sparkSession.range(len(fields.columns), numPartitions=1).selectExpr("int(id)", "NULL")
+    # A row of nulls keeps each column in the result even if the table has no rows.
+    nulls = fields.sparkSession.range(1, numPartitions=1).selectExpr(*["NULL"] * len(fields.columns))
+    values = fields.union(nulls).select(F.posexplode(F.array("*")).alias("index", "text"))
     holding = (F.when(F.getbit("fitting", F.lit(index)) == 1, kind) for index, kind in enumerate(choices))
     return (
-        values.union(nulls)
-        .withColumn("whole_number", to_number(text, "bigint"))
+        values.withColumn("whole_number", to_number(text, "bigint"))
         .groupBy("index")
         .agg(F.bit_and(fitting).alias("fitting"))
         .select(

@@ -3,10 +3,11 @@ import itertools
 
 import pytest
 
+from tallyworks.functions.text import NUMBER_FORMS
 from tallyworks.operators.profiling import profile_columns
-from tallyworks.sources.delimited import Dialect, UnusableHeaderError, read_delimited, split_fields
+from tallyworks.sources.delimited import Dialect, UnusableHeaderError, infer_types, read_delimited, split_fields
 from tests.builders import table
-from tests.comparing import rows_of
+from tests.comparing import final_plan, rows_of
 
 
 def test_quoted_empty_is_zero_and_bare_empty_is_null(spark, tmp_path):
@@ -43,6 +44,37 @@ def test_types_are_inferred_from_every_value(spark, tmp_path):
     assert rows_of(rows.distinct()) == [(0, 7_000_000_000, 2.5, "110+", None), (7, 1, 1.0, "1", None)]
 
 
+def test_values_that_only_look_alike_get_their_own_types(spark):
+    # Made up for the test: most have the length of a day, a time or a truth value.
+    examples = {
+        "int": ["2147483647", "-2147483648", "0000000000000000007", "+123"],
+        "bigint": ["2147483648", "9223372036854775807"],
+        "double": ["9223372036854775808", "2024.03e10", "1e-5"],
+        "boolean": ["tRue", "FALSE"],
+        "date": ["2024-02-29"],
+        "timestamp_ntz": ["2024-03-10 02:30:00"],
+        "string": ["2023-02-29", "0000-01-01", "2024-03-10T02:30:00", "2024-03-10 25:00:00", "true ", " 7", "", None],
+    }
+    kinds, values = zip(*((kind, value) for kind, values in examples.items() for value in values))
+    schema = ", ".join(f"c{index} string" for index in range(len(values)))
+    fields = table(spark, [values, [None] * len(values), values], schema)
+
+    def found(*arguments):
+        return [kind for _, _, kind in rows_of(infer_types(*arguments))]
+
+    assert found(fields) == list(kinds)
+    assert found(fields, ["int", "bigint"]) == [kind if kind in ("int", "bigint") else "string" for kind in kinds]
+    assert found(fields, ["double"]) == ["double" if kind in NUMBER_FORMS else "string" for kind in kinds]
+    assert found(fields, ["date"]) == [kind if kind == "date" else "string" for kind in kinds]
+    assert found(fields, ["string"]) == found(fields.limit(0)) == ["string"] * len(kinds)
+
+
+def test_inference_tries_no_pattern_of_a_type_that_it_cannot_choose(spark):
+    plan = final_plan(infer_types(table(spark, [("1",)], "n string"), ["int", "bigint"]))
+    assert "[0-9]+" in plan
+    assert not any(pattern in plan for pattern in ("[eE]", "true|false", "(?!0000)"))
+
+
 def test_another_dialect(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("name|day\n'VICÁL|VARO'|2024-03-10\n''|soon\n".encode("latin-1"))
     dialect = Dialect(sep="|", quote="'", empty_value="?", encoding="ISO-8859-1")
