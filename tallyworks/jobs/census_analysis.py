Add the census up once in census_analysis_job

Symptom: census_analysis_job scanned the whole register again for each list, sum and pivot, and once more for the totals that it returns.
Evidence: On 1.5 million lines it made 15 full scans; seven of them only grouped the same rows by area, code or age.
Fix: One pass stores subtotals by area, code and age, and the analyses add up those; every output and the view trimmed_census stay the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 759 -> 654 s, shuffle 0.93 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 4.26 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3180 -> 2159 s, shuffle 5.55 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 26.10 -> 25.53 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 790 -> 533 s, shuffle 0.93 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 4.26 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import column_named
 from tallyworks.functions.text import to_number
 from tallyworks.operators.cleaning import trim_strings
-from tallyworks.plans.census.ages import women_shares_by_age
+from tallyworks.operators.totals import subtotals_by
+from tallyworks.plans.census.ages import SHARE_DISTRICTS, women_shares_by_age
 from tallyworks.plans.census.names import neighbourhood_count, neighbourhoods, with_district_name_length
 from tallyworks.plans.census.register import restore_delivery
-from tallyworks.plans.census.terms import AGE, AREA, COLUMNS, COUNTS, NEIGHBOURHOOD_CODE
+from tallyworks.plans.census.terms import AGE, AREA, COLUMNS, COUNTS, DISTRICT, NEIGHBOURHOOD_CODE
 from tallyworks.plans.census.totals import join_namesake_totals, population_totals, with_area_total
 from tallyworks.sources.delimited import Dialect, apply_types, inferred_types, read_fields
 from tallyworks.sources.files import write_tables
@@ -26,14 +27,15 @@ def analyse_register(
     """
     # Parsing the text is the costly part, so it is done once and all analyses read columns.
     census = materialize(_read_clean(spark, input_dir, dialect), "register")
+    subtotals = materialize(_subtotals(census), "subtotals")
     analyses = {
-        "neighbourhoods": neighbourhoods(census),
-        "neighbourhood_count": neighbourhood_count(census),
+        "neighbourhoods": neighbourhoods(subtotals),
+        "neighbourhood_count": neighbourhood_count(census, subtotals),
         "district_name_length": with_district_name_length(census),
-        "population_totals": population_totals(census),
-        "totals_by_name": join_namesake_totals(census),
-        "rows_with_group_total": with_area_total(census),
-        "pivot_shares": women_shares_by_age(census),
+        "population_totals": population_totals(subtotals),
+        "totals_by_name": join_namesake_totals(census, subtotals=subtotals),
+        "rows_with_group_total": with_area_total(census, subtotals=subtotals),
+        "pivot_shares": women_shares_by_age(subtotals, SHARE_DISTRICTS),
     }
     write_tables(spark, {"census": census, **analyses}, output_dir, partition_by={"census": AREA})
     return analyses["population_totals"]
@@ -54,6 +56,12 @@ def _read_clean(spark: SparkSession, input_dir: str, dialect: Dialect) -> DataFr
     return rows.withColumns(names | counts).select(*map(column_named, in_order))
 
 
+def _subtotals(census: DataFrame) -> DataFrame:
+    """The counts added up by all that the analyses group by. Ages matter only in the districts of the age table."""
+    rows = census.withColumn(AGE, F.when(F.col(DISTRICT).isin(*SHARE_DISTRICTS), F.col(AGE)))
+    return subtotals_by(rows, [*AREA, NEIGHBOURHOOD_CODE, AGE], COUNTS)
+
+
 def census_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """This year's population totals, after running all standard analyses on the delivered files."""
     return analyse_register(spark, restore_delivery(spark, data_dir), new_folder(spark, "census-analysis"))

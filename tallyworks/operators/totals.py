@@ -16,27 +16,42 @@ MAX_PIECES = 16_384
 MAX_SPLIT_KEYS = 2_000
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+def subtotals_by(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """One row per key, with the sum of each measure under its own name and the number of rows behind it.
+
+    Sums over any of the keys can be added up from this table, so that several share one pass over the rows.
+    """
+    return _summarise(rows, keys, {measure: F.sum(measure) for measure in measures})
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], subtotals: DataFrame | None = None
+) -> DataFrame:
     """Append to every row the named aggregates of its group. Null is a key like any other.
 
-    The result is that of a window over the whole group.
+    The result is that of a window over the whole group. If all totals are plain sums, they can be
+    taken from ``subtotals``, the result of :func:`subtotals_by` for these rows and at least these keys.
     """
-    summary = _summarise(rows, keys, totals)
+    summary = _summarise(rows, keys, totals, subtotals)
     return join_in_pieces(rows, summary, keys, "_rows")
 
 
 def join_group_totals(
-    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], on: Sequence[str] | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, Column],
+    on: Sequence[str] | None = None,
+    subtotals: DataFrame | None = None,
 ) -> DataFrame:
     """Inner-join the rows to their aggregates per ``keys``; rows with a null join key are dropped.
 
     If ``on`` names only some of the keys, a row is repeated for each group that it matches, and the
-    group's other keys are appended as ``KEY_group``.
+    group's other keys are appended as ``KEY_group``. ``subtotals`` are as in :func:`with_group_totals`.
     """
     on = list(on or keys)
     other_keys = [key for key in keys if key not in on]
     rows = rows.dropna(subset=on)
-    summary = _summarise(rows, keys, totals)
+    summary = _summarise(rows, keys, totals, None if subtotals is None else subtotals.dropna(subset=on))
     if other_keys:
         summary = summary.withColumn("_rows", F.sum("_rows").over(Window.partitionBy(*on)))
         summary = summary.withColumnsRenamed({key: f"{key}_group" for key in other_keys})
@@ -66,6 +81,9 @@ def join_in_pieces(rows: DataFrame, summary: DataFrame, on: Sequence[str], n_row
     return salted_rows.join(salted_summary, ["_key", "_piece"]).drop("_key", "_piece", "_pieces")
 
 
-def _summarise(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+def _summarise(
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], subtotals: DataFrame | None = None
+) -> DataFrame:
     aggregates = [total.alias(name) for name, total in totals.items()]
-    return rows.groupBy(*keys).agg(*aggregates, F.count("*").alias("_rows"))
+    source, n_rows = (rows, F.count("*")) if subtotals is None else (subtotals, F.sum("_rows"))
+    return source.groupBy(*keys).agg(*aggregates, n_rows.alias("_rows"))

@@ -25,6 +25,7 @@ from tallyworks.plans.census.terms import (
 BAND_YEARS = 5
 LAST_BAND = 100
 WORKING_AGES = (16, 64)
+SHARE_DISTRICTS = ("CENTRO", "BARAJAS", "RETIRO")
 
 
 def women_by_age(census: DataFrame, districts: Sequence[str] | None = FOCUS_DISTRICTS) -> DataFrame:
@@ -32,9 +33,7 @@ def women_by_age(census: DataFrame, districts: Sequence[str] | None = FOCUS_DIST
     return pivot_sum(census, AGE, DISTRICT, SPANISH_WOMEN, districts)
 
 
-def women_shares_by_age(
-    census: DataFrame, districts: Sequence[str] = ("CENTRO", "BARAJAS", "RETIRO")
-) -> DataFrame:
+def women_shares_by_age(census: DataFrame, districts: Sequence[str] = SHARE_DISTRICTS) -> DataFrame:
     """:func:`women_by_age`, followed by each district's percentage of the row as ``MUJERES_<district>``."""
     return row_shares(women_by_age(census, sorted(districts)), districts, prefix="MUJERES_")
 

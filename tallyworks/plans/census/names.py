@@ -14,10 +14,14 @@ def neighbourhoods(census: DataFrame) -> DataFrame:
     return census.select(*pair).distinct().orderBy(*pair)
 
 
-def neighbourhood_count(census: DataFrame) -> DataFrame:
-    """The exact number of neighbourhood names. The rows stay open to SQL as the view ``trimmed_census``."""
-    query = f"SELECT count(DISTINCT {NEIGHBOURHOOD}) AS n_neighbourhoods FROM trimmed_census"
-    return run_sql(census.sparkSession, query, trimmed_census=census)
+def neighbourhood_count(census: DataFrame, subtotals: DataFrame | None = None) -> DataFrame:
+    """The exact number of neighbourhood names. The rows stay open to SQL as the view ``trimmed_census``.
+
+    Given their ``subtotals`` by neighbourhood, the names are counted in those, as the view ``census_subtotals``.
+    """
+    view, names = ("trimmed_census", census) if subtotals is None else ("census_subtotals", subtotals)
+    query = f"SELECT count(DISTINCT {NEIGHBOURHOOD}) AS n_neighbourhoods FROM {view}"
+    return run_sql(census.sparkSession, query, **{"trimmed_census": census, view: names})
 
 
 def with_district_name_length(census: DataFrame) -> DataFrame:

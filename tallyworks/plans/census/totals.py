@@ -34,9 +34,9 @@ def population_totals(census: DataFrame) -> DataFrame:
     return totals.orderBy(F.desc(TOTALS[FOREIGN_WOMEN]), F.desc(TOTALS[FOREIGN_MEN]), *AREA)
 
 
-def with_area_total(census: DataFrame, count: str = SPANISH_MEN) -> DataFrame:
+def with_area_total(census: DataFrame, count: str = SPANISH_MEN, subtotals: DataFrame | None = None) -> DataFrame:
     """Append to every row the total of one count in its area; missing names form areas too."""
-    return with_group_totals(census, AREA, {TOTALS[count]: F.sum(count)})
+    return with_group_totals(census, AREA, {TOTALS[count]: F.sum(count)}, subtotals)
 
 
 def join_area_total(census: DataFrame, count: str = SPANISH_MEN) -> DataFrame:
@@ -44,9 +44,9 @@ def join_area_total(census: DataFrame, count: str = SPANISH_MEN) -> DataFrame:
     return join_group_totals(census, AREA, {TOTALS[count]: F.sum(count)})
 
 
-def join_namesake_totals(census: DataFrame, count: str = SPANISH_MEN) -> DataFrame:
+def join_namesake_totals(census: DataFrame, count: str = SPANISH_MEN, subtotals: DataFrame | None = None) -> DataFrame:
     """Each row once for every district that has a neighbourhood of its name, with the total there."""
-    return join_group_totals(census, AREA, {TOTALS[count]: F.sum(count)}, on=[NEIGHBOURHOOD])
+    return join_group_totals(census, AREA, {TOTALS[count]: F.sum(count)}, on=[NEIGHBOURHOOD], subtotals=subtotals)
 
 
 def area_rollup(census: DataFrame) -> DataFrame:
