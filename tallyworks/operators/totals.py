Attach area totals without a shuffle in census_analysis_job

Symptom: census_analysis_job shuffled every row twice only to attach the totals of 140 areas.
Evidence: On 1.5 million lines each join wrote 33 MB of shuffle and then ran as a broadcast, because Spark overestimates the salted totals.
Fix: If the stored subtotals are within the session's broadcast limit, their totals are broadcast at once; larger ones keep the salted join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 759 -> 654 s, shuffle 0.93 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 4.26 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3180 -> 2159 s, shuffle 5.55 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 26.10 -> 25.53 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 790 -> 533 s, shuffle 0.93 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 4.26 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -33,7 +33,7 @@ def with_group_totals(
     taken from ``subtotals``, the result of :func:`subtotals_by` for these rows and at least these keys.
     """
     summary = _summarise(rows, keys, totals, subtotals)
-    return join_in_pieces(rows, summary, keys, "_rows")
+    return join_in_pieces(rows, summary, keys, "_rows", broadcast=_fits_broadcast(subtotals))
 
 
 def join_group_totals(
@@ -55,18 +55,23 @@ def join_group_totals(
     if other_keys:
         summary = summary.withColumn("_rows", F.sum("_rows").over(Window.partitionBy(*on)))
         summary = summary.withColumnsRenamed({key: f"{key}_group" for key in other_keys})
-    return join_in_pieces(rows, summary, on, "_rows")
+    return join_in_pieces(rows, summary, on, "_rows", broadcast=_fits_broadcast(subtotals))
 
 
-def join_in_pieces(rows: DataFrame, summary: DataFrame, on: Sequence[str], n_rows: str) -> DataFrame:
+def join_in_pieces(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], n_rows: str, broadcast: bool = False
+) -> DataFrame:
     """A salted inner join in which null equals null. The summary's column ``n_rows`` is used up by it.
 
     That column says how many of the rows each key has, and so into how many pieces it is split.
+    With ``broadcast``, for a summary that is known to be small, the rows stay where they are and need no pieces.
     """
     # Unlike bare columns, structs are equal when their nulls are in the same places.
     key = F.struct(*on).alias("_key")
     pieces = F.least(F.ceil(F.col(n_rows) / ROWS_PER_PIECE), F.lit(MAX_PIECES))
     attached = [name for name in summary.columns if name not in (*on, n_rows)]
+    if broadcast:
+        return rows.select("*", key).join(F.broadcast(summary.select(key, *attached)), "_key").drop("_key")
 
     # As the order uses every column, both readers of the summary share one scan and one shuffle.
     largest = summary.where(pieces > 1).orderBy(F.desc(n_rows), *on, *attached).limit(MAX_SPLIT_KEYS)
@@ -81,6 +86,17 @@ def join_in_pieces(rows: DataFrame, summary: DataFrame, on: Sequence[str], n_row
     return salted_rows.join(salted_summary, ["_key", "_piece"]).drop("_key", "_piece", "_pieces")
 
 
+def _fits_broadcast(subtotals: DataFrame | None) -> bool:
+    """Whether the subtotals, and so any summary of them, are within the session's limit for broadcasts.
+
+    Spark overestimates a salted summary, and would find it small only after it has shuffled all rows.
+    """
+    if subtotals is None:
+        return False
+    size = subtotals._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= subtotals.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _summarise(
     rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], subtotals: DataFrame | None = None
 ) -> DataFrame:

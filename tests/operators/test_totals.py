@@ -3,9 +3,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators import totals
-from tallyworks.operators.totals import join_group_totals, with_group_totals
+from tallyworks.operators.totals import join_group_totals, subtotals_by, with_group_totals
+from tallyworks.sources.workspace import materialize
 from tests.builders import table
-from tests.comparing import rows_of
+from tests.comparing import final_plan, rows_of
 
 ROWS = [("x", "a", 1), ("x", "a", 1), ("y", "a", 5), (None, "a", None), ("x", None, 7), ("x", "", 2)]
 SCHEMA = "district string, name string, n int"
@@ -41,3 +42,21 @@ def test_copies_of_one_row_are_joined_in_many_tasks(spark, configure, as_if_larg
     per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task", "rows").count().collect()
     assert {row.rows for row in per_task} == {sum(row["count"] for row in per_task)} == {400_000}
     assert max(row["count"] for row in per_task) <= 400_000 / 6
+
+
+@pytest.mark.parametrize("join", [with_group_totals, join_group_totals])
+def test_rows_of_large_groups_are_not_shuffled_to_meet_a_few_subtotals(spark, configure, monkeypatch, join):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    monkeypatch.setattr(totals, "ROWS_PER_PIECE", 7)
+    rows = materialize(spark.range(2000).selectExpr("id % 100 AS key", "id"), "rows")
+    subtotals = materialize(subtotals_by(rows, ["key"], ["id"]), "subtotals")
+    assert "hashpartitioning(_key" not in final_plan(join(rows, ["key"], {"total": F.sum("id")}, subtotals=subtotals))
+
+
+def test_a_large_group_is_still_split_if_its_subtotals_cannot_be_broadcast(spark, configure, as_if_large):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    copies = spark.range(400_000, numPartitions=32).selectExpr("id * 0 AS key", "1 AS n")
+    joined = with_group_totals(copies, ["key"], {"total": F.sum("n")}, subtotals_by(copies, ["key"], ["n"]))
+    per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task", "total").count().collect()
+    assert {row.total for row in per_task} == {sum(row["count"] for row in per_task)} == {400_000}
+    assert max(row["count"] for row in per_task) <= 400_000 / 6
